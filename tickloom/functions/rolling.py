@@ -1,11 +1,8 @@
-"""Aggregates over the last few rows of an ordered window.
-
-They count rows, not time, and are null until the frame is full of values.
-"""
+"""Expressions over the neighbouring rows of an ordered window. They count rows, not time."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SHORT_AVERAGE_ROWS = 7
@@ -25,6 +22,17 @@ def previous_values(column: str, window: WindowSpec, n: int) -> Column:
     return F.when(F.count(column).over(frame) == n, F.collect_list(column).over(frame))
 
 
+def nearest_before(column: str, window: WindowSpec) -> Column:
+    """The last non-null value before this row, however far back."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(column, ignorenulls=True).over(earlier)
+
+
+def nearest_after(column: str, window: WindowSpec) -> Column:
+    """The first non-null value after this row. A frame that is open ahead takes quadratic time."""
+    return F.expr(f"lead(`{column}`) IGNORE NULLS").over(window)
+
+
 def moving_averages(column: str, window: WindowSpec) -> dict[str, Column]:
     """The two averages drawn on every chart."""
     return {

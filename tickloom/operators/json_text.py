@@ -9,6 +9,8 @@ place only if the text was exactly one complete value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.columns import compute_once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
@@ -22,8 +24,8 @@ def with_object(rows: DataFrame, column: str, fields: str, name: str) -> DataFra
     sealed = F.concat(F.lit("["), text, F.lit(","), _seal_object(text), F.lit("]"))
     values = F.col(name)
     is_whole = (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == _seal(text))
-    parsed = _with_parsed(rows, name, sealed, f"array<{_record_type(fields)}>")
-    return parsed.withColumn(name, F.when(is_whole, F.get(values, 0)))
+    parsed = F.from_json(sealed, f"array<{_record_type(fields)}>", _STANDARD_JSON)
+    return compute_once(rows, {name: parsed}).withColumn(name, F.when(is_whole, F.get(values, 0)))
 
 
 def with_records(rows: DataFrame, column: str, fields: str | None, name: str) -> DataFrame:
@@ -42,8 +44,8 @@ def with_records(rows: DataFrame, column: str, fields: str | None, name: str) ->
         & (~opens_object(text) | (F.size(records) == 1))
         & F.forall(records, lambda record: record.isNotNull())
     )
-    parsed = _with_parsed(rows, name, sealed, f"array<array<{_record_type(fields)}>>")
-    return parsed.withColumn(name, F.when(is_whole, records))
+    parsed = F.from_json(sealed, f"array<array<{_record_type(fields)}>>", _STANDARD_JSON)
+    return compute_once(rows, {name: parsed}).withColumn(name, F.when(is_whole, records))
 
 
 def opens_object(text: Column) -> Column:
@@ -66,9 +68,3 @@ def _seal(text: Column) -> Column:
 
 def _seal_object(text: Column) -> Column:
     return F.concat(F.lit(f'{{"{_SEAL}":"'), _seal(text), F.lit('"}'))
-
-
-def _with_parsed(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    # Filters cannot be pushed through a generator, so each text is parsed once rather than once
-    # per condition that mentions one of its fields.
-    return rows.withColumn(name, F.explode(F.array(F.from_json(text, schema, _STANDARD_JSON))))

@@ -22,7 +22,9 @@ def first_per_key(
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], n: int = 1) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], n: int = 1
+) -> DataFrame:
     """The ``n`` rows of each key with the highest ``order``; with one, the last write wins."""
     return first_per_key(rows, key, [F.desc(column) for column in order], n)
 

@@ -9,7 +9,8 @@ first and cuts the long ones into pieces that tasks handle on their own:
 * Computations of unlimited reach (numbering, totals, gap filling) summarise each piece in one
   row and carry those summaries from piece to piece.
 
-The rows are shuffled once however many steps are chained, and short series are never cut.
+Chained steps share one shuffle. Short series are never cut, and only the rows of cut series are
+read again for a summary.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,10 +20,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.rolling import nearest_after, nearest_before
+from tickloom.sources.workspace import materialise
+
 PIECE_ROWS_SETTING = "spark.tickloom.series.pieceRows"
-MIN_PIECE_ROWS = 50_000
+# One task gets through a series of this length sooner than it could be cut.
+SHORT_SERIES_ROWS = 100_000
+MIN_PIECE_ROWS = 10_000
 MAX_PIECE_ROWS = 2_000_000
-PIECES_PER_CORE = 4
+PIECES_PER_CORE = 32
 # Pieces grow past MAX_PIECE_ROWS rather than outnumber this. It bounds the cut points and the
 # piece summaries, the only data that is broadcast, at any table size.
 MAX_PIECES = 100_000
@@ -69,9 +75,9 @@ class Series:
             rows, measure = (frame.withColumn(_WHOLE_TABLE, constant) for frame in (rows, measure))
 
         lengths = measure.groupBy(*keys).count()
-        total, longest = lengths.agg(F.sum("count"), F.max("count")).first()
-        piece_rows = _piece_rows(rows.sparkSession, total or 0)
-        if (longest or 0) <= piece_rows:
+        total, longest = (n or 0 for n in lengths.agg(F.sum("count"), F.max("count")).first())
+        piece_rows = _piece_rows(rows.sparkSession, total, longest)
+        if longest <= piece_rows:
             return cls(rows, tuple(keys), tuple(order), is_cut=False)
 
         most_cuts = 2 * longest // piece_rows
@@ -87,7 +93,8 @@ class Series:
     @property
     def window(self) -> WindowSpec:
         """The series in order, good for as many rows back and ahead as :meth:`of` was told."""
-        return self._piece.orderBy(*self.order)
+        piece = [*self.keys, _PIECE] if self.is_cut else self.keys
+        return Window.partitionBy(*piece).orderBy(*self.order)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         """Add columns. Those over :attr:`window` must come before any other step."""
@@ -112,7 +119,7 @@ class Series:
         )
         sums = {name: F.sum(value).over(self._so_far) + F.coalesce("_earlier", F.lit(0))}
         if total:
-            sums[total] = F.coalesce("_all", F.sum(value).over(self._piece))
+            sums[total] = F.coalesce("_all", F.sum(value).over(self._whole_piece))
         return series.with_columns(sums)._without("_earlier", "_all")
 
     def overall(self, name: str, aggregate: Callable[[Column], Column], value: Column) -> Self:
@@ -121,7 +128,7 @@ class Series:
             summaries={"_part": aggregate(value)},
             carries={"_all": aggregate(F.col("_part")).over(self._all_pieces)},
         )
-        result = F.coalesce("_all", aggregate(value).over(self._piece))
+        result = F.coalesce("_all", aggregate(value).over(self._whole_piece))
         return series.with_columns({name: result})._without("_all")
 
     def forward_filled(self, *columns: str) -> Self:
@@ -140,33 +147,50 @@ class Series:
         }
         return series.with_columns(filled)._without(*carried.values())
 
-    def interpolated(self, *columns: str, position: str = "row_no") -> Self:
-        """Fill nulls on the straight line between the nearest values, by :meth:`numbered` position.
+    def interpolated(self, *columns: str) -> Self:
+        """Fill nulls on the straight line between the nearest values, by row position.
 
-        Nulls after the last value take that value; nulls before the first one stay.
+        Nulls after the last value take that value; nulls before the first one stay. Also adds
+        what it learns on the way: each row's ``position`` from 1 and, as ``first_<column>``, the
+        position and value of the series' first known point.
         """
-        points, summaries, carries, neighbours, filled = {}, {}, {}, {}, {}
+        earlier, later = self._earlier_pieces, self._later_pieces
+        position, offset = F.col("position"), F.coalesce("_offset", F.lit(0))
+        rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+        summaries, carries = {"_rows": F.count("*")}, {"_offset": rows_before}
+        points, neighbours, filled = {}, {}, {}
         for column in columns:
             point, left, right = (f"_{role}_{column}" for role in ("point", "left", "right"))
-            points[point] = F.when(
-                F.col(column).isNotNull(),
-                F.struct(F.col(position).alias("at"), F.col(column).alias("value")),
-            )
-            summaries |= {left: F.max(point), right: F.min(point)}
-            carries[left] = F.max(left).over(self._earlier_pieces)
-            carries[right] = F.min(right).over(self._later_pieces)
-            neighbours[left] = F.coalesce(F.last(point, ignorenulls=True).over(self._so_far), left)
-            next_point = F.expr(f"lead(`{point}`) IGNORE NULLS").over(self.window)
-            neighbours[right] = F.coalesce(next_point, right)
-            between = _on_line(F.col(left), F.col(right), F.col(position))
+            first = f"first_{column}"
+            points[point] = _point(position, F.col(column))
+            summaries |= {left: F.max(points[point]), right: F.min(points[point])}
+            carries |= {
+                left: F.max(_moved(left, rows_before)).over(earlier),
+                right: F.min(_moved(right, rows_before)).over(later),
+                first: F.min(_moved(right, rows_before)).over(self._all_pieces),
+            }
+            neighbours |= {
+                left: F.coalesce(nearest_before(point, self.window), left),
+                right: F.coalesce(nearest_after(point, self.window), right),
+                first: F.coalesce(first, F.first(point, ignorenulls=True).over(self._whole_piece)),
+            }
+            between = _on_line(F.col(left), F.col(right), position)
             filled[column] = F.coalesce(column, between, F.col(left)["value"])
 
-        series = self.with_columns(points)._carrying(summaries, carries)
-        return series.with_columns(neighbours).with_columns(filled)._without(*points, *neighbours)
+        series = (
+            self._trimmed()
+            .with_columns({"position": F.row_number().over(self.window).cast("bigint")})
+            ._carrying(summaries, carries)
+            .with_columns({"position": position + offset})
+            .with_columns(points)
+            .with_columns(neighbours)
+            .with_columns(filled)
+        )
+        return series._without(*points, *(name for name in carries if name.startswith("_")))
 
     @property
-    def _piece(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_PIECE] if self.is_cut else []))
+    def _whole_piece(self) -> WindowSpec:
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     @property
     def _so_far(self) -> WindowSpec:
@@ -211,18 +235,30 @@ class Series:
             .agg(*(value.alias(name) for name, value in summaries.items()))
             .select(*piece, *(value.alias(name) for name, value in carries.items()))
         )
-        return replace(self, frame=series.frame.join(F.broadcast(carried), piece, "left"))
+        # Written down, or every further step would double the plan.
+        carried = F.broadcast(materialise(carried, "piece-summaries"))
+        return replace(self, frame=series.frame.join(carried, piece, "left"))
+
+
+def _point(position: Column, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(position.alias("position"), value.alias("value")))
+
+
+def _moved(point: str, rows: Column) -> Column:
+    return _point(F.col(point)["position"] + rows, F.col(point)["value"])
 
 
 def _on_line(left: Column, right: Column, position: Column) -> Column:
-    rise = right["value"] - left["value"]
-    return left["value"] + rise * (position - left["at"]) / (right["at"] - left["at"])
+    rise, run = right["value"] - left["value"], right["position"] - left["position"]
+    return left["value"] + rise * (position - left["position"]) / run
 
 
-def _piece_rows(spark: SparkSession, total_rows: int) -> int:
+def _piece_rows(spark: SparkSession, total_rows: int, longest: int) -> int:
     """A fraction of one core's share of the rows, unless the session names a size."""
     share = total_rows // (spark.sparkContext.defaultParallelism * PIECES_PER_CORE)
     fitting = min(max(share, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
+    if longest <= SHORT_SERIES_ROWS:
+        fitting = SHORT_SERIES_ROWS
     return max(int(spark.conf.get(PIECE_ROWS_SETTING, str(fitting))), total_rows // MAX_PIECES + 1)
 
 
@@ -271,22 +307,22 @@ def _into_pieces(
 ) -> DataFrame:
     """Add each row's piece (null in an uncut series) and copy rows near a cut across it."""
     place, piece = F.struct(*order), F.col(_PIECE)
-    placed = rows.join(F.broadcast(cuts), list(keys), "left")
+    placed = rows.join(F.broadcast(materialise(cuts, "cut-points")), list(keys), "left")
     placed = placed.withColumn(_PIECE, F.when(F.col("_cuts").isNotNull(), 0))
     # Bisection, one projection per bit: the piece is the number of cuts at or before the row.
     for bit in reversed(range(most_cuts.bit_length())):
         further = piece + (1 << bit)
         is_reached = F.get("_cuts", further - 1)["start"] <= place
         placed = placed.withColumn(_PIECE, F.when(is_reached, further).otherwise(piece))
-    if not overlapping:
-        return placed.drop("_cuts")
 
-    until = F.get("_cuts", piece - 1)["overlap_until"]
-    lends_back = (piece > 0) & (until.isNull() | (place < until))
-    lends_ahead = place >= F.get("_cuts", piece)["overlap_from"]
-    shifts = F.sequence(F.when(lends_back, -1).otherwise(0), F.when(lends_ahead, 1).otherwise(0))
-    return (
-        placed.withColumn("_shift", F.explode(shifts))
-        .withColumns({_PIECE: piece + F.col("_shift"), _OVERLAP: F.col("_shift") != 0})
-        .drop("_cuts", "_shift")
-    )
+    first, last = piece, piece
+    if overlapping:
+        until = F.get("_cuts", piece - 1)["overlap_until"]
+        first -= F.when((piece > 0) & (until.isNull() | (place < until)), 1).otherwise(0)
+        last += F.when(place >= F.get("_cuts", piece)["overlap_from"], 1).otherwise(0)
+    # The generator also keeps later filters from being pushed through the bisection, where they
+    # would triple in size with every bit.
+    copies = placed.withColumn("_goes_to", F.explode_outer(F.sequence(first, last)))
+    is_overlap = ~piece.eqNullSafe(F.col("_goes_to"))
+    marked = copies.withColumns({_PIECE: F.col("_goes_to"), _OVERLAP: is_overlap})
+    return marked.drop("_cuts", "_goes_to")

@@ -26,11 +26,8 @@ class Shards:
         self, rows: DataFrame, key: Sequence[str], values: Column, n_shards: int | None = None
     ):
         self._n_shards = n_shards or rows.sparkSession.sparkContext.defaultParallelism
-        dealt = (
-            rows.select(F.xxhash64(*key).alias("place"), values.cast("array<double>").alias("values"))
-            .repartition(self._n_shards, "place")
-            .sortWithinPartitions("place")
-        )
+        placed = rows.select(F.xxhash64(*key), values.cast("array<double>")).toDF("place", "values")
+        dealt = placed.repartition(self._n_shards, "place").sortWithinPartitions("place")
         self._blocks = dealt.mapInArrow(_pack, "n_rows bigint, numbers binary")
 
     def __enter__(self) -> Self:

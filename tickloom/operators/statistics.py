@@ -11,7 +11,9 @@ from tickloom.operators.series import Series
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def describe(rows: DataFrame, keys: Sequence[str], row_id: str, metrics: Sequence[str]) -> DataFrame:
+def describe(
+    rows: DataFrame, keys: Sequence[str], row_id: str, metrics: Sequence[str]
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per group and metric.
 
     Quartiles are read off the ranks of a distributed sort; ``percentile`` would hold all the

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.dashboard import news, technical
-from tickloom.plans.news.pages import stored_articles
+from tickloom.plans.news.pages import stored_headlines
+from tickloom.plans.news.queries import news_daily_run
 from tickloom.sources.tables import read_table
 
 
@@ -39,12 +40,19 @@ def star_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_view_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored articles, newest first."""
-    return news.news_list(stored_articles(read_table(spark, data_dir, "news_pages")))
+    pages = read_table(spark, data_dir, "news_pages")
+    return news.news_list(stored_headlines(pages, "source", "url"))
+
+
+def news_impact_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily news job and list its table, newest first, with each article's impact."""
+    return news.news_list(news_daily_run(spark, data_dir), "impact")
 
 
 def news_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored articles per source."""
-    return news.source_counts(stored_articles(read_table(spark, data_dir, "news_pages")))
+    pages = read_table(spark, data_dir, "news_pages")
+    return news.source_counts(stored_headlines(pages, "source"))
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:

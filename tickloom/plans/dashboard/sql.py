@@ -1,7 +1,7 @@
 """What the dashboard tables hold by default, in DuckDB SQL over the input tables."""
 
 from tickloom.functions.sql import PUBLISHED_TIME, change_pct, quarter_label, rolling, wall_time
-from tickloom.plans.news.sql import STORED_ARTICLES
+from tickloom.plans.news.sql import STORED_ARTICLES, STORIES_OF_PAGES
 
 _WINDOW = "WINDOW w AS (PARTITION BY symbol ORDER BY date_id)"
 
@@ -65,17 +65,19 @@ FROM warehouse_facts JOIN (
 GROUP BY symbol, quarter_label
 """
 
-NEWS_LIST = f"""
+_NEWEST_FIRST = f"""
 SELECT row_number() OVER (ORDER BY published_time DESC NULLS LAST, title, published_at) AS list_no,
        published_at, title, source, published_time,
        strftime(published_time, '%d/%m/%Y %H:%M') AS date_text,
        coalesce('<a href="' || url || '" target="_blank">Consulter</a>', '') AS link
-FROM (
-    SELECT *, {wall_time("published_at", PUBLISHED_TIME)} AS published_time
-    FROM ({STORED_ARTICLES})
-)
+FROM (SELECT *, {wall_time("published_at", PUBLISHED_TIME)} AS published_time FROM stories)
 """
 
+NEWS_LIST = f"WITH stories AS ({STORED_ARTICLES}) {_NEWEST_FIRST}"
+
+# Without the impact itself, which is the scorer's to word.
+IMPACT_LIST = f"WITH stories AS ({STORIES_OF_PAGES}) {_NEWEST_FIRST}"
+
 SOURCE_COUNTS = f"""
 SELECT source, count(*) AS n_articles, count(*) / sum(count(*)) OVER () AS share,
        row_number() OVER (ORDER BY count(*) DESC, source) AS source_rank

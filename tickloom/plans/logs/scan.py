@@ -1,8 +1,9 @@
 """Scans of numbered log lines (``log_path``, ``line_no``, ``line_text``)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.rolling import nearest_after, nearest_before
 from tickloom.functions.text import fit_bytes, mentions
 from tickloom.operators.series import Series
 
@@ -76,11 +77,9 @@ def _near_errors(lines: DataFrame, reach: int) -> Series:
     # Line numbers are unique, so lines within a distance are within as many rows.
     series = Series.of(marked, ["log_path"], ["line_no"], before=reach + 1, after=reach)
     line_no, window = F.col("line_no"), series.window
-
-    def nearest_match(direction: str) -> Column:
-        return F.expr(f"{direction}(match_no) IGNORE NULLS").over(window)
-
-    distance = F.least(line_no - nearest_match("lag"), nearest_match("lead") - line_no)
+    distance = F.least(
+        line_no - nearest_before("match_no", window), nearest_after("match_no", window) - line_no
+    )
     previous = F.lag("context_no").over(window)
     return (
         series.with_columns({"match_no": F.when(F.col("is_match"), line_no)})

@@ -11,6 +11,7 @@ from tickloom.functions.times import (
     parse_bar_time,
     slots_between,
 )
+from tickloom.operators.columns import compute_once
 from tickloom.operators.series import Series
 
 LOOKBACK_DAYS = 30
@@ -22,9 +23,10 @@ _SERIES = ("file_date", "symbol")
 _INTERPOLATED = ("price", "volume", "index_price", "index_volume")
 
 
-def slot_number(time: Column) -> Column:
-    """A time's slot on its row's calendar, counted from 0 at 00:00, 30 days before the fetch."""
-    return slots_between(_calendar_start(), time)
+def with_slot_number(feed: DataFrame) -> DataFrame:
+    """Add ``slot_no``, counted from 0 at 00:00, 30 days before the fetch; null if unreadable."""
+    timed = compute_once(feed, {"wall_time": parse_bar_time(F.col("raw_date"))})
+    return timed.withColumn("slot_no", slots_between(_calendar_start(), F.col("wall_time")))
 
 
 def on_calendar(slot_no: Column) -> Column:
@@ -36,8 +38,7 @@ def calendar_bars(raw_bars: DataFrame) -> DataFrame:
     """The bars whose time is readable and on their fetch's calendar."""
     return _in_slots(raw_bars).select(
         "file_date",
-        # CSV returns empty text as null, and a null key would match nothing.
-        F.coalesce("ticker_symbol", F.lit("")).alias("symbol"),
+        F.col("ticker_symbol").alias("symbol"),
         "slot_no",
         "ingestion_timestamp",
         F.col("close_price").alias("price"),
@@ -54,27 +55,20 @@ def align(bars: DataFrame, index_bars: DataFrame, policy_rates: DataFrame) -> Da
     rows = bars.unionByName(_empty_slots(bars), allowMissingColumns=True)
     # The context has at most 186 rows per fetch day.
     context = F.broadcast(_market_context(index_bars, policy_rates))
-    series = (
-        Series.of(
-            rows.join(context, ["file_date", "slot_no"], "left"),
-            _SERIES,
-            ["slot_no", "ingestion_timestamp"],
-            measure=bars,
-        )
-        .numbered("position")
-        .interpolated(*_INTERPOLATED, position="position")
-        .where(F.col("price").isNotNull())
-        .overall("base", F.min, F.struct("position", "price"))
-    )
-    change = F.col("price") - F.col("base.price")
+    rows = rows.join(context, ["file_date", "slot_no"], "left")
+    series = Series.of(rows, _SERIES, ["slot_no", "ingestion_timestamp"], measure=bars)
+    priced = series.interpolated(*_INTERPOLATED).rows.where(F.col("price").isNotNull())
+
+    base = F.col("first_price")
+    change = F.col("price") - base["value"]
     variation = F.when(F.abs(change) <= NO_VARIATION, 0.0).otherwise(change)
-    return series.rows.select(
+    return priced.select(
         *_SERIES,
-        (F.col("position") - F.col("base.position") + 1).alias("row_no"),
+        (F.col("position") - base["position"] + 1).alias("row_no"),
         add_slots(_calendar_start(), F.col("slot_no")).alias("date_id"),
         *_INTERPOLATED,
         "policy_rate",
-        (F.try_divide(variation, "base.price") * 100).alias("variation_pct"),
+        (F.try_divide(variation, base["value"]) * 100).alias("variation_pct"),
         variation.alias("variation_abs"),
     )
 
@@ -88,8 +82,7 @@ def _slots_from(first: Column) -> Column:
 
 
 def _in_slots(feed: DataFrame) -> DataFrame:
-    slotted = feed.withColumn("slot_no", slot_number(parse_bar_time(F.col("raw_date"))))
-    return slotted.where(on_calendar(F.col("slot_no")))
+    return with_slot_number(feed).where(on_calendar(F.col("slot_no")))
 
 
 def _empty_slots(bars: DataFrame) -> DataFrame:
@@ -106,7 +99,7 @@ def _market_context(index_bars: DataFrame, policy_rates: DataFrame) -> DataFrame
     calendar are not consulted.
     """
     rate_date = F.col("rate_date")
-    first_slot = F.greatest(slot_number(midnight(rate_date)), F.lit(0))
+    first_slot = F.greatest(slots_between(_calendar_start(), midnight(rate_date)), F.lit(0))
     rates = policy_rates.where(
         F.col("policy_rate").isNotNull()
         & (rate_date == month_start(rate_date))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import date_key, month_start, parse_bar_time, quarter_label, slot_of
 from tickloom.operators.keyed import last_per_key
-from tickloom.plans.market.alignment import CALENDAR_SLOTS, on_calendar, slot_number
+from tickloom.plans.market.alignment import CALENDAR_SLOTS, on_calendar, with_slot_number
 
 
 def bar_times(raw_bars: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def calendar_coverage(raw_bars: DataFrame) -> DataFrame:
     calendar_slot = F.when(on_calendar(slot_no), slot_no)
     priced_slots = F.collect_set(F.when(F.col("close_price").isNotNull(), calendar_slot))
     return (
-        raw_bars.withColumn("slot_no", slot_number(parse_bar_time(F.col("raw_date"))))
+        with_slot_number(raw_bars)
         .groupBy("file_date", F.col("ticker_symbol").alias("symbol"))
         .agg(
             F.count("*").alias("n_bars"),

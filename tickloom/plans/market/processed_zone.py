@@ -42,7 +42,7 @@ class Star(NamedTuple):
 
 
 def date_dimension(rows: DataFrame, *per: str) -> DataFrame:
-    """The calendar attributes of each distinct ``date_id``, separately for each value of ``per``."""
+    """The calendar attributes of each distinct ``date_id``, once per value of ``per``."""
     attributes = {
         "day_of_month": F.dayofmonth("date_id"),
         "month_no": F.month("date_id"),

@@ -17,7 +17,7 @@ from tickloom.sources.workspace import work_folder
 
 
 def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the three feeds as dated CSV and list what the files hold."""
+    """Land the three feeds as dated CSV and list what the files hold, empty text as null."""
     zone = RawZone(spark, work_folder(spark, "raw-zone"))
     zone.land(Feeds.from_tables(spark, data_dir))
     landed = zone.read()
@@ -30,8 +30,8 @@ def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = landed.policy_rates.selectExpr(
         "'policy_rates'", "file_date", "NULL", "string(rate_date)", "policy_rate", "NULL"
     )
-    listing = bars.union(index).union(rates)
-    return listing.toDF("feed", "file_date", "symbol", "time_text", "amount", "volume")
+    columns = ("feed", "file_date", "symbol", "time_text", "amount", "volume")
+    return bars.union(index).union(rates).toDF(*columns).replace("", None)
 
 
 def market_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,13 @@ def star_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dated_facts().select("symbol", "date_id", "quarter_label", *measures)
 
 
+def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every processed day into the existing facts and check the star's keys."""
+    warehouse = _existing_warehouse(spark, data_dir, work_folder(spark, "warehouse"))
+    warehouse.load(_process(spark, data_dir))
+    return warehouse.check_keys()
+
+
 def market_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for the oldest fetch; returns its load report."""
     locations = Locations.under(work_folder(spark, "market"))

@@ -79,6 +79,14 @@ FROM ({ALIGNED_ROWS})
 QUALIFY row_number() OVER (PARTITION BY symbol, row_no ORDER BY file_date DESC) = 1
 """
 
+SOUND_KEYS = f"""
+SELECT 'facts' AS table_name, count(*) AS n_rows, 0::BIGINT AS n_repeated_keys,
+       0::BIGINT AS n_unknown_dates
+FROM ({MERGED_FACTS})
+UNION ALL SELECT 'dim_date', count(*), 0, 0 FROM ({MERGED_DATES})
+UNION ALL SELECT 'dim_market', count(*), 0, 0 FROM ({MERGED_MARKETS})
+"""
+
 RELOADED_FACTS = f"""
 SELECT symbol, date_id, {quarter_label("date_id")} AS quarter_label, {_MEASURES}
 FROM ({ALIGNED_ROWS}) WHERE file_date = (SELECT max(file_date) FROM raw_bars)

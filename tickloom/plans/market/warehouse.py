@@ -1,8 +1,11 @@
 """The star warehouse: price facts, the date dimension and the market dimension."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.errors import NoDataError
 from tickloom.functions.times import month_key
 from tickloom.operators.concurrent import run_together
 from tickloom.plans.market.processed_zone import (
@@ -58,6 +61,8 @@ class Warehouse:
 
     def reload(self, star: Star) -> None:
         """Replace the whole content by one processed day. Facts that share a slot all stay."""
+        if star.fact.isEmpty():
+            raise NoDataError("refusing to replace the warehouse by a day without facts")
         run_together(
             self._spark,
             lambda: self.dates.replace(star.dim_date),
@@ -70,3 +75,22 @@ class Warehouse:
     def dated_facts(self) -> DataFrame:
         """The stored facts with the attributes of their date."""
         return self.facts.read().join(self.dates.read(), "date_id")
+
+    def check_keys(self) -> DataFrame:
+        """Per table, the rows that repeat a key or name an unknown date; Parquet allows both."""
+        known = self.dates.read().select("date_id", F.lit(True).alias("is_known")).distinct()
+        tables = {"facts": self.facts, "dim_date": self.dates, "dim_market": self.markets}
+        reports = []
+        for name, table in tables.items():
+            dated = table.read().join(known, "date_id", "left")
+            per_key = dated.groupBy(*table.layout.key).agg(
+                F.count("*").alias("n"), F.count("is_known").alias("n_known")
+            )
+            totals = per_key.agg(
+                F.lit(name).alias("table_name"),
+                F.sum("n").alias("n_rows"),
+                (F.sum("n") - F.count("*")).alias("n_repeated_keys"),
+                (F.sum("n") - F.sum("n_known")).alias("n_unknown_dates"),
+            )
+            reports.append(totals.fillna(0))
+        return reduce(DataFrame.unionByName, reports)

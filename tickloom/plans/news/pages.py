@@ -27,19 +27,29 @@ def is_keyed() -> Column:
 def articles(pages: DataFrame) -> DataFrame:
     """One row per article of the good pages, repeats included and texts unchanged."""
     listed = pages.where(is_ok()).select("*", F.posexplode("articles").alias("index", "article"))
-    paths = {field: f"article.{field}" for field in ARTICLE_FIELDS}
-    paths["source"] = "article.source.name"
     return listed.where(F.col("article").isNotNull()).select(
         "page_id",
         (F.col("index") + 1).alias("article_no"),
         F.col("fetched_at").cast("date").alias("fetch_date"),
-        *(F.col(path).alias(field) for field, path in paths.items()),
+        *(_field("article", name) for name in ARTICLE_FIELDS),
     )
 
 
-def stored_articles(pages: DataFrame) -> DataFrame:
-    """What a table keyed by story holds once all pages are written to it in order."""
-    return last_per_key(articles(pages).where(is_keyed()), STORY_KEY, ["page_id", "article_no"])
+def headlines(pages: DataFrame, *fields: str) -> DataFrame:
+    """The articles that have a title and a publication time, with just those and ``fields``.
+
+    Spark cannot prune an exploded struct, so :func:`articles` always reads the long texts too.
+    """
+    slim = F.arrays_zip(*(_field("articles", name) for name in (*STORY_KEY, *fields)))
+    listed = pages.where(is_ok()).select("page_id", F.posexplode(slim).alias("index", "article"))
+    numbered = listed.select("page_id", (F.col("index") + 1).alias("article_no"), "article.*")
+    return numbered.dropna(subset=list(STORY_KEY))
+
+
+def stored_headlines(pages: DataFrame, *fields: str) -> DataFrame:
+    """What a table keyed by story holds of ``fields`` once all pages are written to it in order."""
+    keyed = headlines(pages, *fields).where(is_keyed())
+    return last_per_key(keyed, STORY_KEY, ["page_id", "article_no"])
 
 
 def paging_audit(pages: DataFrame) -> DataFrame:
@@ -49,7 +59,7 @@ def paging_audit(pages: DataFrame) -> DataFrame:
         F.count_if(ok).alias("n_ok"),
         F.count_if(~ok).alias("n_failed"),
         F.min(F.when(ok, F.coalesce("total_results", F.lit(0)))).alias("announced"),
-        F.sum(F.when(ok, F.array_size("articles"))).alias("n_articles"),
+        F.sum(F.when(ok, F.array_size("articles.published_at"))).alias("n_articles"),
     )
     announced = F.min("announced")
     page_count = F.least(F.greatest(F.ceil(announced / PAGE_SIZE), F.lit(0)), F.lit(MAX_PAGES))
@@ -71,3 +81,8 @@ def paging_audit(pages: DataFrame) -> DataFrame:
         "n_articles",
         ((F.col("n_failed") == 0) & n_missing.eqNullSafe(0)).alias("complete"),
     )
+
+
+def _field(column: str, name: str) -> Column:
+    path = "source.name" if name == "source" else name
+    return F.col(f"{column}.{path}").alias(name)

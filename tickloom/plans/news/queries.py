@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.news import documents, impact, reports
 from tickloom.plans.news.landing import Days, NewsZone
-from tickloom.plans.news.pages import ARTICLE_FIELDS, articles, paging_audit
+from tickloom.plans.news.pages import ARTICLE_FIELDS, articles, headlines, paging_audit
 from tickloom.plans.news.scoring import text_to_score
 from tickloom.plans.news.services import HostedModel, configured_scorer
 from tickloom.plans.ticks.resampling import daily_closes
@@ -82,13 +82,13 @@ def news_prompt_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_distinct_stories_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of different stories per source."""
-    return reports.stories_per_source(articles(_pages(spark, data_dir)))
+    return reports.stories_per_source(headlines(_pages(spark, data_dir), "source"))
 
 
 def news_price_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each symbol's daily price change beside the amount of news."""
     closes = daily_closes(read_table(spark, data_dir, "price_ticks"))
-    return reports.with_story_counts(closes, articles(_pages(spark, data_dir)))
+    return reports.with_story_counts(closes, headlines(_pages(spark, data_dir)))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

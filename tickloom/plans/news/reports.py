@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import mentions
 from tickloom.functions.times import parse_leading_day
+from tickloom.operators.columns import compute_once
 from tickloom.plans.news.pages import STORY_KEY
 from tickloom.plans.news.scoring import NO_CONTENT, model_request, prompt, text_to_score
 
@@ -32,8 +33,7 @@ def keyword_matches(articles: DataFrame, keywords: tuple[str, ...] = MARKET_KEYW
     text = F.concat_ws("\n", "title", "description", "content")
     found = F.array_compact(F.array(*(F.when(mentions(text, word), word) for word in keywords)))
     return (
-        # Spark would repeat the searches in the filter; it cannot push that through a generator.
-        articles.withColumn("found", F.explode(F.array(found)))
+        compute_once(articles, {"found": found})
         .where(F.size("found") > 0)
         .select(
             "page_id",
@@ -57,25 +57,21 @@ def scoring_requests(articles: DataFrame) -> DataFrame:
     )
 
 
-def stories_per_source(articles: DataFrame) -> DataFrame:
+def stories_per_source(headlines: DataFrame) -> DataFrame:
     """Each source's articles and an estimate of how many different stories they are.
 
     A theta sketch depends on the set of stories alone, not on their order or their repeats.
     """
     sketch = F.theta_sketch_agg(F.xxhash64(*STORY_KEY), SKETCH_SIZE_LOG2)
-    return (
-        articles.dropna(subset=["source", *STORY_KEY])
-        .groupBy("source")
-        .agg(
-            F.count("*").alias("n_articles"),
-            F.theta_sketch_estimate(sketch).alias("approx_stories"),
-        )
+    per_source = headlines.where(F.col("source").isNotNull()).groupBy("source")
+    return per_source.agg(
+        F.count("*").alias("n_articles"), F.theta_sketch_estimate(sketch).alias("approx_stories")
     )
 
 
-def with_story_counts(trading_days: DataFrame, articles: DataFrame) -> DataFrame:
+def with_story_counts(trading_days: DataFrame, headlines: DataFrame) -> DataFrame:
     """Add how many different stories were published on ``trade_date`` and on the day before."""
-    stories = articles.select(*STORY_KEY).dropna().distinct()
+    stories = headlines.select(*STORY_KEY).distinct()
     per_day = stories.groupBy(parse_leading_day(F.col("published_at")).alias("day")).count()
     days_later, count = F.col("days_later"), F.col("count")
     counts = (

@@ -80,7 +80,7 @@ class Scorer:
         cores = articles.sparkSession.sparkContext.defaultParallelism
         tasks = math.ceil(min(cores, self.calls_per_second))
         call = _calling(self.service, tasks / self.calls_per_second, self.attempts)
-        replies = texts.repartition(tasks, text).withColumn(
+        replies = texts.repartition(tasks).withColumn(
             "outcome", call(self.request(text) if self.request else text)
         )
 

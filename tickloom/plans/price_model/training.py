@@ -12,6 +12,7 @@ from tickloom.sources.csv_files import csv_reader, read_header
 from tickloom.sources.files import Files
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.tick_lake import read_month
+from tickloom.sources.workspace import materialise
 
 
 def month_label(year: int, month: int) -> str:
@@ -23,7 +24,8 @@ def train_from_csv(folder: str, registry: Registry) -> DataFrame:
     """Fit every symbol on a folder of tick CSV files; returns the saved models."""
     header, schema = read_header(Files(registry.spark), folder), SCHEMAS["price_ticks"]
     require_columns(folder, header, StructType.fromDDL(schema).names)
-    ticks = csv_reader(registry.spark, header, schema).csv(folder)
+    # Long series are measured and cut in passes of their own; the text is parsed only once.
+    ticks = materialise(csv_reader(registry.spark, header, schema).csv(folder), "ticks")
     return save_models(fit_models(ticks), registry, data_source="csv")
 
 

@@ -35,7 +35,7 @@ def forward_fill(ticks: DataFrame) -> DataFrame:
 def interpolate(ticks: DataFrame) -> DataFrame:
     """Fill gaps in the price, open, high and low linearly over row positions."""
     prices = ("price", "open_price", "high_price", "low_price")
-    return tick_series(ticks).numbered().interpolated(*prices).rows.select(*TICK, *prices)
+    return tick_series(ticks).interpolated(*prices).rows.select(*TICK, *prices)
 
 
 def baseline_variation(ticks: DataFrame) -> DataFrame:

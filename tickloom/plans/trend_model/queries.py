@@ -7,7 +7,7 @@ from tickloom.plans.history.daily import daily_history
 from tickloom.plans.history.queries import daily_history_load
 from tickloom.plans.tracking.registry import Registry
 from tickloom.plans.trend_model import features, training
-from tickloom.plans.trend_model.learners import RecurrentClassifier
+from tickloom.plans.trend_model.learners import Classifier, LogisticClassifier, RecurrentClassifier
 from tickloom.sources.tables import read_table, small_table
 from tickloom.sources.workspace import materialise, work_folder
 
@@ -63,9 +63,18 @@ def trend_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_next_month_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the classifier and predict the month after the latest bar for every symbol."""
+    """Train the logistic classifier and predict the month after the latest bar per symbol."""
+    return _train_and_predict(spark, data_dir, LogisticClassifier)
+
+
+def trend_network_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the recurrent network and predict the month after the latest bar per symbol."""
+    return _train_and_predict(spark, data_dir, RecurrentClassifier)
+
+
+def _train_and_predict(spark: SparkSession, data_dir: str, learner: type[Classifier]) -> DataFrame:
     history = daily_history_load(spark, data_dir)
-    model = training.train_trend_model(history, _new_registry(spark)).model
+    model = training.train_trend_model(history, _new_registry(spark), learner).model
     if model is None:
         return small_table(spark, [], training.PREDICTIONS)
     (today,) = history.agg(F.max("bar_date")).first()

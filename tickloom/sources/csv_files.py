@@ -16,6 +16,9 @@ _DIALECT = {
     "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# Spark writes null as nothing and empty text as "", but reads both as null unless some other
+# text is said to stand for null.
+_NEVER_WRITTEN = "\0null\0"
 
 
 def write_csv(writer: DataFrameWriter, path: str) -> None:
@@ -44,4 +47,4 @@ def csv_reader(spark: SparkSession, header: Sequence[str], schema: str) -> DataF
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     fields = [StructField(name, types.get(name, StringType())) for name in header]
     reader = spark.read.schema(StructType(fields))
-    return reader.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)

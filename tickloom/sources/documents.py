@@ -16,7 +16,8 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """
     if location.endswith(".parquet"):
         return spark.read.schema(SCHEMAS["news_files"]).parquet(location)
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = reader.format("binaryFile").load(location)
     numbers = Series.of(files, [], ["modificationTime", "path"]).numbered("file_id").rows
     return join_lookup(files, numbers.select("path", "file_id"), "path").select(
         "file_id",

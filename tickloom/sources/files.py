@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Files:
-    """Metadata operations and tiny reads and writes. Data goes through Spark, never through here."""
+    """Metadata operations and tiny reads and writes. Data itself only goes through Spark."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm

@@ -3,13 +3,16 @@
 A merge rewrites only the partitions that the incoming rows fall into. It first writes their new
 content to a staging folder and then lets Spark swap them in, so a merge that stops early leaves
 the table as it was. Should it stop in the middle of the swap, the staged copy is still there and
-the next merge completes the swap first. A table has one writer at a time.
+the next merge completes the swap first.
+
+A table has one writer at a time. Incoming rows are read twice, first to find their partitions,
+so they must come out the same both times.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +20,8 @@ from tickloom.operators.keyed import first_per_key
 from tickloom.sources.files import Files, by_partition, replacing_partitions
 
 HASH_PARTITIONS = 8
-_PART = "part"
+# The column that a table's folders are named by.
+PART = "part"
 
 
 @dataclass(frozen=True)
@@ -43,8 +47,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.path = path
+        self.layout = layout
         self._spark = spark
-        self._layout = layout
         self._fields = StructType.fromDDL(layout.schema).fields
         self._staging = f"{path}/_staging"
         self._staged_rows = f"{self._staging}/rows"
@@ -53,26 +57,31 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows as they are now. Read again after a write."""
-        return self._scan(self.path).drop(_PART)
+        return self._scan(self.path).drop(PART)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; the others are not read."""
         numbers = rows.select(self._partition()).distinct().collect()
-        return self._scan(self.path).where(F.col(_PART).isin([n for (n,) in numbers])).drop(_PART)
+        return self._scan(self.path).where(F.col(PART).isin([n for (n,) in numbers])).drop(PART)
 
     def upsert(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> None:
         """Insert new keys and replace the rows of known ones whole, nulls included.
 
-        Of several rows for a key the first in the order ``prefer`` wins, so it must be given
-        unless the incoming keys are unique. A stored row competes too, with nulls for columns
-        that the table does not keep, and loses ties.
+        Of several rows for a key the first in the order ``prefer`` wins; without one, a repeated
+        incoming key fails the merge. A stored row competes too, with nulls for columns that the
+        table does not keep, and loses ties.
         """
+        key = self.layout.key
 
         def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             both = stored.withColumn("_stored", F.lit(True)).unionByName(
                 incoming.withColumn("_stored", F.lit(False)), allowMissingColumns=True
             )
-            return first_per_key(both, self._layout.key, [*prefer, "_stored"])
+            if not prefer:
+                n_incoming = F.count_if(~F.col("_stored")).over(Window.partitionBy(*key))
+                unique = F.assert_true(n_incoming <= 1, f"new rows repeat a key of {self.path}")
+                both = both.withColumn("_unique", unique).where(F.col("_unique").isNull())
+            return first_per_key(both, key, [*prefer, "_stored"])
 
         self._merge(rows, combine)
 
@@ -84,7 +93,7 @@ class KeyedTable:
         ``folds`` names each column's aggregate: ``F.sum``, ``F.min`` or ``F.max``. A stored row
         keeps the last ``batch_id`` it took in, so a replayed batch adds nothing.
         """
-        key = list(self._layout.key)
+        key = list(self.layout.key)
         totals = [fold(column).alias(column) for column, fold in folds.items()]
 
         def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -99,13 +108,12 @@ class KeyedTable:
         if self._has_stopped_merge():
             raise RuntimeError(f"run the stopped merge into {self.path} again before appending")
         if self._has_rows():
-            rows = rows.join(self.read(), list(self._layout.key), "left_anti")
-        by_partition(self._shaped(rows), _PART).mode("append").parquet(self.path)
+            rows = rows.join(self.read(), list(self.layout.key), "left_anti")
+        by_partition(self._shaped(rows), PART).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole content, as they are, repeated keys included."""
-        writer = by_partition(self._shaped(rows), _PART)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._overwrite(self.path, rows)
 
     def _merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -114,35 +122,33 @@ class KeyedTable:
             self._swap_in_staged_rows()
         elif not self._has_rows():
             first_rows = self._shaped(combine(self.read().limit(0), rows))
-            replacing_partitions(by_partition(first_rows, _PART)).parquet(self.path)
+            replacing_partitions(by_partition(first_rows, PART)).parquet(self.path)
             return
 
-        incoming = rows.alias("incoming").persist()
-        try:
-            merged = self._shaped(combine(self.read_around(incoming), incoming))
-            staging = by_partition(merged, _PART).option("partitionOverwriteMode", "static")
-            staging.mode("overwrite").parquet(self._staged_rows)
-        finally:
-            incoming.unpersist()
+        self._overwrite(self._staged_rows, combine(self.read_around(rows), rows))
         self._files.write_line(f"{self._staged_rows}/_COMPLETE", "")
         self._swap_in_staged_rows()
         self._files.remove_own_folder(self._staging)
 
+    def _overwrite(self, path: str, rows: DataFrame) -> None:
+        writer = by_partition(self._shaped(rows), PART)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
     def _swap_in_staged_rows(self) -> None:
-        writer = self._scan(self._staged_rows).write.partitionBy(_PART)
+        writer = self._scan(self._staged_rows).write.partitionBy(PART)
         replacing_partitions(writer).parquet(self.path)
 
     def _has_stopped_merge(self) -> bool:
         return self._files.exists(f"{self._staged_rows}/_COMPLETE")
 
     def _has_rows(self) -> bool:
-        return self._files.first_matching(f"{self.path}/{_PART}=*") is not None
+        return self._files.first_matching(f"{self.path}/{PART}=*") is not None
 
     def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(f"{self._layout.schema}, {_PART} bigint").parquet(path)
+        return self._spark.read.schema(f"{self.layout.schema}, {PART} bigint").parquet(path)
 
     def _partition(self) -> Column:
-        return F.coalesce(self._layout.partition(), F.lit(0)).cast("bigint").alias(_PART)
+        return F.coalesce(self.layout.partition(), F.lit(0)).cast("bigint").alias(PART)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         columns = (F.col(field.name).cast(field.dataType) for field in self._fields)

@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import Series
+from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.workspace import materialise
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """``log_path``, ``line_no`` from 1 and ``line_text`` of every file at or below ``path``.
 
+    A path that ends in ``.parquet`` is taken to be such a table already.
+
     A large file is read in blocks by many tasks. A line's place is its block's offset and its
     order within the block; that is written down once, because it only holds for one scan.
     """
+    if path.endswith(".parquet"):
+        return spark.read.schema(SCHEMAS["job_logs"]).parquet(path)
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     placed = lines.select(
         F.col("_metadata.file_path").alias("log_path"),
@@ -20,5 +25,6 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    series = Series.of(materialise(placed, "log-lines"), ["log_path"], ["block_start", "read_order"])
+    placed = materialise(placed, "log-lines")
+    series = Series.of(placed, ["log_path"], ["block_start", "read_order"])
     return series.numbered("line_no").rows.select("log_path", "line_no", "line_text")

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialised: ContextVar[list[str]] = ContextVar("materialised")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints; only a local session may go without one."""
@@ -33,4 +40,18 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _materialised.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, what :func:`materialise` wrote inside it and nothing else."""
+    paths: list[str] = []
+    token = _materialised.set(paths)
+    try:
+        yield
+    finally:
+        _materialised.reset(token)
+        for path in paths:
+            Files(spark).remove_own_folder(path)

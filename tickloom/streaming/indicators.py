@@ -77,25 +77,17 @@ def _look_back(
         return f"{runner.checkpoint}/{name}-last-ticks/{'odd' if batch_id % 2 else 'even'}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumns(
-            {"batch_id": F.lit(batch_id).cast("bigint"), "stands_for": F.lit(1).cast("bigint")}
-        ).persist()
-        try:
-            rows = new
-            if batch_id:
-                earlier = batch.sparkSession.read.schema(_CARRIED).parquet(carried_by(batch_id - 1))
-                rows = new.unionByName(earlier, allowMissingColumns=True)
-            series = Series.of(rows, ["symbol"], ["batch_id", "msg_id"], before=reach)
-            ticks = (
-                series.with_columns(columns(series.window))
-                .running_sum("seq_no", F.col("stands_for"), total="n_ticks")
-                .rows
-            )
-            results = finish(ticks.where(F.col("batch_id") == batch_id))
-            results.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-            _last_ticks(ticks, reach).write.mode("overwrite").parquet(carried_by(batch_id))
-        finally:
-            new.unpersist()
+        rows = batch.selectExpr("*", f"{batch_id}L AS batch_id", "1L AS stands_for")
+        if batch_id:
+            earlier = batch.sparkSession.read.schema(_CARRIED).parquet(carried_by(batch_id - 1))
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        series = Series.of(rows, ["symbol"], ["batch_id", "msg_id"], before=reach)
+        series = series.with_columns(columns(series.window))
+        ticks = series.running_sum("seq_no", F.col("stands_for"), total="n_ticks").rows
+
+        results = finish(ticks.where(F.col("batch_id") == batch_id))
+        results.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        _last_ticks(ticks, reach).write.mode("overwrite").parquet(carried_by(batch_id))
 
     Files(messages.sparkSession).make_folder(path)
     return runner.each_batch(name, decode_ticks(messages), write)

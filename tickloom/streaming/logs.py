@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.text import mentions
 from tickloom.plans.logs.scan import TROUBLE_WORDS
-from tickloom.sources.keyed_table import KeyedTable, Layout, hashed
+from tickloom.sources.keyed_table import Layout, hashed
 from tickloom.streaming.runner import Runner
 
 TROUBLE_COUNTS = Layout(
@@ -31,8 +31,4 @@ def stream_trouble_counts(lines: DataFrame, path: str, runner: Runner) -> Stream
             F.max_by("line_text", "line_no").alias("last_line_text"),
         )
     )
-
-    def write(changed: DataFrame, _: int) -> None:
-        KeyedTable(changed.sparkSession, path, TROUBLE_COUNTS).upsert(changed)
-
-    return runner.each_batch("trouble-counts", counts, write)
+    return runner.mirror("trouble-counts", counts, path, TROUBLE_COUNTS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import json_object, name_based_uuid
 from tickloom.functions.times import from_epoch_millis, parse_quote_time, quote_time_text
+from tickloom.operators.columns import compute_once
 from tickloom.operators.json_text import text_of, with_object
 
 # A price message's number fields and the columns they stand for.
@@ -37,21 +38,21 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 def decode_prices(messages: DataFrame) -> DataFrame:
     """Add the payload's time and prices, and the ``reason`` to reject the message, if any."""
-    decoded = with_object(messages, "payload", _PRICE_PAYLOAD, "quote").withColumns(
-        {
-            "symbol": F.col("msg_key"),
-            "datetime_text": F.col("quote.Datetime"),
-            "tick_time": parse_quote_time(F.col("quote.Datetime")),
-            **{column: F.col("quote")[field] for field, column in PRICE_FIELDS.items()},
-        }
-    )
+    quote = F.col("quote")
+    fields = {
+        "is_json": quote.isNotNull(),
+        "datetime_text": quote["Datetime"],
+        "tick_time": parse_quote_time(quote["Datetime"]),
+        **{column: quote[field] for field, column in PRICE_FIELDS.items()},
+    }
+    decoded = compute_once(with_object(messages, "payload", _PRICE_PAYLOAD, "quote"), fields)
     reason = (
-        F.when(F.col("quote").isNull(), "not_json")
+        F.when(~F.col("is_json"), "not_json")
         .when(F.col("datetime_text").isNull(), "no_time")
         .when(F.col("tick_time").isNull(), "bad_time")
-        .when(F.col("symbol").isNull(), "no_symbol")
+        .when(F.col("msg_key").isNull(), "no_symbol")
     )
-    return decoded.withColumn("reason", reason).drop("quote")
+    return decoded.withColumns({"symbol": F.col("msg_key"), "reason": reason}).drop("quote")
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
@@ -94,5 +95,6 @@ def encode_articles(articles: DataFrame, now: datetime) -> DataFrame:
 def decode_news(messages: DataFrame) -> DataFrame:
     """Add the payload's texts, null where a field holds none, and whether it ``is_json``."""
     item = F.col("item")
-    decoded = {field: text_of(item[field]) for field in NEWS_FIELDS} | {"is_json": item.isNotNull()}
-    return with_object(messages, "payload", _NEWS_PAYLOAD, "item").withColumns(decoded).drop("item")
+    fields = {field: text_of(item[field]) for field in NEWS_FIELDS} | {"is_json": item.isNotNull()}
+    parsed = with_object(messages, "payload", _NEWS_PAYLOAD, "item")
+    return compute_once(parsed, fields).drop("item")

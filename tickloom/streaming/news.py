@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.text import non_empty
 from tickloom.functions.times import date_key, parse_leading_day, parse_published_time, slot_of
-from tickloom.operators.keyed import last_per_key
+from tickloom.operators.keyed import join_lookup, last_per_key
 from tickloom.plans.news.pages import STORY_KEY, is_keyed
 from tickloom.plans.news.services import word_list_tone
 from tickloom.sources.keyed_table import KeyedTable, Layout
+from tickloom.sources.workspace import materialise
 from tickloom.streaming.messages import NEWS_FIELDS, decode_news
 from tickloom.streaming.runner import Runner
 
@@ -50,10 +51,11 @@ def stream_raw_news(
 
     def write(batch: DataFrame, _: int) -> None:
         table = KeyedTable(batch.sparkSession, path, RAW_NEWS)
-        homes = table.read().select("id", "stored_under")
-        latest = last_per_key(batch, ["id"], ["msg_id"]).join(homes, "id", "left")
+        latest = last_per_key(batch, ["id"], ["msg_id"])
+        known = join_lookup(table.read().select("id", "stored_under"), latest.select("id"), "id")
         home = F.coalesce("stored_under", F.col("arrived_at").cast("date"))
-        table.upsert(latest.withColumn("stored_under", home), prefer=[F.desc("msg_id")])
+        placed = latest.join(known, "id", "left").withColumn("stored_under", home)
+        table.upsert(materialise(placed, "raw-news"), prefer=[F.desc("msg_id")])
 
     return [
         runner.each_batch("raw-news", accepted, write),
@@ -96,12 +98,8 @@ def stream_impact_windows(
     def write(mentions: DataFrame, batch_id: int) -> None:
         spark = mentions.sparkSession
         stories = KeyedTable(spark, f"{runner.checkpoint}/impact-windows-stories", STORIES)
-        mentions.persist()
-        try:
-            _count_in(stories, mentions, batch_id)
-            affected = stories.read_around(mentions).withColumn("window_start", window_start)
-        finally:
-            mentions.unpersist()
+        _count_in(stories, mentions, batch_id)
+        affected = stories.read_around(mentions).withColumn("window_start", window_start)
         KeyedTable(spark, path, IMPACT_WINDOWS).upsert(_judge_windows(affected, tone))
 
     timed = _mentions(messages).where(window_start.isNotNull())

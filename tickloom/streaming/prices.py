@@ -135,8 +135,4 @@ def stream_latest_quotes(messages: DataFrame, path: str, runner: Runner) -> Stre
         last["price"].alias("last_price"),
         change_pct(last["price"], first["price"]).alias("change_pct"),
     )
-
-    def write(changed: DataFrame, _: int) -> None:
-        KeyedTable(changed.sparkSession, path, LATEST_QUOTES).upsert(changed)
-
-    return runner.each_batch("latest-quotes", quotes, write)
+    return runner.mirror("latest-quotes", quotes, path, LATEST_QUOTES)

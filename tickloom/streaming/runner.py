@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.sources.keyed_table import KeyedTable, Layout
+from tickloom.sources.workspace import materialise, tidying_up
+
 BATCH_INTERVAL = "1 minute"
 _POLL_SECONDS = 5
 
@@ -23,16 +26,33 @@ class Runner:
     def append(self, name: str, rows: DataFrame, path: str, *partitions: str) -> StreamingQuery:
         """Append to a Parquet table exactly once. Readers see whole batches only."""
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partitions)
-        return self.start(name, writer)
+        return self._start(name, writer)
 
     def each_batch(
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand each batch's new or changed rows to ``write``, which may get a batch twice."""
-        return self.start(name, rows.writeStream.outputMode("update").foreachBatch(write))
+        """Hand each batch, cached, and its number to ``write``. After a stop one may come again."""
+
+        def write_cached(batch: DataFrame, batch_id: int) -> None:
+            try:
+                with tidying_up(batch.sparkSession):
+                    write(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
+
+        return self._start(name, rows.writeStream.foreachBatch(write_cached))
+
+    def mirror(self, name: str, totals: DataFrame, path: str, layout: Layout) -> StreamingQuery:
+        """Keep a table equal to a streaming aggregation by upserting the rows that change."""
+
+        def upsert(changed: DataFrame, _: int) -> None:
+            # Written down first: reading them twice would update the state store twice.
+            with tidying_up(changed.sparkSession):
+                KeyedTable(changed.sparkSession, path, layout).upsert(materialise(changed, name))
+
+        return self._start(name, totals.writeStream.outputMode("update").foreachBatch(upsert))
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start one of the job's outputs, resuming from its saved progress."""
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": BATCH_INTERVAL} if self.continuous else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
         return writer.trigger(**trigger).start()
