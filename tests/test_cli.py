@@ -45,7 +45,10 @@ def test_from_fetched_bars_to_the_dashboard(spark, run, tmp_path):
     run("market-reload --lake OUT/lake --warehouse OUT/star --day 2025-03-12")
     run("lake-inventory --lake OUT/lake --output OUT/inventory")
     files = spark.read.parquet(f"{tmp_path}/inventory/files")
-    assert files.select("dataset", "status").distinct().count() == 6
+    assert files.where("status = 'counted'").select("dataset").distinct().count() == 6
+    for file in files.where("status <> 'counted'").collect():
+        assert file.status == "skipped"
+        assert file.path.endswith((".crc", "_SUCCESS"))
 
 
 def test_from_the_bus_through_the_lake_to_live_forecasts(spark, run, tmp_path):

@@ -58,7 +58,8 @@ def test_a_repeated_key_fails_the_merge_and_leaves_the_table(table, rows):
     assert content(table) == [(1, 1), (2, 5), (11, 11)]
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_nothing(table, rows, tmp_path, monkeypatch):
+@pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.insert_new])
+def test_a_stop_in_the_middle_of_the_swap_loses_nothing(table, rows, tmp_path, monkeypatch, write):
     def stop_after_dropping_the_old_partition(_):
         shutil.rmtree(tmp_path / "part=0")
         raise InterruptedError
@@ -66,11 +67,9 @@ def test_a_stop_in_the_middle_of_the_swap_loses_nothing(table, rows, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "_swap_in_staged_rows", stop_after_dropping_the_old_partition)
         table.upsert(rows((2, 5)))
-    with pytest.raises(RuntimeError, match="stopped merge"):
-        table.insert_new(rows((3, 3)))
 
-    table.upsert(rows((2, 5)))
-    assert content(table) == [(1, 1), (2, 5), (11, 11)]
+    write(table, rows((3, 3)))
+    assert content(table) == [(1, 1), (2, 5), (3, 3), (11, 11)]
     assert not (tmp_path / "_staging").exists()
 
 

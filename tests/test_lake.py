@@ -50,6 +50,8 @@ def test_the_inventory_reports_skipped_and_unreadable_files_and_goes_on(spark, t
     # The stray and the corrupt files are made up for the test.
     for path in (raw / "notes.txt", processed / "c.csv", processed / "corrupt.parquet"):
         path.write_text("stray")
+    for path in (processed / "empty.parquet", raw / ".hidden.csv", raw.parents[1] / "top"):
+        path.touch()
 
     summary = by_key(take_inventory(spark, f"{tmp_path}/my lake", f"{tmp_path}/out"), "zone")
     assert list(summary["raw"].values()) == ["raw", "bars", date(2025, 4, 1), 7, 2, 2, 46]
@@ -60,6 +62,9 @@ def test_the_inventory_reports_skipped_and_unreadable_files_and_goes_on(spark, t
         "notes.txt": "skipped",
         "c.csv": "skipped",
         "corrupt.parquet": "unreadable",
+        "empty.parquet": "unreadable",
+        ".hidden.csv": "skipped",
+        "top": "skipped",
     }
     previews = by_key(spark.read.parquet(f"{tmp_path}/out/previews"), "dataset", "at")
     assert len(previews) == 5 + 2

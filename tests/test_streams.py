@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of,
 from tickloom.operators.series import PIECE_ROWS_SETTING
 from tickloom.plans.news.sql import ARTICLES
 from tickloom.sources.bus import NEWS_TOPIC, PRICE_TOPIC, FolderBus
-from tickloom.sources.keyed_table import PART
+from tickloom.sources.keyed_table import PART, KeyedTable
 from tickloom.sources.tables import read_table, small_table, stream_files, table_path
 from tickloom.streaming import indicators, logs, messages, news, prices, queries, sql
 from tickloom.streaming.runner import Runner, wait_for
@@ -75,6 +75,18 @@ def test_batches_out_of_order_and_a_replay_change_nothing(spark, awkward_dir, ru
     assert_matches_sql(read(spark, output), statement, awkward_dir)
 
 
+def test_ticks_that_arrive_in_order_are_only_ever_appended(
+    spark, awkward_dir, run_with_crash, monkeypatch
+):
+    def start(source, output, runner):
+        stream = FolderBus(source).subscribe(spark, PRICE_TOPIC)
+        return prices.stream_distinct_ticks(stream, output, runner)
+
+    monkeypatch.delattr(KeyedTable, "upsert")
+    output = run_with_crash("bus_messages", start)
+    assert_matches_sql(read_plain(spark, output), sql.DISTINCT_TICKS, awkward_dir)
+
+
 def test_log_counts_survive_a_replay(spark, awkward_dir, run_with_crash):
     def start(source, output, runner):
         return logs.stream_trouble_counts(stream_files(spark, source, "job_logs"), output, runner)

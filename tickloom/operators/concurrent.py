@@ -2,17 +2,19 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submit the actions at once, wait for all of them and raise the first failure.
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit the actions at once, wait for all, and return their results or raise the first error.
 
     A small write then shares the cluster with a large one instead of leaving it idle.
     """
+    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+        running = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
+    return [action.result() for action in running]

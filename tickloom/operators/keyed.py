@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.sources.workspace import materialise
+
 BROADCAST_ROWS_SETTING = "spark.tickloom.lookup.broadcastRows"
 BROADCAST_ROWS = 250_000
 HOT_KEYS = 10_000
@@ -29,17 +31,18 @@ def last_per_key(
     return first_per_key(rows, key, [F.desc(column) for column in order], n)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
     """Inner-join a table that has one narrow row per key, such as one model per symbol.
 
-    The lookup is counted and broadcast if it is small. Otherwise only its rows for the most
-    frequent keys are, and the other keys, none of which can be large, are joined by a shuffle.
+    The lookup is computed once, counted, and broadcast if it is small. Otherwise only its rows
+    for the most frequent keys are; the other keys, none of which can be large, are shuffled.
     """
+    on, lookup = list(key), materialise(lookup, "lookup")
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
     if lookup.count() <= limit:
-        return rows.join(F.broadcast(lookup), key)
+        return rows.join(F.broadcast(lookup), on)
 
-    by_size = rows.groupBy(key).count().orderBy(F.desc("count"), key)
-    hot_keys = F.broadcast(by_size.limit(min(HOT_KEYS, limit)).select(key))
-    hot = rows.join(F.broadcast(lookup.join(hot_keys, key, "left_semi")), key)
-    return hot.unionByName(rows.join(hot_keys, key, "left_anti").join(lookup, key))
+    by_size = rows.groupBy(on).count().orderBy(F.desc("count"), *on)
+    hot_keys = F.broadcast(materialise(by_size.limit(min(HOT_KEYS, limit)).select(on), "hot-keys"))
+    hot = rows.join(F.broadcast(lookup.join(hot_keys, on, "left_semi")), on)
+    return hot.unionByName(rows.join(hot_keys, on, "left_anti").join(lookup, on))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import date_key, midnight, time_literal
-from tickloom.operators.keyed import last_per_key
 from tickloom.sources.keyed_table import KeyedTable, Layout
 
 HISTORY_START = date(2002, 1, 1)
 HISTORY = Layout(
     "symbol string, date_id bigint, bar_date date, hour_of_day int, price double, "
     "open_price double, close_price double, volume bigint, day_start timestamp_ntz",
-    ("symbol", "date_id"),
+    ("symbol", "bar_date"),
     lambda: F.year("bar_date"),
 )
 
@@ -24,28 +23,27 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def daily_history(daily_bars: DataFrame, since: date = HISTORY_START) -> DataFrame:
-    """The history's rows without storing them. Of a day's bars the latest wins."""
-    return last_per_key(_dated(daily_bars, since), HISTORY.key, ["bar_time"]).drop("bar_time")
+    """The history's rows. Of a day's bars the latest wins; bars at one time are copies."""
+    time, day = F.col("bar_time"), F.col("bar_date")
+    kept = ("open_price", "close_price", "volume")
+    latest = (
+        daily_bars.where(time >= time_literal(since))
+        .groupBy("symbol", time.cast("date").alias("bar_date"))
+        .agg(*(F.max_by(column, time).alias(column) for column in kept))
+    )
+    return latest.select(
+        "symbol",
+        date_key(day).alias("date_id"),
+        day,
+        F.lit(0).alias("hour_of_day"),
+        F.col("close_price").alias("price"),
+        *kept,
+        midnight(day).alias("day_start"),
+    )
 
 
 def load_daily_history(daily_bars: DataFrame, path: str, since: date = HISTORY_START) -> DataFrame:
     """Load the provider's bars in one commit and return the table. Reloading changes nothing."""
     table = history_table(daily_bars.sparkSession, path)
-    table.upsert(_dated(daily_bars, since), prefer=[F.desc("bar_time")])
+    table.upsert(daily_history(daily_bars, since))
     return table.read()
-
-
-def _dated(daily_bars: DataFrame, since: date) -> DataFrame:
-    time = F.col("bar_time")
-    return daily_bars.where(time >= time_literal(since)).select(
-        "symbol",
-        date_key(time).alias("date_id"),
-        time.cast("date").alias("bar_date"),
-        F.lit(0).alias("hour_of_day"),
-        F.col("close_price").alias("price"),
-        "open_price",
-        "close_price",
-        "volume",
-        midnight(time).alias("day_start"),
-        time,
-    )

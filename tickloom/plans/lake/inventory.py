@@ -1,32 +1,23 @@
 """An inventory of the lake's zones, laid out as ``<lake>/<zone>/<dataset>/<dated folder>``."""
 
-from collections.abc import Iterator
-from itertools import islice
-from json import dumps
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import csv, fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.errors import NoDataError
 from tickloom.operators.keyed import first_per_key
+from tickloom.sources.file_inspection import PREVIEW_ROWS, inspect_file, list_files
 from tickloom.sources.files import Files
 
 ZONE_FORMATS = {"raw": "csv", "processed": "parquet"}
-PREVIEW_ROWS = 5
-
-_CONTENT = "n_rows bigint, n_columns bigint, preview array<string>, error string"
 
 
 def take_inventory(spark: SparkSession, lake: str, output: str) -> DataFrame:
     """Write one row per file to ``<output>/files`` and a few rows per dataset to ``previews``.
 
-    Each file has the status 'counted', 'skipped' (not in its zone's format) or 'unreadable'.
-    Returns the counted files' totals per dated folder.
+    A file's status is 'counted', 'unreadable', or 'skipped' if it is hidden or not in its zone's
+    format. Returns the counted files' totals per dated folder.
     """
-    described = _describe(_list_files(spark, lake))
+    described = _describe(_zone_files(spark, lake))
     described.write.mode("overwrite").parquet(f"{output}/files")
     files = spark.read.schema(described.schema).parquet(f"{output}/files")
     counted = files.where(F.col("status") == "counted")
@@ -43,80 +34,39 @@ def take_inventory(spark: SparkSession, lake: str, output: str) -> DataFrame:
     )
 
 
-def _list_files(spark: SparkSession, lake: str) -> DataFrame:
-    """Paths and sizes from Spark's own listing; no file is opened."""
-    zones = Files(spark).matching(f"{lake}/{{{','.join(ZONE_FORMATS)}}}")
-    if not zones:
-        raise NoDataError(f"{lake} has none of the zones {list(ZONE_FORMATS)}")
-    root = zones[0].rpartition("/")[0]
+def _zone_files(spark: SparkSession, lake: str) -> DataFrame:
+    """The dated folders are few and are found here; tasks list what is in them."""
+    files = Files(spark)
+    root = files.first_matching(lake)
+    datasets = [path for zone in ZONE_FORMATS for path in files.matching(f"{lake}/{zone}/*")]
+    if not datasets:
+        raise NoDataError(f"{lake} has nothing in the zones {list(ZONE_FORMATS)}")
+    starts = [path for dataset in datasets for path in files.matching(f"{dataset}/*") or [dataset]]
+
     inside = F.substr("path", F.length(F.lit(root)) + 2)
-    folders = F.split(inside, "/")
+    zone, dataset = (F.split(inside, "/")[depth] for depth in range(2))
     folder_date = F.regexp_extract(inside, r"(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(zones)
-    return listing.select(
-        folders[0].alias("zone"),
-        folders[1].alias("dataset"),
+    in_format = "|".join(rf"^{zone}/.*\.{suffix}$" for zone, suffix in ZONE_FORMATS.items())
+    return list_files(spark, starts).select(
+        zone.alias("zone"),
+        dataset.alias("dataset"),
         folder_date.alias("folder_date"),
         "path",
-        F.col("length").alias("n_bytes"),
+        "n_bytes",
+        (inside.rlike(in_format) & ~inside.rlike("/[._]")).alias("is_data"),
     )
 
 
 def _describe(files: DataFrame) -> DataFrame:
-    """Open each file on its own, in tasks: one bad file would fail a scan of its whole dataset."""
-    in_format = F.lit(False)
-    for zone, suffix in ZONE_FORMATS.items():
-        in_format |= (F.col("zone") == zone) & F.col("path").endswith(f".{suffix}")
-    inspect = F.arrow_udf(_inspect_all, _CONTENT)
-    inspected = files.withColumn("content", inspect(F.when(in_format, F.col("path"))))
+    is_data = F.col("is_data")
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
     status = (
-        F.when(~in_format, "skipped")
+        F.when(~is_data, "skipped")
         .when(F.col("content.error").isNotNull(), "unreadable")
         .otherwise("counted")
     )
-    return inspected.select(*files.columns, status.alias("status"), "content.*")
-
-
-def _inspect_all(paths: pa.Array) -> pa.Array:
-    nothing = dict.fromkeys(("n_rows", "n_columns", "preview", "error"))
-    return pa.array([nothing | (_inspect(path) if path else {}) for path in paths.to_pylist()])
-
-
-def _inspect(path: str) -> dict:
-    try:
-        system, location = fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:", 1), safe=":/@"))
-        with system.open_input_file(location) as file:
-            return _inspect_csv(file) if path.endswith(".csv") else _inspect_parquet(file)
-    except (OSError, ValueError, pa.ArrowException) as error:
-        return {"error": str(error)}
-
-
-def _inspect_parquet(file: pa.NativeFile) -> dict:
-    table = parquet.ParquetFile(file)
-    return {
-        "n_rows": table.metadata.num_rows,
-        "n_columns": len(table.schema_arrow),
-        "preview": _preview(table.iter_batches(PREVIEW_ROWS)),
-    }
-
-
-def _inspect_csv(file: pa.NativeFile) -> dict:
-    def batches(types: dict[str, pa.DataType]) -> csv.CSVStreamingReader:
-        return csv.open_csv(
-            file.get_stream(0, file.size()),
-            csv.ReadOptions(use_threads=False),
-            csv.ParseOptions(newlines_in_values=True),
-            csv.ConvertOptions(column_types=types),
-        )
-
-    as_text = dict.fromkeys(batches({}).schema.names, pa.string())
-    return {
-        "n_rows": sum(map(len, batches(as_text))),
-        "n_columns": len(as_text),
-        "preview": _preview(batches(as_text)),
-    }
-
-
-def _preview(batches: Iterator[pa.RecordBatch]) -> list[str]:
-    rows = (row for batch in batches for row in batch[:PREVIEW_ROWS].to_pylist())
-    return [dumps(row, default=str) for row in islice(rows, PREVIEW_ROWS)]
+    return (
+        dealt.withColumn("content", inspect_file(F.when(is_data, F.col("path"))))
+        .select("*", status.alias("status"), "content.*")
+        .drop("is_data", "content")
+    )

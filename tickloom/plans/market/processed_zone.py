@@ -13,7 +13,7 @@ from tickloom.functions.times import quarter_label
 from tickloom.operators.concurrent import run_together
 from tickloom.plans.market.alignment import align, calendar_bars
 from tickloom.plans.market.raw_zone import Feeds
-from tickloom.sources.files import replacing_partitions
+from tickloom.sources.partitions import read_partitions, replacing_partitions
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +34,9 @@ _SCHEMAS = {
 
 
 class Star(NamedTuple):
-    """The three processed tables; each row carries the day it was fetched as ``file_date``."""
+    """The three processed tables of some fetch days; each row has its day as ``file_date``."""
 
+    days: list[date]
     fact: DataFrame
     dim_date: DataFrame
     dim_market: DataFrame
@@ -82,14 +83,14 @@ class ProcessedZone:
 
     def read(self, days: Collection[date]) -> Star:
         """The stored tables of some days."""
-        return Star(*(self._read(table, days) for table in Star._fields))
+        return Star(sorted(days), **{table: self._read(table, days) for table in _SCHEMAS})
 
     def _write(self, table: str, rows: DataFrame) -> None:
         replacing_partitions(rows.write.partitionBy("file_date")).parquet(f"{self._root}/{table}")
 
     def _read(self, table: str, days: Collection[date]) -> DataFrame:
-        reader = self._spark.read.schema(f"{_SCHEMAS[table]}, file_date date")
-        rows = reader.parquet(f"{self._root}/{table}").where(F.col("file_date").isin(*days))
+        schema, folders = f"{_SCHEMAS[table]}, file_date date", (f"file_date={day}" for day in days)
+        rows = read_partitions(self._spark, f"{self._root}/{table}", schema, folders)
         return rows.select("file_date", *rows.columns[:-1])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.errors import NoDataError
+from tickloom.operators.concurrent import run_together
 from tickloom.plans.market import audits
 from tickloom.plans.market.daily_run import Locations, run_market_day
 from tickloom.plans.market.processed_zone import ProcessedZone, Star, date_dimension
@@ -18,9 +19,7 @@ from tickloom.sources.workspace import work_folder
 
 def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three feeds as dated CSV and list what the files hold, empty text as null."""
-    zone = RawZone(spark, work_folder(spark, "raw-zone"))
-    zone.land(Feeds.from_tables(spark, data_dir))
-    landed = zone.read()
+    landed = _landed(spark, data_dir)
     bars = landed.raw_bars.selectExpr(
         "'raw_bars'", "file_date", "ticker_symbol", "raw_date", "close_price", "volume"
     )
@@ -41,8 +40,8 @@ def market_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every processed day into the existing facts; returns the fact table."""
-    warehouse = _existing_warehouse(spark, data_dir, work_folder(spark, "warehouse"))
-    warehouse.load(_process(spark, data_dir))
+    warehouse, star = _ready_to_load(spark, data_dir)
+    warehouse.load(star)
     return warehouse.facts.read()
 
 
@@ -55,31 +54,33 @@ def star_dim_date_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_dim_market_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every processed day into an empty market dimension."""
+    """Merge the processed days, one after another, into an empty market dimension."""
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    warehouse.merge_markets(_process(spark, data_dir))
+    zone = ProcessedZone(spark, work_folder(spark, "processed-zone"))
+    for day in zone.transform(_landed(spark, data_dir)).days:
+        warehouse.merge_markets(zone.read([day]))
     return warehouse.markets.read()
 
 
 def star_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the existing warehouse by the latest fetch; returns facts with their quarter."""
-    warehouse = _existing_warehouse(spark, data_dir, work_folder(spark, "warehouse"))
-    warehouse.reload(_process(spark, data_dir, _fetch_day(spark, data_dir, F.max)))
+    warehouse, star = _ready_to_load(spark, data_dir, _fetch_day(spark, data_dir, F.max))
+    warehouse.reload(star)
     measures = ["price", "volume", "index_price", "policy_rate", "variation_pct", "variation_abs"]
     return warehouse.dated_facts().select("symbol", "date_id", "quarter_label", *measures)
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every processed day into the existing facts and check the star's keys."""
-    warehouse = _existing_warehouse(spark, data_dir, work_folder(spark, "warehouse"))
-    warehouse.load(_process(spark, data_dir))
+    warehouse, star = _ready_to_load(spark, data_dir)
+    warehouse.load(star)
     return warehouse.check_keys()
 
 
 def market_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for the oldest fetch; returns its load report."""
     locations = Locations.under(work_folder(spark, "market"))
-    _existing_warehouse(spark, data_dir, locations.warehouse)
+    Warehouse(spark, locations.warehouse).restore(read_table(spark, data_dir, "warehouse_facts"))
     as_of = _fetch_day(spark, data_dir, F.min)
     return run_market_day(Feeds.from_tables(spark, data_dir), as_of, locations)
 
@@ -99,17 +100,27 @@ def bar_snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.revisions(read_table(spark, data_dir, "raw_bars"))
 
 
+def _landed(spark: SparkSession, data_dir: str, day: date | None = None) -> Feeds:
+    zone = RawZone(spark, work_folder(spark, "raw-zone"))
+    zone.land(Feeds.from_tables(spark, data_dir), day)
+    return zone.read()
+
+
 def _process(spark: SparkSession, data_dir: str, day: date | None = None) -> Star:
-    locations = Locations.under(work_folder(spark, "market"))
-    raw_zone = RawZone(spark, locations.raw_zone)
-    raw_zone.land(Feeds.from_tables(spark, data_dir), day)
-    return ProcessedZone(spark, locations.processed_zone).transform(raw_zone.read())
+    zone = ProcessedZone(spark, work_folder(spark, "processed-zone"))
+    return zone.transform(_landed(spark, data_dir, day))
 
 
-def _existing_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
-    warehouse = Warehouse(spark, root)
-    warehouse.restore(read_table(spark, data_dir, "warehouse_facts"))
-    return warehouse
+def _ready_to_load(
+    spark: SparkSession, data_dir: str, day: date | None = None
+) -> tuple[Warehouse, Star]:
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    _, star = run_together(
+        spark,
+        lambda: warehouse.restore(read_table(spark, data_dir, "warehouse_facts")),
+        lambda: _process(spark, data_dir, day),
+    )
+    return warehouse, star
 
 
 def _fetch_day(spark: SparkSession, data_dir: str, pick: Callable[[str], Column]) -> date:

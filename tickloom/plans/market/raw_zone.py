@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tickloom.errors import require_columns
 from tickloom.operators.concurrent import run_together
 from tickloom.sources.csv_files import csv_reader, read_header, write_csv
-from tickloom.sources.files import Files, replacing_partitions
+from tickloom.sources.files import Files
+from tickloom.sources.partitions import replacing_partitions
 from tickloom.sources.tables import SCHEMAS, read_table, small_table
 
 # What a delivery of bars must hold to be accepted.

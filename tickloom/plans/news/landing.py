@@ -10,7 +10,7 @@ from tickloom.errors import NoDataError
 from tickloom.operators.concurrent import run_together
 from tickloom.plans.news.pages import ARTICLE_FIELDS, ARTICLE_SCHEMA, articles, is_ok
 from tickloom.sources.day_folders import DAY_FOLDERS, DAY_FOLDERS_SCHEMA, day_folders, folder_date
-from tickloom.sources.files import by_partition, replacing_partitions
+from tickloom.sources.partitions import by_partition, replacing_partitions
 
 
 class Days(NamedTuple):

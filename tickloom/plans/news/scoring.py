@@ -94,7 +94,11 @@ class Scorer:
         return materialise(verdicts, "verdicts")
 
     def with_impact(self, articles: DataFrame) -> DataFrame:
-        """Add ``impact`` and ``failed`` to articles that have a ``scored_text`` column."""
+        """Add ``impact`` and ``failed`` to articles that have a ``scored_text`` column.
+
+        Spark knows the stored answers' size: it broadcasts them while they are few, and beyond
+        that adaptive execution splits the rows of a text that very many articles share.
+        """
         digest = F.unhex(F.sha2("scored_text", 256)).alias("digest")
         verdicts = self.score(articles).select(digest, "impact", "failed")
         scored = articles.select("*", digest).join(verdicts, "digest", "left").drop("digest")

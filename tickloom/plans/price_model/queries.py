@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import utc_now
+from tickloom.operators.concurrent import run_together
 from tickloom.plans.price_model import evaluation, training
 from tickloom.plans.price_model.features import training_rows
 from tickloom.plans.price_model.models import fit_models, forecast_history, save_models
@@ -39,8 +40,11 @@ def model_retrain_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on the latest month and deploy the better of each symbol's new and recorded runs."""
     ticks, registry = _ticks(spark, data_dir), _new_registry(spark)
     lake, deployments = work_folder(spark, "lake"), work_folder(spark, "deployments")
-    store_ticks(ticks, lake)
-    registry.record(read_table(spark, data_dir, "model_runs"))
+    run_together(
+        spark,
+        lambda: store_ticks(ticks, lake),
+        lambda: registry.record(read_table(spark, data_dir, "model_runs")),
+    )
     return retrain_and_promote(
         lake, *latest_month(ticks), registry, deployments, utc_now(), also_report=ticks
     )

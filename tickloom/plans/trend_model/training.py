@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.errors import InputError
+from tickloom.operators.concurrent import run_together
 from tickloom.plans.tracking.registry import TREND_EXPERIMENT, Registry, Training
 from tickloom.plans.trend_model import features
 from tickloom.plans.trend_model.epochs import EPOCHS, STEP_SIZE, Curve, descend
@@ -75,19 +76,21 @@ def train_trend_model(
     training = Training(TREND_EXPERIMENT)
     folder = registry.models_folder(TREND_EXPERIMENT, training.id)
     months = materialise(features.monthly_features(history), "months")
-    lengths = months.groupBy("symbol").agg(F.count("*").alias("n_months"))
-    lengths.where(F.col("n_months") < MIN_MONTHS).write.parquet(f"{folder}/skipped_symbols")
-
     labelled = features.labelled(months)
-    sequences = materialise(features.sequences(features.scaled(labelled)), "sequences")
+    sequences, _ = run_together(
+        registry.spark,
+        lambda: materialise(features.sequences(features.scaled(labelled)), "sequences"),
+        lambda: _too_short(months).write.parquet(f"{folder}/skipped_symbols"),
+    )
     training_set = features.training_set(sequences)
     if training_set is None:
         return Outcome(folder, None, small_table(registry.spark, [], _SCORED))
 
     classifier = learner.fit(training_set)
     model = TrendModel(classifier, features.fit_scaler(labelled))
-    model.save(folder)
-    scored, test_accuracy = _evaluate(classifier, sequences)
+    (scored, test_accuracy), _ = run_together(
+        registry.spark, lambda: _evaluate(classifier, sequences), lambda: model.save(folder)
+    )
     parameters = {"learner": classifier.name, **classifier.parameters}
     _record(registry, training, parameters, classifier.curve, test_accuracy)
     return Outcome(folder, model, scored)
@@ -120,6 +123,11 @@ def predict_next_month(history: DataFrame, model: TrendModel, today: date, table
     return appended
 
 
+def _too_short(months: DataFrame) -> DataFrame:
+    lengths = months.groupBy("symbol").agg(F.count("*").alias("n_months"))
+    return lengths.where(F.col("n_months") < MIN_MONTHS)
+
+
 def _evaluate(classifier: Classifier, sequences: DataFrame) -> tuple[DataFrame, float]:
     predicted = (F.col("probability") >= THRESHOLD).cast("int")
     scored = classifier.with_probability(sequences).select(

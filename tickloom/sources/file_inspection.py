@@ -1,0 +1,96 @@
+"""Listing and opening files one by one inside tasks, through PyArrow's file systems.
+
+Spark's own listing leaves out empty and hidden files, and one bad file fails a whole scan; an
+inventory has to report just those.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import csv, fs, parquet
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.sources.tables import small_table
+
+PREVIEW_ROWS = 5
+
+_CONTENT = "n_rows bigint, n_columns bigint, preview array<string>, error string"
+
+
+def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """``path`` and ``n_bytes`` of every file at or below the given URIs."""
+    starts = small_table(spark, [(root,) for root in roots], "root string")
+    return starts.mapInArrow(_list_all, "path string, n_bytes bigint")
+
+
+def inspect_file(path: Column) -> Column:
+    """``n_rows``, ``n_columns`` and a ``preview`` of a CSV or Parquet file, or the ``error``."""
+    return F.arrow_udf(_inspect_all, _CONTENT)(path)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
+
+
+def _list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for root in (root for batch in batches for root in batch["root"].to_pylist()):
+        system, location = _locate(root)
+        entries = [system.get_file_info(location)]
+        if not entries[0].is_file:
+            entries = system.get_file_info(fs.FileSelector(location, recursive=True))
+        files = [
+            {"path": root + entry.path.removeprefix(location), "n_bytes": entry.size}
+            for entry in entries
+            if entry.is_file
+        ]
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+
+def _inspect_all(paths: pa.Array) -> pa.Array:
+    nothing = dict.fromkeys(("n_rows", "n_columns", "preview", "error"))
+    return pa.array([nothing | (_inspect(path) if path else {}) for path in paths.to_pylist()])
+
+
+def _inspect(path: str) -> dict:
+    system, location = _locate(path)
+    try:
+        with system.open_input_file(location) as file:
+            return _inspect_csv(file) if path.endswith(".csv") else _inspect_parquet(file)
+    except (OSError, ValueError, pa.ArrowException) as error:
+        return {"error": str(error)}
+
+
+def _inspect_parquet(file: pa.NativeFile) -> dict:
+    table = parquet.ParquetFile(file)
+    return {
+        "n_rows": table.metadata.num_rows,
+        "n_columns": len(table.schema_arrow),
+        "preview": _preview(table.iter_batches(PREVIEW_ROWS)),
+    }
+
+
+def _inspect_csv(file: pa.NativeFile) -> dict:
+    def batches(types: dict[str, pa.DataType]) -> csv.CSVStreamingReader:
+        return csv.open_csv(
+            file.get_stream(0, file.size()),
+            csv.ReadOptions(use_threads=False),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(column_types=types),
+        )
+
+    as_text = dict.fromkeys(batches({}).schema.names, pa.string())
+    return {
+        "n_rows": sum(map(len, batches(as_text))),
+        "n_columns": len(as_text),
+        "preview": _preview(batches(as_text)),
+    }
+
+
+def _preview(batches: Iterator[pa.RecordBatch]) -> list[str]:
+    rows = (row for batch in batches for row in batch[:PREVIEW_ROWS].to_pylist())
+    return [json.dumps(row, default=str) for row in islice(rows, PREVIEW_ROWS)]

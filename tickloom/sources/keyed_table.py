@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.keyed import first_per_key
-from tickloom.sources.files import Files, by_partition, replacing_partitions
+from tickloom.sources.files import Files
+from tickloom.sources.partitions import (
+    by_partition,
+    read_partitions,
+    replacing_all,
+    replacing_partitions,
+)
 
 HASH_PARTITIONS = 8
+# Each task can write a file to this many partitions; gathering them first is not worth a shuffle.
+FEW_PARTITIONS = 4
 # The column that a table's folders are named by.
 PART = "part"
 
@@ -49,6 +57,7 @@ class KeyedTable:
         self.path = path
         self.layout = layout
         self._spark = spark
+        self._stored_schema = f"{layout.schema}, {PART} bigint"
         self._fields = StructType.fromDDL(layout.schema).fields
         self._staging = f"{path}/_staging"
         self._staged_rows = f"{self._staging}/rows"
@@ -61,8 +70,7 @@ class KeyedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; the others are not read."""
-        numbers = rows.select(self._partition()).distinct().collect()
-        return self._scan(self.path).where(F.col(PART).isin([n for (n,) in numbers])).drop(PART)
+        return self._read_folders(self._folders_of(rows) if self._has_rows() else [])
 
     def upsert(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> None:
         """Insert new keys and replace the rows of known ones whole, nulls included.
@@ -106,14 +114,14 @@ class KeyedTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, rewriting nothing. Keys must be unique."""
         if self._has_stopped_merge():
-            raise RuntimeError(f"run the stopped merge into {self.path} again before appending")
-        if self._has_rows():
-            rows = rows.join(self.read(), list(self.layout.key), "left_anti")
-        by_partition(self._shaped(rows), PART).mode("append").parquet(self.path)
+            # Any merge completes a stopped one first, also a merge of nothing.
+            self.upsert(rows.limit(0))
+        new = rows.join(self.read_around(rows), list(self.layout.key), "left_anti")
+        by_partition(self._shaped(new), PART).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole content, as they are, repeated keys included."""
-        self._overwrite(self.path, rows)
+        replacing_all(by_partition(self._shaped(rows), PART)).parquet(self.path)
 
     def _merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -121,19 +129,19 @@ class KeyedTable:
         if self._has_stopped_merge():
             self._swap_in_staged_rows()
         elif not self._has_rows():
-            first_rows = self._shaped(combine(self.read().limit(0), rows))
+            first_rows = self._shaped(combine(self._read_folders([]), rows))
             replacing_partitions(by_partition(first_rows, PART)).parquet(self.path)
             return
 
-        self._overwrite(self._staged_rows, combine(self.read_around(rows), rows))
+        folders = self._folders_of(rows)
+        merged = self._shaped(combine(self._read_folders(folders), rows))
+        is_few = len(folders) <= FEW_PARTITIONS
+        writer = merged.write.partitionBy(PART) if is_few else by_partition(merged, PART)
+        replacing_all(writer).parquet(self._staged_rows)
         self._files.write_line(f"{self._staged_rows}/_COMPLETE", "")
         self._swap_in_staged_rows()
         self._files.remove_own_folder(self._staging)
 
-    def _overwrite(self, path: str, rows: DataFrame) -> None:
-        writer = by_partition(self._shaped(rows), PART)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-
     def _swap_in_staged_rows(self) -> None:
         writer = self._scan(self._staged_rows).write.partitionBy(PART)
         replacing_partitions(writer).parquet(self.path)
@@ -145,7 +153,13 @@ class KeyedTable:
         return self._files.first_matching(f"{self.path}/{PART}=*") is not None
 
     def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(f"{self.layout.schema}, {PART} bigint").parquet(path)
+        return self._spark.read.schema(self._stored_schema).parquet(path)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        return [f"{PART}={n}" for (n,) in rows.select(self._partition()).distinct().collect()]
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return read_partitions(self._spark, self.path, self._stored_schema, folders).drop(PART)
 
     def _partition(self) -> Column:
         return F.coalesce(self.layout.partition(), F.lit(0)).cast("bigint").alias(PART)

@@ -1,35 +1,47 @@
-"""The price lake: ticks as Parquet, partitioned by the day of their time."""
+"""The price lake: ticks as Parquet, partitioned by the day of their time.
+
+A lake is filled either by the price stream or by :func:`store_ticks`. The stream keeps a log of
+the files it committed, and Spark reads no others from such a folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.errors import NoDataError
+from tickloom.errors import InputError, NoDataError
 from tickloom.sources.day_folders import DAY_FOLDERS, DAY_FOLDERS_SCHEMA, day_folders
-from tickloom.sources.files import Files, by_partition, replacing_partitions
+from tickloom.sources.files import Files
+from tickloom.sources.partitions import by_partition, read_partitions, replacing_partitions
 from tickloom.sources.tables import SCHEMAS
 
+_SCHEMA = f"{SCHEMAS['price_ticks']}, msg_id bigint, {DAY_FOLDERS_SCHEMA}"
+
 
 def store_ticks(ticks: DataFrame, lake: str) -> None:
     """Write the ticks that have a time, replacing the days they fall on."""
+    files = Files(ticks.sparkSession)
+    if _is_streamed(files, lake):
+        raise InputError(f"{lake} belongs to a stream; publish the ticks to its topic instead")
+    files.make_folder(lake)
     timed = ticks.where(F.col("tick_time").isNotNull())
     dated = timed.withColumns(day_folders(F.col("tick_time")))
-    Files(ticks.sparkSession).make_folder(lake)
     replacing_partitions(by_partition(dated, *DAY_FOLDERS)).parquet(lake)
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
-    """All ticks with their partition columns. A streamed tick's id is that of its message."""
-    schema = f"{SCHEMAS['price_ticks']}, msg_id bigint, {DAY_FOLDERS_SCHEMA}"
-    ticks = spark.read.schema(schema).parquet(lake)
-    return ticks.withColumn("tick_id", F.coalesce("tick_id", "msg_id")).drop("msg_id")
+    """All ticks with their partition columns."""
+    return _with_tick_ids(spark.read.schema(_SCHEMA).parquet(lake))
 
 
 def read_month(spark: SparkSession, lake: str, year: int, month: int) -> DataFrame:
     """The ticks of one month, opening no other month's files."""
-    if not Files(spark).first_matching(f"{lake}/year={year}/month={month}/*/*.parquet"):
+    files, folder = Files(spark), f"year={year}/month={month}"
+    if not files.first_matching(f"{lake}/{folder}/*/*.parquet"):
         raise NoDataError(f"{lake} has no files for {year}-{month:02d}")
-    in_month = (F.col("year") == year) & (F.col("month") == month)
-    return read_lake(spark, lake).where(in_month).drop(*DAY_FOLDERS)
+    if _is_streamed(files, lake):
+        ticks = read_lake(spark, lake).where((F.col("year") == year) & (F.col("month") == month))
+    else:
+        ticks = _with_tick_ids(read_partitions(spark, lake, _SCHEMA, [folder]))
+    return ticks.drop(*DAY_FOLDERS)
 
 
 def latest_month(ticks: DataFrame) -> tuple[int, int]:
@@ -38,3 +50,12 @@ def latest_month(ticks: DataFrame) -> tuple[int, int]:
     if latest is None:
         raise NoDataError("no tick has a time")
     return latest.year, latest.month
+
+
+def _is_streamed(files: Files, lake: str) -> bool:
+    return files.exists(f"{lake}/_spark_metadata")
+
+
+def _with_tick_ids(ticks: DataFrame) -> DataFrame:
+    """A streamed tick's id is that of its message."""
+    return ticks.withColumn("tick_id", F.coalesce("tick_id", "msg_id")).drop("msg_id")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numbers import change_pct
 from tickloom.functions.times import date_key, slot_of
+from tickloom.operators.keyed import first_per_key
 from tickloom.sources.day_folders import DAY_FOLDERS, DAY_FOLDERS_SCHEMA, day_folders
 from tickloom.sources.keyed_table import KeyedTable, Layout, hashed
 from tickloom.streaming.messages import PRICE_FIELDS, decode_prices, decode_quotes, decode_ticks
@@ -75,10 +76,21 @@ def stream_live_feed(
 
 
 def stream_distinct_ticks(messages: DataFrame, path: str, runner: Runner) -> StreamingQuery:
-    """Keep the first arrival per symbol and time. The table itself is the memory of repeats."""
+    """Keep the first arrival per symbol and time. The table itself is the memory of repeats.
+
+    New ticks are appended. A day is rewritten only if a batch undercuts a stored ``msg_id``,
+    which a bus that delivers in order never does.
+    """
+    key = DISTINCT_TICKS.key
 
     def write(ticks: DataFrame, _: int) -> None:
-        KeyedTable(ticks.sparkSession, path, DISTINCT_TICKS).upsert(ticks, prefer=[F.asc("msg_id")])
+        table = KeyedTable(ticks.sparkSession, path, DISTINCT_TICKS)
+        firsts = first_per_key(ticks, key, ["msg_id"])
+        stored = table.read_around(ticks).select(*key, F.col("msg_id").alias("stored_id"))
+        if firsts.join(stored, list(key)).where("msg_id < stored_id").isEmpty():
+            table.insert_new(firsts)
+        else:
+            table.upsert(firsts, prefer=[F.asc("msg_id")])
 
     return runner.each_batch("distinct-ticks", decode_ticks(messages), write)
 
