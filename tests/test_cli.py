@@ -9,6 +9,7 @@ from tests.compare import assert_matches_sql
 from tickloom import cli
 from tickloom.commands import COMMANDS
 from tickloom.plans.dashboard.sql import IMPACT_LIST
+from tickloom.plans.ticks.sql import RANGE_VIOLATIONS
 
 
 @pytest.fixture
@@ -30,6 +31,14 @@ def test_every_job_explains_itself(capsys):
         assert command.__doc__[:20] in capsys.readouterr().out
 
 
+def test_any_query_can_be_listed_and_run(spark, run, awkward_dir, tmp_path, capsys):
+    run("list-queries")
+    assert "tick_range_check" in capsys.readouterr().out
+    run("query --name no_such_query --tables TABLES", 1)
+    run("query --name tick_range_check --tables TABLES --output OUT/result")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), RANGE_VIOLATIONS, awkward_dir)
+
+
 def test_from_fetched_bars_to_the_dashboard(spark, run, tmp_path):
     run("market-day --tables TABLES --lake OUT/lake --warehouse OUT/star --as-of 2025-03-12")
     run("market-day --tables TABLES --lake OUT/lake --warehouse OUT/star --as-of 2030-01-01", 1)

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of, sql_rows
 from tickloom.errors import NoDataError
-from tickloom.plans.news import documents, queries, services, sql
+from tickloom.plans.news import documents, queries, scoring, services, sql
 from tickloom.plans.news.impact import impact_table, run_news_days, score_documents
 from tickloom.plans.news.landing import Days, NewsZone
 from tickloom.plans.news.scoring import NO_CONTENT, NOT_SCORABLE, PROMPT, Scorer
@@ -75,6 +75,18 @@ def test_documents_are_scored_upserted_and_their_rejects_set_aside(spark, tmp_pa
         score_documents(files(spark, "[]", "{}"), f"{tmp_path}/rejects", table, scorer)
 
 
+def test_a_rerun_keeps_answers_and_asks_again_only_after_a_failure(spark, tmp_path):
+    def moody(text):
+        return "{}" if text == "cursed" else word_list_service("rally")
+
+    body = json.dumps([{"published_at": "2025", "title": title} for title in ("fine", "cursed")])
+    table = impact_table(spark, f"{tmp_path}/impact")
+    for service in (moody, lambda _: word_list_service("slump")):
+        score_documents(files(spark, body), f"{tmp_path}/rejects", table, Scorer(service, 1000))
+    outlooks = {row.title: row.impact.split()[1] for row in table.read().collect()}
+    assert outlooks == {"fine": "haussier", "cursed": "baissier"}
+
+
 def test_conversion_keeps_every_field_even_when_names_clash(spark, tmp_path):
     bodies = '{"title": "a", "Title": "b", "file_id": 9}', '[{"a.b c": {"n": [1]}}]'
     files(spark, *bodies).write.parquet(f"{tmp_path}/in.parquet")
@@ -98,7 +110,11 @@ def test_requests_hold_each_articles_whole_text(spark, data_dir):
         }
 
 
-def test_each_text_is_sent_once_and_all_tasks_together_keep_to_the_rate(spark, tmp_path):
+def test_each_text_is_sent_once_and_all_tasks_together_keep_to_the_rate(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scoring, "WAVE_SECONDS", 2)
+
     def service(text):
         with open(tmp_path / text, "a") as calls:
             print(time.time(), file=calls)

@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_same_rows, by_key, rows_of
+from tickloom.errors import InputError
 from tickloom.sources.bus import FolderBus, KafkaBus, open_bus
 from tickloom.sources.csv_files import csv_reader, read_header, write_csv
 from tickloom.sources.documents import read_documents
 from tickloom.sources.external import ExternalTable
 from tickloom.sources.files import Files
 from tickloom.sources.log_files import read_logs
+from tickloom.sources.outputs import replace_output
 from tickloom.sources.tables import small_table
 from tickloom.sources.workspace import (
     SHARED_FOLDER_SETTING,
@@ -42,6 +44,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    for n_rows in (3, 2):
+        assert replace_output(spark.range(n_rows), f"{tmp_path}/result").count() == n_rows
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="refusing"):
+            replace_output(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_csv_returns_exactly_what_was_written(spark, tmp_path):
     texts = [None, "", " padded ", 'a,"b"', "back\\", "two\r\nlines", "#hash", "null", "é😀"]
     schema = "text string, number double, time timestamp_ntz"

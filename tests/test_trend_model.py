@@ -81,6 +81,13 @@ def test_held_out_sequences_never_reach_a_learner(waves):
     assert class_totals[0] == approx(class_totals[1])
 
 
+@pytest.mark.parametrize(("strict_scaling", "highest"), [(False, 16), (True, 13)])
+def test_strict_scaling_ignores_the_test_months(spark, registry, strict_scaling, highest):
+    history = history_of(spark, {"RISING": np.arange(1.0, 18)})
+    model = training.train_trend_model(history, registry, strict_scaling=strict_scaling).model
+    assert model.scaler.first().max_close_price == highest
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_a_history_with_one_trend_only_still_trains(spark, registry, direction):
     history = history_of(spark, {"STEADY": [50.0 + direction * n for n in range(12)]})

@@ -13,6 +13,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.catalog import named_queries
 from tickloom.errors import InputError, NoDataError
 from tickloom.functions.times import utc_now
 from tickloom.plans.dashboard import news as news_dashboard
@@ -40,6 +41,7 @@ from tickloom.sources.documents import read_documents
 from tickloom.sources.external import ExternalTable
 from tickloom.sources.keyed_table import PART
 from tickloom.sources.log_files import read_logs
+from tickloom.sources.outputs import replace_output
 from tickloom.sources.tables import read_table, stream_files
 from tickloom.sources.tick_lake import read_lake
 from tickloom.streaming import indicators, messages, news, prices
@@ -161,10 +163,14 @@ def trend_train(
     history: str,
     registry: str,
     learner: Literal["recurrent", "logistic"] = "recurrent",
+    strict_scaling: bool = False,
 ) -> DataFrame:
-    """Train the monthly trend classifier on the daily history."""
+    """Train the monthly trend classifier on the daily history.
+
+    With --strict-scaling, the test months have no say in how features are scaled.
+    """
     bars = daily.history_table(spark, history).read()
-    outcome = train_trend_model(bars, Registry(spark, registry), LEARNERS[learner])
+    outcome = train_trend_model(bars, Registry(spark, registry), LEARNERS[learner], strict_scaling)
     if outcome.model is None:
         raise NoDataError(f"no symbol in {history} has enough months to train on")
     log.info("saved the model in %s", outcome.folder)
@@ -348,6 +354,23 @@ def import_table(spark: SparkSession, table: str, connector: str, options_file:
     _external(connector, options_file).read(spark).write.parquet(table)
 
 
+@command
+def list_queries(_: SparkSession) -> None:
+    """List the reports and jobs that the query command can run."""
+    for name, function in named_queries().items():
+        print(f"{name:30} {function.__doc__.splitlines()[0]}")
+
+
+@command
+def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
+    """Run one query on a folder of input tables, and store its result on request."""
+    queries = named_queries()
+    if name not in queries:
+        raise InputError(f"there is no query {name}; see list-queries")
+    result = queries[name](spark, tables)
+    return replace_output(result, output) if output else result
+
+
 def _today() -> date:
     return utc_now().date()
 
@@ -364,7 +387,7 @@ def _needed(option: str, value: str | None) -> str:
 
 def _refresh(folder: str, **tables: DataFrame) -> None:
     for name, rows in tables.items():
-        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        replace_output(rows, f"{folder}/{name}")
 
 
 def _external(connector: str, options_file: str) -> ExternalTable:

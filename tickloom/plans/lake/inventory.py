@@ -7,6 +7,7 @@ from tickloom.errors import NoDataError
 from tickloom.operators.keyed import first_per_key
 from tickloom.sources.file_inspection import PREVIEW_ROWS, inspect_file, list_files
 from tickloom.sources.files import Files
+from tickloom.sources.outputs import replace_output
 
 ZONE_FORMATS = {"raw": "csv", "processed": "parquet"}
 
@@ -17,14 +18,12 @@ def take_inventory(spark: SparkSession, lake: str, output: str) -> DataFrame:
     A file's status is 'counted', 'unreadable', or 'skipped' if it is hidden or not in its zone's
     format. Returns the counted files' totals per dated folder.
     """
-    described = _describe(_zone_files(spark, lake))
-    described.write.mode("overwrite").parquet(f"{output}/files")
-    files = spark.read.schema(described.schema).parquet(f"{output}/files")
+    files = replace_output(_describe(_zone_files(spark, lake)), f"{output}/files")
     counted = files.where(F.col("status") == "counted")
 
     rows = counted.select("zone", "dataset", "path", F.posexplode("preview").alias("at", "row"))
     previews = first_per_key(rows, ["zone", "dataset"], ["path", "at"], PREVIEW_ROWS)
-    previews.write.mode("overwrite").parquet(f"{output}/previews")
+    replace_output(previews, f"{output}/previews")
 
     return counted.groupBy("zone", "dataset", "folder_date").agg(
         F.sum("n_rows").alias("n_rows"),

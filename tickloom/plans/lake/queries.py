@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.errors import NoDataError
-from tickloom.plans.lake.upkeep import check_freshness, compact_month
-from tickloom.sources.tables import read_table
+from tickloom.plans.lake.upkeep import FRESHNESS, check_freshness, compact_month
+from tickloom.sources.tables import read_table, small_table
 from tickloom.sources.tick_lake import latest_month, store_ticks
 from tickloom.sources.workspace import work_folder
 
@@ -16,7 +15,7 @@ def lake_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.col("tick_time").cast("date")
     first_day, last_day = ticks.agg(F.min(day), F.max(day)).first()
     if first_day is None:
-        raise NoDataError("no tick has a time")
+        return small_table(spark, [], FRESHNESS)
     store_ticks(ticks, lake)
     return check_freshness(spark, lake, first_day, last_day)
 

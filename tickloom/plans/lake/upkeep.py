@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.day_folders import folder_date
+from tickloom.sources.outputs import replace_output
 from tickloom.sources.tick_lake import read_lake, read_month
 
+FRESHNESS = (
+    "check_date date, n_rows bigint, n_symbols bigint, last_tick_time timestamp_ntz, "
+    "has_data boolean"
+)
+
 
 def check_freshness(
     spark: SparkSession, lake: str, first_day: date, last_day: date | None = None
@@ -34,5 +40,4 @@ def check_freshness(
 def compact_month(spark: SparkSession, lake: str, year: int, month: int, output: str) -> DataFrame:
     """Combine a month's daily files into one dataset whose files and rows are in time order."""
     ticks = read_month(spark, lake, year, month)
-    ticks.orderBy("tick_time", "tick_id").write.mode("overwrite").parquet(output)
-    return spark.read.schema(ticks.schema).parquet(output)
+    return replace_output(ticks.orderBy("tick_time", "tick_id"), output)

@@ -7,6 +7,7 @@ from tickloom.errors import InputError
 from tickloom.operators.json_text import opens_object, with_records
 from tickloom.plans.news.pages import ARTICLE_SCHEMA
 from tickloom.sources.documents import read_documents
+from tickloom.sources.outputs import replace_output
 from tickloom.sources.workspace import materialise
 
 # More different field names than this mean that documents use values as names.
@@ -23,8 +24,7 @@ def parse_documents(files: DataFrame, quarantine: str) -> DataFrame:
         {"shape": shape.otherwise("array"), "body": F.when(is_corrupt, F.col("body"))}
     )
     documents = materialise(parsed, "documents")
-    corrupt = documents.where(F.col("shape") == "corrupt").select(files.columns)
-    corrupt.write.mode("overwrite").parquet(quarantine)
+    replace_output(documents.where(F.col("shape") == "corrupt").select(files.columns), quarantine)
     return documents.drop("body")
 
 
@@ -59,6 +59,8 @@ def validate_documents(files: DataFrame, quarantine: str) -> DataFrame:
 
 def convert_to_parquet(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store the records at ``source`` with one text column for every field that occurs."""
+    if source.rstrip("/") == output.rstrip("/"):
+        raise InputError(f"the output would replace the documents at {source}")
     found = records(with_records(read_documents(spark, source), "body", None, "records"))
     fields = found.select(F.explode(F.map_keys("record"))).distinct().take(MAX_FIELDS + 1)
     if len(fields) > MAX_FIELDS:
@@ -68,8 +70,7 @@ def convert_to_parquet(spark: SparkSession, source: str, output: str) -> DataFra
     store = found.select(
         *_POSITION, *(F.col("record")[field].alias(name) for field, name in columns.items())
     )
-    store.write.mode("overwrite").parquet(output)
-    return spark.read.schema(store.schema).parquet(output)
+    return replace_output(store, output)
 
 
 def _column_names(fields: list[str]) -> dict[str, str]:

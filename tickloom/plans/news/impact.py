@@ -1,4 +1,8 @@
-"""The impact table, one scored article per story, and the two jobs that fill it."""
+"""The impact table, one scored article per story, and the two jobs that fill it.
+
+Stories are fetched again and again. An answer that the table already holds for a story's text is
+kept, so a rerun makes no calls but those that failed, and changes nothing else.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from tickloom.plans.news.landing import Days, NewsZone
 from tickloom.plans.news.pages import STORY_KEY, is_keyed
 from tickloom.plans.news.scoring import NO_CONTENT, Scorer, text_to_score
 from tickloom.sources.keyed_table import KeyedTable, Layout
+from tickloom.sources.outputs import replace_output
 from tickloom.sources.workspace import materialise
 
 IMPACT = Layout(
@@ -38,7 +43,8 @@ def run_news_days(
     landed = zone.read(days)
     zone.report("rejected_articles", landed.where(~is_keyed()), days)
     stories = _last_versions(landed, ["fetch_date", "page_id", "article_no"], NO_CONTENT)
-    table.upsert(scorer.with_impact(stories), prefer=[F.desc("fetch_date")])
+    scored = scorer.with_impact(stories, earlier=table.read_around(stories))
+    table.upsert(scored, prefer=[F.desc("fetch_date")])
 
 
 def score_documents(files: DataFrame, rejects: str, table: KeyedTable, scorer: Scorer) -> None:
@@ -49,11 +55,11 @@ def score_documents(files: DataFrame, rejects: str, table: KeyedTable, scorer: S
     found = records(parse_documents(files, f"{rejects}/corrupt_bodies")).select(
         "file_id", "record_no", F.col("landed_at").cast("date").alias("fetch_date"), "record.*"
     )
-    found.where(~is_keyed()).write.mode("overwrite").parquet(f"{rejects}/unkeyed_records")
+    replace_output(found.where(~is_keyed()), f"{rejects}/unkeyed_records")
     stories = _last_versions(found, ["file_id", "record_no"], default_text=None)
     if stories.isEmpty():
         raise NoDataError("the documents hold no valid record")
-    table.upsert(scorer.with_impact(stories))
+    table.upsert(scorer.with_impact(stories, earlier=table.read_around(stories)))
 
 
 def _last_versions(articles: DataFrame, arrival: list[str], default_text: str | None) -> DataFrame:

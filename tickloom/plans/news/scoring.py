@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import json_object, non_empty
-from tickloom.sources.workspace import materialise
+from tickloom.sources.tables import small_table
+from tickloom.sources.workspace import materialise, scratch_folder
 
 # The fixed texts of the impact table and of the question to the language model.
 NO_CONTENT = "Aucun contenu disponible"
@@ -24,6 +25,10 @@ MAX_OUTPUT_TOKENS = 50
 TEMPERATURE = 0.7
 ANSWER_PATH = "$.candidates[0].content.parts[0].text"
 
+WAVE_SECONDS = 600
+
+_VERDICTS = "scored_text string, n_articles bigint, impact string, failed boolean"
+
 Service = Callable[[str], str]
 
 
@@ -75,34 +80,55 @@ class Scorer:
         Each text is sent once, and the answers are stored before they are returned: calls cost
         time and money, and asking again may give another answer.
         """
-        text = F.col("scored_text")
+        spark, text = articles.sparkSession, F.col("scored_text")
         texts = articles.where(text.isNotNull()).groupBy(text).agg(F.count("*").alias("n_articles"))
-        cores = articles.sparkSession.sparkContext.defaultParallelism
+        folder = scratch_folder(spark, "verdicts")
+        for wave in self._in_waves(texts):
+            self._ask(wave).write.mode("append").parquet(folder)
+        return spark.read.schema(_VERDICTS).parquet(folder)
+
+    def with_impact(self, articles: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """Add ``impact`` and ``failed`` to articles that have a ``scored_text`` column.
+
+        A text that was answered among the ``earlier`` scored articles is not sent again. Spark
+        knows the stored answers' size: it broadcasts them while they are few, and beyond that
+        adaptive execution splits the rows of a text that very many articles share.
+        """
+        digest = F.unhex(F.sha2("scored_text", 256)).alias("digest")
+        articles = articles.select("*", digest)
+        if earlier is None:
+            earlier = small_table(articles.sparkSession, [], _VERDICTS)
+        known = earlier.where(~F.col("failed")).groupBy(digest).agg(F.min("impact").alias("impact"))
+        fresh = self.score(articles.join(known, "digest", "left_anti"))
+        verdicts = fresh.select(digest, "impact", "failed").union(known.select("*", F.lit(False)))
+        scored = articles.join(verdicts, "digest", "left").drop("digest")
+        return scored.fillna({"impact": NOT_SCORABLE, "failed": False})
+
+    def _in_waves(self, texts: DataFrame) -> Iterator[DataFrame]:
+        """All texts, in parts that take a few minutes each, so a lost executor wastes few calls."""
+        if math.isinf(self.calls_per_second):
+            yield texts
+            return
+        texts = materialise(texts, "texts")
+        n_waves = int(texts.count() / (self.calls_per_second * WAVE_SECONDS)) + 1
+        wave_no = F.pmod(F.xxhash64("scored_text"), F.lit(n_waves))
+        for wave in range(n_waves):
+            yield texts.where(wave_no == wave)
+
+    def _ask(self, texts: DataFrame) -> DataFrame:
+        cores = texts.sparkSession.sparkContext.defaultParallelism
         tasks = math.ceil(min(cores, self.calls_per_second))
         call = _calling(self.service, tasks / self.calls_per_second, self.attempts)
-        replies = texts.repartition(tasks).withColumn(
-            "outcome", call(self.request(text) if self.request else text)
-        )
+        request = self.request(F.col("scored_text")) if self.request else F.col("scored_text")
+        replies = texts.repartition(tasks).withColumn("outcome", call(request))
 
         answer = F.btrim(F.get_json_object("outcome.reply", ANSWER_PATH), F.lit(" \t\n"))
         failure = F.concat(F.lit(FAILURE_PREFIX), F.coalesce("outcome.error", F.lit("no text")))
-        verdicts = replies.select(
+        return replies.select(
             *texts.columns,
             F.coalesce(answer, failure).alias("impact"),
             answer.isNull().alias("failed"),
         )
-        return materialise(verdicts, "verdicts")
-
-    def with_impact(self, articles: DataFrame) -> DataFrame:
-        """Add ``impact`` and ``failed`` to articles that have a ``scored_text`` column.
-
-        Spark knows the stored answers' size: it broadcasts them while they are few, and beyond
-        that adaptive execution splits the rows of a text that very many articles share.
-        """
-        digest = F.unhex(F.sha2("scored_text", 256)).alias("digest")
-        verdicts = self.score(articles).select(digest, "impact", "failed")
-        scored = articles.select("*", digest).join(verdicts, "digest", "left").drop("digest")
-        return scored.fillna({"impact": NOT_SCORABLE, "failed": False})
 
 
 def _calling(service: Service, interval: float, attempts: int) -> Callable[[Column], Column]:

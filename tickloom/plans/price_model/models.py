@@ -9,6 +9,7 @@ from tickloom.operators.least_squares import fit_per_group
 from tickloom.plans.price_model.features import HORIZON, N_LAGS, lagged_ticks, training_rows
 from tickloom.plans.ticks.indicators import TICK
 from tickloom.plans.tracking.registry import PRICE_EXPERIMENT, Registry, Training
+from tickloom.sources.outputs import replace_output
 
 MODEL_SCHEMA = (
     "run_id string, symbol string, fine_tune_month string, base_run_id string, n_rows bigint, "
@@ -70,5 +71,4 @@ def forecast_history(ticks: DataFrame, models: DataFrame, output: str) -> DataFr
     forecasts = with_forecast(lagged_ticks(ticks).rows, models).select(
         *TICK, F.col("lags")[0].alias("lag_1"), "target", "forecast"
     )
-    forecasts.write.mode("overwrite").parquet(output)
-    return ticks.sparkSession.read.schema(forecasts.schema).parquet(output)
+    return replace_output(forecasts, output)

@@ -58,6 +58,14 @@ def label_shares(months: DataFrame) -> DataFrame:
     )
 
 
+def training_months(months: DataFrame) -> DataFrame:
+    """The labelled months that are inputs of training sequences."""
+    sequence_no = F.row_number().over(_by_month()) - SEQUENCE_MONTHS + 1
+    n_sequences = F.count("*").over(_per_symbol()) - SEQUENCE_MONTHS
+    split = months.withColumn("split", chronological_split(sequence_no, n_sequences))
+    return split.where(F.col("split") == "train").drop("split")
+
+
 def fit_scaler(months: DataFrame) -> DataFrame:
     """Each symbol's minimum and maximum of every feature."""
     return months.groupBy("symbol").agg(*(bound.alias(name) for name, bound in _bounds().items()))

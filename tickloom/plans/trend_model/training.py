@@ -67,19 +67,25 @@ class Outcome(NamedTuple):
 
 
 def train_trend_model(
-    history: DataFrame, registry: Registry, learner: type[Classifier] = LogisticClassifier
+    history: DataFrame,
+    registry: Registry,
+    learner: type[Classifier] = LogisticClassifier,
+    strict_scaling: bool = False,
 ) -> Outcome:
     """Train on the earlier sequences of all symbols, save the model and record its accuracy.
 
     Symbols with too short a history are listed in ``skipped_symbols`` in the training's folder.
+    Features are scaled by the bounds of all months, which tells the model something about the
+    test period; ``strict_scaling`` takes the bounds from the training months alone.
     """
     training = Training(TREND_EXPERIMENT)
     folder = registry.models_folder(TREND_EXPERIMENT, training.id)
     months = materialise(features.monthly_features(history), "months")
     labelled = features.labelled(months)
+    scaler = features.fit_scaler(features.training_months(labelled) if strict_scaling else labelled)
     sequences, _ = run_together(
         registry.spark,
-        lambda: materialise(features.sequences(features.scaled(labelled)), "sequences"),
+        lambda: materialise(features.sequences(features.scaled(labelled, scaler)), "sequences"),
         lambda: _too_short(months).write.parquet(f"{folder}/skipped_symbols"),
     )
     training_set = features.training_set(sequences)
@@ -87,12 +93,12 @@ def train_trend_model(
         return Outcome(folder, None, small_table(registry.spark, [], _SCORED))
 
     classifier = learner.fit(training_set)
-    model = TrendModel(classifier, features.fit_scaler(labelled))
+    model = TrendModel(classifier, scaler)
     (scored, test_accuracy), _ = run_together(
         registry.spark, lambda: _evaluate(classifier, sequences), lambda: model.save(folder)
     )
-    parameters = {"learner": classifier.name, **classifier.parameters}
-    _record(registry, training, parameters, classifier.curve, test_accuracy)
+    choices = {"learner": classifier.name, "strict_scaling": strict_scaling}
+    _record(registry, training, choices | classifier.parameters, classifier.curve, test_accuracy)
     return Outcome(folder, model, scored)
 
 

@@ -27,6 +27,10 @@ class Files:
         """The paths that match a glob, sorted."""
         return sorted(status.getPath().toString() for status in self._glob(pattern))
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a glob."""
+        return len(self._glob(pattern))
+
     def first_matching(self, pattern: str) -> str | None:
         """One path that matches a glob, if any does."""
         statuses = self._glob(pattern)

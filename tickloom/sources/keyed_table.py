@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.keyed import first_per_key
 from tickloom.sources.files import Files
+from tickloom.sources.outputs import require_replaceable
 from tickloom.sources.partitions import (
     by_partition,
     read_partitions,
@@ -31,6 +32,8 @@ FEW_PARTITIONS = 4
 # The column that a table's folders are named by.
 PART = "part"
 
+_STAGING = "_staging"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -59,7 +62,7 @@ class KeyedTable:
         self._spark = spark
         self._stored_schema = f"{layout.schema}, {PART} bigint"
         self._fields = StructType.fromDDL(layout.schema).fields
-        self._staging = f"{path}/_staging"
+        self._staging = f"{path}/{_STAGING}"
         self._staged_rows = f"{self._staging}/rows"
         self._files = Files(spark)
         self._files.make_folder(path)
@@ -121,6 +124,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole content, as they are, repeated keys included."""
+        require_replaceable(self._files, self.path, f"{PART}=*,{_STAGING}")
         replacing_all(by_partition(self._shaped(rows), PART)).parquet(self.path)
 
     def _merge(

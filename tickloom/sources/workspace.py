@@ -12,7 +12,7 @@ from tickloom.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_materialised: ContextVar[list[str]] = ContextVar("materialised")
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,26 +32,32 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`work_folder` for intermediate rows, which :func:`tidying_up` removes again."""
+    path = work_folder(spark, label)
+    _scratch_folders.get([]).append(path)
+    return path
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into the shared folder and read them back.
 
     Later passes then repeat no work, also after an executor is lost, and Spark knows the real
     size when it decides whether a join may broadcast them.
     """
-    path = work_folder(rows.sparkSession, label)
+    path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    _materialised.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def tidying_up(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, what :func:`materialise` wrote inside it and nothing else."""
+    """Remove, when the block ends, the scratch folders made inside it and nothing else."""
     paths: list[str] = []
-    token = _materialised.set(paths)
+    token = _scratch_folders.set(paths)
     try:
         yield
     finally:
-        _materialised.reset(token)
+        _scratch_folders.reset(token)
         for path in paths:
             Files(spark).remove_own_folder(path)

@@ -8,19 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import time_literal, utc_now
+from tickloom.functions.times import utc_now
 from tickloom.plans.news.pages import articles
 from tickloom.plans.price_model.models import fit_models, save_models
 from tickloom.plans.tracking.registry import Registry
 from tickloom.sources.bus import NEWS_TOPIC, PRICE_TOPIC, FolderBus
-from tickloom.sources.day_folders import DAY_FOLDERS
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.tables import read_table, stream_files, table_path
-from tickloom.sources.workspace import materialise, work_folder
+from tickloom.sources.workspace import work_folder
 from tickloom.streaming import indicators, logs, messages, news, prices
+from tickloom.streaming.rehearsal import rehearse_restart
 from tickloom.streaming.runner import Runner, wait_for
 
-NIGHTLY_STOP = datetime(2025, 4, 6)
+REHEARSED_STOP = datetime(2025, 4, 6)
 
 
 def price_stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,35 +38,11 @@ def price_stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_stream_restart(
-    spark: SparkSession, data_dir: str, stop_at: datetime = NIGHTLY_STOP
+    spark: SparkSession, data_dir: str, stop_at: datetime = REHEARSED_STOP
 ) -> DataFrame:
-    """Rehearse the nightly stop: run until ``stop_at``, restart, restart idle; audit each day."""
-    archive, bus = read_table(spark, data_dir, "bus_messages"), FolderBus(work_folder(spark, "bus"))
-    (lake, runner), dead_letters = _new_job(spark), work_folder(spark, "dead-letters")
-
-    def run() -> DataFrame:
-        stream = bus.subscribe(spark, PRICE_TOPIC)
-        wait_for(*prices.stream_to_lake(stream, lake, dead_letters, runner))
-        return spark.read.schema(prices.LAKE).parquet(lake)
-
-    is_early = F.col("arrived_at") < time_literal(stop_at)
-    archive.where(is_early).write.parquet(bus.path)
-    at_stop = materialise(run().groupBy(*DAY_FOLDERS).count(), "lake-at-stop")
-    archive.where(~is_early).write.mode("append").parquet(bus.path)
-    run()
-    after_idle_run = run()
-    at_end = after_idle_run.groupBy(*DAY_FOLDERS).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("msg_id").alias("n_messages"),
-        F.max("tick_time").alias("last_tick_time"),
-    )
-    return at_end.join(at_stop, list(DAY_FOLDERS), "left").select(
-        *DAY_FOLDERS,
-        F.coalesce("count", F.lit(0)).alias("n_before_stop"),
-        "n_rows",
-        "n_messages",
-        "last_tick_time",
-    )
+    """Stop the lake's stream at midnight, restart it, and count each day's rows and messages."""
+    archive = read_table(spark, data_dir, "bus_messages")
+    return rehearse_restart(archive, stop_at, work_folder(spark, "rehearsal"))
 
 
 def price_stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +94,9 @@ def price_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     bus = FolderBus(work_folder(spark, "bus"))
     bus.publish(messages.encode_ticks(read_table(spark, data_dir, "price_ticks")), PRICE_TOPIC)
     sent = spark.read.schema("sequence bigint, msg_key string, payload string").parquet(bus.path)
-    return messages.decode_prices(sent).select(
-        F.col("sequence").alias("tick_id"),
-        "msg_key",
-        "payload",
-        "datetime_text",
-        *messages.PRICE_FIELDS.values(),
-    )
+    decoded = messages.decode_prices(sent).withColumnRenamed("sequence", "tick_id")
+    numbers = messages.PRICE_FIELDS.values()
+    return decoded.select("tick_id", "msg_key", "payload", "datetime_text", *numbers)
 
 
 def news_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
