@@ -6,7 +6,7 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tickloom.operators.keyed import BROADCAST_ROWS_SETTING
-from tickloom.operators.series import PIECE_ROWS_SETTING
+from tickloom.operators.pieces import PIECE_ROWS_SETTING
 from tickloom.plans.tracking.registry import Registry
 from tickloom.session import build_session
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tickloom.sources.files import Files
 from tickloom.sources.keyed_table import KeyedTable, Layout
 from tickloom.sources.tables import small_table
 
@@ -67,12 +68,27 @@ def test_a_stop_in_the_middle_of_the_swap_loses_nothing(table, rows, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "_swap_in_staged_rows", stop_after_dropping_the_old_partition)
         table.upsert(rows((2, 5)))
+    assert content(table) == [(1, 1), (2, 5), (11, 11)]
 
     write(table, rows((3, 3)))
-    assert content(table) == [(1, 1), (2, 5), (3, 3), (11, 11)]
+    table.upsert(rows((11, 0)))
+    assert content(table) == [(1, 1), (2, 5), (3, 3), (11, 0)]
     assert not (tmp_path / "_staging").exists()
 
 
+def test_a_half_removed_staged_copy_is_not_swapped_in(table, rows, tmp_path, setting, monkeypatch):
+    def stop_after_one_file(*_):
+        max(tmp_path.glob("_staging/rows/part=0/*.parquet")).unlink()
+        raise InterruptedError
+
+    setting("spark.sql.files.maxRecordsPerFile", 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "remove_own_folder", stop_after_one_file)
+        table.upsert(rows((2, 5)))
+    table.upsert(rows((11, 0)))
+    assert content(table) == [(1, 1), (2, 5), (11, 0)]
+
+
 def test_insert_new_keeps_stored_rows_and_replace_does_not(table, rows):
     table.insert_new(rows((2, 9), (3, 3)))
     assert content(table) == [(1, 1), (2, 2), (3, 3), (11, 11)]

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tickloom.operators.series import PIECE_ROWS_SETTING
+from tickloom.operators.pieces import PIECE_ROWS_SETTING
 from tickloom.plans.dashboard import queries as dashboard
 from tickloom.plans.dashboard import technical
 from tickloom.plans.logs import queries as logs

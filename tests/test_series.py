@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.functions.rolling import rolling
-from tickloom.operators.series import PIECE_ROWS_SETTING, Series
+from tickloom.operators.pieces import PIECE, PIECE_ROWS_SETTING
+from tickloom.operators.series import Series
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,16 @@ def test_a_series_at_one_single_time_is_cut_evenly(spark, setting):
     assert largest_piece < 3000
 
 
+def test_the_bound_on_cuts_changes_no_result(spark, setting, monkeypatch):
+    setting(PIECE_ROWS_SETTING, 10)
+    monkeypatch.setattr("tickloom.operators.pieces.MAX_CUTS", 3)
+    series = Series.of(spark.range(5000), [], ["id"], before=1)
+    columns = {"step": F.col("id") - F.lag("id").over(series.window), "piece": F.col(PIECE)}
+    rows = series.with_columns(columns).numbered().rows
+    assert rows.select("piece").distinct().count() <= 4
+    assert rows.where("step = 1 AND row_no = id + 1").count() == 4999
+
+
 def test_an_empty_table_has_no_series(spark):
     rows = spark.createDataFrame([], "key string, id bigint, value double")
     assert Series.of(rows, ["key"], ["id"]).interpolated("value").rows.isEmpty()

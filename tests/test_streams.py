@@ -9,7 +9,7 @@ from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of, sql_rows
-from tickloom.operators.series import PIECE_ROWS_SETTING
+from tickloom.operators.pieces import PIECE_ROWS_SETTING
 from tickloom.plans.news.sql import ARTICLES
 from tickloom.sources.bus import NEWS_TOPIC, PRICE_TOPIC, FolderBus
 from tickloom.sources.keyed_table import PART, KeyedTable

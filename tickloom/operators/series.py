@@ -17,25 +17,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.rolling import nearest_after, nearest_before
+from tickloom.operators.pieces import OVERLAP, PIECE, Cutter
 from tickloom.sources.workspace import materialise
 
-PIECE_ROWS_SETTING = "spark.tickloom.series.pieceRows"
-# One task gets through a series of this length sooner than it could be cut.
-SHORT_SERIES_ROWS = 100_000
-MIN_PIECE_ROWS = 10_000
-MAX_PIECE_ROWS = 2_000_000
-PIECES_PER_CORE = 32
-# Pieces grow past MAX_PIECE_ROWS rather than outnumber this. It bounds the cut points and the
-# piece summaries, the only data that is broadcast, at any table size.
-MAX_PIECES = 100_000
-MARKERS_PER_PIECE = 256
-
-_PIECE = "_piece"
-_OVERLAP = "_overlap"
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -74,26 +62,19 @@ class Series:
             constant = F.hash(*order).bitwiseAND(0)
             rows, measure = (frame.withColumn(_WHOLE_TABLE, constant) for frame in (rows, measure))
 
-        lengths = measure.groupBy(*keys).count()
-        total, longest = (n or 0 for n in lengths.agg(F.sum("count"), F.max("count")).first())
-        piece_rows = _piece_rows(rows.sparkSession, total, longest)
-        if longest <= piece_rows:
-            return cls(rows, tuple(keys), tuple(order), is_cut=False)
-
-        most_cuts = 2 * longest // piece_rows
-        cuts = _cut_points(measure, keys, order, piece_rows, most_cuts, before, after)
-        pieces = _into_pieces(rows, cuts, keys, order, most_cuts, overlapping=before + after > 0)
-        return cls(pieces, tuple(keys), tuple(order), is_cut=True)
+        keys, order = tuple(keys), tuple(order)
+        frame = Cutter(keys, order, before, after).cut(rows, measure)
+        return cls(frame, keys, order, is_cut=PIECE in frame.columns)
 
     @property
     def rows(self) -> DataFrame:
         """Every row once, with the columns added so far."""
-        return self._trimmed().frame.drop(_PIECE, _WHOLE_TABLE)
+        return self._trimmed().frame.drop(PIECE, _WHOLE_TABLE)
 
     @property
     def window(self) -> WindowSpec:
         """The series in order, good for as many rows back and ahead as :meth:`of` was told."""
-        piece = [*self.keys, _PIECE] if self.is_cut else self.keys
+        piece = [*self.keys, PIECE] if self.is_cut else self.keys
         return Window.partitionBy(*piece).orderBy(*self.order)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
@@ -154,21 +135,11 @@ class Series:
         what it learns on the way: each row's ``position`` from 1 and, as ``first_<column>``, the
         position and value of the series' first known point.
         """
-        earlier, later = self._earlier_pieces, self._later_pieces
-        position, offset = F.col("position"), F.coalesce("_offset", F.lit(0))
-        rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
-        summaries, carries = {"_rows": F.count("*")}, {"_offset": rows_before}
-        points, neighbours, filled = {}, {}, {}
+        position = F.col("position")
+        points, neighbours, filled, helpers = {}, {}, {}, []
         for column in columns:
-            point, left, right = (f"_{role}_{column}" for role in ("point", "left", "right"))
-            first = f"first_{column}"
+            point, (left, right, first) = f"_point_{column}", _neighbour_names(column)
             points[point] = _point(position, F.col(column))
-            summaries |= {left: F.max(points[point]), right: F.min(points[point])}
-            carries |= {
-                left: F.max(_moved(left, rows_before)).over(earlier),
-                right: F.min(_moved(right, rows_before)).over(later),
-                first: F.min(_moved(right, rows_before)).over(self._all_pieces),
-            }
             neighbours |= {
                 left: F.coalesce(nearest_before(point, self.window), left),
                 right: F.coalesce(nearest_after(point, self.window), right),
@@ -176,17 +147,33 @@ class Series:
             }
             between = _on_line(F.col(left), F.col(right), position)
             filled[column] = F.coalesce(column, between, F.col(left)["value"])
+            helpers += [point, left, right]
+        series = self._with_points_of_other_pieces(columns).with_columns(points)
+        return series.with_columns(neighbours).with_columns(filled)._without(*helpers)
+
+    def _with_points_of_other_pieces(self, columns: Sequence[str]) -> Self:
+        """Add ``position`` and, per column, the nearest points outside the piece and the first.
 
-        series = (
+        One summary serves all: points are found by position in their piece and moved afterwards.
+        """
+        position = F.col("position")
+        rows_before = F.coalesce(F.sum("_rows").over(self._earlier_pieces), F.lit(0))
+        summaries, carries = {"_rows": F.count("*")}, {"_offset": rows_before}
+        for column in columns:
+            point, (left, right, first) = _point(position, F.col(column)), _neighbour_names(column)
+            summaries |= {left: F.max(point), right: F.min(point)}
+            carries |= {
+                left: F.max(_moved(left, rows_before)).over(self._earlier_pieces),
+                right: F.min(_moved(right, rows_before)).over(self._later_pieces),
+                first: F.min(_moved(right, rows_before)).over(self._all_pieces),
+            }
+        return (
             self._trimmed()
             .with_columns({"position": F.row_number().over(self.window).cast("bigint")})
             ._carrying(summaries, carries)
-            .with_columns({"position": position + offset})
-            .with_columns(points)
-            .with_columns(neighbours)
-            .with_columns(filled)
+            .with_columns({"position": position + F.coalesce("_offset", F.lit(0))})
+            ._without("_offset")
         )
-        return series._without(*points, *(name for name in carries if name.startswith("_")))
 
     @property
     def _whole_piece(self) -> WindowSpec:
@@ -202,11 +189,11 @@ class Series:
 
     @property
     def _earlier_pieces(self) -> WindowSpec:
-        return self._all_pieces.orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+        return self._all_pieces.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
 
     @property
     def _later_pieces(self) -> WindowSpec:
-        return self._all_pieces.orderBy(F.desc(_PIECE)).rowsBetween(Window.unboundedPreceding, -1)
+        return self._all_pieces.orderBy(F.desc(PIECE)).rowsBetween(Window.unboundedPreceding, -1)
 
     def _place_of(self, column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.struct(*self.order))
@@ -216,9 +203,9 @@ class Series:
 
     def _trimmed(self) -> Self:
         """Without the rows that pieces borrowed from their neighbours."""
-        if not self.is_cut or _OVERLAP not in self.frame.columns:
+        if not self.is_cut or OVERLAP not in self.frame.columns:
             return self
-        return replace(self, frame=self.frame.where(~F.col(_OVERLAP)).drop(_OVERLAP))
+        return replace(self, frame=self.frame.where(~F.col(OVERLAP)).drop(OVERLAP))
 
     def _carrying(self, summaries: Mapping[str, Column], carries: Mapping[str, Column]) -> Self:
         """Give each row ``carries``: windows over the ``summaries`` of its series' pieces.
@@ -228,9 +215,9 @@ class Series:
         series = self._trimmed()
         if not self.is_cut:
             return series.with_columns({name: F.lit(None) for name in carries})
-        piece = [*self.keys, _PIECE]
+        piece = [*self.keys, PIECE]
         carried = (
-            series.frame.where(F.col(_PIECE).isNotNull())
+            series.frame.where(F.col(PIECE).isNotNull())
             .groupBy(*piece)
             .agg(*(value.alias(name) for name, value in summaries.items()))
             .select(*piece, *(value.alias(name) for name, value in carries.items()))
@@ -240,6 +227,10 @@ class Series:
         return replace(self, frame=series.frame.join(carried, piece, "left"))
 
 
+def _neighbour_names(column: str) -> tuple[str, str, str]:
+    return f"_left_{column}", f"_right_{column}", f"first_{column}"
+
+
 def _point(position: Column, value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(position.alias("position"), value.alias("value")))
 
@@ -251,78 +242,3 @@ def _moved(point: str, rows: Column) -> Column:
 def _on_line(left: Column, right: Column, position: Column) -> Column:
     rise, run = right["value"] - left["value"], right["position"] - left["position"]
     return left["value"] + rise * (position - left["position"]) / run
-
-
-def _piece_rows(spark: SparkSession, total_rows: int, longest: int) -> int:
-    """A fraction of one core's share of the rows, unless the session names a size."""
-    share = total_rows // (spark.sparkContext.defaultParallelism * PIECES_PER_CORE)
-    fitting = min(max(share, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
-    if longest <= SHORT_SERIES_ROWS:
-        fitting = SHORT_SERIES_ROWS
-    return max(int(spark.conf.get(PIECE_ROWS_SETTING, str(fitting))), total_rows // MAX_PIECES + 1)
-
-
-def _cut_points(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    piece_rows: int,
-    most_cuts: int,
-    before: int,
-    after: int,
-) -> DataFrame:
-    """Per long series, the sorted places where a new piece starts.
-
-    Marker rows are picked by a hash, so every evaluation and every retry finds the same ones.
-    Being real rows, they also fix the overlap: the stretch that reaches ``before`` markers back
-    from a cut holds at least ``before`` rows.
-    """
-    stride = max(before, after, min(MARKERS_PER_PIECE, piece_rows))
-    rows_per_marker = -(-piece_rows // stride)
-    is_marker = F.pmod(F.xxhash64(*keys, *order), F.lit(rows_per_marker)) == 0
-    in_order = Window.partitionBy(*keys).orderBy("start")
-    cut = F.struct(
-        "start",
-        F.lag("start", before).over(in_order).alias("overlap_from"),
-        F.lead("start", after).over(in_order).alias("overlap_until"),
-    )
-    cut_no = F.col("_markers_before") / stride
-    return (
-        rows.where(is_marker)
-        .select(*keys, F.struct(*order).alias("start"))
-        .withColumns({"_cut": cut, "_markers_before": F.row_number().over(in_order) - 1})
-        .where((cut_no == F.floor(cut_no)) & cut_no.between(1, most_cuts))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-
-
-def _into_pieces(
-    rows: DataFrame,
-    cuts: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    most_cuts: int,
-    overlapping: bool,
-) -> DataFrame:
-    """Add each row's piece (null in an uncut series) and copy rows near a cut across it."""
-    place, piece = F.struct(*order), F.col(_PIECE)
-    placed = rows.join(F.broadcast(materialise(cuts, "cut-points")), list(keys), "left")
-    placed = placed.withColumn(_PIECE, F.when(F.col("_cuts").isNotNull(), 0))
-    # Bisection, one projection per bit: the piece is the number of cuts at or before the row.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = piece + (1 << bit)
-        is_reached = F.get("_cuts", further - 1)["start"] <= place
-        placed = placed.withColumn(_PIECE, F.when(is_reached, further).otherwise(piece))
-
-    first, last = piece, piece
-    if overlapping:
-        until = F.get("_cuts", piece - 1)["overlap_until"]
-        first -= F.when((piece > 0) & (until.isNull() | (place < until)), 1).otherwise(0)
-        last += F.when(place >= F.get("_cuts", piece)["overlap_from"], 1).otherwise(0)
-    # The generator also keeps later filters from being pushed through the bisection, where they
-    # would triple in size with every bit.
-    copies = placed.withColumn("_goes_to", F.explode_outer(F.sequence(first, last)))
-    is_overlap = ~piece.eqNullSafe(F.col("_goes_to"))
-    marked = copies.withColumns({_PIECE: F.col("_goes_to"), _OVERLAP: is_overlap})
-    return marked.drop("_cuts", "_goes_to")

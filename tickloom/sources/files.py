@@ -59,6 +59,11 @@ class Files:
         if not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def blank(self, path: str) -> None:
+        """Make a marker file empty."""
+        system, location = self._locate(path)
+        system.create(location).close()
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set a file's modification time."""
         system, location = self._locate(path)

@@ -1,9 +1,9 @@
 """Keyed tables kept as plain partitioned Parquet, which has no ``MERGE`` of its own.
 
 A merge rewrites only the partitions that the incoming rows fall into. It first writes their new
-content to a staging folder and then lets Spark swap them in, so a merge that stops early leaves
-the table as it was. Should it stop in the middle of the swap, the staged copy is still there and
-the next merge completes the swap first.
+content to a staging folder and then lets Spark swap them in. A merge that stops before the staged
+copy is complete leaves the table as it was. One that stops later counts as done: readers take its
+partitions from the staged copy, and the next write completes the swap.
 
 A table has one writer at a time. Incoming rows are read twice, first to find their partitions,
 so they must come out the same both times.
@@ -64,15 +64,21 @@ class KeyedTable:
         self._fields = StructType.fromDDL(layout.schema).fields
         self._staging = f"{path}/{_STAGING}"
         self._staged_rows = f"{self._staging}/rows"
+        self._staged_count = f"{self._staged_rows}/_FILES"
         self._files = Files(spark)
         self._files.make_folder(path)
 
     def read(self) -> DataFrame:
         """All rows as they are now. Read again after a write."""
-        return self._scan(self.path).drop(PART)
+        rows = self._scan(self.path)
+        if self._has_stopped_merge():
+            staged = self._scan(self._staged_rows)
+            rows = staged.unionByName(rows.join(staged.select(PART).distinct(), PART, "left_anti"))
+        return rows.drop(PART)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; the others are not read."""
+        """For the table's writer: the stored rows of the partitions that ``rows`` fall into."""
+        self.finish_stopped_merge()
         return self._read_folders(self._folders_of(rows) if self._has_rows() else [])
 
     def upsert(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> None:
@@ -116,9 +122,6 @@ class KeyedTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, rewriting nothing. Keys must be unique."""
-        if self._has_stopped_merge():
-            # Any merge completes a stopped one first, also a merge of nothing.
-            self.upsert(rows.limit(0))
         new = rows.join(self.read_around(rows), list(self.layout.key), "left_anti")
         by_partition(self._shaped(new), PART).mode("append").parquet(self.path)
 
@@ -127,12 +130,17 @@ class KeyedTable:
         require_replaceable(self._files, self.path, f"{PART}=*,{_STAGING}")
         replacing_all(by_partition(self._shaped(rows), PART)).parquet(self.path)
 
+    def finish_stopped_merge(self) -> None:
+        """Complete the swap of a merge that stopped after staging, if there is one."""
+        if self._has_stopped_merge():
+            self._swap_in_staged_rows()
+            self._files.blank(self._staged_count)
+
     def _merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        if self._has_stopped_merge():
-            self._swap_in_staged_rows()
-        elif not self._has_rows():
+        self.finish_stopped_merge()
+        if not self._has_rows():
             first_rows = self._shaped(combine(self._read_folders([]), rows))
             replacing_partitions(by_partition(first_rows, PART)).parquet(self.path)
             return
@@ -142,7 +150,7 @@ class KeyedTable:
         is_few = len(folders) <= FEW_PARTITIONS
         writer = merged.write.partitionBy(PART) if is_few else by_partition(merged, PART)
         replacing_all(writer).parquet(self._staged_rows)
-        self._files.write_line(f"{self._staged_rows}/_COMPLETE", "")
+        self._files.write_line(self._staged_count, self._count_staged_files())
         self._swap_in_staged_rows()
         self._files.remove_own_folder(self._staging)
 
@@ -151,10 +159,16 @@ class KeyedTable:
         replacing_partitions(writer).parquet(self.path)
 
     def _has_stopped_merge(self) -> bool:
-        return self._files.exists(f"{self._staged_rows}/_COMPLETE")
+        """The count also exposes a staged copy that a stop left half removed."""
+        if not self._files.exists(self._staged_count):
+            return False
+        return self._files.first_line(self._staged_count) == self._count_staged_files()
+
+    def _count_staged_files(self) -> str:
+        return str(self._files.count(f"{self._staged_rows}/{PART}=*/*.parquet"))
 
     def _has_rows(self) -> bool:
-        return self._files.first_matching(f"{self.path}/{PART}=*") is not None
+        return self._files.count(f"{self.path}/{PART}=*") > 0
 
     def _scan(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(path)

@@ -1,5 +1,6 @@
 """The message formats. Each function works on a stream and on a table alike."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,6 @@ PRICE_FIELDS = {
 PRICE_DECIMALS = 4
 NEWS_FIELDS = ("id", "title", "source", "published_at", "description", "url", "ingestion_time")
 
-_PRICE_PAYLOAD = "Datetime string, " + ", ".join(f"{field} double" for field in PRICE_FIELDS)
 _OLDER_PRICE_PAYLOAD = "timestamp bigint, price double"
 _NEWS_PAYLOAD = ", ".join(f"{field} variant" for field in NEWS_FIELDS)
 
@@ -36,16 +36,17 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
-def decode_prices(messages: DataFrame) -> DataFrame:
-    """Add the payload's time and prices, and the ``reason`` to reject the message, if any."""
+def decode_prices(messages: DataFrame, numbers: Sequence[str] = tuple(PRICE_FIELDS)) -> DataFrame:
+    """Add the payload's time and ``numbers``, and the ``reason`` to reject the message, if any."""
+    schema = ", ".join(["Datetime string", *(f"{field} double" for field in numbers)])
     quote = F.col("quote")
     fields = {
         "is_json": quote.isNotNull(),
         "datetime_text": quote["Datetime"],
         "tick_time": parse_quote_time(quote["Datetime"]),
-        **{column: quote[field] for field, column in PRICE_FIELDS.items()},
+        **{PRICE_FIELDS[field]: quote[field] for field in numbers},
     }
-    decoded = compute_once(with_object(messages, "payload", _PRICE_PAYLOAD, "quote"), fields)
+    decoded = compute_once(with_object(messages, "payload", schema, "quote"), fields)
     reason = (
         F.when(~F.col("is_json"), "not_json")
         .when(F.col("datetime_text").isNull(), "no_time")
@@ -57,15 +58,17 @@ def decode_prices(messages: DataFrame) -> DataFrame:
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """The accepted price messages that carry a price."""
-    priced = decode_prices(messages).where(F.col("reason").isNull() & F.col("price").isNotNull())
+    decoded = decode_prices(messages, ["Price"])
+    priced = decoded.where(F.col("reason").isNull() & F.col("price").isNotNull())
     return priced.select("msg_id", "symbol", "tick_time", "price", "arrived_at")
 
 
 def decode_quotes(messages: DataFrame) -> DataFrame:
     """The messages with a time and a price, in the current form or else in the older one."""
+    decoded = decode_prices(messages, ["Price"])
     is_current = F.col("tick_time").isNotNull() & F.col("price").isNotNull()
     # The forms differ in the case of one field name, which a single schema cannot express.
-    others = decode_prices(messages).withColumn("other", F.when(~is_current, F.col("payload")))
+    others = decoded.withColumn("other", F.when(~is_current, F.col("payload")))
     older_time = from_epoch_millis(F.col("older.timestamp"))
     quotes = with_object(others, "other", _OLDER_PRICE_PAYLOAD, "older").select(
         "msg_id",

@@ -59,7 +59,7 @@ def stream_to_lake(
 
 def stream_dead_letters(messages: DataFrame, path: str, runner: Runner) -> StreamingQuery:
     """Append the messages that the lake does not accept, unchanged, with the reason."""
-    rejected = decode_prices(messages).where(F.col("reason").isNotNull())
+    rejected = decode_prices(messages, numbers=()).where(F.col("reason").isNotNull())
     letters = rejected.select("msg_id", "msg_key", "payload", "reason")
     return runner.append("dead-letters", letters, path)
 
