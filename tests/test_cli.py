@@ -35,6 +35,7 @@ def test_any_query_can_be_listed_and_run(spark, run, awkward_dir, tmp_path, caps
     run("list-queries")
     assert "tick_range_check" in capsys.readouterr().out
     run("query --name no_such_query --tables TABLES", 1)
+    run("query --name tick_range_check --tables OUT/nowhere", 1)
     run("query --name tick_range_check --tables TABLES --output OUT/result")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), RANGE_VIOLATIONS, awkward_dir)
 

@@ -96,9 +96,18 @@ def test_insert_new_keeps_stored_rows_and_replace_does_not(table, rows):
     assert content(table) == [(2, 7), (2, 8)]
 
 
+def test_what_a_killed_append_left_uncommitted_is_not_taken_in(table, rows, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_202504010000_0001_m_000000"
+    rows((3, 3)).write.parquet(str(finished_task / "part=0"))
+    table.insert_new(rows((3, 3)))
+    assert content(table) == [(1, 1), (2, 2), (3, 3), (11, 11)]
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), TOTALS)
     batches = [rows((1, 1), (1, 2), (11, 5)), rows((1, 10), (2, 20))]
     for batch_id in (0, 0, 1, 1):
         table.accumulate(batches[batch_id], {"value": F.sum}, batch_id)
     assert content(table) == [(1, 13), (2, 20), (11, 5)]
+    with pytest.raises(PySparkException, match="ahead of its stream"):
+        table.accumulate(batches[0], {"value": F.sum}, 0)

@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from tickloom.commands import COMMANDS
 from tickloom.errors import InputError
 from tickloom.session import build_session
@@ -27,11 +29,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
             if report is not None and n_shown:
                 report.show(n_shown)
     except InputError as error:
-        print(f"tickloom: {error}", file=sys.stderr)
-        return 1
+        return _refuse(error)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _refuse(error)
     return 0
 
 
+def _refuse(error: Exception) -> int:
+    print(f"tickloom: {error}", file=sys.stderr)
+    return 1
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tickloom", description="Market data jobs on Spark.")
     parser.add_argument("--show", type=int, default=20, help="rows of the job's report to print")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import midnight, month_key, slot_of
 from tickloom.operators.keyed import join_lookup
 from tickloom.sources.files import Files
+from tickloom.sources.outputs import appending
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ def load_minute_history(
                 "bar_month": month_key(F.col("bar_time")),
             }
         )
-        rows.write.mode("append").partitionBy("bar_month").parquet(path)
+        appending(rows.write).partitionBy("bar_month").parquet(path)
     return report
 
 

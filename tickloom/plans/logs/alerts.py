@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.text import json_object
 from tickloom.functions.times import time_literal
 from tickloom.plans.logs.scan import error_excerpts, trouble_per_file
+from tickloom.sources.outputs import appending
 from tickloom.sources.workspace import materialise
 
 
@@ -34,4 +35,4 @@ def _append(files: DataFrame, payload: Column, alerts_path: str, now: datetime)
     records = files.select(
         time_literal(now).alias("raised_at"), "log_path", "n_matches", payload.alias("payload")
     )
-    records.write.mode("append").parquet(alerts_path)
+    appending(records.write).parquet(alerts_path)

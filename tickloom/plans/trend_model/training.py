@@ -15,6 +15,7 @@ from tickloom.plans.trend_model import features
 from tickloom.plans.trend_model.epochs import EPOCHS, STEP_SIZE, Curve, descend
 from tickloom.plans.trend_model.learners import LEARNERS, Classifier, LogisticClassifier
 from tickloom.sources.files import Files
+from tickloom.sources.outputs import appending
 from tickloom.sources.tables import small_table
 from tickloom.sources.workspace import materialise
 
@@ -125,7 +126,7 @@ def predict_next_month(history: DataFrame, model: TrendModel, today: date, table
         probability.alias("trend_probability"),
     )
     appended = materialise(predictions, "predictions")
-    appended.write.mode("append").parquet(table)
+    appending(appended.write).parquet(table)
     return appended
 
 

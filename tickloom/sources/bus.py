@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import from_epoch_millis, time_literal, utc_now
 from tickloom.sources.files import Files
+from tickloom.sources.outputs import appending
 from tickloom.sources.tables import stream_files
 
 PRICE_TOPIC = "prices"
@@ -113,7 +114,7 @@ class FolderBus:
             "arrived_at": time_literal(utc_now()),
             "payload": F.col("payload").cast("binary"),
         }
-        messages.withColumns(envelope).write.mode("append").parquet(self.path)
+        appending(messages.withColumns(envelope).write).parquet(self.path)
 
     def _next_id(self, spark: SparkSession) -> int:
         if not Files(spark).exists(self.path):

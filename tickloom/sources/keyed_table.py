@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.keyed import first_per_key
 from tickloom.sources.files import Files
-from tickloom.sources.outputs import require_replaceable
+from tickloom.sources.outputs import appending, require_replaceable
 from tickloom.sources.partitions import (
     by_partition,
     read_partitions,
@@ -112,9 +112,12 @@ class KeyedTable:
         """
         key = list(self.layout.key)
         totals = [fold(column).alias(column) for column, fold in folds.items()]
+        ahead = F.raise_error(f"{self.path} is ahead of its stream; was the checkpoint replaced?")
+        last_batch = F.col("batch_id")
+        has_batch = F.when(last_batch > batch_id, ahead).otherwise(last_batch == batch_id)
 
         def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            unseen = incoming.join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti")
+            unseen = incoming.join(stored.where(has_batch), key, "left_anti")
             both = stored.unionByName(unseen.withColumn("batch_id", F.lit(batch_id)))
             return both.groupBy(*key).agg(*totals, F.max("batch_id").alias("batch_id"))
 
@@ -123,7 +126,7 @@ class KeyedTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, rewriting nothing. Keys must be unique."""
         new = rows.join(self.read_around(rows), list(self.layout.key), "left_anti")
-        by_partition(self._shaped(new), PART).mode("append").parquet(self.path)
+        appending(by_partition(self._shaped(new), PART)).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole content, as they are, repeated keys included."""

@@ -1,6 +1,8 @@
-"""Replacing a job's earlier output without endangering anything else."""
+"""Replacing or extending a job's earlier output without endangering anything else."""
 
-from pyspark.sql import DataFrame
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tickloom.errors import InputError
 from tickloom.sources.files import Files
@@ -14,6 +16,16 @@ def replace_output(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a write append, and commit only its own files.
+
+    All writes to a folder share one temporary subfolder by default, so an append would also
+    commit whatever tasks of a killed job had finished there.
+    """
+    attempt = secrets.randbits(31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def require_replaceable(files: Files, path: str, expected: str) -> None:
     """Fail unless all that is at ``path`` matches the glob ``expected`` or is Spark's own.
 
