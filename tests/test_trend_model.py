@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, by_key, rows_of, sql_rows
 from tickloom.plans.history.daily import daily_history
-from tickloom.plans.trend_model import features, sql, training
+from tickloom.plans.trend_model import features, queries, sql, training
 from tickloom.plans.trend_model.epochs import Examples
 from tickloom.plans.trend_model.learners import LogisticClassifier, RecurrentClassifier
 from tickloom.plans.trend_model.lstm import Network
@@ -61,15 +61,36 @@ def test_a_learner_finds_a_real_pattern_and_predicts_from_its_saved_form(
         assert row["predicted_trend"] == ("Hausse" if row["trend_probability"] >= 0.5 else "Baisse")
 
 
-def test_the_classifier_beats_guessing_on_the_rows_it_trained_on(spark, sample_dir, registry):
-    history = daily_history(read_table(spark, sample_dir, "daily_bars"))
-    scored = training.train_trend_model(history, registry).scored.toPandas()
-    assert len(scored) == len(sql_rows(sql.SEQUENCES, sample_dir))
+def test_the_classifier_beats_guessing_on_the_rows_it_trained_on(spark, data_dir):
+    scored = queries.trend_classifier_train(spark, data_dir).toPandas()
+    assert len(scored) == len(sql_rows(sql.SEQUENCES, data_dir))
     train = scored[scored["split"] == "train"]
     losses = -np.log(train["probability"].where(train["label"] == 1, 1 - train["probability"]))
     assert losses.groupby(train["label"]).mean().mean() < np.log(2)
 
 
+def test_the_network_scores_every_sequence_by_its_features_alone(spark, awkward_dir):
+    scored = by_key(queries.trend_recurrent_network(spark, awkward_dir), "symbol", "month_start")
+    seen = {}
+    for sequence in sql_rows(sql.SEQUENCES, awkward_dir):
+        row = scored.pop((sequence["symbol"], sequence["month_start"]))
+        assert (row["split"], row["label"]) == (sequence["split"], sequence["label"])
+        first = seen.setdefault(tuple(sequence["features"]), row["probability"])
+        assert 0 < row["probability"] == approx(first)
+    assert not scored
+
+
+@pytest.mark.parametrize(
+    "query", [queries.trend_next_month_prediction, queries.trend_network_prediction]
+)
+def test_every_symbol_with_six_labelled_months_gets_a_prediction(spark, awkward_dir, query):
+    predictions = by_key(query(spark, awkward_dir), "symbol")
+    expected = {row["symbol"] for row in sql_rows(sql.LATEST_SEQUENCES, awkward_dir)}
+    assert predictions.keys() == expected
+    assert {row["prediction_date"] for row in predictions.values()} == {date(2025, 4, 1)}
+    assert all(0 <= row["trend_probability"] <= 1 for row in predictions.values())
+
+
 def test_held_out_sequences_never_reach_a_learner(waves):
     months = features.scaled(features.labelled(features.monthly_features(waves)))
     seen = features.training_set(features.sequences(months))

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 PRICE_FACTOR = 10
 LOOKBACK_DAYS = 365
 MINUTES_PER_DAY = 1440
-DAYS_PER_TASK = 5_000
+DAYS_PER_TASK = 10_000
 
 _PRICES = ("open_price", "high_price", "low_price", "close_price")
 _SCHEMA = (
@@ -46,7 +46,7 @@ def load_minute_history(
     if report.n_rows:
         # Each day grows 1,440-fold, which Spark cannot foresee, so the days are dealt out first.
         tasks = max(spark.sparkContext.defaultParallelism, n_days // DAYS_PER_TASK)
-        spread = _spread_over_minutes(days.repartitionByRange(tasks, "bar_time", "symbol"))
+        spread = _spread_over_minutes(days.repartition(tasks))
         rows = spread.unionByName(minute_bars).withColumns(
             {
                 **{price: F.col(price) * price_factor for price in _PRICES},
