@@ -49,9 +49,10 @@ class Cutter:
     def _find_cuts(self, rows: DataFrame, piece_rows: int, most_per_series: int) -> DataFrame:
         """Per long series, the sorted places where a new piece starts.
 
-        Cuts are chosen among marker rows, picked by a hash. Being real rows, markers also fix the
-        overlap: the stretch that reaches ``before`` markers back holds at least as many rows.
-        Leaving a cut out only makes a piece larger; it never changes a result.
+        Cuts are chosen among marker rows, picked by a hash; a few hundred per piece, they are few
+        enough for one task to sort. Being real rows, markers also fix the overlap: the stretch
+        that reaches ``before`` markers back holds at least as many rows. Leaving a cut out only
+        makes a piece larger; it never changes a result.
         """
         stride = max(self.before, self.after, min(MARKERS_PER_PIECE, piece_rows))
         rows_per_marker = -(-piece_rows // stride)

@@ -8,6 +8,7 @@ from tickloom.plans.history.queries import daily_history_load
 from tickloom.plans.tracking.registry import Registry
 from tickloom.plans.trend_model import features, training
 from tickloom.plans.trend_model.learners import Classifier, LogisticClassifier, RecurrentClassifier
+from tickloom.sources.outputs import replace_output
 from tickloom.sources.tables import read_table, small_table
 from tickloom.sources.workspace import materialise, work_folder
 
@@ -25,7 +26,7 @@ def monthly_trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store each symbol's bounds, then scale its labelled months by them."""
     months = materialise(_labelled(spark, data_dir), "months")
-    scaler = materialise(features.fit_scaler(months), "scaler")
+    scaler = replace_output(features.fit_scaler(months), work_folder(spark, "scaler"))
     return features.scaled(months, scaler).select("symbol", "month_start", *features.FEATURES)
 
 

@@ -8,34 +8,39 @@ wrote and writes the other folder, so replaying it after a stop finds its input
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.rolling import LONG_AVERAGE_ROWS, moving_averages
+from tickloom.operators.concurrent import run_together
+from tickloom.operators.keyed import last_per_key
 from tickloom.operators.series import Series
 from tickloom.plans.price_model.features import N_LAGS, lags
 from tickloom.plans.price_model.models import with_forecast
 from tickloom.sources.files import Files
+from tickloom.sources.outputs import replace_output
 from tickloom.streaming.messages import decode_ticks
 from tickloom.streaming.runner import Runner
 
-_TICK = "msg_id bigint, symbol string, tick_time timestamp_ntz"
-AVERAGES = f"{_TICK}, price double, seq_no bigint, ma7 double, ma30 double"
-FORECASTS = f"{_TICK}, lag_1 double, lag_30 double, forecast double"
+_TICK = ("msg_id", "symbol", "tick_time")
+_TICK_SCHEMA = "msg_id bigint, symbol string, tick_time timestamp_ntz"
+AVERAGES = f"{_TICK_SCHEMA}, price double, seq_no bigint, ma7 double, ma30 double"
+FORECASTS = f"{_TICK_SCHEMA}, lag_1 double, lag_30 double, forecast double"
+
+_ARRIVAL = ("batch_id", "msg_id")
 _CARRIED = "symbol string, batch_id bigint, msg_id bigint, price double, stands_for bigint"
 
 
 def stream_moving_averages(messages: DataFrame, path: str, runner: Runner) -> StreamingQuery:
     """Append every tick with its number and the means of the last 7 and 30 prices."""
 
-    def averages(window: WindowSpec) -> dict[str, Column]:
-        return moving_averages("price", window)
-
-    def finish(ticks: DataFrame) -> DataFrame:
-        return ticks.select("msg_id", "symbol", "tick_time", "price", "seq_no", "ma7", "ma30")
+    def averages(series: Series) -> DataFrame:
+        averaged = series.with_columns(moving_averages("price", series.window))
+        numbered = averaged.running_sum("seq_no", F.col("stands_for")).rows
+        return numbered.select("batch_id", *_TICK, "price", "seq_no", "ma7", "ma30")
 
-    return _look_back("averages", messages, LONG_AVERAGE_ROWS - 1, averages, finish, path, runner)
+    return _look_back("averages", messages, LONG_AVERAGE_ROWS - 1, averages, path, runner)
 
 
 def stream_forecasts(
@@ -43,20 +48,12 @@ def stream_forecasts(
 ) -> StreamingQuery:
     """Append a forecast for every tick that has 30 before it and whose symbol has a model."""
 
-    def inputs(window: WindowSpec) -> dict[str, Column]:
-        return {"lags": lags(window)}
-
-    def finish(ticks: DataFrame) -> DataFrame:
-        return with_forecast(ticks, models).select(
-            "msg_id",
-            "symbol",
-            "tick_time",
-            F.element_at("lags", 1).alias("lag_1"),
-            F.element_at("lags", N_LAGS).alias("lag_30"),
-            "forecast",
-        )
+    def forecasts(series: Series) -> DataFrame:
+        lagged = series.with_columns({"lags": lags(series.window)}).rows
+        ends = (F.element_at("lags", n).alias(f"lag_{n}") for n in (1, N_LAGS))
+        return with_forecast(lagged, models).select("batch_id", *_TICK, *ends, "forecast")
 
-    return _look_back("forecasts", messages, N_LAGS, inputs, finish, path, runner)
+    return _look_back("forecasts", messages, N_LAGS, forecasts, path, runner)
 
 
 def read_results(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -68,26 +65,28 @@ def _look_back(
     name: str,
     messages: DataFrame,
     reach: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    finish: Callable[[DataFrame], DataFrame],
+    compute: Callable[[Series], DataFrame],
     path: str,
     runner: Runner,
 ) -> StreamingQuery:
+    """Append what ``compute`` makes of each batch; its rows must keep their ``batch_id``."""
+
     def carried_by(batch_id: int) -> str:
         return f"{runner.checkpoint}/{name}-last-ticks/{'odd' if batch_id % 2 else 'even'}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.selectExpr("*", f"{batch_id}L AS batch_id", "1L AS stands_for")
+        spark = batch.sparkSession
+        ticks = batch.selectExpr("*", f"{batch_id}L AS batch_id", "1L AS stands_for")
         if batch_id:
-            earlier = batch.sparkSession.read.schema(_CARRIED).parquet(carried_by(batch_id - 1))
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
-        series = Series.of(rows, ["symbol"], ["batch_id", "msg_id"], before=reach)
-        series = series.with_columns(columns(series.window))
-        ticks = series.running_sum("seq_no", F.col("stands_for"), total="n_ticks").rows
-
-        results = finish(ticks.where(F.col("batch_id") == batch_id))
-        results.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        _last_ticks(ticks, reach).write.mode("overwrite").parquet(carried_by(batch_id))
+            earlier = spark.read.schema(_CARRIED).parquet(carried_by(batch_id - 1))
+            ticks = ticks.unionByName(earlier, allowMissingColumns=True)
+        results = compute(Series.of(ticks, ["symbol"], _ARRIVAL, before=reach))
+        new = results.where(F.col("batch_id") == batch_id).drop("batch_id")
+        run_together(
+            spark,
+            lambda: replace_output(new, f"{path}/batch_id={batch_id}"),
+            lambda: replace_output(_last_ticks(ticks, reach), carried_by(batch_id)),
+        )
 
     Files(messages.sparkSession).make_folder(path)
     return runner.each_batch(name, decode_ticks(messages), write)
@@ -95,7 +94,10 @@ def _look_back(
 
 def _last_ticks(ticks: DataFrame, reach: int) -> DataFrame:
     """The oldest tick that is kept also stands for all before it, so numbering goes on."""
-    later_ticks = F.col("n_ticks") - F.col("seq_no")
-    stands_for = F.when(later_ticks == reach - 1, F.col("seq_no")).otherwise(1)
-    kept = ticks.where(later_ticks < reach)
-    return kept.select("symbol", "batch_id", "msg_id", "price", stands_for.alias("stands_for"))
+    totals = ticks.groupBy("symbol").agg(F.sum("stands_for").alias("n_ticks"))
+    kept = last_per_key(ticks, ["symbol"], _ARRIVAL, reach).join(totals, "symbol")
+    of_symbol = Window.partitionBy("symbol")
+    is_oldest = F.row_number().over(of_symbol.orderBy(*_ARRIVAL)) == 1
+    n_dropped = F.col("n_ticks") - F.count("*").over(of_symbol)
+    stands_for = F.when(is_oldest, n_dropped + 1).otherwise(1)
+    return kept.select("symbol", *_ARRIVAL, "price", stands_for.alias("stands_for"))
