@@ -24,6 +24,11 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with summer time, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
+            # These only save time over thousands of tiny jobs.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

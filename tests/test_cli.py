@@ -9,6 +9,7 @@ from tests.compare import assert_matches_sql
 from tickloom import cli
 from tickloom.commands import COMMANDS
 from tickloom.plans.dashboard.sql import IMPACT_LIST
+from tickloom.plans.news.sql import ARTICLES
 from tickloom.plans.ticks.sql import RANGE_VIOLATIONS
 
 
@@ -44,6 +45,7 @@ def test_from_fetched_bars_to_the_dashboard(spark, run, tmp_path):
     run("market-day --tables TABLES --lake OUT/lake --warehouse OUT/star --as-of 2025-03-12")
     run("market-day --tables TABLES --lake OUT/lake --warehouse OUT/star --as-of 2030-01-01", 1)
     run("technical-tables --warehouse OUT/star --output OUT/board --last 2025-03-11 --year 2025")
+    run("technical-tables --warehouse OUT/mistyped --output OUT/board", 1)
     assert spark.read.parquet(f"{tmp_path}/board/headline").count() == 4
 
     (tmp_path / "target.json").write_text(json.dumps({"path": f"{tmp_path}/exported"}))
@@ -69,6 +71,9 @@ def test_from_the_bus_through_the_lake_to_live_forecasts(spark, run, tmp_path):
     run("lake-freshness --lake OUT/lake --first 2025-03-02 --strict")
     run("lake-freshness --lake OUT/lake --first 2024-12-01 --strict", 1)
     run("lake-compact --lake OUT/lake --year 2025 --month 3 --output OUT/march")
+    run("price-refit --lake OUT/lake --registry OUT/trial --year 2025 --month 2")
+    assert spark.read.parquet(f"{tmp_path}/trial/runs").count() == 2
+
     models = "--lake OUT/lake --deployments OUT/deployed"
     run(f"price-retrain {models} --registry OUT/registry --year 2025 --month 1")
     run(f"price-forecast {models} --output OUT/batch")
@@ -88,6 +93,56 @@ def test_from_fetched_pages_to_the_news_dashboard(spark, run, awkward_dir, tmp_p
     assert_matches_sql(listed.drop("impact"), IMPACT_LIST, awkward_dir)
 
 
+def test_a_folder_of_json_files_is_converted_and_scored(spark, run, tmp_path):
+    (tmp_path / "landed").mkdir()
+    story = {"published_at": "2025-04-01", "title": "Prices rally", "mood": "good"}
+    (tmp_path / "landed" / "news.json").write_text(json.dumps([story], indent=4))
+    run("news-convert --documents OUT/landed --output OUT/store")
+    run("news-score --documents OUT/landed --impact OUT/impact --rejects OUT/rejects")
+    assert spark.read.parquet(f"{tmp_path}/store").first().mood == "good"
+    assert "haussier" in spark.read.parquet(f"{tmp_path}/impact").first().impact
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        ("stream-prices --bus TABLES/bus_messages.parquet --into live-feed", "payload_form"),
+        ("stream-prices --bus TABLES/bus_messages.parquet --into distinct", "arrived_at"),
+        ("stream-prices --bus TABLES/bus_messages.parquet --into bars", "slot"),
+        ("stream-prices --bus TABLES/bus_messages.parquet --into latest", "change_pct"),
+        ("stream-prices --bus TABLES/bus_messages.parquet --into averages", "ma30"),
+        ("stream-news --bus TABLES/bus_messages.parquet --into stories", "last_arrived_at"),
+        ("stream-news --bus TABLES/bus_messages.parquet --into impact", "confidence"),
+        ("stream-logs --lines TABLES/job_logs.parquet", "keyword"),
+    ],
+)
+def test_each_stream_fills_its_own_kind_of_table(spark, run, tmp_path, job, column):
+    run(f"{job} --once --output OUT/table --checkpoint OUT/progress")
+    assert not spark.read.parquet(f"{tmp_path}/table").dropna(subset=column).isEmpty()
+
+
+def test_every_published_article_reaches_the_raw_news_table(spark, run, awkward_dir, tmp_path):
+    run("publish-news --tables TABLES --bus OUT/bus")
+    stream = "stream-news --once --bus OUT/bus --checkpoint OUT/progress"
+    run(f"{stream} --into raw --output OUT/raw --rejects OUT/rejects")
+    stored = spark.read.parquet(f"{tmp_path}/raw").select("title", "url")
+    assert_matches_sql(stored, f"SELECT title, url FROM ({ARTICLES})", awkward_dir)
+
+
+def test_a_steady_climb_in_a_csv_file_is_fitted_exactly(spark, run, tmp_path):
+    header = "symbol,tick_id,tick_time,price,open_price,high_price,low_price,close_price\n"
+    ticks = "".join(f"ORE,{n},2025-04-01 10:00:00,{n},1,1,1,1\n" for n in range(70))
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "ticks.csv").write_text(header + ticks)
+    run("price-train --csv OUT/csv --registry OUT/registry")
+    assert spark.read.parquet(f"{tmp_path}/registry/runs").first().rmse == 0
+
+
+def test_the_minute_history_covers_the_symbols_with_minute_bars(spark, run, tmp_path):
+    run("minute-history --tables TABLES --history OUT/minutes")
+    assert spark.read.parquet(f"{tmp_path}/minutes").select("symbol").distinct().count() == 3
+
+
 def test_from_daily_bars_to_a_predicted_trend(spark, run, tmp_path):
     run("daily-history --tables TABLES --history OUT/history")
     run("trend-train --history OUT/history --registry OUT/registry --learner logistic")

@@ -11,6 +11,7 @@ from tickloom.plans.dashboard import technical
 from tickloom.plans.logs import queries as logs
 from tickloom.plans.news import queries as news
 from tickloom.plans.news.pages import stored_headlines
+from tickloom.plans.news.services import offline_scorer
 from tickloom.plans.price_model import queries as price_model
 from tickloom.plans.ticks import queries as ticks
 from tickloom.sources.tables import read_table
@@ -72,6 +73,16 @@ def test_copies_of_a_story_are_dropped_before_the_shuffle(spark, sample_dir, pla
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_articles_that_share_one_text_are_joined_by_several_tasks(spark, setting, plan_of):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    articles = spark.range(0, 50_000, 1, 8).selectExpr("id", "string(least(id, 99)) AS scored_text")
+    scored = offline_scorer().with_impact(articles)
+    assert len(scored.collect()) == 50_000
+    assert "skew=true" in plan_of(scored)
+
+
 def test_a_message_is_parsed_once(spark, sample_dir, plan_of):
     plan = plan_of(decode_ticks(read_table(spark, sample_dir, "bus_messages")))
     assert plan.count("from_json") == plan.count("RLIKE") == 1

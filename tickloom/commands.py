@@ -39,7 +39,7 @@ from tickloom.plans.trend_model.training import TrendModel, predict_next_month,
 from tickloom.sources.bus import NEWS_TOPIC, PRICE_TOPIC, Start, open_bus
 from tickloom.sources.documents import read_documents
 from tickloom.sources.external import ExternalTable
-from tickloom.sources.keyed_table import PART
+from tickloom.sources.keyed_table import PART, KeyedTable
 from tickloom.sources.log_files import read_logs
 from tickloom.sources.outputs import replace_output
 from tickloom.sources.tables import read_table, stream_files
@@ -107,7 +107,7 @@ def news_days(
 
 @command
 def news_score(spark: SparkSession, documents: str, impact: str, rejects: str) -> None:
-    """Score landed JSON documents and store their impact."""
+    """Score landed JSON documents and store their impact; --rejects keeps this run's rejects."""
     files = read_documents(spark, documents)
     score_documents(files, rejects, impact_table(spark, impact), configured_scorer(spark))
 
@@ -169,7 +169,7 @@ def trend_train(
 
     With --strict-scaling, the test months have no say in how features are scaled.
     """
-    bars = daily.history_table(spark, history).read()
+    bars = _content(daily.history_table(spark, history))
     outcome = train_trend_model(bars, Registry(spark, registry), LEARNERS[learner], strict_scaling)
     if outcome.model is None:
         raise NoDataError(f"no symbol in {history} has enough months to train on")
@@ -182,7 +182,7 @@ def trend_predict(
     spark: SparkSession, history: str, model: str, predictions: str, today: date | None = None
 ) -> DataFrame:
     """Append each symbol's predicted trend for next month."""
-    bars = daily.history_table(spark, history).read()
+    bars = _content(daily.history_table(spark, history))
     return predict_next_month(bars, TrendModel.load(spark, model), today or _today(), predictions)
 
 
@@ -196,7 +196,7 @@ def technical_tables(
     last: date | None = None,
 ) -> None:
     """Refresh the tables that the technical dashboard reads."""
-    facts, period = Warehouse(spark, warehouse).facts.read(), technical.Period(year, first, last)
+    facts, period = _content(Warehouse(spark, warehouse).facts), technical.Period(year, first, last)
     _refresh(
         output,
         chart=technical.chart_rows(facts, period),
@@ -211,7 +211,7 @@ def technical_tables(
 @command
 def news_tables(spark: SparkSession, impact: str, output: str) -> None:
     """Refresh the tables that the news dashboard reads."""
-    stored = impact_table(spark, impact).read()
+    stored = _content(impact_table(spark, impact))
     listed = news_dashboard.news_list(stored, "impact")
     _refresh(output, news=listed, sources=news_dashboard.source_counts(stored))
 
@@ -385,6 +385,14 @@ def _needed(option: str, value: str | None) -> str:
     return value
 
 
+def _content(table: KeyedTable) -> DataFrame:
+    """A mistyped location looks like an empty table, and must not blank what is made from it."""
+    rows = table.read()
+    if rows.isEmpty():
+        raise NoDataError(f"{table.path} holds no rows")
+    return rows
+
+
 def _refresh(folder: str, **tables: DataFrame) -> None:
     for name, rows in tables.items():
         replace_output(rows, f"{folder}/{name}")

@@ -95,13 +95,13 @@ class Scorer:
         adaptive execution splits the rows of a text that very many articles share.
         """
         digest = F.unhex(F.sha2("scored_text", 256)).alias("digest")
-        articles = articles.select("*", digest)
         if earlier is None:
             earlier = small_table(articles.sparkSession, [], _VERDICTS)
         known = earlier.where(~F.col("failed")).groupBy(digest).agg(F.min("impact").alias("impact"))
-        fresh = self.score(articles.join(known, "digest", "left_anti"))
+        texts = articles.select("scored_text").distinct().select("*", digest)
+        fresh = self.score(texts.join(known, "digest", "left_anti"))
         verdicts = fresh.select(digest, "impact", "failed").union(known.select("*", F.lit(False)))
-        scored = articles.join(verdicts, "digest", "left").drop("digest")
+        scored = articles.select("*", digest).join(verdicts, "digest", "left").drop("digest")
         return scored.fillna({"impact": NOT_SCORABLE, "failed": False})
 
     def _in_waves(self, texts: DataFrame) -> Iterator[DataFrame]:
