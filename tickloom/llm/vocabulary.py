@@ -15,10 +15,11 @@ from tickloom.llm.words import WHITE_SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The pattern by which byte-level BPE splits text before merging. Its usual ``\s+(?!\S)`` is
-# matched in atomic steps, because a million spaces would overflow the matcher's stack.
+# The pattern by which byte-level BPE splits text before merging. The bulk of a run of white space
+# is matched in blocks, because a million single steps would overflow the matcher's stack.
 SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>(?:\s(?!\S)){1,4096})+|\s+"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{128}(?=\s\s))*\s+(?!\S)|\s+"
 )
 # The first UTF-8 bytes of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
