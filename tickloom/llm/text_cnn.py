@@ -63,12 +63,12 @@ class TextCnn:
         return _sigmoid(self._head(np.concatenate(pooled))[1].astype(np.float64))
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The embedding rows of each word, with blank words after every text, and their offsets."""
+        """The embedding rows of each word, with blank words around every text, and their offsets."""
         words = Words(texts, WHITE_SPACE + punctuation)
         n_words = np.diff(words.offsets)
-        offsets = offsets_of(n_words + _REACH)
+        offsets = offsets_of(n_words + 2 * (_REACH - 1))
         rows = np.zeros((1 + len(STEM_BYTES), offsets[-1]), np.uint16)
-        places = ranges(offsets[:-1], n_words)
+        places = ranges(offsets[:-1] + _REACH - 1, n_words)
         for row, hashes in zip(rows, _hashes_of(words), strict=True):
             row[places] = self._hashes.get_indexer(hashes) + 1
         return rows, offsets
