@@ -15,7 +15,7 @@ import numpy as np
 from tickloom.llm.adam import Adam, Weights
 from tickloom.llm.arrays import offsets_of, ranges, row_sums
 
-_SCORING_WINDOWS = 96
+_SCORING_WINDOWS = 64
 _LOGIT_LIMIT = 30
 
 
@@ -108,17 +108,17 @@ class AttentionModel:
     def gradients(self, windows: np.ndarray) -> tuple[float, Weights]:
         """The negative log probability of the windows' scored tokens, and its gradients."""
         weights, stride, width = self.weights, self.shape.stride, self.shape.width
-        log_probabilities, (x, queries, keys, attention, mixed, hidden, odds, sums) = self._forward(
-            windows
-        )
+        log_probabilities, steps = self._forward(windows)
+        x, queries, keys, attention, mixed, hidden, odds, sums = steps
         targets = windows[:, -stride:].ravel()
         counts = (targets != self._padding).astype(x.dtype)
         to_logits = np.multiply(odds, (counts / sums)[:, None], out=odds)
         to_logits[np.arange(len(targets)), self._classes[targets]] -= counts
-        to_hidden = to_logits @ weights["output"].T
+        by_window = to_logits.reshape(len(x), stride, -1)
+        to_hidden = _rows(by_window @ weights["output"].T.copy())
         to_mixed = (to_hidden @ weights["value"].T).reshape(-1, stride, width)
 
-        to_scores = to_mixed @ x.mT
+        to_scores = to_mixed @ x.mT.copy()
         to_scores -= np.einsum("bsw,bsw->bs", to_mixed, mixed)[:, :, None]
         to_scores *= attention
         to_queries, to_keys = _rows(to_scores @ keys), _rows(to_scores.mT @ queries)
@@ -126,15 +126,17 @@ class AttentionModel:
         to_x += (to_keys @ weights["key"].T).reshape(x.shape)
         to_x[:, -stride:] += (to_hidden + to_queries @ weights["query"].T).reshape(to_mixed.shape)
 
-        rows, n_rows = self._rows[windows[:, :-1]].ravel().astype(np.intp), len(weights["embeddings"])
+        cells = self._rows[windows[:, :-1], None] * width + np.arange(width)
+        to_embeddings = np.zeros_like(weights["embeddings"])
+        np.add.at(to_embeddings.ravel(), cells.ravel(), to_x.ravel())
         by_distance = np.maximum(self._distances, 0).ravel(), to_scores.sum(axis=0).ravel()
         gradients = {
-            "embeddings": np.stack([np.bincount(rows, own, n_rows) for own in _rows(to_x).T], 1),
+            "embeddings": to_embeddings,
             "query": _rows(x[:, -stride:]).T @ to_queries,
             "key": _rows(x).T @ to_keys,
             "value": _rows(mixed).T @ to_hidden,
             "distance_bias": np.bincount(*by_distance),
-            "output": hidden.T @ to_logits,
+            "output": (hidden.mT @ by_window).sum(axis=0),
             "class_bias": counts @ to_logits,
         }
         gradients = {name: value.astype(x.dtype, copy=False) for name, value in gradients.items()}
@@ -147,13 +149,13 @@ class AttentionModel:
         own = _rows(x[:, -stride:])
         queries = (own @ weights["query"]).reshape(len(x), stride, -1)
         keys = (_rows(x) @ weights["key"]).reshape(*x.shape[:2], -1)
-        attention = _exp_in_place(queries @ keys.mT)
+        attention = _exp_in_place(queries @ keys.mT.copy())
         attention *= np.exp(weights["distance_bias"])[self._distances] * (self._distances >= 0)
         attention /= _row_totals(_rows(attention)).reshape(len(x), stride, 1)
         mixed = attention @ x
-        hidden = own + _rows(mixed) @ weights["value"]
+        hidden = (own + _rows(mixed) @ weights["value"]).reshape(mixed.shape)
 
-        logits = hidden @ weights["output"]
+        logits = _rows(hidden @ weights["output"])
         logits += weights["class_bias"]
         odds = _exp_in_place(logits)
         sums, targets = _row_totals(odds), windows[:, -stride:].ravel()
