@@ -11,6 +11,8 @@ from tickloom.commands import COMMANDS
 from tickloom.plans.dashboard.sql import IMPACT_LIST
 from tickloom.plans.news.sql import ARTICLES
 from tickloom.plans.ticks.sql import RANGE_VIOLATIONS
+from tickloom.sources.keyed_table import read_stored
+from tickloom.sources.provider_csv import USUAL_HEADERS
 
 
 @pytest.fixture
@@ -38,7 +40,7 @@ def test_any_query_can_be_listed_and_run(spark, run, awkward_dir, tmp_path, caps
     run("query --name no_such_query --tables TABLES", 1)
     run("query --name tick_range_check --tables OUT/nowhere", 1)
     run("query --name tick_range_check --tables TABLES --output OUT/result")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), RANGE_VIOLATIONS, awkward_dir)
+    assert_matches_sql(read_stored(spark, f"{tmp_path}/result"), RANGE_VIOLATIONS, awkward_dir)
 
 
 def test_from_fetched_bars_to_the_dashboard(spark, run, tmp_path):
@@ -46,17 +48,17 @@ def test_from_fetched_bars_to_the_dashboard(spark, run, tmp_path):
     run("market-day --tables TABLES --lake OUT/lake --warehouse OUT/star --as-of 2030-01-01", 1)
     run("technical-tables --warehouse OUT/star --output OUT/board --last 2025-03-11 --year 2025")
     run("technical-tables --warehouse OUT/mistyped --output OUT/board", 1)
-    assert spark.read.parquet(f"{tmp_path}/board/headline").count() == 4
+    assert read_stored(spark, f"{tmp_path}/board/headline").count() == 4
 
     (tmp_path / "target.json").write_text(json.dumps({"path": f"{tmp_path}/exported"}))
     run("export-table --table OUT/star/facts --connector json --options-file OUT/target.json")
     run("import-table --table OUT/imported --connector json --options-file OUT/target.json")
-    imported = spark.read.parquet(f"{tmp_path}/imported")
-    assert imported.count() == spark.read.parquet(f"{tmp_path}/star/facts").count()
+    imported = read_stored(spark, f"{tmp_path}/imported")
+    assert imported.count() == read_stored(spark, f"{tmp_path}/star/facts").count()
 
     run("market-reload --lake OUT/lake --warehouse OUT/star --day 2025-03-12")
     run("lake-inventory --lake OUT/lake --output OUT/inventory")
-    files = spark.read.parquet(f"{tmp_path}/inventory/files")
+    files = read_stored(spark, f"{tmp_path}/inventory/files")
     assert files.where("status = 'counted'").select("dataset").distinct().count() == 6
     for file in files.where("status <> 'counted'").collect():
         assert file.status == "skipped"
@@ -72,15 +74,15 @@ def test_from_the_bus_through_the_lake_to_live_forecasts(spark, run, tmp_path):
     run("lake-freshness --lake OUT/lake --first 2024-12-01 --strict", 1)
     run("lake-compact --lake OUT/lake --year 2025 --month 3 --output OUT/march")
     run("price-refit --lake OUT/lake --registry OUT/trial --year 2025 --month 2")
-    assert spark.read.parquet(f"{tmp_path}/trial/runs").count() == 2
+    assert read_stored(spark, f"{tmp_path}/trial/runs").count() == 2
 
     models = "--lake OUT/lake --deployments OUT/deployed"
     run(f"price-retrain {models} --registry OUT/registry --year 2025 --month 1")
     run(f"price-forecast {models} --output OUT/batch")
     run(f"{stream} --into forecasts --deployments OUT/deployed --output OUT/live")
 
-    batch = spark.read.parquet(f"{tmp_path}/batch").select("tick_id", "forecast").collect()
-    live = spark.read.parquet(f"{tmp_path}/live").select("msg_id", "forecast").collect()
+    batch = read_stored(spark, f"{tmp_path}/batch").select("tick_id", "forecast").collect()
+    live = read_stored(spark, f"{tmp_path}/live").select("msg_id", "forecast").collect()
     assert len(batch) == 870
     assert dict(batch) == dict(live)
 
@@ -89,7 +91,7 @@ def test_from_fetched_pages_to_the_news_dashboard(spark, run, awkward_dir, tmp_p
     days = "--first 2025-03-01 --last 2025-04-30"
     run(f"news-days --tables TABLES --zone OUT/zone --impact OUT/impact {days}")
     run("news-tables --impact OUT/impact --output OUT/board")
-    listed = spark.read.parquet(f"{tmp_path}/board/news")
+    listed = read_stored(spark, f"{tmp_path}/board/news")
     assert_matches_sql(listed.drop("impact"), IMPACT_LIST, awkward_dir)
 
 
@@ -99,8 +101,8 @@ def test_a_folder_of_json_files_is_converted_and_scored(spark, run, tmp_path):
     (tmp_path / "landed" / "news.json").write_text(json.dumps([story], indent=4))
     run("news-convert --documents OUT/landed --output OUT/store")
     run("news-score --documents OUT/landed --impact OUT/impact --rejects OUT/rejects")
-    assert spark.read.parquet(f"{tmp_path}/store").first().mood == "good"
-    assert "haussier" in spark.read.parquet(f"{tmp_path}/impact").first().impact
+    assert read_stored(spark, f"{tmp_path}/store").first().mood == "good"
+    assert "haussier" in read_stored(spark, f"{tmp_path}/impact").first().impact
 
 
 @pytest.mark.parametrize(
@@ -118,14 +120,14 @@ def test_a_folder_of_json_files_is_converted_and_scored(spark, run, tmp_path):
 )
 def test_each_stream_fills_its_own_kind_of_table(spark, run, tmp_path, job, column):
     run(f"{job} --once --output OUT/table --checkpoint OUT/progress")
-    assert not spark.read.parquet(f"{tmp_path}/table").dropna(subset=column).isEmpty()
+    assert not read_stored(spark, f"{tmp_path}/table").dropna(subset=column).isEmpty()
 
 
 def test_every_published_article_reaches_the_raw_news_table(spark, run, awkward_dir, tmp_path):
     run("publish-news --tables TABLES --bus OUT/bus")
     stream = "stream-news --once --bus OUT/bus --checkpoint OUT/progress"
     run(f"{stream} --into raw --output OUT/raw --rejects OUT/rejects")
-    stored = spark.read.parquet(f"{tmp_path}/raw").select("title", "url")
+    stored = read_stored(spark, f"{tmp_path}/raw").select("title", "url")
     assert_matches_sql(stored, f"SELECT title, url FROM ({ARTICLES})", awkward_dir)
 
 
@@ -135,12 +137,40 @@ def test_a_steady_climb_in_a_csv_file_is_fitted_exactly(spark, run, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "ticks.csv").write_text(header + ticks)
     run("price-train --csv OUT/csv --registry OUT/registry")
-    assert spark.read.parquet(f"{tmp_path}/registry/runs").first().rmse == 0
+    assert read_stored(spark, f"{tmp_path}/registry/runs").first().rmse == 0
+
+
+def test_jobs_take_a_providers_csv_files_with_a_column_map(spark, run, tmp_path):
+    exports = {
+        "daily_bars": "Date,Open,High,Low,Close,Volume\n2025-04-01 00:00:00-05:00,1,2,3,4,5\n",
+        "price_ticks": "Datetime,Price,Close,High,Low,Open\n"
+        + "".join(f"2025-04-01 10:00:00+00:00,{n},1,1,1,1\n" for n in range(70)),
+    }
+    for name, text in exports.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.csv").write_text(text)
+    maps = {n: {"columns": USUAL_HEADERS[n], "constants": {"symbol": "ORE"}} for n in exports}
+    (tmp_path / "maps.json").write_text(json.dumps(maps))
+    run("daily-history --tables OUT --column-maps OUT/maps.json --history OUT/history")
+    run("price-train --csv OUT/price_ticks --column-maps OUT/maps.json --registry OUT/registry")
+    run("import-csv --files OUT --column-maps OUT/maps.json --tables OUT/typed")
+    history = read_stored(spark, f"{tmp_path}/history")
+    assert history.select("symbol", "price").collect() == [("ORE", 4)]
+    assert read_stored(spark, f"{tmp_path}/registry/runs").first().rmse == 0
+    assert read_stored(spark, f"{tmp_path}/typed/price_ticks.parquet").count() == 70
+
+
+def test_the_daily_news_job_takes_a_folder_of_replies(spark, run, tmp_path):
+    (tmp_path / "replies").mkdir()
+    reply = {"status": "ok", "articles": [{"title": "Prices rally", "publishedAt": "2025-04-01"}]}
+    (tmp_path / "replies" / "2025-04-01-page-1.json").write_text(json.dumps(reply))
+    run("news-days --replies OUT/replies --zone OUT/zone --impact OUT/impact --first 2025-04-01")
+    assert "haussier" in read_stored(spark, f"{tmp_path}/impact").first().impact
 
 
 def test_the_minute_history_covers_the_symbols_with_minute_bars(spark, run, tmp_path):
     run("minute-history --tables TABLES --history OUT/minutes")
-    assert spark.read.parquet(f"{tmp_path}/minutes").select("symbol").distinct().count() == 3
+    assert read_stored(spark, f"{tmp_path}/minutes").select("symbol").distinct().count() == 3
 
 
 def test_from_daily_bars_to_a_predicted_trend(spark, run, tmp_path):
@@ -148,7 +178,7 @@ def test_from_daily_bars_to_a_predicted_trend(spark, run, tmp_path):
     run("trend-train --history OUT/history --registry OUT/registry --learner logistic")
     (model,) = tmp_path.glob("registry/models/*/*")
     run(f"trend-predict --history OUT/history --model {model} --predictions OUT/trends")
-    predicted = {row.symbol for row in spark.read.parquet(f"{tmp_path}/trends").collect()}
+    predicted = {row.symbol for row in read_stored(spark, f"{tmp_path}/trends").collect()}
     assert predicted == {"BUSY", "", "FROZEN", "NINE", "SEVEN"}
 
 
@@ -157,5 +187,5 @@ def test_plain_log_files_raise_alerts_and_stay_as_they_are(spark, run, tmp_path)
     log.write_text("starting\nan Error\n")
     run("log-monitor --logs OUT/job.log --alerts OUT/alerts")
     run("log-alerts --logs OUT/job.log --alerts OUT/alerts")
-    assert spark.read.parquet(f"{tmp_path}/alerts").count() == 2
+    assert read_stored(spark, f"{tmp_path}/alerts").count() == 2
     assert log.read_text() == "starting\nan Error\n"

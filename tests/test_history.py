@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tickloom.plans.history import daily, minute
+from tickloom.sources.files import Files
 from tickloom.sources.tables import SCHEMAS, read_table, small_table
 
 
@@ -28,6 +29,19 @@ def test_a_failed_daily_load_inserts_nothing(spark, awkward_dir, tmp_path):
     assert daily.history_table(spark, str(tmp_path)).read().isEmpty()
 
 
+def test_a_first_daily_load_that_stops_after_writing_inserts_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(Files, "write_line", stop)
+    with pytest.raises(InterruptedError):
+        daily.load_daily_history(read_table(spark, awkward_dir, "daily_bars"), str(tmp_path))
+    assert list(tmp_path.rglob("*.parquet"))
+    assert daily.history_table(spark, str(tmp_path)).read().isEmpty()
+
+
 def test_the_minute_load_reports_the_rows_and_repeats_it_stored(spark, tmp_path):
     first_minute, first_day = datetime(2025, 3, 10, 4), datetime(2024, 3, 9)
     days = bars(spark, datetime(2024, 3, 8), first_day, first_day.replace(hour=16), first_minute)

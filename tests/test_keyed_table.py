@@ -1,11 +1,11 @@
-import shutil
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tickloom.errors import InputError
+from tickloom.sources import commit_log, keyed_table
 from tickloom.sources.files import Files
-from tickloom.sources.keyed_table import KeyedTable, Layout
+from tickloom.sources.keyed_table import KeyedTable, Layout, read_stored
 from tickloom.sources.tables import small_table
 
 LAYOUT = Layout("id int, value int", ("id",), lambda: F.floor(F.col("id") / 10))
@@ -36,14 +36,18 @@ def test_a_new_table_is_empty_and_takes_an_empty_merge(spark, tmp_path, rows):
 
 
 def test_upsert_rewrites_only_the_partitions_it_touches(table, rows, tmp_path):
-    untouched = sorted((tmp_path / "part=1").iterdir())
+    untouched = sorted(tmp_path.rglob("part=1/*"))
     for _ in range(2):
         table.upsert(rows((2, None), (21, 21)))
         assert content(table) == [(1, 1), (2, None), (11, 11), (21, 21)]
     table.upsert(rows())
     assert len(content(table)) == 4
-    assert sorted((tmp_path / "part=1").iterdir()) == untouched
-    assert [path.name for path in sorted(tmp_path.glob("*/"))] == ["part=0", "part=1", "part=2"]
+    assert sorted(tmp_path.rglob("part=1/*")) == untouched != []
+    assert sorted(path.name for path in tmp_path.rglob("part=*")) == ["part=0", "part=1", "part=2"]
+
+
+def test_upsert_returns_the_rows_it_replaced(table, rows):
+    assert table.upsert(rows((2, 5), (3, 3))).collect() == [(2, 2)]
 
 
 def test_stored_rows_compete_by_the_preferred_order(table, rows):
@@ -59,36 +63,72 @@ def test_a_repeated_key_fails_the_merge_and_leaves_the_table(table, rows):
     assert content(table) == [(1, 1), (2, 5), (11, 11)]
 
 
-@pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.insert_new])
-def test_a_stop_in_the_middle_of_the_swap_loses_nothing(table, rows, tmp_path, monkeypatch, write):
-    def stop_after_dropping_the_old_partition(_):
-        shutil.rmtree(tmp_path / "part=0")
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_swap_in_staged_rows", stop_after_dropping_the_old_partition)
-        table.upsert(rows((2, 5)))
-    assert content(table) == [(1, 1), (2, 5), (11, 11)]
+WRITES = [KeyedTable.upsert, KeyedTable.insert_new, KeyedTable.append, KeyedTable.replace]
 
-    write(table, rows((3, 3)))
-    table.upsert(rows((11, 0)))
-    assert content(table) == [(1, 1), (2, 5), (3, 3), (11, 0)]
-    assert not (tmp_path / "_staging").exists()
 
+@pytest.mark.parametrize("write", WRITES)
+def test_a_stop_in_any_write_leaves_the_old_table(spark, table, rows, tmp_path, monkeypatch, write):
+    def stop(*_):
+        raise InterruptedError
 
-def test_a_half_removed_staged_copy_is_not_swapped_in(table, rows, tmp_path, setting, monkeypatch):
-    def stop_after_one_file(*_):
-        max(tmp_path.glob("_staging/rows/part=0/*.parquet")).unlink()
+    new = rows((3, 3), (21, 21))
+    unwritable = F.when(F.col("id") > 20, F.raise_error("lost")).otherwise(3)
+    failing = new.repartition(2).withColumn("value", unwritable)
+    first_load = KeyedTable(spark, str(tmp_path / "first"), LAYOUT)
+    for target, before in ((table, content(table)), (first_load, [])):
+        with pytest.raises(PySparkException, match="lost"):
+            write(target, failing)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Files, "write_line", stop)
+            write(target, new)
+        assert content(target) == before
+        write(target, new)
+        kept = [] if write is KeyedTable.replace else before
+        assert content(target) == sorted([*kept, (3, 3), (21, 21)])
+
+
+def test_a_stop_while_superseded_files_are_removed_loses_nothing(table, rows, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
-    setting("spark.sql.files.maxRecordsPerFile", 1)
+    table.upsert(rows((2, 4)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Files, "remove_own_folder", stop_after_one_file)
+        patch.setattr(Files, "remove_own_folder", stop)
         table.upsert(rows((2, 5)))
     table.upsert(rows((11, 0)))
     assert content(table) == [(1, 1), (2, 5), (11, 0)]
 
 
+def test_the_files_of_an_earlier_run_are_listed_but_never_removed(spark, table, rows, tmp_path):
+    earlier = set(tmp_path.rglob("part=*"))
+    commit_log._own_folders.pop(table.path)
+    for value in range(3):
+        table.replace(rows((1, value)))
+    leftovers = commit_log.CommitLog(Files(spark), table.path).leftovers()
+    assert {f"file:{folder}" for folder in earlier} < set(leftovers)
+    assert len(leftovers) == 3
+
+
+def test_appended_changes_are_folded_without_older_files(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "APPENDS_PER_COMPACTION", 2)
+    table = KeyedTable(spark, str(tmp_path), Layout(LAYOUT.schema, ("id",), newest="value"))
+    for n in range(4):
+        table.append(rows((n, 0), (9, n)))
+    folded = set(table.read().inputFiles())
+    for change in ((0, 7), (9, 1), (0, 7)):
+        table.append(rows(change))
+    assert folded < set(table.read().inputFiles())
+    assert len({file.split("/")[-3] for file in table.read().inputFiles()}) == 3
+    stored = read_stored(spark, table.path).collect()
+    assert sorted(stored) == [(0, 7), (1, 0), (2, 0), (3, 0), (9, 3)]
+
+
+def test_a_folder_of_uncommitted_partitions_is_not_taken_for_an_empty_table(spark, rows, tmp_path):
+    rows((1, 1)).write.parquet(str(tmp_path / "part=0"))
+    with pytest.raises(InputError, match="no commits"):
+        KeyedTable(spark, str(tmp_path), LAYOUT).read()
+
+
 def test_insert_new_keeps_stored_rows_and_replace_does_not(table, rows):
     table.insert_new(rows((2, 9), (3, 3)))
     assert content(table) == [(1, 1), (2, 2), (3, 3), (11, 11)]

@@ -1,6 +1,8 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, by_key, rows_of
 from tickloom.errors import InputError, MissingColumnsError, NoDataError
@@ -9,6 +11,7 @@ from tickloom.plans.market.daily_run import Locations, run_market_day
 from tickloom.plans.market.processed_zone import ProcessedZone
 from tickloom.plans.market.raw_zone import Feeds, RawZone
 from tickloom.plans.market.warehouse import Warehouse
+from tickloom.sources.files import Files
 from tickloom.sources.tables import SCHEMAS, small_table
 
 MONDAY, TUESDAY = date(2025, 3, 31), date(2025, 4, 1)
@@ -70,6 +73,42 @@ def test_landing_a_day_again_replaces_only_that_day(spark, tmp_path, two_days):
     assert sorted(row.close_price for row in zone.read().raw_bars.collect()) == [3, 10, 30]
 
 
+def test_a_rerun_with_an_empty_feed_or_an_unpriced_day_leaves_nothing_stale(spark, tmp_path):
+    raw, processed = RawZone(spark, f"{tmp_path}/raw"), ProcessedZone(spark, f"{tmp_path}/done")
+    index = [(day, "2025-03-31", 1.0, 1) for day in (MONDAY, TUESDAY)]
+    raw.land(feeds(spark, [(MONDAY, "2025-03-31", 1.0), (TUESDAY, "2025-03-31", 2.0)], index))
+    processed.transform(raw.read())
+    raw.land(feeds(spark, [(TUESDAY, "unreadable", 2.0)]))
+    assert [row.file_date for row in raw.read().index_bars.collect()] == [MONDAY]
+    assert processed.transform(raw.read()).days == [MONDAY]
+    assert all(table.isEmpty() for table in processed.read([TUESDAY])[1:])
+
+
+@pytest.mark.parametrize("write", [Warehouse.load, Warehouse.reload])
+def test_the_tables_change_together_or_not_at_all(spark, tmp_path, two_days, monkeypatch, write):
+    def sizes():
+        tables = warehouse.facts, warehouse.dates, warehouse.markets
+        return [table.read().count() for table in tables]
+
+    def stop_at_the_last_step(files, path, line, write_line=Files.write_line):
+        if "_transactions" in path:
+            raise InterruptedError
+        write_line(files, path, line)
+
+    star = ProcessedZone(spark, f"{tmp_path}/processed").transform(two_days)
+    warehouse, tuesday = Warehouse(spark, f"{tmp_path}/warehouse"), star.of_day(TUESDAY)
+    warehouse.load(star.of_day(MONDAY))
+    unwritable = tuesday.fact.withColumn("price", F.raise_error("lost").cast("double"))
+    with pytest.raises(PySparkException, match="lost"):
+        write(warehouse, tuesday._replace(fact=unwritable))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "write_line", stop_at_the_last_step)
+        write(warehouse, tuesday)
+    assert sizes() == [3, 3, 3]
+    write(warehouse, tuesday)
+    assert sizes() == ([9, 9, 8] if write is Warehouse.load else [8, 7, 8])
+
+
 def test_deliveries_are_judged_by_their_headers(spark, tmp_path):
     deliveries = {
         "2025-03-30": "when,ticker_symbol,close_price\nx,ORE,1\n",

@@ -2,6 +2,7 @@ import io
 import json
 import time
 from datetime import date, datetime, timedelta
+from urllib.error import HTTPError
 
 import pytest
 
@@ -11,7 +12,8 @@ from tickloom.plans.news import documents, queries, scoring, services, sql
 from tickloom.plans.news.impact import impact_table, run_news_days, score_documents
 from tickloom.plans.news.landing import Days, NewsZone
 from tickloom.plans.news.scoring import NO_CONTENT, NOT_SCORABLE, PROMPT, Scorer
-from tickloom.plans.news.services import HostedModel, offline_scorer, word_list_service
+from tickloom.plans.news.services import HostedModel, WordListScorer
+from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.tables import SCHEMAS, read_table, small_table
 
 
@@ -24,14 +26,23 @@ def texts(spark, *values):
     return small_table(spark, [(value,) for value in values], "scored_text string")
 
 
+def reply(answer):
+    return json.dumps({"candidates": [{"content": {"parts": [{"text": answer}]}}]})
+
+
+def word_list_service(text):
+    return reply("Impact " + {"rally": "haussier", "slump": "baissier"}.get(text, "neutre"))
+
+
 def test_day_by_day_with_a_late_rerun_equals_one_run_over_the_range(spark, awkward_dir, tmp_path):
     pages = read_table(spark, awkward_dir, "news_pages")
     zone, table = NewsZone(spark, f"{tmp_path}/zone"), impact_table(spark, f"{tmp_path}/impact")
     first, last = Days.spanning(pages)
     for days in (Days(first, first), Days(first + timedelta(1), last), Days(first, first)):
-        run_news_days(pages, days, zone, table, offline_scorer())
+        run_news_days(pages, days, zone, table, WordListScorer())
 
-    assert_matches_sql(table.read().drop("impact", "failed"), sql.STORIES_OF_PAGES, awkward_dir)
+    verdict = "impact", "failed", "scored_by"
+    assert_matches_sql(table.read().drop(*verdict), sql.STORIES_OF_PAGES, awkward_dir)
     assert_matches_sql(zone.read(Days(first, last)), sql.LANDED_ARTICLES, awkward_dir)
     assert (tmp_path / "zone" / "articles" / "year=2025" / "month=4" / "day=1").is_dir()
     failed = spark.read.parquet(f"{tmp_path}/zone/failed_pages").select("page_id", "message")
@@ -92,8 +103,74 @@ def test_conversion_keeps_every_field_even_when_names_clash(spark, tmp_path):
     files(spark, *bodies).write.parquet(f"{tmp_path}/in.parquet")
     store = documents.convert_to_parquet(spark, f"{tmp_path}/in.parquet", f"{tmp_path}/out")
     rows = by_key(store, "file_id")
-    assert (rows[0]["title"], rows[0]["Title_"], rows[0]["file_id_"]) == ("a", "b", "9")
-    assert json.loads(rows[1]["a.b c"]) == {"n": [1]}
+    assert (rows[0]["title"], rows[0]["Title_"], rows[0]["file_id_"]) == ("a", "b", 9)
+    assert rows[1]["a.b c"] == {"n": [1]}
+
+
+def test_conversion_has_no_limit_on_fields_and_keeps_conflicting_types_as_text(spark, tmp_path):
+    wide = json.dumps({f"f{n}": n for n in range(5001)} | {"title": 7, "source": {"name": "x"}})
+    files(spark, wide, '{"f0": {"a":1}}').write.parquet(f"{tmp_path}/in.parquet")
+    store = documents.convert_to_parquet(spark, f"{tmp_path}/in.parquet", f"{tmp_path}/out")
+    assert len(store.columns) == 5005
+    as_text = (documents.as_text(store, field) for field in ("title", "source", "url"))
+    assert sorted(store.select("file_id", "f0", "f5000", *as_text).collect()) == [
+        (0, "0", 5000, "7", '{"name":"x"}', None),
+        (1, '{"a":1}', None, None, None, None),
+    ]
+
+
+def test_a_restart_repeats_no_finished_wave(spark, tmp_path, monkeypatch):
+    def service(text):
+        with open(tmp_path / "calls", "a") as calls:
+            print(text, file=calls)
+        return reply("fine")
+
+    def stop_after_a_wave(table, rows, append=KeyedTable.append):
+        append(table, rows)
+        raise InterruptedError
+
+    monkeypatch.setattr(scoring, "WAVE_SECONDS", 0.01)
+    scorer, articles = Scorer(service, 1000, concurrent_calls=2), texts(spark, *map(str, range(30)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "append", stop_after_a_wave)
+        scorer.with_impact(articles, f"{tmp_path}/answers")
+    assert 0 < len((tmp_path / "calls").read_text().split()) < 30
+    scored = scorer.with_impact(articles, f"{tmp_path}/answers")
+    assert {row.impact for row in scored.collect()} == {"fine"}
+    assert sorted(map(int, (tmp_path / "calls").read_text().split())) == list(range(30))
+
+
+def test_another_scorer_scores_anew_and_a_blank_reply_is_a_failure(spark, tmp_path):
+    def stored_after(scorer):
+        landed = files(spark, '{"published_at": "2025", "title": "rally"}')
+        score_documents(landed, f"{tmp_path}/rejects", table, scorer)
+        return tuple(table.read().select("impact", "failed", "scored_by").first())
+
+    def answering(answer, name):
+        return Scorer(lambda _: reply(answer), 1000, name=name, concurrent_calls=1)
+
+    table = impact_table(spark, f"{tmp_path}/impact")
+    assert stored_after(WordListScorer())[1:] == (False, "word list")
+    assert stored_after(answering(" \n", "first")) == ("Erreur : no text", True, "first")
+    assert stored_after(answering("up", "first")) == ("up", False, "first")
+    assert stored_after(answering("down", "second")) == ("down", False, "second")
+
+
+def test_only_passing_errors_are_tried_again_and_after_a_growing_pause(spark, tmp_path):
+    def send(request, timeout):
+        with open(tmp_path / request.data.decode(), "a") as calls:
+            print(time.time(), file=calls)
+        raise HTTPError(request.full_url, int(request.data), "no", None, None)
+
+    # The address and its key are made up for the test.
+    model = HostedModel("https://model.example/ask?key=made-up", send=send)
+    scorer = Scorer(model, 1000, attempts=3, concurrent_calls=1, back_off_seconds=0.2)
+    assert all(row.failed for row in scorer.score(texts(spark, "400", "503")).collect())
+    first, second, third = map(float, (tmp_path / "503").read_text().split())
+    assert second - first >= 0.2 and third - second >= 0.4
+    assert len((tmp_path / "400").read_text().split()) == 1
+    assert services.hosted_scorer(model, 5).concurrent_calls == 25
+    assert model.name == "model.example/ask"
 
 
 def test_requests_hold_each_articles_whole_text(spark, data_dir):

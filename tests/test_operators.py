@@ -61,12 +61,12 @@ def test_least_squares_gives_plain_models_where_many_fit(spark):
     assert (models["frozen"]["intercept"], models["frozen"]["rmse"]) == pytest.approx((4, 1))
 
 
-@pytest.mark.parametrize("direct_sum_shards", [2, 64])
-def test_shards_see_every_row_once_per_pass(spark, monkeypatch, direct_sum_shards):
-    monkeypatch.setattr(shards, "DIRECT_SUM_SHARDS", direct_sum_shards)
+@pytest.mark.parametrize("direct_sum_tasks", [2, 64])
+def test_shards_see_every_row_once_per_pass(spark, monkeypatch, direct_sum_tasks):
+    monkeypatch.setattr(shards, "DIRECT_SUM_TASKS", direct_sum_tasks)
 
-    def column_sums(blocks):
-        return sum((block.sum(axis=0) for block in blocks), np.zeros(2))
+    def column_sums(block):
+        return block.sum(axis=0)
 
-    with shards.Shards(spark.range(7), ["id"], F.array("id", F.lit(1)), n_shards=9) as dealt:
+    with shards.Shards(spark.range(7), ["id"], F.array("id", F.lit(1)), 2, n_tasks=9) as dealt:
         assert list(dealt.total(column_sums)) == list(dealt.total(column_sums)) == [21, 7]

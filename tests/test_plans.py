@@ -9,9 +9,11 @@ from tickloom.operators.pieces import PIECE_ROWS_SETTING
 from tickloom.plans.dashboard import queries as dashboard
 from tickloom.plans.dashboard import technical
 from tickloom.plans.logs import queries as logs
+from tickloom.plans.market.warehouse import Warehouse
 from tickloom.plans.news import queries as news
 from tickloom.plans.news.pages import stored_headlines
-from tickloom.plans.news.services import offline_scorer
+from tickloom.plans.news.scoring import Scorer
+from tickloom.plans.news.services import WordListScorer
 from tickloom.plans.price_model import queries as price_model
 from tickloom.plans.ticks import queries as ticks
 from tickloom.sources.tables import read_table
@@ -68,6 +70,21 @@ def test_a_chosen_period_reaches_the_scan(spark, sample_dir, plan_of):
     assert "Join" not in plan
 
 
+def test_a_chosen_year_prunes_the_stored_warehouse(spark, awkward_dir, tmp_path, plan_of):
+    warehouse, period = Warehouse(spark, str(tmp_path)), technical.Period(2025)
+    warehouse.restore(read_table(spark, awkward_dir, "warehouse_facts"))
+    pruned = technical.headline_figures(warehouse.facts_between(*period.days()), period)
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+L >= 202501", plan_of(pruned))
+    assert "GreaterThanOrEqual(date_id,2025-01-01" in plan_of(pruned)
+    whole = technical.headline_figures(warehouse.facts.read(), period)
+    assert sorted(pruned.collect()) == sorted(whole.collect())
+
+
+def test_the_word_list_scores_without_python_or_a_shuffle(spark, plan_of):
+    articles = spark.range(9).selectExpr("string(id) AS scored_text")
+    assert not re.search("Python|Exchange", plan_of(WordListScorer().with_impact(articles)))
+
+
 def test_copies_of_a_story_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(stored_headlines(read_table(spark, sample_dir, "news_pages")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
@@ -78,7 +95,7 @@ def test_articles_that_share_one_text_are_joined_by_several_tasks(spark, setting
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     articles = spark.range(0, 50_000, 1, 8).selectExpr("id", "string(least(id, 99)) AS scored_text")
-    scored = offline_scorer().with_impact(articles)
+    scored = Scorer(lambda text: "{}", calls_per_second=1e6).with_impact(articles)
     assert len(scored.collect()) == 50_000
     assert "skew=true" in plan_of(scored)
 

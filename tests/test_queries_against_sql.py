@@ -34,7 +34,7 @@ CASES = [
     (market.star_dim_date_merge, market_sql.MERGED_DATES),
     (market.star_dim_market_merge, market_sql.MERGED_MARKETS),
     (market.star_full_reload, market_sql.RELOADED_FACTS),
-    (market.star_integrity_report, market_sql.SOUND_KEYS),
+    (market.star_integrity_report, market_sql.KEY_FAULTS),
     (market.market_daily_run, market_sql.FIRST_LOAD_REPORT),
     (market.bar_time_parse, market_sql.BAR_TIMES),
     (market.calendar_gap_report, market_sql.CALENDAR_COVERAGE),

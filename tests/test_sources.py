@@ -38,10 +38,15 @@ def test_tidying_up_removes_only_what_was_materialised_inside_it(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_shared_folder_only_a_local_session_may_use_the_local_disk(spark):
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        java = {"_jvm": spark._jvm, "_jsparkSession": spark._jsparkSession}
+        return SimpleNamespace(conf={}, sparkContext=context, **java)
+
+    assert shared_folder(session("local[2]")).startswith(Files(spark).default_scratch())
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn"))
 
 
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, stopped and replayed."""
 
 import json
+import os
 from datetime import datetime
 from uuid import UUID
 
@@ -12,7 +13,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of,
 from tickloom.operators.pieces import PIECE_ROWS_SETTING
 from tickloom.plans.news.sql import ARTICLES
 from tickloom.sources.bus import NEWS_TOPIC, PRICE_TOPIC, FolderBus
-from tickloom.sources.keyed_table import PART, KeyedTable
+from tickloom.sources.keyed_table import KeyedTable, read_stored
 from tickloom.sources.tables import read_table, small_table, stream_files, table_path
 from tickloom.streaming import indicators, logs, messages, news, prices, queries, sql
 from tickloom.streaming.runner import Runner, wait_for
@@ -41,11 +42,11 @@ def run_with_crash(awkward_dir, tmp_path):
 
 
 def read_plain(spark, path):
-    return spark.read.parquet(path).drop(PART, "batch_id", "stored_under")
+    return read_stored(spark, path).drop("batch_id")
 
 
 def read_window_counts(spark, path):
-    return spark.read.parquet(path).select("window_start", "n_messages", "n_stories")
+    return read_stored(spark, path).select("window_start", "n_messages", "n_stories")
 
 
 def with_rejects(job):
@@ -123,17 +124,42 @@ def test_forecasts_keep_their_lags_through_a_replay(spark, awkward_dir, run_with
     assert_matches_sql(forecasts.select("msg_id", "forecast"), expected, awkward_dir)
 
 
-def test_a_replayed_archive_arrives_in_order(spark, setting, awkward_dir, tmp_path):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    archive = read_table(spark, awkward_dir, "bus_messages").where("topic = 'prices'")
-    bus, batches = FolderBus.replaying(archive, str(tmp_path / "bus"), files_per_batch=2), []
+def test_waiting_files_may_lie_in_any_order(spark, awkward_dir, tmp_path):
+    archive = parquet.read_table(table_path(awkward_dir, "bus_messages"))
+    (tmp_path / "bus_messages.parquet").mkdir()
+    for n in range(3):
+        parquet.write_table(archive[n::3][::-1], tmp_path / "bus_messages.parquet" / f"{n}.parquet")
+    averages = queries.price_stream_moving_averages(spark, str(tmp_path))
+    assert_matches_sql(averages, sql.MOVING_AVERAGES, awkward_dir)
 
-    def note(batch, _):
-        batches.append(sorted(row.msg_id for row in batch.collect()))
 
-    wait_for(Runner(str(tmp_path)).each_batch("notes", bus.subscribe(spark, PRICE_TOPIC), note))
-    assert len(batches) == 4
-    assert sum(batches, []) == sorted(row.msg_id for row in archive.collect())
+def test_a_tick_older_than_a_written_one_fails_the_stream_and_writes_nothing(
+    spark, run_with_crash, tmp_path
+):
+    def start(source, output, runner):
+        stream = FolderBus(source).in_order().subscribe(spark, PRICE_TOPIC)
+        return indicators.stream_moving_averages(stream, output, runner)
+
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        run_with_crash("bus_messages", start, newest_first=True)
+    assert [folder.name for folder in (tmp_path / "output").iterdir()] == ["batch_id=0"]
+
+
+@pytest.mark.parametrize("name", ["distinct ticks", "latest quotes", "raw news", "log counts"])
+def test_a_batch_leaves_the_files_of_earlier_batches_alone(spark, run_with_crash, name):
+    earlier = set()
+
+    def start(source, output, runner):
+        if os.path.exists(output):
+            earlier.update(read_stored(spark, output).inputFiles())
+        if name == "log counts":
+            lines = stream_files(spark, source, "job_logs")
+            return logs.stream_trouble_counts(lines, output, runner)
+        topic, job, *_ = ORDER_FREE_JOBS[name]
+        return job(FolderBus(source).subscribe(spark, topic), output, runner)
+
+    output = run_with_crash("job_logs" if name == "log counts" else "bus_messages", start)
+    assert earlier and earlier <= set(read_stored(spark, output).inputFiles())
 
 
 def test_a_feed_from_the_latest_message_keeps_its_starting_point(

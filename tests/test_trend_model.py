@@ -13,6 +13,7 @@ from tickloom.plans.trend_model.epochs import Examples
 from tickloom.plans.trend_model.learners import LogisticClassifier, RecurrentClassifier
 from tickloom.plans.trend_model.lstm import Network
 from tickloom.sources.tables import read_table, small_table
+from tickloom.sources.workspace import materialise
 
 HISTORY = "symbol string, bar_date date, open_price double, close_price double, volume bigint"
 
@@ -91,6 +92,16 @@ def test_every_symbol_with_six_labelled_months_gets_a_prediction(spark, awkward_
     assert all(0 <= row["trend_probability"] <= 1 for row in predictions.values())
 
 
+def test_the_network_is_the_same_on_any_number_of_tasks(waves, setting):
+    months = features.scaled(features.labelled(features.monthly_features(waves)))
+    sequences = materialise(features.training_set(features.sequences(months)), "sequences")
+    few = RecurrentClassifier.fit(sequences, epochs=3, n_tasks=2)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    many = RecurrentClassifier.fit(sequences.repartition(5), epochs=3, n_tasks=64)
+    np.testing.assert_allclose(many.weights, few.weights, atol=1e-6)
+    assert many.curve.train_loss == approx(few.curve.train_loss)
+
+
 def test_held_out_sequences_never_reach_a_learner(waves):
     months = features.scaled(features.labelled(features.monthly_features(waves)))
     seen = features.training_set(features.sequences(months))

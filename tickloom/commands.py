@@ -1,12 +1,14 @@
 """The jobs as a scheduler calls them: locations and dates in, a report out.
 
-``tables`` is always a folder of input tables. This is the only place where a job's day or month
-defaults to the clock.
+``tables`` is always a folder of input tables. ``column_maps`` is a JSON file that gives, per table,
+the ``columns`` and ``constants`` of a :class:`ProviderCsv`; those tables are then read from the CSV
+files in ``<tables>/<name>``. This is the only place where a job's day or month defaults to the clock.
 """
 
 import json
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from typing import Literal
@@ -27,25 +29,31 @@ from tickloom.plans.market.raw_zone import Feeds
 from tickloom.plans.market.warehouse import Warehouse
 from tickloom.plans.news.documents import convert_to_parquet
 from tickloom.plans.news.impact import impact_table, run_news_days, score_documents
+from tickloom.plans.news.json_store import store_typed
 from tickloom.plans.news.landing import Days, NewsZone
 from tickloom.plans.news.pages import articles
+from tickloom.plans.news.replies import ingest_replies, read_replies
 from tickloom.plans.news.services import configured_scorer
 from tickloom.plans.price_model.models import forecast_history
+from tickloom.plans.price_model.monthly_run import PriceLocations, run_price_month
 from tickloom.plans.price_model.promotion import deployed_models, retrain_and_promote
-from tickloom.plans.price_model.training import refit_month, train_from_csv
+from tickloom.plans.price_model.training import refit_month, train_from_csv, train_from_export
 from tickloom.plans.tracking.registry import NO_RUN, Registry
 from tickloom.plans.trend_model.learners import LEARNERS
 from tickloom.plans.trend_model.training import TrendModel, predict_next_month, train_trend_model
 from tickloom.sources.bus import NEWS_TOPIC, PRICE_TOPIC, Start, open_bus
+from tickloom.sources.commit_log import CommitLog
 from tickloom.sources.documents import read_documents
 from tickloom.sources.external import ExternalTable
-from tickloom.sources.keyed_table import PART, KeyedTable
+from tickloom.sources.files import Files
+from tickloom.sources.keyed_table import KeyedTable, read_stored
 from tickloom.sources.log_files import read_logs
 from tickloom.sources.outputs import replace_output
+from tickloom.sources.provider_csv import USUAL_HEADERS, ProviderCsv
 from tickloom.sources.tables import read_table, stream_files
 from tickloom.sources.tick_lake import read_lake
 from tickloom.streaming import indicators, messages, news, prices
-from tickloom.streaming.logs import stream_trouble_counts
+from tickloom.streaming.logs import stream_trouble_counts, watch_log_files
 from tickloom.streaming.runner import Runner, wait_for
 
 log = logging.getLogger(__name__)
@@ -61,11 +69,17 @@ def command(function: Callable) -> Callable:
 
 @command
 def market_day(
-    spark: SparkSession, tables: str, lake: str, warehouse: str, as_of: date | None = None
+    spark: SparkSession,
+    tables: str,
+    lake: str,
+    warehouse: str,
+    as_of: date | None = None,
+    column_maps: str | None = None,
 ) -> DataFrame:
     """Land, align and load one day's bars, index and rates (today's by default)."""
     locations = Locations(f"{lake}/raw", f"{lake}/processed", warehouse)
-    return run_market_day(Feeds.from_tables(spark, tables), as_of or _today(), locations)
+    feeds = Feeds(*(_input(spark, tables, feed, column_maps) for feed in Feeds._fields))
+    return run_market_day(feeds, as_of or _today(), locations)
 
 
 @command
@@ -77,31 +91,55 @@ def market_reload(spark: SparkSession, lake: str, warehouse: str, day: date) ->
 
 
 @command
-def daily_history(spark: SparkSession, tables: str, history: str) -> None:
+def import_csv(spark: SparkSession, files: str, column_maps: str, tables: str) -> None:
+    """Store providers' CSV files, one folder per table under --files, as typed input tables."""
+    for name, export in _exports(files, column_maps).items():
+        export.import_as(spark, name, tables)
+
+
+@command
+def daily_history(
+    spark: SparkSession, tables: str, history: str, column_maps: str | None = None
+) -> None:
     """Load the provider's daily bars into the history table."""
-    daily.load_daily_history(read_table(spark, tables, "daily_bars"), history)
+    daily.load_daily_history(_input(spark, tables, "daily_bars", column_maps), history)
 
 
 @command
-def minute_history(spark: SparkSession, tables: str, history: str) -> None:
+def minute_history(
+    spark: SparkSession, tables: str, history: str, column_maps: str | None = None
+) -> None:
     """Append recent minute bars and the year of daily bars before them, spread over minutes."""
-    bars = (read_table(spark, tables, name) for name in ("minute_bars", "daily_bars"))
+    bars = (_input(spark, tables, name, column_maps) for name in ("minute_bars", "daily_bars"))
     minute.load_minute_history(*bars, history)
 
 
+@command
+def news_ingest(spark: SparkSession, replies: str, zone: str) -> DataFrame:
+    """Land the articles of a folder of the provider's reply files, and account for every file."""
+    return ingest_replies(spark, replies, NewsZone(spark, zone)).groupBy("outcome").count()
+
+
 @command
 def news_days(
     spark: SparkSession,
-    tables: str,
     zone: str,
     impact: str,
+    tables: str | None = None,
+    replies: str | None = None,
     first: date | None = None,
     last: date | None = None,
 ) -> None:
-    """Land, score and store the articles fetched on a day (today by default) or on a range."""
+    """Land, score and store the articles fetched on a day (today by default) or on a range.
+
+    The pages come from --tables, or from --replies, a folder of the provider's reply files.
+    """
+    if replies:
+        pages = read_replies(spark, replies)
+    else:
+        pages = read_table(spark, _needed("tables or --replies", tables), "news_pages")
     first = first or _today()
-    pages, days = read_table(spark, tables, "news_pages"), Days(first, last or first)
-    table = impact_table(spark, impact)
+    days, table = Days(first, last or first), impact_table(spark, impact)
     run_news_days(pages, days, NewsZone(spark, zone), table, configured_scorer(spark))
 
 
@@ -119,11 +157,37 @@ def news_convert(spark: SparkSession, documents: str, output: str) -> DataFrame:
 
 
 @command
-def price_train(spark: SparkSession, csv: str, registry: str) -> DataFrame:
+def json_store(spark: SparkSession, documents: str, output: str, rejects: str) -> DataFrame:
+    """Store JSON objects of any schema as typed Parquet, and report their fields."""
+    return store_typed(read_documents(spark, documents), output, rejects).fields
+
+
+@command
+def price_train(
+    spark: SparkSession, csv: str, registry: str, column_maps: str | None = None
+) -> DataFrame:
     """Fit each symbol's price model on a folder of tick CSV files."""
+    if column_maps:
+        return train_from_export(_tick_export(csv, column_maps), Registry(spark, registry))
     return train_from_csv(csv, Registry(spark, registry))
 
 
+@command
+def price_month(
+    spark: SparkSession,
+    csv: str,
+    bus: str,
+    root: str,
+    year: int | None = None,
+    month: int | None = None,
+    column_maps: str | None = None,
+) -> DataFrame:
+    """Train on CSV history, stream into the lake, refit on a month and deploy, all under --root."""
+    sources = _tick_export(csv, column_maps), open_bus(bus)
+    chosen = _month(year, month) if year or month else None
+    return run_price_month(spark, *sources, PriceLocations.under(root), utc_now(), chosen)
+
+
 @command
 def price_refit(
     spark: SparkSession,
@@ -196,13 +260,16 @@ def technical_tables(
     last: date | None = None,
 ) -> None:
     """Refresh the tables that the technical dashboard reads."""
-    facts, period = _content(Warehouse(spark, warehouse).facts), technical.Period(year, first, last)
+    stored, period = Warehouse(spark, warehouse), technical.Period(year, first, last)
+    facts, viewed = _content(stored.facts), stored.facts_between(*period.days())
+    # Moving averages reach back a number of rows, which may lie in any earlier month.
+    with_run_up = stored.facts_between(date.min, period.days()[1])
     _refresh(
         output,
-        chart=technical.chart_rows(facts, period),
-        headline=technical.headline_figures(facts, period),
-        correlations=technical.correlations(facts, period),
-        statistics=technical.describe(facts, period),
+        chart=technical.chart_rows(with_run_up, period),
+        headline=technical.headline_figures(viewed, period),
+        correlations=technical.correlations(viewed, period),
+        statistics=technical.describe(with_run_up, period),
         periods=technical.period_options(facts),
         quarters=technical.quarter_summary(facts),
     )
@@ -281,12 +348,15 @@ def stream_prices(
     deployments: str | None = None,
     console: bool = False,
     once: bool = False,
+    fail_on_data_loss: bool = False,
 ) -> None:
     """Consume the price topic, a batch a minute or, with --once, until caught up.
 
     The lake needs --rejects, forecasts need --deployments, and the live feed takes --console.
     """
-    stream = open_bus(bus).subscribe(spark, topic, start, checkpoint)
+    source = open_bus(bus, fail_on_data_loss)
+    source = source.in_order() if into in ("averages", "forecasts") else source
+    stream = source.subscribe(spark, topic, start, checkpoint)
     runner = Runner(checkpoint, continuous=not once)
     match into:
         case "lake":
@@ -317,12 +387,13 @@ def stream_news(
     start: Start = "earliest",
     rejects: str | None = None,
     once: bool = False,
+    fail_on_data_loss: bool = False,
 ) -> None:
     """Consume the news topic, a batch a minute or, with --once, until caught up.
 
     The raw news table needs --rejects.
     """
-    stream = open_bus(bus).subscribe(spark, topic, start, checkpoint)
+    stream = open_bus(bus, fail_on_data_loss).subscribe(spark, topic, start, checkpoint)
     runner = Runner(checkpoint, continuous=not once)
     match into:
         case "raw":
@@ -342,10 +413,25 @@ def stream_logs(
     wait_for(stream_trouble_counts(stream, output, Runner(checkpoint, continuous=not once)))
 
 
+@command
+def watch_logs(
+    spark: SparkSession, logs: str, output: str, checkpoint: str, once: bool = False
+) -> None:
+    """Follow a folder of plain log files and record each new line that mentions trouble."""
+    wait_for(watch_log_files(spark, logs, output, Runner(checkpoint, continuous=not once)))
+
+
+@command
+def table_leftovers(spark: SparkSession, table: str) -> None:
+    """List the data folders that a keyed table no longer uses. Nothing is removed."""
+    for folder in CommitLog(Files(spark), table).leftovers():
+        print(folder)
+
+
 @command
 def export_table(spark: SparkSession, table: str, connector: str, options_file: str) -> None:
     """Append a stored table to one in another system, whose options are in a JSON file."""
-    _external(connector, options_file).append(spark.read.parquet(table).drop(PART))
+    _external(connector, options_file).append(read_stored(spark, table))
 
 
 @command
@@ -379,9 +465,25 @@ def _month(year: int | None, month: int | None) -> tuple[int, int]:
     return year or _today().year, month or _today().month
 
 
+def _exports(folder: str, column_maps: str) -> dict[str, ProviderCsv]:
+    maps = json.loads(Path(column_maps).read_text())
+    return {name: ProviderCsv(f"{folder}/{name}", **reading) for name, reading in maps.items()}
+
+
+def _input(spark: SparkSession, tables: str, name: str, column_maps: str | None) -> DataFrame:
+    export = _exports(tables, column_maps).get(name) if column_maps else None
+    return export.read(spark, name) if export else read_table(spark, tables, name)
+
+
+def _tick_export(csv: str, column_maps: str | None) -> ProviderCsv:
+    if column_maps:
+        return replace(_exports(csv, column_maps)["price_ticks"], path=csv)
+    return ProviderCsv(csv, USUAL_HEADERS["price_ticks"])
+
+
 def _needed(option: str, value: str | None) -> str:
     if not value:
-        raise InputError(f"this stream needs --{option}")
+        raise InputError(f"this job needs --{option}")
     return value
 
 

@@ -40,6 +40,12 @@ def parse_bar_time(text: Column) -> Column:
     return _wall_time(text, f"{_DATE}(?:[ T]{_CLOCK}{_ZONE}?)?")
 
 
+def parse_exported_time(text: Column) -> Column:
+    """Like :func:`parse_bar_time`, but fractions of a second are allowed and kept."""
+    form = rf"\A({_DATE}(?:[ T]{_CLOCK}(?:\.\d+)?)?)(?:(?<=\d.{{18}}){_ZONE})?\z"
+    return F.regexp_extract(text, form, 1).try_cast("timestamp_ntz")
+
+
 def parse_quote_time(text: Column) -> Column:
     """A price message's time, written exactly ``yyyy-MM-dd HH:mm:ss+00:00``."""
     return _wall_time(text, rf"{_DATE} {_CLOCK}\+00:00")

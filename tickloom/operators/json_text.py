@@ -28,14 +28,10 @@ def with_object(rows: DataFrame, column: str, fields: str, name: str) -> DataFra
     return compute_once(rows, {name: parsed}).withColumn(name, F.when(is_whole, F.get(values, 0)))
 
 
-def with_records(rows: DataFrame, column: str, fields: str | None, name: str) -> DataFrame:
-    """Add ``name``: the objects of a text that is one object or an array of them, else null.
-
-    Without declared ``fields`` each record is a map from field name to text.
-    """
+def with_records(rows: DataFrame, column: str, fields: str, name: str) -> DataFrame:
+    """Add ``name``: the objects of a text that is one object or an array of them, else null."""
     text = F.col(column)
-    as_array = F.when(opens_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    sealed = F.concat(F.lit("["), as_array, F.lit(",["), _seal_object(text), F.lit("]]"))
+    sealed = F.concat(F.lit("["), as_array(text), F.lit(",["), _seal_object(text), F.lit("]]"))
     values = F.col(name)
     records = F.get(values, 0)
     is_whole = (
@@ -48,6 +44,11 @@ def with_records(rows: DataFrame, column: str, fields: str | None, name: str) ->
     return compute_once(rows, {name: parsed}).withColumn(name, F.when(is_whole, records))
 
 
+def as_array(text: Column) -> Column:
+    """A text that is one object, as an array of one."""
+    return F.when(opens_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+
+
 def opens_object(text: Column) -> Column:
     """Whether the first character after JSON white space is a brace."""
     return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
@@ -58,8 +59,8 @@ def text_of(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _record_type(fields: str | None) -> str:
-    return f"struct<{fields}, {_SEAL} string>" if fields else "map<string, string>"
+def _record_type(fields: str) -> str:
+    return f"struct<{fields}, {_SEAL} string>"
 
 
 def _seal(text: Column) -> Column:

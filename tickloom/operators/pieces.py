@@ -1,6 +1,7 @@
 """Cutting long ordered series into even pieces that overlap by a few rows."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ PIECE = "_piece"
 OVERLAP = "_overlap"
 
 
+class Lengths(NamedTuple):
+    """The rows of all series together, and of the longest one."""
+
+    total: int
+    longest: int
+
+
 @dataclass(frozen=True)
 class Cutter:
     """Cuts so that every row has ``before`` earlier and ``after`` later rows in its piece."""
@@ -33,10 +41,11 @@ class Cutter:
     before: int
     after: int
 
-    def cut(self, rows: DataFrame, measure: DataFrame) -> DataFrame:
+    def cut(self, rows: DataFrame, measure: DataFrame, lengths: Lengths | None = None) -> DataFrame:
         """Add the columns PIECE and OVERLAP, unless no series in ``measure`` is too long."""
-        lengths = measure.groupBy(*self.keys).count()
-        total, longest = (n or 0 for n in lengths.agg(F.sum("count"), F.max("count")).first())
+        if lengths is None:
+            lengths = measure.groupBy(*self.keys).count().agg(F.sum("count"), F.max("count")).first()
+        total, longest = (n or 0 for n in lengths)
         piece_rows = _piece_rows(rows.sparkSession, total, longest)
         if longest <= piece_rows:
             return rows

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.rolling import nearest_after, nearest_before
-from tickloom.operators.pieces import OVERLAP, PIECE, Cutter
+from tickloom.operators.pieces import OVERLAP, PIECE, Cutter, Lengths
 from tickloom.sources.workspace import materialise
 
 _WHOLE_TABLE = "_whole_table"
@@ -46,6 +46,7 @@ class Series:
         before: int = 0,
         after: int = 0,
         measure: DataFrame | None = None,
+        lengths: Lengths | None = None,
     ) -> Self:
         """Count the rows per series (one Spark job) and cut the series that are too long.
 
@@ -54,6 +55,7 @@ class Series:
         :param before: how many rows back expressions over :attr:`window` will look.
         :param after: how many rows ahead they will look.
         :param measure: the bulk of ``rows``, to be counted instead where it is cheaper to read.
+        :param lengths: that count, if the caller has it already.
         """
         measure = rows if measure is None else measure
         if not keys:
@@ -63,7 +65,7 @@ class Series:
             rows, measure = (frame.withColumn(_WHOLE_TABLE, constant) for frame in (rows, measure))
 
         keys, order = tuple(keys), tuple(order)
-        frame = Cutter(keys, order, before, after).cut(rows, measure)
+        frame = Cutter(keys, order, before, after).cut(rows, measure, lengths)
         return cls(frame, keys, order, is_cut=PIECE in frame.columns)
 
     @property

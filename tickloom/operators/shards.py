@@ -9,26 +9,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# More shards than this add up their results in an extra stage before any leave the cluster.
-DIRECT_SUM_SHARDS = 64
-
-Blocks = Iterator[np.ndarray]
+SHARD_ROWS = 512
+# More tasks than this add up their results in an extra stage before any leave the cluster.
+DIRECT_SUM_TASKS = 64
 
 
 class Shards:
-    """Rows of numbers, dealt evenly over the cluster's cores and cached there as matrices.
+    """Rows of numbers, dealt into shards of about ``shard_rows`` and cached as one matrix each.
 
-    Use it in a ``with`` block. Rows are placed and ordered by a hash of their unique ``key``, so
-    a shard that is lost with its executor is rebuilt exactly as it was.
+    Use it in a ``with`` block. Rows are placed and ordered by a hash of their unique ``key``. The
+    shards therefore depend on the data alone, not on ``n_tasks``, the cores or the size of Arrow
+    batches, and one that is lost with its executor is rebuilt exactly as it was.
     """
 
     def __init__(
-        self, rows: DataFrame, key: Sequence[str], values: Column, n_shards: int | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        values: Column,
+        shard_rows: int = SHARD_ROWS,
+        n_tasks: int | None = None,
     ):
-        self._n_shards = n_shards or rows.sparkSession.sparkContext.defaultParallelism
-        placed = rows.select(F.xxhash64(*key), values.cast("array<double>")).toDF("place", "values")
-        dealt = placed.repartition(self._n_shards, "place").sortWithinPartitions("place")
-        self._blocks = dealt.mapInArrow(_pack, "n_rows bigint, numbers binary")
+        n_shards = max(math.ceil(rows.count() / shard_rows), 1)
+        self._n_tasks = n_tasks or min(n_shards, rows.sparkSession.sparkContext.defaultParallelism)
+        self._blocks = (
+            rows.select(F.xxhash64(*key).alias("place"), values.cast("array<double>").alias("values"))
+            .withColumn("shard", F.pmod("place", F.lit(n_shards)))
+            .groupBy("shard")
+            .applyInArrow(_pack, "n_rows bigint, numbers binary")
+            .repartition(self._n_tasks)
+        )
 
     def __enter__(self) -> Self:
         self._blocks.persist()
@@ -37,28 +47,27 @@ class Shards:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def total(self, measure: Callable[[Blocks], np.ndarray]) -> np.ndarray:
-        """Call ``measure`` on each shard's matrices and add up the vectors that it returns."""
+    def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Call ``measure`` on each shard's matrix and add up the vectors that it returns."""
 
-        def measure_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _vector_batch(measure(_unpack(batches)))
+        def measure_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield _vector_batch(sum(map(measure, _unpack(batch))))
 
-        parts = self._blocks.mapInArrow(measure_shard, "vector binary")
-        if self._n_shards > DIRECT_SUM_SHARDS:
-            parts = parts.repartition(math.isqrt(self._n_shards)).mapInArrow(_add, "vector binary")
+        parts = self._blocks.mapInArrow(measure_shards, "vector binary")
+        if self._n_tasks > DIRECT_SUM_TASKS:
+            parts = parts.repartition(math.isqrt(self._n_tasks)).mapInArrow(_add, "vector binary")
         return sum(np.frombuffer(part.vector) for part in parts.collect())
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        numbers = batch["values"].flatten().to_numpy().tobytes()
-        yield pa.record_batch({"n_rows": [len(batch)], "numbers": [numbers]})
+def _pack(shard: pa.Table) -> pa.Table:
+    numbers = shard.sort_by("place")["values"].combine_chunks().flatten().to_numpy()
+    return pa.table({"n_rows": [len(shard)], "numbers": [numbers.tobytes()]})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Blocks:
-    for batch in batches:
-        for n_rows, numbers in zip(batch["n_rows"], batch["numbers"], strict=True):
-            yield np.frombuffer(numbers.as_py()).reshape(n_rows.as_py(), -1)
+def _unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for n_rows, numbers in zip(batch["n_rows"], batch["numbers"], strict=True):
+        yield np.frombuffer(numbers.as_py()).reshape(n_rows.as_py(), -1)
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,13 @@ class Period:
     first_day: date | None = None
     last_day: date | None = None
 
+    def days(self) -> tuple[date, date]:
+        """The days whose rows decide the view. An open year or end depends on all later ones."""
+        if not self.year:
+            return date.min, date.max
+        first = max(date(self.year, 1, 1), self.first_day or date.min)
+        return first, min(date(self.year, 12, 31), self.last_day) if self.last_day else date.max
+
 
 LATEST = Period()
 
@@ -127,6 +134,8 @@ def _until_end_of(period: Period, facts: DataFrame) -> DataFrame:
     year = F.lit(period.year) if period.year else F.year(latest)
     end = time_literal(period.last_day) if period.last_day else midnight(latest)
     start = time_literal(period.first_day or date.min)
-    return facts.where((date_id <= end) & (F.year(date_id) <= year)).withColumn(
-        "in_view", (date_id >= start) & (F.year(date_id) == year)
+    # Plain bounds on date_id reach the scan, which a condition on its year would not.
+    new_year, next_year = (midnight(F.make_date(year + n, F.lit(1), F.lit(1))) for n in (0, 1))
+    return facts.where((date_id <= end) & (date_id < next_year)).withColumn(
+        "in_view", (date_id >= start) & (date_id >= new_year)
     )

@@ -1,15 +1,40 @@
-"""An inventory of the lake's zones, laid out as ``<lake>/<zone>/<dataset>/<dated folder>``."""
+"""An inventory of the lake's zones, laid out as ``<lake>/<zone>/<dataset>/<dated folder>``.
 
-from pyspark.sql import DataFrame, SparkSession
+Files are listed through Hadoop, because Spark's own listing leaves out the empty and hidden ones,
+and their rows are counted by Spark's readers. A folder's first file gives its columns.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.errors import NoDataError
 from tickloom.operators.keyed import first_per_key
-from tickloom.sources.file_inspection import PREVIEW_ROWS, inspect_file, list_files
+from tickloom.sources.csv_files import csv_reader, file_header
 from tickloom.sources.files import Files
 from tickloom.sources.outputs import replace_output
+from tickloom.sources.tables import small_table
 
 ZONE_FORMATS = {"raw": "csv", "processed": "parquet"}
+PREVIEW_ROWS = 5
+
+_LISTING = "zone string, dataset string, folder_date string, path string, n_bytes bigint, is_data boolean"
+_SHAPES = "path string, n_rows bigint, n_columns int"
+_PREVIEWS = "zone string, dataset string, path string, at int, row string"
+
+
+class _File(NamedTuple):
+    zone: str
+    dataset: str
+    folder_date: str | None
+    path: str
+    n_bytes: int
+    is_data: bool
 
 
 def take_inventory(spark: SparkSession, lake: str, output: str) -> DataFrame:
@@ -18,54 +43,98 @@ def take_inventory(spark: SparkSession, lake: str, output: str) -> DataFrame:
     A file's status is 'counted', 'unreadable', or 'skipped' if it is hidden or not in its zone's
     format. Returns the counted files' totals per dated folder.
     """
-    files = replace_output(_describe(_zone_files(spark, lake)), f"{output}/files")
-    counted = files.where(F.col("status") == "counted")
-
-    rows = counted.select("zone", "dataset", "path", F.posexplode("preview").alias("at", "row"))
-    previews = first_per_key(rows, ["zone", "dataset"], ["path", "at"], PREVIEW_ROWS)
-    replace_output(previews, f"{output}/previews")
+    listed = list(_list_zones(Files(spark), lake))
+    if not listed:
+        raise NoDataError(f"{lake} has nothing in the zones {list(ZONE_FORMATS)}")
+    folders = {zone: defaultdict(list) for zone in ZONE_FORMATS}
+    for file in listed:
+        if file.is_data and file.n_bytes:
+            folders[file.zone][file.path.rpartition("/")[0]].append(file.path)
+    shapes = reduce(
+        DataFrame.union,
+        [*_csv_shapes(spark, folders["raw"]), *_parquet_shapes(spark, folders["processed"])],
+        small_table(spark, [], _SHAPES),
+    )
+    status = (
+        F.when(~F.col("is_data"), "skipped")
+        .when(F.col("n_rows").isNull(), "unreadable")
+        .otherwise("counted")
+    )
+    files = small_table(spark, listed, _LISTING).join(shapes, "path", "left")
+    files = files.withColumns({"status": status, "folder_date": F.col("folder_date").try_cast("date")})
+    counted = replace_output(files.drop("is_data"), f"{output}/files").where("status = 'counted'")
+    replace_output(_previews(counted), f"{output}/previews")
 
     return counted.groupBy("zone", "dataset", "folder_date").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.max("n_columns").cast("int").alias("n_columns"),
+        F.max("n_columns").alias("n_columns"),
         F.count("*").alias("n_files"),
         F.sum("n_bytes").alias("n_bytes"),
     )
 
 
-def _zone_files(spark: SparkSession, lake: str) -> DataFrame:
-    """The dated folders are few and are found here; tasks list what is in them."""
-    files = Files(spark)
-    root = files.first_matching(lake)
-    datasets = [path for zone in ZONE_FORMATS for path in files.matching(f"{lake}/{zone}/*")]
-    if not datasets:
-        raise NoDataError(f"{lake} has nothing in the zones {list(ZONE_FORMATS)}")
-    starts = [path for dataset in datasets for path in files.matching(f"{dataset}/*") or [dataset]]
-
-    inside = F.substr("path", F.length(F.lit(root)) + 2)
-    zone, dataset = (F.split(inside, "/")[depth] for depth in range(2))
-    folder_date = F.regexp_extract(inside, r"(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    in_format = "|".join(rf"^{zone}/.*\.{suffix}$" for zone, suffix in ZONE_FORMATS.items())
-    return list_files(spark, starts).select(
-        zone.alias("zone"),
-        dataset.alias("dataset"),
-        folder_date.alias("folder_date"),
-        "path",
-        "n_bytes",
-        (inside.rlike(in_format) & ~inside.rlike("/[._]")).alias("is_data"),
-    )
+def _list_zones(files: Files, lake: str) -> Iterator[_File]:
+    for zone, suffix in ZONE_FORMATS.items():
+        for root in files.matching(f"{lake}/{zone}"):
+            for path, n_bytes in sorted(files.sizes(root)):
+                inside = path.removeprefix(root)
+                day = re.search(r"(\d{4}-\d{2}-\d{2})/", inside)
+                is_data = inside.endswith(f".{suffix}") and not re.search("/[._]", inside)
+                yield _File(zone, inside.split("/")[1], day and day[1], path, n_bytes, is_data)
 
 
-def _describe(files: DataFrame) -> DataFrame:
-    is_data = F.col("is_data")
-    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    status = (
-        F.when(~is_data, "skipped")
-        .when(F.col("content.error").isNotNull(), "unreadable")
-        .otherwise("counted")
-    )
-    return (
-        dealt.withColumn("content", inspect_file(F.when(is_data, F.col("path"))))
-        .select("*", status.alias("status"), "content.*")
-        .drop("is_data", "content")
-    )
+def _csv_shapes(spark: SparkSession, folders: dict[str, list[str]]) -> Iterator[DataFrame]:
+    """One scan per number of columns. A file with a row of another width counts as unreadable."""
+    files, by_width = Files(spark), defaultdict(list)
+    for paths in folders.values():
+        by_width[max(len(file_header(files, paths[0])), 1)] += paths
+    for width, paths in by_width.items():
+        reader = csv_reader(spark, [*(f"c{n}" for n in range(width)), "_corrupt_record"])
+        reader = reader.options(header=False, columnPruning=False, ignoreCorruptFiles=True)
+        lines = reader.option("recursiveFileLookup", True).csv(_literally(paths))
+        # Spark refuses a scan that reads no column but the corrupt record.
+        bad_line = F.when(F.col("_corrupt_record").isNotNull(), F.coalesce("c0", F.lit("")))
+        counts = lines.groupBy("_metadata.file_path").agg(
+            F.count("*").alias("n_lines"), F.count(bad_line).alias("n_bad")
+        )
+        yield counts.where("n_bad = 0").select(_listed_path(), F.col("n_lines") - 1, F.lit(width))
+
+
+def _parquet_shapes(spark: SparkSession, folders: dict[str, list[str]]) -> Iterator[DataFrame]:
+    """One scan per number of columns. A file that gives no row is then asked for its footer."""
+    files, by_width = Files(spark), defaultdict(list)
+    for paths in folders.values():
+        if shape := next(filter(None, map(files.parquet_shape, paths)), None):
+            by_width[shape[1]] += paths
+    for width, paths in by_width.items():
+        reader = spark.read.schema("_no_column int")
+        reader = reader.options(ignoreCorruptFiles=True, recursiveFileLookup=True)
+        counts = reader.parquet(*_literally(paths)).groupBy("_metadata.file_path").count()
+        n_rows = dict(counts.select(_listed_path(), "count").collect())
+        shapes = {path: (n_rows[path], width) if path in n_rows else files.parquet_shape(path) for path in paths}
+        yield small_table(spark, [(path, *shape) for path, shape in shapes.items() if shape], _SHAPES)
+
+
+def _previews(counted: DataFrame) -> DataFrame:
+    spark, by_dataset = counted.sparkSession, ["zone", "dataset"]
+    previews, n_shown = small_table(spark, [], _PREVIEWS), defaultdict(int)
+    firsts = first_per_key(counted.where("n_rows > 0"), by_dataset, ["path"], PREVIEW_ROWS)
+    for zone, dataset, path, n_rows in sorted(firsts.select(*by_dataset, "path", "n_rows").collect()):
+        if (shown := n_shown[zone, dataset]) < PREVIEW_ROWS:
+            n_shown[zone, dataset] += n_rows
+            reader = csv_reader(spark, file_header(Files(spark), path)) if zone == "raw" else spark.read
+            head = reader.load(_literally([path]), ZONE_FORMATS[zone]).limit(PREVIEW_ROWS - shown)
+            rows = head.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
+            listed = [(zone, dataset, path, at, row) for at, (row,) in enumerate(rows, shown)]
+            previews = previews.union(small_table(spark, listed, _PREVIEWS))
+    return previews
+
+
+def _literally(paths: list[str]) -> list[str]:
+    """Spark's readers take paths as patterns."""
+    return [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+
+
+def _listed_path() -> Column:
+    """A scan's ``file_path`` as Hadoop lists it, without percent escapes."""
+    return F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))

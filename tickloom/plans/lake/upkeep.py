@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.day_folders import folder_date
 from tickloom.sources.outputs import replace_output
-from tickloom.sources.tick_lake import read_lake, read_month
+from tickloom.sources.tick_lake import read_days, read_month
 
 FRESHNESS = (
     "check_date date, n_rows bigint, n_symbols bigint, last_tick_time timestamp_ntz, "
@@ -21,8 +21,7 @@ def check_freshness(
     """What the lake holds for one day or for each day of a range. A missing day is no failure."""
     last_day = last_day or first_day
     stored = (
-        read_lake(spark, lake)
-        .where(folder_date().between(first_day, last_day))
+        read_days(spark, lake, first_day, last_day)
         .groupBy(folder_date().alias("check_date"))
         .agg(
             F.count("*").alias("n_rows"),

@@ -12,6 +12,7 @@ from tickloom.functions.times import (
     slots_between,
 )
 from tickloom.operators.columns import compute_once
+from tickloom.operators.pieces import Lengths
 from tickloom.operators.series import Series
 
 LOOKBACK_DAYS = 30
@@ -34,29 +35,56 @@ def on_calendar(slot_no: Column) -> Column:
     return slot_no.between(0, CALENDAR_SLOTS - 1)
 
 
-def calendar_bars(raw_bars: DataFrame) -> DataFrame:
-    """The bars whose time is readable and on their fetch's calendar."""
-    return _in_slots(raw_bars).select(
+def slotted_bars(raw_bars: DataFrame) -> DataFrame:
+    """Every bar with its ``slot_no``, which is null unless its time is on its fetch's calendar."""
+    slot_no = F.col("slot_no")
+    return with_slot_number(raw_bars).select(
         "file_date",
         F.col("ticker_symbol").alias("symbol"),
-        "slot_no",
+        F.when(on_calendar(slot_no), slot_no).alias("slot_no"),
         "ingestion_timestamp",
         F.col("close_price").alias("price"),
         F.coalesce("volume", F.lit(0)).cast("double").alias("volume"),
     )
 
 
-def align(bars: DataFrame, index_bars: DataFrame, policy_rates: DataFrame) -> DataFrame:
+def calendar_bars(raw_bars: DataFrame) -> DataFrame:
+    """The bars whose time is readable and on their fetch's calendar."""
+    return slotted_bars(raw_bars).dropna(subset="slot_no")
+
+
+def outlines(bars: DataFrame) -> DataFrame:
+    """Per fetch and symbol: ``n_bars`` and ``n_prices`` on the calendar, and its ``free`` slots.
+
+    A set of at most 186 numbers per series spares a large join with the calendar.
+    """
+    return bars.groupBy(*_SERIES).agg(
+        F.count("slot_no").alias("n_bars"),
+        F.expr("count(slot_no, price)").alias("n_prices"),
+        F.array_except(_slots_from(F.lit(0)), F.collect_set("slot_no")).alias("free"),
+    )
+
+
+def align(
+    bars: DataFrame,
+    index_bars: DataFrame,
+    policy_rates: DataFrame,
+    known: tuple[DataFrame, Lengths] | None = None,
+) -> DataFrame:
     """One gap-free series per fetch and symbol, from its first price to the calendar's end.
 
-    ``bars`` come from :func:`calendar_bars`. Bars that share a slot all stay, in order of
-    ingestion, and gaps are interpolated over row positions, so such repeats shift the line.
+    ``bars`` are on the calendar; ``known`` are their :func:`outlines` and lengths, if the caller
+    has them. Bars that share a slot all stay, in order of ingestion, and gaps are interpolated
+    over row positions, so such repeats shift the line.
     """
-    rows = bars.unionByName(_empty_slots(bars), allowMissingColumns=True)
+    outline, lengths = known or (outlines(bars), None)
+    empty_slots = outline.where("n_prices > 0").select(*_SERIES, F.explode("free").alias("slot_no"))
+    rows = bars.unionByName(empty_slots, allowMissingColumns=True)
     # The context has at most 186 rows per fetch day.
     context = F.broadcast(_market_context(index_bars, policy_rates))
     rows = rows.join(context, ["file_date", "slot_no"], "left")
-    series = Series.of(rows, _SERIES, ["slot_no", "ingestion_timestamp"], measure=bars)
+    order = ["slot_no", "ingestion_timestamp"]
+    series = Series.of(rows, _SERIES, order, measure=bars, lengths=lengths)
     priced = series.interpolated(*_INTERPOLATED).rows.where(F.col("price").isNotNull())
 
     base = F.col("first_price")
@@ -85,13 +113,6 @@ def _in_slots(feed: DataFrame) -> DataFrame:
     return with_slot_number(feed).where(on_calendar(F.col("slot_no")))
 
 
-def _empty_slots(bars: DataFrame) -> DataFrame:
-    """The slots without a bar. A set of at most 186 numbers per series spares a large join."""
-    taken = bars.groupBy(*_SERIES).agg(F.collect_set("slot_no").alias("taken"))
-    free = F.array_except(_slots_from(F.lit(0)), "taken")
-    return taken.select(*_SERIES, F.explode(free).alias("slot_no"))
-
-
 def _market_context(index_bars: DataFrame, policy_rates: DataFrame) -> DataFrame:
     """What all symbols share per fetch and slot: the index and the policy rate.
 

@@ -13,7 +13,6 @@ from tickloom.plans.market.processed_zone import ProcessedZone
 from tickloom.plans.market.raw_zone import REQUIRED_COLUMNS, Feeds, RawZone
 from tickloom.plans.market.warehouse import Warehouse
 from tickloom.sources.files import Files
-from tickloom.sources.workspace import materialise
 
 
 @dataclass(frozen=True)
@@ -45,8 +44,7 @@ def run_market_day(feeds: Feeds, as_of: date, locations: Locations) -> DataFrame
     star = ProcessedZone(spark, locations.processed_zone).transform(raw_zone.read([as_of]))
 
     warehouse = Warehouse(spark, locations.warehouse)
-    changes = materialise(_changes(star.fact, warehouse), "load-changes")
-    warehouse.load(star)
+    changes = _changes(star.fact, replaced=warehouse.load(star))
     return _report(feeds.raw_bars, changes, warehouse.facts.read(), as_of)
 
 
@@ -66,16 +64,13 @@ def _check_targets(files: Files, locations: Locations) -> None:
         files.make_folder(folder)
 
 
-def _changes(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """How many slots the load is about to update and to insert."""
-    key = ["symbol", "date_id"]
-    held = warehouse.facts.read_around(fact).select(*key, F.lit(True).alias("is_held"))
-    slots = fact.groupBy(*key).count().join(held.distinct(), key, "left")
-    return slots.groupBy("symbol").agg(
-        F.sum("count").alias("n_aligned"),
-        F.count("is_held").alias("n_updated"),
-        F.count_if(F.col("is_held").isNull()).alias("n_inserted"),
-    )
+def _changes(fact: DataFrame, replaced: DataFrame) -> DataFrame:
+    """How many slots the load updated and inserted, from what the merge itself set aside."""
+    n_slots = F.size(F.collect_set("date_id")).cast("bigint")
+    updated = replaced.groupBy("symbol").agg(n_slots.alias("n_updated"))
+    aligned = fact.groupBy("symbol").agg(F.count("*").alias("n_aligned"), n_slots.alias("n_slots"))
+    both = aligned.join(updated, "symbol", "left").fillna({"n_updated": 0})
+    return both.withColumn("n_inserted", F.col("n_slots") - F.col("n_updated"))
 
 
 def _report(raw_bars: DataFrame, changes: DataFrame, facts: DataFrame, as_of: date) -> DataFrame:

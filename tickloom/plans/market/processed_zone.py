@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tickloom.errors import NoDataError
 from tickloom.functions.times import quarter_label
 from tickloom.operators.concurrent import run_together
-from tickloom.plans.market.alignment import align, calendar_bars
+from tickloom.operators.pieces import Lengths
+from tickloom.plans.market.alignment import align, outlines, slotted_bars
 from tickloom.plans.market.raw_zone import Feeds
-from tickloom.sources.partitions import read_partitions, replacing_partitions
+from tickloom.sources.partitions import empty_partitions, read_partitions, replacing_partitions
+from tickloom.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,10 @@ class Star(NamedTuple):
     dim_date: DataFrame
     dim_market: DataFrame
 
+    def of_day(self, day: date) -> "Star":
+        """One of the days."""
+        return Star([day], *(table.where(F.col("file_date") == day) for table in self[1:]))
+
 
 def date_dimension(rows: DataFrame, *per: str) -> DataFrame:
     """The calendar attributes of each distinct ``date_id``, once per value of ``per``."""
@@ -63,13 +69,22 @@ class ProcessedZone:
 
     def transform(self, feeds: Feeds) -> Star:
         """Align the feeds and store the result, replacing those days' earlier output."""
-        bars = calendar_bars(feeds.raw_bars).persist()
+        bars = slotted_bars(feeds.raw_bars).persist()
+        outline = outlines(bars).persist()
         try:
-            days = _priced_days(bars)
-            self._write("fact", align(bars, feeds.index_bars, feeds.policy_rates))
+            days, unpriced_days, lengths = _days_and_lengths(outline)
+            on_calendar = bars.dropna(subset="slot_no")
+            context = feeds.index_bars, feeds.policy_rates
+            self._write("fact", align(on_calendar, *context, known=(outline, lengths)))
         finally:
+            outline.unpersist()
             bars.unpersist()
 
+        for day in unpriced_days:
+            log.warning("the fetch of %s has no priced bar and is left empty", day)
+            for table, schema in _SCHEMAS.items():
+                folder = f"{self._root}/{table}/file_date={day}"
+                empty_partitions(small_table(self._spark, [], schema), [folder], "parquet")
         fact = self._read("fact", days)
         markets = fact.select(
             "file_date", "symbol", F.col("row_no").alias("market_id"), "date_id", "index_volume"
@@ -94,12 +109,12 @@ class ProcessedZone:
         return rows.select("file_date", *rows.columns[:-1])
 
 
-def _priced_days(bars: DataFrame) -> list[date]:
-    """The fetch days that will leave a row; the job fails if there is none."""
-    prices_per_day = dict(bars.groupBy("file_date").agg(F.count("price")).collect())
-    days = sorted(day for day, n_prices in prices_per_day.items() if n_prices)
-    if not days:
+def _days_and_lengths(outline: DataFrame) -> tuple[list[date], list[date], Lengths]:
+    """The fetch days that will leave a row, the others, and the series' lengths, in one pass."""
+    per_day = outline.groupBy("file_date").agg(F.sum("n_prices"), F.sum("n_bars"), F.max("n_bars"))
+    rows = sorted(per_day.collect())
+    priced = [day for day, n_prices, *_ in rows if n_prices]
+    if not priced:
         raise NoDataError("no priced bar lies on the calendar")
-    for day in sorted(prices_per_day.keys() - set(days)):
-        log.warning("the fetch of %s has no priced bar and is left out", day)
-    return days
+    days, _, totals, longest = zip(*rows, strict=True)
+    return priced, [day for day in days if day not in priced], Lengths(sum(totals), max(longest))

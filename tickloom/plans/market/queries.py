@@ -71,10 +71,15 @@ def star_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every processed day into the existing facts and check the star's keys."""
+    """Check the star's keys after merging every processed day, and after reloading the latest.
+
+    A merge must leave no fault. A reload keeps facts that share a slot, which show up here.
+    """
     warehouse, star = _ready_to_load(spark, data_dir)
     warehouse.load(star)
-    return warehouse.check_keys()
+    merged = warehouse.check_keys().select(F.lit("merge").alias("after"), "*")
+    warehouse.reload(star.of_day(star.days[-1]))
+    return merged.union(warehouse.check_keys().select(F.lit("reload"), "*"))
 
 
 def market_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tickloom.errors import require_columns
 from tickloom.operators.concurrent import run_together
 from tickloom.sources.csv_files import csv_reader, read_header, write_csv
 from tickloom.sources.files import Files
-from tickloom.sources.partitions import replacing_partitions
+from tickloom.sources.partitions import empty_partitions, replacing_partitions, values_of
 from tickloom.sources.tables import SCHEMAS, read_table, small_table
 
 # What a delivery of bars must hold to be accepted.
@@ -49,10 +49,18 @@ class RawZone:
         self._files = Files(spark)
 
     def land(self, feeds: Feeds, day: date | None = None) -> None:
-        """Write one day, or all days, replacing what was landed for them and nothing else."""
-        filled = feeds._replace(raw_bars=feeds.raw_bars.fillna({"volume": 0}))
-        writes = (partial(self._write, feed, rows, day) for feed, rows in filled._asdict().items())
-        run_together(self._spark, *writes)
+        """Write one day, or all days, replacing what was landed for them and nothing else.
+
+        A day is replaced in every feed, also in one that now has no rows for it.
+        """
+        filled = feeds._replace(raw_bars=feeds.raw_bars.fillna({"volume": 0}))._asdict()
+        is_rerun = not day and self._files.first_matching(self.folder("*", "*"))
+        run_together(self._spark, *(partial(self._write, *feed, day) for feed in filled.items()))
+        if is_rerun:
+            landed = {feed: values_of(rows, "file_date") for feed, rows in filled.items()}
+            for feed, its_days in landed.items():
+                stale = set().union(*landed.values()) - its_days
+                empty_partitions(filled[feed], (self.folder(feed, day) for day in stale), "csv")
 
     def read(self, days: Collection[date] | None = None) -> Feeds:
         """Read some days, or all; fail if a delivery lacks a required column."""

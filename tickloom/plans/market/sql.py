@@ -79,12 +79,23 @@ FROM ({ALIGNED_ROWS})
 QUALIFY row_number() OVER (PARTITION BY symbol, row_no ORDER BY file_date DESC) = 1
 """
 
-SOUND_KEYS = f"""
-SELECT 'facts' AS table_name, count(*) AS n_rows, 0::BIGINT AS n_repeated_keys,
-       0::BIGINT AS n_unknown_dates
-FROM ({MERGED_FACTS})
-UNION ALL SELECT 'dim_date', count(*), 0, 0 FROM ({MERGED_DATES})
-UNION ALL SELECT 'dim_market', count(*), 0, 0 FROM ({MERGED_MARKETS})
+KEY_FAULTS = f"""
+WITH aligned AS ({ALIGNED_ROWS}),
+latest AS (SELECT * FROM aligned WHERE file_date = (SELECT max(file_date) FROM aligned)),
+stored AS (
+    SELECT 'merge' AS after, 'facts' AS table_name, symbol, epoch_us(date_id) AS id, date_id
+    FROM ({MERGED_FACTS})
+    UNION ALL SELECT 'merge', 'dim_date', '', epoch_us(date_id), date_id FROM ({MERGED_DATES})
+    UNION ALL SELECT 'merge', 'dim_market', symbol, market_id, date_id FROM ({MERGED_MARKETS})
+    UNION ALL SELECT 'reload', 'facts', symbol, epoch_us(date_id), date_id FROM latest
+    UNION ALL SELECT DISTINCT 'reload', 'dim_date', '', epoch_us(date_id), date_id FROM latest
+    UNION ALL SELECT 'reload', 'dim_market', symbol, row_no, date_id FROM latest
+),
+dates AS (SELECT DISTINCT after, date_id, true AS known FROM stored WHERE table_name = 'dim_date')
+SELECT after, table_name, count(*) AS n_rows,
+       count(*) - count(DISTINCT (symbol, id)) AS n_repeated_keys,
+       count(*) - count(known) AS n_unknown_dates
+FROM stored LEFT JOIN dates USING (after, date_id) GROUP BY after, table_name
 """
 
 RELOADED_FACTS = f"""

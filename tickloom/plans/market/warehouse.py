@@ -1,6 +1,7 @@
 """The star warehouse: price facts, the date dimension and the market dimension."""
 
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 from tickloom.errors import NoDataError
 from tickloom.functions.times import month_key
 from tickloom.operators.concurrent import run_together
+from tickloom.operators.keyed import last_per_key
 from tickloom.plans.market.processed_zone import (
     DATE_DIMENSION,
     MARKET_DIMENSION,
     Star,
     date_dimension,
 )
-from tickloom.sources.keyed_table import KeyedTable, Layout, hashed
+from tickloom.sources.commit_log import together
+from tickloom.sources.files import Files
+from tickloom.sources.keyed_table import KeyedTable, Layout
 from tickloom.sources.tables import SCHEMAS
 
 # A load covers 31 days, so it rewrites at most three months of facts, however long the history.
@@ -22,55 +26,65 @@ FACTS = Layout(
     SCHEMAS["warehouse_facts"], ("symbol", "date_id"), lambda: month_key(F.col("date_id"))
 )
 DATES = Layout(DATE_DIMENSION, ("date_id",), lambda: F.year("date_id"))
-MARKETS = Layout(f"{MARKET_DIMENSION}, loaded_from date", ("symbol", "market_id"), hashed("symbol"))
+# Every load numbers its rows from 1 again and so replaces nearly all keys; partitions would not help.
+MARKETS = Layout(f"{MARKET_DIMENSION}, loaded_from date", ("symbol", "market_id"))
 
 
 class Warehouse:
-    """The three tables under one folder, created if they are absent."""
+    """The three tables under one folder, created if they are absent. They change together."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._root = root
         self.facts = KeyedTable(spark, f"{root}/facts", FACTS)
         self.dates = KeyedTable(spark, f"{root}/dim_date", DATES)
         self.markets = KeyedTable(spark, f"{root}/dim_market", MARKETS)
 
     def restore(self, facts: DataFrame) -> None:
         """Start from an export of facts; the date dimension is derived from them."""
-        run_together(
-            self._spark,
-            lambda: self.facts.replace(facts),
-            lambda: self.dates.replace(date_dimension(facts)),
-        )
+        with together(Files(self._spark), self._root):
+            run_together(
+                self._spark,
+                lambda: self.facts.replace(facts),
+                lambda: self.dates.replace(date_dimension(facts)),
+            )
 
-    def load(self, star: Star) -> None:
-        """Merge processed days: dimensions first, so that no fact is ever without its date.
+    def load(self, star: Star) -> DataFrame:
+        """Merge processed days into both dimensions, then the facts; returns the replaced facts.
 
         Several days are merged in one pass, with the result of loading them oldest first.
         """
-        run_together(self._spark, lambda: self.merge_dates(star), lambda: self.merge_markets(star))
-        self.facts.upsert(star.fact, prefer=[F.desc("file_date"), F.desc("row_no")])
+        dimensions = partial(self.merge_dates, star), partial(self.merge_markets, star)
+        with together(Files(self._spark), self._root):
+            run_together(self._spark, *dimensions)
+            return self.facts.upsert(last_per_key(star.fact, FACTS.key, ["file_date", "row_no"]))
 
     def merge_dates(self, star: Star) -> None:
-        """Add the slots of the processed days to the date dimension."""
-        self.dates.upsert(star.dim_date, prefer=[F.desc("file_date")])
+        """Add the new slots of the processed days; a known slot's attributes cannot change."""
+        self.dates.insert_new(star.dim_date.drop("file_date").distinct())
 
     def merge_markets(self, star: Star) -> None:
         """Merge index volumes by row number; a later day gives the same number another time."""
-        markets = star.dim_market.withColumn("loaded_from", F.col("file_date"))
-        self.markets.upsert(markets, prefer=[F.desc("file_date")])
+        markets = star.dim_market.withColumnRenamed("file_date", "loaded_from")
+        self.markets.upsert(last_per_key(markets, MARKETS.key, ["loaded_from"]))
 
     def reload(self, star: Star) -> None:
         """Replace the whole content by one processed day. Facts that share a slot all stay."""
         if star.fact.isEmpty():
             raise NoDataError("refusing to replace the warehouse by a day without facts")
-        run_together(
-            self._spark,
-            lambda: self.dates.replace(star.dim_date),
-            lambda: self.markets.replace(
-                star.dim_market.withColumnRenamed("file_date", "loaded_from")
-            ),
-            lambda: self.facts.replace(star.fact),
-        )
+        markets = star.dim_market.withColumnRenamed("file_date", "loaded_from")
+        with together(Files(self._spark), self._root):
+            run_together(
+                self._spark,
+                lambda: self.dates.replace(star.dim_date),
+                lambda: self.markets.replace(markets),
+                lambda: self.facts.replace(star.fact),
+            )
+
+    def facts_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The stored facts of the months that a range of days touches; no others are opened."""
+        first, last = (day.year * 100 + day.month for day in (first_day, last_day))
+        return self.facts.read(lambda month: month.between(first, last))
 
     def dated_facts(self) -> DataFrame:
         """The stored facts with the attributes of their date."""

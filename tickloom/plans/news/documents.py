@@ -2,17 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.errors import InputError
-from tickloom.operators.json_text import opens_object, with_records
+from tickloom.operators.json_text import as_array, opens_object, with_records
+from tickloom.operators.json_types import EMPTY_OBJECT_FIELD, discover_type, parse_as
 from tickloom.plans.news.pages import ARTICLE_SCHEMA
 from tickloom.sources.documents import read_documents
 from tickloom.sources.outputs import replace_output
 from tickloom.sources.workspace import materialise
 
-# More different field names than this mean that documents use values as names.
-MAX_FIELDS = 5_000
-
 _POSITION = ("file_id", "record_no")
 
 
@@ -58,28 +57,21 @@ def validate_documents(files: DataFrame, quarantine: str) -> DataFrame:
 
 
 def convert_to_parquet(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store the records at ``source`` with one text column for every field that occurs."""
+    """Store the records at ``source`` with a typed column for every field that occurs."""
     if source.rstrip("/") == output.rstrip("/"):
         raise InputError(f"the output would replace the documents at {source}")
-    found = records(with_records(read_documents(spark, source), "body", None, "records"))
-    fields = found.select(F.explode(F.map_keys("record"))).distinct().take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise InputError(f"the documents at {source} have over {MAX_FIELDS} different fields")
-
-    columns = _column_names([field for (field,) in fields])
-    store = found.select(
-        *_POSITION, *(F.col("record")[field].alias(name) for field, name in columns.items())
-    )
-    return replace_output(store, output)
-
-
-def _column_names(fields: list[str]) -> dict[str, str]:
-    """Spark ignores case in column names; of clashing fields the lower-case one keeps its name."""
-    names, taken = {}, {"", *_POSITION}
-    for field in sorted(fields, key=lambda field: (field != field.lower(), field)):
-        name = field
-        while name.lower() in taken:
-            name += "_"
-        names[field] = name
-        taken.add(name.lower())
-    return names
+    checked = with_records(read_documents(spark, source), "body", f"{EMPTY_OBJECT_FIELD} string", "shape")
+    whole = checked.dropna(subset="shape").select("file_id", as_array(F.col("body")).alias("body"))
+    kind = discover_type(whole, "body")
+    if not isinstance(getattr(kind, "elementType", None), StructType):
+        kind = ArrayType(StructType().add(EMPTY_OBJECT_FIELD, "string"))
+    parsed = whole.select("file_id", parse_as(F.col("body"), kind, _POSITION).alias("records"))
+    return replace_output(records(parsed).select(*_POSITION, "record.*"), output)
+
+
+def as_text(store: DataFrame, field: str) -> Column:
+    """A stored field as text, nested values as JSON; null if no record has it."""
+    if field not in store.columns:
+        return F.lit(None).cast("string").alias(field)
+    is_nested = isinstance(store.schema[field].dataType, ArrayType | StructType)
+    return (F.to_json(field) if is_nested else F.col(field).cast("string")).alias(field)

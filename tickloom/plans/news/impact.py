@@ -1,7 +1,7 @@
 """The impact table, one scored article per story, and the two jobs that fill it.
 
-Stories are fetched again and again. An answer that the table already holds for a story's text is
-kept, so a rerun makes no calls but those that failed, and changes nothing else.
+Stories are fetched again and again. A service's answers are kept in ``_answers`` inside the table's
+folder as they arrive, so a rerun or a restart makes no calls but those that failed or never ended.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,15 @@ from tickloom.operators.keyed import last_per_key
 from tickloom.plans.news.documents import parse_documents, records
 from tickloom.plans.news.landing import Days, NewsZone
 from tickloom.plans.news.pages import STORY_KEY, is_keyed
-from tickloom.plans.news.scoring import NO_CONTENT, Scorer, text_to_score
+from tickloom.plans.news.scoring import NO_CONTENT, ImpactScorer, text_to_score
 from tickloom.sources.keyed_table import KeyedTable, Layout
 from tickloom.sources.outputs import replace_output
 from tickloom.sources.workspace import materialise
 
 IMPACT = Layout(
     "published_at string, title string, description string, content string, source string, "
-    "url string, fetch_date date, scored_text string, impact string, failed boolean",
+    "url string, fetch_date date, scored_text string, impact string, failed boolean, "
+    "scored_by string",
     STORY_KEY,
     lambda: month_key(parse_leading_day(F.col("published_at"))),
 )
@@ -32,7 +33,7 @@ def impact_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def run_news_days(
-    pages: DataFrame, days: Days, zone: NewsZone, table: KeyedTable, scorer: Scorer
+    pages: DataFrame, days: Days, zone: NewsZone, table: KeyedTable, scorer: ImpactScorer
 ) -> None:
     """The daily news job: land the pages fetched on ``days``, score them and store the impact.
 
@@ -43,11 +44,11 @@ def run_news_days(
     landed = zone.read(days)
     zone.report("rejected_articles", landed.where(~is_keyed()), days)
     stories = _last_versions(landed, ["fetch_date", "page_id", "article_no"], NO_CONTENT)
-    scored = scorer.with_impact(stories, earlier=table.read_around(stories))
+    scored = scorer.with_impact(stories, _answers_of(table))
     table.upsert(scored, prefer=[F.desc("fetch_date")])
 
 
-def score_documents(files: DataFrame, rejects: str, table: KeyedTable, scorer: Scorer) -> None:
+def score_documents(files: DataFrame, rejects: str, table: KeyedTable, scorer: ImpactScorer) -> None:
     """Score the records of landed documents and store the impact, the last write winning.
 
     Corrupt bodies and records without a key are set aside under ``rejects``.
@@ -59,7 +60,11 @@ def score_documents(files: DataFrame, rejects: str, table: KeyedTable, scorer: S
     stories = _last_versions(found, ["file_id", "record_no"], default_text=None)
     if stories.isEmpty():
         raise NoDataError("the documents hold no valid record")
-    table.upsert(scorer.with_impact(stories, earlier=table.read_around(stories)))
+    table.upsert(scorer.with_impact(stories, _answers_of(table)))
+
+
+def _answers_of(table: KeyedTable) -> str:
+    return f"{table.path}/_answers"
 
 
 def _last_versions(articles: DataFrame, arrival: list[str], default_text: str | None) -> DataFrame:

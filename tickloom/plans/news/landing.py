@@ -1,5 +1,6 @@
 """The news zone: fetched articles as JSON lines under the year, month and day of their fetch."""
 
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple, Self
 
@@ -9,8 +10,23 @@ from pyspark.sql import functions as F
 from tickloom.errors import NoDataError
 from tickloom.operators.concurrent import run_together
 from tickloom.plans.news.pages import ARTICLE_FIELDS, ARTICLE_SCHEMA, articles, is_ok
-from tickloom.sources.day_folders import DAY_FOLDERS, DAY_FOLDERS_SCHEMA, day_folders, folder_date
-from tickloom.sources.partitions import by_partition, replacing_partitions
+from tickloom.sources.day_folders import (
+    DAY_FOLDERS,
+    DAY_FOLDERS_SCHEMA,
+    day_folder,
+    day_folders,
+    each_day,
+    folder_date,
+    folders_covering,
+)
+from tickloom.sources.files import Files
+from tickloom.sources.partitions import (
+    by_partition,
+    empty_partitions,
+    read_partitions,
+    replacing_partitions,
+    values_of,
+)
 
 
 class Days(NamedTuple):
@@ -41,20 +57,29 @@ class NewsZone:
         self._root = root
 
     def land(self, pages: DataFrame, days: Days) -> None:
-        """Write the articles fetched on ``days`` in place of earlier ones; report failed pages."""
+        """Like :meth:`replace`, but fail rather than land a range without any article."""
+        if articles(pages.where(days.include(F.col("fetched_at")))).isEmpty():
+            self._report_pages(pages.where(days.include(F.col("fetched_at"))), days)
+            raise NoDataError(f"no article was fetched from {days.first} to {days.last}")
+        self.replace(pages, days)
+
+    def replace(self, pages: DataFrame, days: Days, only: Collection[date] | None = None) -> None:
+        """Write the articles fetched on ``days`` in place of earlier ones; report bad pages.
+
+        A day that has no article any more is emptied, on request ``only`` among the given ones.
+        """
         pages = pages.where(days.include(F.col("fetched_at")))
-        failed = pages.where(~is_ok()).drop("total_results", "articles")
         run_together(
             self._spark,
-            lambda: self.report("failed_pages", failed, days),
-            lambda: self._write(articles(pages), days),
+            lambda: self._report_pages(pages, days),
+            lambda: self._write(articles(pages), each_day(*days) if only is None else only),
         )
 
     def read(self, days: Days) -> DataFrame:
-        """The landed articles of some days."""
+        """The landed articles of some days; no other folders are listed."""
         schema = f"page_id bigint, article_no int, {ARTICLE_SCHEMA}, {DAY_FOLDERS_SCHEMA}"
-        landed = self._spark.read.schema(schema).json(f"{self._root}/articles", mode="FAILFAST")
-        return landed.where(days.include(folder_date())).select(
+        root, folders = f"{self._root}/articles", folders_covering(*days)
+        return read_partitions(self._spark, root, schema, folders, "json").select(
             "page_id", "article_no", folder_date().alias("fetch_date"), *ARTICLE_FIELDS
         )
 
@@ -66,12 +91,20 @@ class NewsZone:
         """Where a report lies."""
         return f"{self._root}/{name}/days={days.first}_{days.last}"
 
-    def _write(self, fetched: DataFrame, days: Days) -> None:
-        if fetched.isEmpty():
-            raise NoDataError(f"no article was fetched from {days.first} to {days.last}")
+    def _report_pages(self, pages: DataFrame, days: Days) -> None:
+        self.report("failed_pages", pages.where(~is_ok()).drop("total_results", "articles"), days)
+        if "corrupt_text" in pages.columns:
+            corrupt = pages.select("path", "page_id", "corrupt_text").dropna(subset="corrupt_text")
+            self.report("corrupt_replies", corrupt, days)
+
+    def _write(self, fetched: DataFrame, days: Collection[date]) -> None:
+        root, files = f"{self._root}/articles", Files(self._spark)
+        earlier = {day for day in days if files.exists(f"{root}/{day_folder(day)}")}
         records = (
             fetched.fillna("", ["description", "content"])
             .withColumns(day_folders(F.col("fetch_date")))
             .drop("fetch_date")
         )
-        replacing_partitions(by_partition(records, *DAY_FOLDERS)).json(f"{self._root}/articles")
+        replacing_partitions(by_partition(records, *DAY_FOLDERS)).json(root)
+        stale = earlier and earlier - values_of(fetched, "fetch_date")
+        empty_partitions(fetched, (f"{root}/{day_folder(day)}" for day in stale), "json")

@@ -1,13 +1,12 @@
 """The news jobs run on a folder of input tables, each writing to a new working folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.plans.news import documents, impact, reports
 from tickloom.plans.news.landing import Days, NewsZone
 from tickloom.plans.news.pages import ARTICLE_FIELDS, articles, headlines, paging_audit
 from tickloom.plans.news.scoring import text_to_score
-from tickloom.plans.news.services import HostedModel, configured_scorer
+from tickloom.plans.news.services import configured_scorer
 from tickloom.plans.ticks.resampling import daily_closes
 from tickloom.sources.tables import read_table, table_path
 from tickloom.sources.workspace import work_folder
@@ -26,7 +25,7 @@ def news_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, zone = _pages(spark, data_dir), NewsZone(spark, work_folder(spark, "news-zone"))
     table = impact.impact_table(spark, work_folder(spark, "impact"))
     impact.run_news_days(pages, Days.spanning(pages), zone, table, configured_scorer(spark))
-    return table.read().drop("failed")
+    return table.read().drop("failed", "scored_by")
 
 
 def news_impact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def news_impact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "news_files")
     table = impact.impact_table(spark, work_folder(spark, "impact"))
     impact.score_documents(files, work_folder(spark, "rejects"), table, configured_scorer(spark))
-    return table.read().drop("fetch_date", "failed")
+    return table.read().drop("fetch_date", "failed", "scored_by")
 
 
 def news_hosted_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +41,9 @@ def news_hosted_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where it names none the word list answers instead; ``scored_by`` says which it was.
     """
-    scorer = configured_scorer(spark)
     texts = articles(_pages(spark, data_dir)).withColumn("scored_text", text_to_score())
-    scored_by = "hosted model" if isinstance(scorer.service, HostedModel) else "word list"
-    return scorer.with_impact(texts).select(
-        "page_id", "article_no", "title", "impact", "failed", F.lit(scored_by).alias("scored_by")
-    )
+    scored = configured_scorer(spark).with_impact(texts, work_folder(spark, "answers"))
+    return scored.select("page_id", "article_no", "title", "impact", "failed", "scored_by")
 
 
 def news_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +56,8 @@ def news_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the landed documents to Parquet; returns the usual fields, null if never seen."""
     source = table_path(data_dir, "news_files")
     store = documents.convert_to_parquet(spark, source, work_folder(spark, "news-store"))
-    usual = (*ARTICLE_FIELDS, "language")
-    unseen = {field: F.lit(None).cast("string") for field in usual if field not in store.columns}
-    return store.withColumns(unseen).select("file_id", "record_no", *usual)
+    usual = (documents.as_text(store, field) for field in (*ARTICLE_FIELDS, "language"))
+    return store.select("file_id", "record_no", *usual)
 
 
 def news_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:

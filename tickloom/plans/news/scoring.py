@@ -4,13 +4,16 @@ import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import json_object, non_empty
-from tickloom.sources.tables import small_table
+from tickloom.sources.files import Files
+from tickloom.sources.keyed_table import KeyedTable, Layout
+from tickloom.sources.partitions import by_partition
 from tickloom.sources.workspace import materialise, scratch_folder
 
 # The fixed texts of the impact table and of the question to the language model.
@@ -27,11 +30,26 @@ ANSWER_PATH = "$.candidates[0].content.parts[0].text"
 
 WAVE_SECONDS = 600
 
-_VERDICTS = "scored_text string, n_articles bigint, impact string, failed boolean"
+ANSWERS = Layout(
+    "scored_by string, digest binary, impact string, failed boolean, asked_at bigint",
+    ("scored_by", "digest"),
+    newest="asked_at",
+)
 
 Service = Callable[[str], str]
 
 
+class RefusedError(Exception):
+    """A service's final refusal of a request, which asking again at once would not change."""
+
+
+class ImpactScorer(Protocol):
+    """Whatever can state the impact of articles."""
+
+    def with_impact(self, articles: DataFrame, answers: str | None = None) -> DataFrame:
+        """Add ``impact``, ``failed`` and ``scored_by`` to articles with a ``scored_text``."""
+
+
 def text_to_score(default: str | None = None) -> Column:
     """An article's content, else its description, else its title, else ``default``."""
     texts = (non_empty(F.col(field)) for field in ("content", "description", "title"))
@@ -63,85 +81,110 @@ class Scorer:
     :param calls_per_second: the limit for all tasks together, retries included.
     :param request: builds the request from the text; without it the text itself is sent.
     :param attempts: how often a failing call is tried.
+    :param name: identifies the model; only answers stored under this name are reused.
+    :param concurrent_calls: how many tasks call at a time, one per core at most. To use up the
+        rate, it must reach the rate times the seconds that a reply takes.
+    :param back_off_seconds: the pause before a second attempt; it doubles with each further one.
     """
 
     service: Service
     calls_per_second: float
     request: Callable[[Column], Column] | None = None
     attempts: int = 1
+    name: str = "service"
+    concurrent_calls: int = 8
+    back_off_seconds: float = 1
 
     def __post_init__(self) -> None:
-        if self.calls_per_second <= 0 or self.attempts < 1:
-            raise ValueError("a scorer needs a positive call rate and at least one attempt")
+        if min(self.calls_per_second, self.attempts, self.concurrent_calls) <= 0:
+            raise ValueError("a scorer needs a positive call rate, an attempt and a caller")
 
-    def score(self, articles: DataFrame) -> DataFrame:
-        """``n_articles``, ``impact`` and ``failed`` per distinct, non-null ``scored_text``.
+    def score(self, articles: DataFrame, answers: str | None = None) -> DataFrame:
+        """``n_articles``, ``impact`` and ``failed`` per distinct, non-null ``scored_text``."""
+        texts = articles.dropna(subset="scored_text").groupBy("scored_text").count()
+        scored = texts.select("*", _digest()).join(self._answer_all(articles, answers), "digest")
+        return scored.select("scored_text", F.col("count").alias("n_articles"), "impact", "failed")
 
-        Each text is sent once, and the answers are stored before they are returned: calls cost
-        time and money, and asking again may give another answer.
+    def with_impact(self, articles: DataFrame, answers: str | None = None) -> DataFrame:
+        """Add ``impact``, ``failed`` and ``scored_by``. Here a blank answer is a failure.
+
+        Adaptive execution splits the rows of a text that very many articles share.
         """
-        spark, text = articles.sparkSession, F.col("scored_text")
-        texts = articles.where(text.isNotNull()).groupBy(text).agg(F.count("*").alias("n_articles"))
-        folder = scratch_folder(spark, "verdicts")
-        for wave in self._in_waves(texts):
-            self._ask(wave).write.mode("append").parquet(folder)
-        return spark.read.schema(_VERDICTS).parquet(folder)
-
-    def with_impact(self, articles: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """Add ``impact`` and ``failed`` to articles that have a ``scored_text`` column.
-
-        A text that was answered among the ``earlier`` scored articles is not sent again. Spark
-        knows the stored answers' size: it broadcasts them while they are few, and beyond that
-        adaptive execution splits the rows of a text that very many articles share.
+        is_blank = F.col("impact") == ""
+        verdicts = self._answer_all(articles, answers).select(
+            "digest",
+            F.when(is_blank, f"{FAILURE_PREFIX}no text").otherwise(F.col("impact")).alias("impact"),
+            (F.col("failed") | is_blank).alias("failed"),
+        )
+        scored = articles.select("*", _digest()).join(materialise(verdicts, "verdicts"), "digest", "left")
+        scored = scored.drop("digest").fillna({"impact": NOT_SCORABLE, "failed": False})
+        return scored.withColumn("scored_by", F.lit(self.name))
+
+    def _answer_all(self, articles: DataFrame, answers: str | None) -> DataFrame:
+        """Send each text without a good answer in the table ``answers`` once, and store the replies.
+
+        Calls cost time and money, and asking again may give another answer. They are made in
+        waves of a few minutes, each committed as it ends, so a stop wastes one wave at most.
         """
-        digest = F.unhex(F.sha2("scored_text", 256)).alias("digest")
-        if earlier is None:
-            earlier = small_table(articles.sparkSession, [], _VERDICTS)
-        known = earlier.where(~F.col("failed")).groupBy(digest).agg(F.min("impact").alias("impact"))
-        texts = articles.select("scored_text").distinct().select("*", digest)
-        fresh = self.score(texts.join(known, "digest", "left_anti"))
-        verdicts = fresh.select(digest, "impact", "failed").union(known.select("*", F.lit(False)))
-        scored = articles.select("*", digest).join(verdicts, "digest", "left").drop("digest")
-        return scored.fillna({"impact": NOT_SCORABLE, "failed": False})
+        spark = articles.sparkSession
+        table = KeyedTable(spark, answers or scratch_folder(spark, "answers"), ANSWERS)
+        is_own = F.col("scored_by") == self.name
+        known = table.read().where(is_own & ~F.col("failed") & (F.col("impact") != ""))
+        texts = articles.select("scored_text").dropna().distinct().select("*", _digest())
+        for wave in self._in_waves(texts.join(known, "digest", "left_anti")):
+            table.append(self._ask(wave))
+        return table.read().where(is_own)
 
     def _in_waves(self, texts: DataFrame) -> Iterator[DataFrame]:
-        """All texts, in parts that take a few minutes each, so a lost executor wastes few calls."""
-        if math.isinf(self.calls_per_second):
-            yield texts
+        spark, texts = texts.sparkSession, materialise(texts, "texts")
+        n_waves = math.ceil(texts.count() / min(self.calls_per_second * WAVE_SECONDS, 2**62))
+        if n_waves <= 1:
+            yield from [texts] * n_waves
             return
-        texts = materialise(texts, "texts")
-        n_waves = int(texts.count() / (self.calls_per_second * WAVE_SECONDS)) + 1
-        wave_no = F.pmod(F.xxhash64("scored_text"), F.lit(n_waves))
-        for wave in range(n_waves):
-            yield texts.where(wave_no == wave)
+        folder, wave_no = scratch_folder(spark, "waves"), F.pmod(F.hash("digest"), F.lit(n_waves))
+        by_partition(texts.withColumn("wave", wave_no), "wave").parquet(folder)
+        for wave in Files(spark).matching(f"{folder}/wave=*"):
+            yield spark.read.schema(texts.schema).parquet(wave)
 
     def _ask(self, texts: DataFrame) -> DataFrame:
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(min(cores, self.calls_per_second))
-        call = _calling(self.service, tasks / self.calls_per_second, self.attempts)
+        callers = min(self.concurrent_calls, texts.sparkSession.sparkContext.defaultParallelism)
+        interval = callers / self.calls_per_second
+        call = _calling(self.service, interval, self.attempts, self.back_off_seconds)
         request = self.request(F.col("scored_text")) if self.request else F.col("scored_text")
-        replies = texts.repartition(tasks).withColumn("outcome", call(request))
+        replies = texts.repartition(callers).withColumn("outcome", call(request))
 
         answer = F.btrim(F.get_json_object("outcome.reply", ANSWER_PATH), F.lit(" \t\n"))
         failure = F.concat(F.lit(FAILURE_PREFIX), F.coalesce("outcome.error", F.lit("no text")))
         return replies.select(
-            *texts.columns,
+            F.lit(self.name).alias("scored_by"),
+            "digest",
             F.coalesce(answer, failure).alias("impact"),
             answer.isNull().alias("failed"),
+            F.lit(time.time_ns()).alias("asked_at"),
         )
 
 
-def _calling(service: Service, interval: float, attempts: int) -> Callable[[Column], Column]:
+def _digest() -> Column:
+    return F.unhex(F.sha2("scored_text", 256)).alias("digest")
+
+
+def _calling(
+    service: Service, interval: float, attempts: int, back_off: float
+) -> Callable[[Column], Column]:
     """A column function that makes one call per row, ``interval`` seconds apart in each task."""
     outcome = pa.struct([("reply", pa.string()), ("error", pa.string())])
 
     def call(request: str, turns: Iterator[None]) -> tuple[bytes | None, bytes | None]:
-        for _ in range(attempts):
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(back_off * 2 ** (attempt - 1))
             next(turns)
             try:
                 return service(request).encode(), None
             except Exception as error:
                 message = str(error) or type(error).__name__
+                if isinstance(error, RefusedError):
+                    break
         return None, message.encode(errors="replace")
 
     def call_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,24 +1,35 @@
 """Scoring services: a hosted language model, and a word list for working offline."""
 
-import json
 import math
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from urllib.error import HTTPError
+from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.plans.news.scoring import Scorer, model_request
+from tickloom.operators.columns import compute_once
+from tickloom.plans.news.scoring import (
+    NOT_SCORABLE,
+    ImpactScorer,
+    RefusedError,
+    Scorer,
+    model_request,
+)
 
 ENDPOINT_SETTING = "spark.tickloom.scorer.endpoint"
 TOKEN_SETTING = "spark.tickloom.scorer.token"
 TOKEN_HEADER_SETTING = "spark.tickloom.scorer.tokenHeader"
 RATE_SETTING = "spark.tickloom.scorer.callsPerSecond"
+CONCURRENCY_SETTING = "spark.tickloom.scorer.concurrentCalls"
 
 HOSTED_CALLS_PER_SECOND = 0.2
+HOSTED_REPLY_SECONDS = 5
 HOSTED_ATTEMPTS = 3
+# The HTTP client errors that may pass: a timeout, and too many requests.
+_PASSING_STATUSES = (408, 429)
 
 _RISING = r"(?i)\b(?:rall(?:y|ies)|rebounds?|rises?|gains?|surges?|inflows?|inflation|tensions?)\b"
 _FALLING = r"(?i)\b(?:slumps?|slides?|drops?|falls?|retreats?|outflows?|hikes?|sell-?offs?)\b"
@@ -36,16 +47,42 @@ class HostedModel:
     def __call__(self, request: str) -> str:
         headers = {"Content-Type": "application/json", **self.headers}
         post = Request(self.endpoint, request.encode(), headers, method="POST")
-        with self.send(post, timeout=self.timeout_seconds) as reply:
-            return reply.read().decode()
-
-
-def word_list_service(text: str) -> str:
-    """Answer like a language model, from the number of rising and falling words in the text."""
-    rising, falling = (len(re.findall(words, text)) for words in (_RISING, _FALLING))
-    outlook = "haussier" if rising > falling else "baissier" if falling > rising else "neutre"
-    answer = f"Impact {outlook} (signaux de hausse : {rising}, de baisse : {falling})."
-    return json.dumps({"candidates": [{"content": {"parts": [{"text": answer}]}}]})
+        try:
+            with self.send(post, timeout=self.timeout_seconds) as reply:
+                return reply.read().decode()
+        except HTTPError as error:
+            if error.code < 500 and error.code not in _PASSING_STATUSES:
+                raise RefusedError(str(error)) from error
+            raise
+
+    @property
+    def name(self) -> str:
+        """The endpoint without any credential that its address may hold."""
+        address = urlsplit(self.endpoint)
+        return f"{address.hostname}{address.path}"
+
+
+class WordListScorer:
+    """Scoring by the number of rising and falling words, which makes no calls and needs no network."""
+
+    name = "word list"
+
+    def with_impact(self, articles: DataFrame, answers: str | None = None) -> DataFrame:
+        """Add ``impact``, ``failed`` and ``scored_by``. The answers are too cheap to be stored."""
+        text = F.col("scored_text")
+        counted = compute_once(
+            articles,
+            {"_up": F.regexp_count(text, F.lit(_RISING)), "_down": F.regexp_count(text, F.lit(_FALLING))},
+        )
+        up, down = F.col("_up"), F.col("_down")
+        outlook = F.when(up > down, "haussier").when(down > up, "baissier").otherwise("neutre")
+        answer = F.format_string("Impact %s (signaux de hausse : %d, de baisse : %d).", outlook, up, down)
+        return counted.select(
+            *articles.columns,
+            F.when(text.isNull(), NOT_SCORABLE).otherwise(answer).alias("impact"),
+            F.lit(False).alias("failed"),
+            F.lit(self.name).alias("scored_by"),
+        )
 
 
 def word_list_tone(text: Column) -> Column:
@@ -54,22 +91,22 @@ def word_list_tone(text: Column) -> Column:
     return F.signum(balance).cast("int")
 
 
-def offline_scorer(calls_per_second: float = math.inf) -> Scorer:
-    """Scoring by word list, which needs no network."""
-    return Scorer(word_list_service, calls_per_second)
-
-
-def hosted_scorer(model: HostedModel, calls_per_second: float = HOSTED_CALLS_PER_SECOND) -> Scorer:
-    """Scoring by a language model, within its rate limit."""
-    return Scorer(model, calls_per_second, request=model_request, attempts=HOSTED_ATTEMPTS)
+def hosted_scorer(
+    model: HostedModel,
+    calls_per_second: float = HOSTED_CALLS_PER_SECOND,
+    concurrent_calls: int | None = None,
+) -> Scorer:
+    """Scoring by a language model, by default with enough callers to use up its rate limit."""
+    callers = concurrent_calls or math.ceil(calls_per_second * HOSTED_REPLY_SECONDS)
+    return Scorer(model, calls_per_second, model_request, HOSTED_ATTEMPTS, model.name, callers)
 
 
-def configured_scorer(spark: SparkSession) -> Scorer:
+def configured_scorer(spark: SparkSession) -> ImpactScorer:
     """The hosted model that the session's settings name, or else the word list."""
-    endpoint, token, rate = (
-        spark.conf.get(name, None) for name in (ENDPOINT_SETTING, TOKEN_SETTING, RATE_SETTING)
-    )
+    names = ENDPOINT_SETTING, TOKEN_SETTING, RATE_SETTING, CONCURRENCY_SETTING
+    endpoint, token, rate, callers = (spark.conf.get(name, None) for name in names)
     if not endpoint:
-        return offline_scorer(float(rate or math.inf))
+        return WordListScorer()
     headers = {spark.conf.get(TOKEN_HEADER_SETTING, "Authorization"): token} if token else {}
-    return hosted_scorer(HostedModel(endpoint, headers), float(rate or HOSTED_CALLS_PER_SECOND))
+    model = HostedModel(endpoint, headers)
+    return hosted_scorer(model, float(rate or HOSTED_CALLS_PER_SECOND), int(callers or 0))

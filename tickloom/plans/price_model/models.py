@@ -1,5 +1,7 @@
 """Fitting, saving, loading and applying price models. A set of models is a table, one row each."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from tickloom.operators.least_squares import fit_per_group
 from tickloom.plans.price_model.features import HORIZON, N_LAGS, lagged_ticks, training_rows
 from tickloom.plans.ticks.indicators import TICK
 from tickloom.plans.tracking.registry import PRICE_EXPERIMENT, Registry, Training
+from tickloom.sources.files import Files
 from tickloom.sources.outputs import replace_output
+from tickloom.sources.tables import small_table
 
 MODEL_SCHEMA = (
     "run_id string, symbol string, fine_tune_month string, base_run_id string, n_rows bigint, "
     "intercept double, coefficients array<double>, rmse double"
 )
+_SAVED = "_SAVED"
 
 
 def fit_models(ticks: DataFrame, *within: str) -> DataFrame:
@@ -28,15 +33,18 @@ def save_models(
     data_source: str,
     month: Column | str | None = None,
     base_run_id: Column | str | None = None,
+    training_id: str | None = None,
 ) -> DataFrame:
     """Save fitted models, then record a run for each. Returns them as loaded from the registry.
 
     ``month`` (yyyy-MM) and ``base_run_id`` say which data a refit saw and which run it follows.
+    Under a ``training_id`` that was saved before, nothing is fitted or recorded a second time.
     """
-    training = Training(PRICE_EXPERIMENT)
+    training = Training(PRICE_EXPERIMENT, training_id or uuid.uuid4().hex)
     month, base_run_id = F.lit(month).cast("string"), F.lit(base_run_id).cast("string")
-    fits.select(
-        F.md5(F.concat_ws("/", F.lit(training.id), month, "symbol")).alias("run_id"),
+    of_model = F.substring(F.md5(F.concat_ws("/", month, "symbol")), 1, 16)
+    named = fits.select(
+        F.concat(F.lit(f"{training.id}-"), of_model).alias("run_id"),
         "symbol",
         month.alias("fine_tune_month"),
         base_run_id.alias("base_run_id"),
@@ -44,7 +52,11 @@ def save_models(
         "intercept",
         "coefficients",
         "rmse",
-    ).write.parquet(registry.models_folder(PRICE_EXPERIMENT, training.id))
+    )
+    files, folder = Files(registry.spark), registry.models_folder(PRICE_EXPERIMENT, training.id)
+    if not files.exists(f"{folder}/{_SAVED}"):
+        replace_output(named, folder)
+        files.write_line(f"{folder}/{_SAVED}", "")
 
     models = load_models(registry, training.id)
     shape = {"window_size": F.lit(str(N_LAGS)), "target_shift": F.lit(str(HORIZON))}
@@ -58,6 +70,16 @@ def load_models(registry: Registry, training_id: str = "") -> DataFrame:
     return reader.parquet(registry.models_folder(PRICE_EXPERIMENT, training_id))
 
 
+def models_behind(runs: DataFrame, registry: Registry) -> DataFrame:
+    """The saved models of the trainings that some runs came from; a run's id starts with that id."""
+    training_ids = runs.select(F.regexp_extract("run_id", r"^([0-9a-f]{32})-", 1)).distinct()
+    folders = (registry.models_folder(PRICE_EXPERIMENT, own) for (own,) in training_ids.collect() if own)
+    kept = list(filter(Files(registry.spark).exists, folders))
+    if not kept:
+        return small_table(registry.spark, [], MODEL_SCHEMA)
+    return registry.spark.read.schema(MODEL_SCHEMA).parquet(*kept)
+
+
 def with_forecast(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``forecast`` to the rows that have ``lags`` and whose symbol has one of ``models``."""
     weights = models.select("symbol", "intercept", "coefficients")

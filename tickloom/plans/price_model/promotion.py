@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.errors import NoDataError
-from tickloom.plans.price_model.models import fit_models, load_models, save_models
+from tickloom.operators.keyed import first_per_key
+from tickloom.plans.price_model.models import fit_models, models_behind, save_models
 from tickloom.plans.price_model.training import month_label
 from tickloom.plans.tracking.registry import NO_RUN, Registry, best_runs
 from tickloom.sources.files import Files
@@ -32,22 +34,36 @@ def retrain_and_promote(
 
     Returns the decision for every symbol with a run and for each ``symbol`` in ``also_report``.
     """
-    bases = materialise(_best(registry, "base_run_id", "base_rmse"), "base-runs")
+    best = best_runs(registry.runs.read()).select("symbol", "best_run_id", "best_rmse")
+    bases = materialise(best.toDF("symbol", "base_run_id", "base_rmse"), "base-runs")
 
     fits = fit_models(read_month(registry.spark, lake, year, month)).join(bases, "symbol", "left")
     base_run_id = F.coalesce("base_run_id", F.lit(NO_RUN))
     refits = save_models(fits, registry, "lake", month_label(year, month), base_run_id)
 
-    if registry.runs.read().isEmpty():
+    # The refits are the newest runs, so they win ties, and the registry need not be read again.
+    rivals = bases.selectExpr("symbol", "base_rmse AS rmse", "1 AS age", "base_run_id AS run_id")
+    rivals = rivals.union(refits.selectExpr("symbol", "rmse", "0", "run_id"))
+    if rivals.isEmpty():
         raise NoDataError("there is no run to select from")
-    winners = _best(registry, "run_id", "rmse").dropna(subset="rmse")
-    deployed = _deploy(winners, registry, f"{deployments}/{now:%Y%m%dT%H%M%S%f}")
+    winners = first_per_key(rivals.dropna(subset="rmse"), ["symbol"], ["rmse", "age"])
+    # A run whose model was not kept is deployed as its id alone.
+    weights = models_behind(rivals, registry).select("run_id", "intercept", "coefficients")
+    deployed = deploy(winners.join(weights, "run_id", "left"), deployments, now)
 
     if also_report is not None:
         bases = bases.join(also_report.select("symbol").distinct(), "symbol", "full")
     return _decisions(bases, refits, deployed)
 
 
+def deploy(winners: DataFrame, deployments: str, now: datetime) -> DataFrame:
+    """Store one model per symbol in a folder named ``now``, mark it complete and read it back."""
+    spark, folder = winners.sparkSession, f"{deployments}/{now:%Y%m%dT%H%M%S%f}"
+    winners.select(StructType.fromDDL(_DEPLOYMENT).names).write.parquet(folder)
+    Files(spark).write_line(f"{folder}/{_READY}", "")
+    return spark.read.schema(_DEPLOYMENT).parquet(folder)
+
+
 def deployed_models(spark: SparkSession, deployments: str) -> DataFrame:
     """The loadable models of the newest complete deployment."""
     markers = Files(spark).matching(f"{deployments}/*/{_READY}")
@@ -57,19 +73,6 @@ def deployed_models(spark: SparkSession, deployments: str) -> DataFrame:
     return newest.where(F.col("coefficients").isNotNull())
 
 
-def _best(registry: Registry, run_id: str, rmse: str) -> DataFrame:
-    best = best_runs(registry.runs.read()).select("symbol", "best_run_id", "best_rmse")
-    return best.toDF("symbol", run_id, rmse)
-
-
-def _deploy(winners: DataFrame, registry: Registry, folder: str) -> DataFrame:
-    """A run whose model was not kept is deployed as its id alone."""
-    weights = load_models(registry).select("run_id", "intercept", "coefficients")
-    winners.join(weights, "run_id", "left").write.parquet(folder)
-    Files(registry.spark).write_line(f"{folder}/{_READY}", "")
-    return registry.spark.read.schema(_DEPLOYMENT).parquet(folder)
-
-
 def _decisions(bases: DataFrame, refits: DataFrame, deployed: DataFrame) -> DataFrame:
     new = refits.selectExpr("symbol", "run_id AS new_run_id", "rmse AS new_rmse")
     promoted = (

@@ -1,6 +1,6 @@
 """The training jobs: a first fit on the whole history and the monthly refit on the lake."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,7 @@ from tickloom.plans.price_model.models import fit_models, save_models
 from tickloom.plans.tracking.registry import NO_RUN, Registry
 from tickloom.sources.csv_files import csv_reader, read_header
 from tickloom.sources.files import Files
+from tickloom.sources.provider_csv import ProviderCsv
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.tick_lake import read_month
 from tickloom.sources.workspace import materialise
@@ -29,6 +30,16 @@ def train_from_csv(folder: str, registry: Registry) -> DataFrame:
     return save_models(fit_models(ticks), registry, data_source="csv")
 
 
+def train_from_export(export: ProviderCsv, registry: Registry) -> DataFrame:
+    """Fit every symbol on tick files under a provider's headers; returns the saved models."""
+    return save_models(fit_models(exported_ticks(registry.spark, export)), registry, "csv")
+
+
+def exported_ticks(spark: SparkSession, export: ProviderCsv) -> DataFrame:
+    """A provider's ticks, parsed once. Those without a symbol form the series of the empty one."""
+    return materialise(export.read(spark, "price_ticks").fillna({"symbol": ""}), "ticks")
+
+
 def refit_month(
     lake: str, year: int, month: int, registry: Registry, base_run_id: str = NO_RUN
 ) -> DataFrame:

@@ -26,7 +26,7 @@ RUNS = Layout(
 ENTRIES = Layout(
     "run_id string, name string, step int, kind string, text_value string, number_value double",
     ("run_id", "name", "step"),
-    hashed("run_id"),
+    hashed("run_id", buckets=8),
 )
 
 _PARAMETER_COLUMNS = ("window_size", "target_shift", "fine_tune_month")

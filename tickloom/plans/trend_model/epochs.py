@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.shards import Blocks, Shards
+from tickloom.operators.shards import Shards
 from tickloom.plans.trend_model.features import FEATURES, SEQUENCE_MONTHS
 
 EPOCHS = 50
@@ -35,10 +35,10 @@ class Examples(NamedTuple):
         return tuple(cls(part[:, 3:], part[:, 1], part[:, 2]) for part in parts)
 
 
-def shard(training: DataFrame) -> Shards:
+def shard(training: DataFrame, n_tasks: int | None = None) -> Shards:
     """Spread a training set over the cluster, in the layout that :class:`Examples` reads."""
     heading = F.array(F.col("fits").cast("double"), "label", "weight")
-    return Shards(training, ["symbol", "month_start"], F.concat(heading, "features"))
+    return Shards(training, ["symbol", "month_start"], F.concat(heading, "features"), n_tasks=n_tasks)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -70,20 +70,18 @@ def descend(training: DataFrame, epochs: int = EPOCHS, step_size: float = STEP_S
     return curve
 
 
-def _measure(model: np.ndarray, blocks: Blocks) -> np.ndarray:
+def _measure(model: np.ndarray, block: np.ndarray) -> np.ndarray:
     coefficients, intercept = model[:-1], model[-1]
-    sums = np.zeros(4 + len(model))
-    for fitting, validation in map(Examples.split, blocks):
-        logits = fitting.features @ coefficients + intercept
-        slopes = fitting.weights * (sigmoid(logits) - fitting.labels)
-        sums += np.hstack(
-            [
-                len(fitting.labels),
-                fitting.weights @ log_loss(logits, fitting.labels),
-                len(validation.labels),
-                log_loss(validation.features @ coefficients + intercept, validation.labels).sum(),
-                slopes @ fitting.features,
-                slopes.sum(),
-            ]
-        )
-    return sums
+    fitting, validation = Examples.split(block)
+    logits = fitting.features @ coefficients + intercept
+    slopes = fitting.weights * (sigmoid(logits) - fitting.labels)
+    return np.hstack(
+        [
+            len(fitting.labels),
+            fitting.weights @ log_loss(logits, fitting.labels),
+            len(validation.labels),
+            log_loss(validation.features @ coefficients + intercept, validation.labels).sum(),
+            slopes @ fitting.features,
+            slopes.sum(),
+        ]
+    )

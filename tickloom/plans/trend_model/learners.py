@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.shards import Blocks
+from tickloom.operators.shards import SHARD_ROWS
 from tickloom.plans.trend_model.epochs import EPOCHS, Curve, Examples, log_loss, shard, sigmoid
 from tickloom.plans.trend_model.features import FEATURES
 from tickloom.plans.trend_model.lstm import Network
@@ -70,7 +70,8 @@ class RecurrentClassifier:
 
     In an epoch every shard runs Adam over its own sequences in mini-batches, starting from the
     common weights; the results are then averaged by shard size. Only weights travel, and an
-    epoch is an ordinary Spark job whose tasks can be retried.
+    epoch is an ordinary Spark job whose tasks can be retried. Shards have a fixed size, so the
+    model is the same on any cluster.
     """
 
     name: ClassVar[str] = "recurrent"
@@ -83,17 +84,22 @@ class RecurrentClassifier:
     def parameters(self) -> dict:
         """What a run records about the training."""
         epochs = len(self.curve.train_loss)
-        return {**asdict(self.network), "batch_size": BATCH_SIZE, "epochs": epochs}
+        schedule = {"batch_size": BATCH_SIZE, "shard_rows": SHARD_ROWS, "epochs": epochs}
+        return asdict(self.network) | schedule
 
     @classmethod
     def fit(
-        cls, training: DataFrame, network: Network = TREND_NETWORK, epochs: int = EPOCHS
+        cls,
+        training: DataFrame,
+        network: Network = TREND_NETWORK,
+        epochs: int = EPOCHS,
+        n_tasks: int | None = None,
     ) -> Self:
         """Fit on the sequences marked ``fits`` and validate on the others after every epoch."""
         weights = network.initial_weights(np.random.default_rng(0))
         state = np.stack([weights, 0 * weights, 0 * weights]).astype(np.float32)
         steps, curve = 0.0, Curve([], [])
-        with shard(training) as shards:
+        with shard(training, n_tasks) as shards:
             # A pass first validates the weights of the epoch before it; the last one only that.
             for epoch in range(epochs + 1):
                 sums = shards.total(partial(_train_shard, network, state, steps, epoch < epochs))
@@ -135,27 +141,26 @@ LEARNERS = {learner.name: learner for learner in (LogisticClassifier, RecurrentC
 
 
 def _train_shard(
-    network: Network, start: np.ndarray, steps: float, learns: bool, blocks: Blocks
+    network: Network, start: np.ndarray, steps: float, learns: bool, block: np.ndarray
 ) -> np.ndarray:
     """One shard's epoch. ``start`` holds the weights and Adam's two running means."""
     state = start.copy()
     weights, mean, square = state
     # Seeded by the training's progress, so a retried task repeats itself and no epoch does.
     random = np.random.default_rng(round(steps))
-    n_val = val_loss = n_fit = loss = 0
-    for fitting, validation in map(Examples.split, blocks):
-        n_val += len(validation.labels)
-        val_loss += log_loss(network.logits(start[0], validation.features), validation.labels).sum()
-        order = random.permutation(len(fitting.labels) if learns else 0)
-        for first in range(0, len(order), BATCH_SIZE):
-            chosen = order[first : first + BATCH_SIZE]
-            batch = Examples(*(values[chosen] for values in fitting))
-            batch_loss, gradient = network.loss_and_gradient(weights, batch, random)
-            steps += 1
-            mean += (1 - MEAN_DECAY) * (gradient - mean)
-            square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-            rate = LEARNING_RATE * (1 - SQUARE_DECAY**steps) ** 0.5 / (1 - MEAN_DECAY**steps)
-            weights -= rate * mean / (np.sqrt(square) + EPSILON)
-            n_fit += len(chosen)
-            loss += len(chosen) * batch_loss
-    return np.hstack([n_val, val_loss, n_fit, loss, n_fit * steps, n_fit * state.ravel()])
+    fitting, validation = Examples.split(block)
+    val_losses = log_loss(network.logits(weights, validation.features), validation.labels)
+    n_fit, loss = len(fitting.labels) if learns else 0, 0.0
+    order = random.permutation(n_fit)
+    for first in range(0, n_fit, BATCH_SIZE):
+        chosen = order[first : first + BATCH_SIZE]
+        batch = Examples(*(values[chosen] for values in fitting))
+        batch_loss, gradient = network.loss_and_gradient(weights, batch, random)
+        steps += 1
+        mean += (1 - MEAN_DECAY) * (gradient - mean)
+        square += (1 - SQUARE_DECAY) * (gradient**2 - square)
+        rate = LEARNING_RATE * (1 - SQUARE_DECAY**steps) ** 0.5 / (1 - MEAN_DECAY**steps)
+        weights -= rate * mean / (np.sqrt(square) + EPSILON)
+        loss += len(chosen) * batch_loss
+    figures = len(val_losses), val_losses.sum(), n_fit, loss, n_fit * steps
+    return np.hstack([*figures, n_fit * state.ravel().astype(np.float64)])

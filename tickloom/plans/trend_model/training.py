@@ -84,9 +84,10 @@ def train_trend_model(
     months = materialise(features.monthly_features(history), "months")
     labelled = features.labelled(months)
     scaler = features.fit_scaler(features.training_months(labelled) if strict_scaling else labelled)
+    scaled = features.scaled(labelled, scaler if strict_scaling else None)
     sequences, _ = run_together(
         registry.spark,
-        lambda: materialise(features.sequences(features.scaled(labelled, scaler)), "sequences"),
+        lambda: materialise(features.sequences(scaled), "sequences"),
         lambda: _too_short(months).write.parquet(f"{folder}/skipped_symbols"),
     )
     training_set = features.training_set(sequences)
@@ -140,6 +141,7 @@ def _evaluate(classifier: Classifier, sequences: DataFrame) -> tuple[DataFrame,
     scored = classifier.with_probability(sequences).select(
         "symbol", "month_start", "split", "label", "probability", predicted.alias("predicted")
     )
+    scored = materialise(scored, "scored-sequences")
     is_right = (F.col("predicted") == F.col("label")).cast("int")
     accuracy = dict(scored.groupBy("split").agg(F.avg(is_right)).collect())
     of_split = F.when(F.col("split") == "train", accuracy["train"]).otherwise(accuracy["test"])

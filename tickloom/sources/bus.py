@@ -4,9 +4,8 @@ Both give a stream of ``msg_id``, ``topic``, ``msg_key``, ``arrived_at`` and ``p
 publish rows of ``msg_key`` and ``payload``.
 """
 
-import time
-from dataclasses import dataclass
-from typing import Literal, Self
+from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import from_epoch_millis, time_literal, utc_now
 from tickloom.sources.files import Files
 from tickloom.sources.outputs import appending
-from tickloom.sources.tables import stream_files
+from tickloom.sources.tables import BATCH_BYTES, stream_files
 
 PRICE_TOPIC = "prices"
 NEWS_TOPIC = "news"
@@ -30,6 +29,12 @@ class KafkaBus:
 
     servers: str
     messages_per_batch: int = 50_000_000
+    # Whether messages that expired while a stream was stopped keep it from resuming.
+    fail_on_data_loss: bool = False
+
+    def in_order(self) -> "KafkaBus":
+        """This bus, which already delivers each key's messages in order."""
+        return self
 
     def subscribe(
         self, spark: SparkSession, topic: str, start: Start = "earliest", checkpoint: str = ""
@@ -44,12 +49,12 @@ class KafkaBus:
         writer.option("kafka.bootstrap.servers", self.servers).save()
 
     def read_options(self, topic: str, start: Start) -> dict[str, str]:
-        """Messages that expired while a stream was stopped do not keep it from resuming."""
+        """The options of Spark's Kafka source."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": topic,
             "startingOffsets": start,
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
         }
 
@@ -79,24 +84,17 @@ class FolderBus:
     """Messages in Parquet files, for archives, backfills and work without a broker."""
 
     path: str
-    files_per_batch: int | None = None
-
-    @classmethod
-    def replaying(cls, archive: DataFrame, path: str, files_per_batch: int | None = None) -> Self:
-        """A new bus that delivers archived messages in ``msg_id`` order from batch to batch."""
-        archive.repartitionByRange("msg_id").write.parquet(path)
-        # A file stream takes the oldest file first, and tasks finish in any order.
-        files = Files(archive.sparkSession)
-        segments = files.matching(f"{path}/*.parquet")
-        for second, segment in enumerate(segments, start=int(time.time()) - len(segments)):
-            files.set_modified(segment, second * 1000)
-        return cls(path, files_per_batch)
+    batch_bytes: int | None = BATCH_BYTES
+
+    def in_order(self) -> "FolderBus":
+        """This bus, with each batch taking all waiting files, whose order then plays no part."""
+        return replace(self, batch_bytes=None)
 
     def subscribe(
         self, spark: SparkSession, topic: str, start: Start = "earliest", checkpoint: str = ""
     ) -> DataFrame:
         """The topic as a stream. 'latest' is noted in ``checkpoint`` so that restarts keep it."""
-        messages = stream_files(spark, self.path, "bus_messages", self.files_per_batch)
+        messages = stream_files(spark, self.path, "bus_messages", self.batch_bytes)
         if start == "latest":
             messages = messages.where(F.col("msg_id") >= self._first_new_id(spark, checkpoint))
         return messages.where(F.col("topic") == topic)
@@ -134,7 +132,9 @@ class FolderBus:
 Bus = KafkaBus | FolderBus
 
 
-def open_bus(address: str) -> Bus:
+def open_bus(address: str, fail_on_data_loss: bool = False) -> Bus:
     """``kafka://host:port,...`` names a cluster; anything else is a folder."""
     servers = address.removeprefix("kafka://")
-    return FolderBus(address) if servers == address else KafkaBus(servers)
+    if servers == address:
+        return FolderBus(address)
+    return KafkaBus(servers, fail_on_data_loss=fail_on_data_loss)

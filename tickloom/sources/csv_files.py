@@ -34,17 +34,21 @@ def write_csv(writer: DataFrameWriter, path: str) -> None:
 def read_header(files: Files, folder: str) -> tuple[str, ...]:
     """The column names of a folder of CSV files, none if it has no such file."""
     path = files.first_matching(f"{folder}/*.csv")
-    line = files.first_line(path).removeprefix("\N{BYTE ORDER MARK}") if path else ""
-    return tuple(next(csv.reader([line])))
+    return file_header(files, path) if path else ()
 
 
-def csv_reader(spark: SparkSession, header: Sequence[str], schema: str) -> DataFrameReader:
+def file_header(files: Files, path: str) -> tuple[str, ...]:
+    """The column names of one CSV file."""
+    return tuple(next(csv.reader([files.first_line(path).removeprefix("\N{BYTE ORDER MARK}")])))
+
+
+def csv_reader(spark: SparkSession, header: Sequence[str], schema: str = "") -> DataFrameReader:
     """A reader for files that share ``header``, giving its columns their declared types by name.
 
     Spark applies a schema by position, so it is put in the header's order. A file with another
     header fails the read instead of having its columns mixed up.
     """
-    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
     fields = [StructField(name, types.get(name, StringType())) for name in header]
     reader = spark.read.schema(StructType(fields))
     return reader.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)

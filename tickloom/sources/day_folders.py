@@ -1,5 +1,7 @@
 """The folder layout ``year=2025/month=4/day=1``: numbers, without zero padding."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,26 @@ def day_folders(time: Column) -> dict[str, Column]:
     return {"year": F.year(time), "month": F.month(time), "day": F.dayofmonth(time)}
 
 
+def day_folder(day: date) -> str:
+    """The folder of one day."""
+    return f"year={day.year}/month={day.month}/day={day.day}"
+
+
+def each_day(first: date, last: date) -> list[date]:
+    """The days of a range, both ends included."""
+    return [date.fromordinal(day) for day in range(first.toordinal(), last.toordinal() + 1)]
+
+
+def folders_covering(first: date, last: date) -> list[str]:
+    """The fewest folders that hold exactly a range of days: whole months, and days at its ends."""
+    ends = {(day.year, day.month) for day in (first, last)}
+    folders = (
+        day_folder(day) if (day.year, day.month) in ends else day_folder(day).rpartition("/")[0]
+        for day in each_day(first, last)
+    )
+    return list(dict.fromkeys(folders))
+
+
 def folder_date() -> Column:
     """The day of a row's partition. Conditions on it decide which folders are read."""
     return F.make_date(*DAY_FOLDERS)

@@ -1,7 +1,10 @@
 """Looking at folders through Hadoop's file system, so that any location Spark can read works."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,11 @@ class Files:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def default_scratch(self) -> str:
+        """The folder that Hadoop's settings name for temporary data, on the default file system."""
+        system, location = self._locate(self._configuration.get("hadoop.tmp.dir"))
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         system, location = self._locate(path)
@@ -36,6 +44,23 @@ class Files:
         statuses = self._glob(pattern)
         return statuses[0].getPath().toString() if len(statuses) else None
 
+    def sizes(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The path and size of every file at or below a folder, hidden and empty ones included."""
+        system, location = self._locate(folder)
+        for status in system.listStatus(location):
+            path = status.getPath().toString()
+            yield from self.sizes(path) if status.isDirectory() else [(path, status.getLen())]
+
+    def parquet_shape(self, path: str) -> tuple[int, int] | None:
+        """The rows and columns that a Parquet file's footer states, if it can be read."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        try:
+            file = parquet.util.HadoopInputFile.fromPath(self._path_class(path), self._configuration)
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                return reader.getRecordCount(), reader.getFileMetaData().getSchema().getFieldCount()
+        except (Py4JJavaError, PySparkException):
+            return None
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         system, location = self._locate(path)
@@ -59,16 +84,6 @@ class Files:
         if not system.rename(draft, location):
             raise FileExistsError(path)
 
-    def blank(self, path: str) -> None:
-        """Make a marker file empty."""
-        system, location = self._locate(path)
-        system.create(location).close()
-
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        system, location = self._locate(path)
-        system.setTimes(location, epoch_millis, -1)
-
     def remove_own_folder(self, path: str) -> None:
         """Remove a working folder that the caller wrote itself during this run."""
         system, location = self._locate(path)

@@ -1,38 +1,39 @@
-"""Keyed tables kept as plain partitioned Parquet, which has no ``MERGE`` of its own.
+"""Keyed tables on plain Parquet, which has no ``MERGE`` of its own.
 
-A merge rewrites only the partitions that the incoming rows fall into. It first writes their new
-content to a staging folder and then lets Spark swap them in. A merge that stops before the staged
-copy is complete leaves the table as it was. One that stops later counts as done: readers take its
-partitions from the staged copy, and the next write completes the swap.
+Every kind of write, the first included, writes its rows once and then commits them in one step
+(see :mod:`tickloom.sources.commit_log`). A merge rewrites the partitions that the incoming rows
+fall into. An append rewrites nothing, apart from folding small appends into larger ones.
 
-A table has one writer at a time. Incoming rows are read twice, first to find their partitions,
-so they must come out the same both times.
+A table has one writer at a time. A merge reads the incoming rows more than once, first to find
+their partitions, so they must come out the same each time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import uuid
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.keyed import first_per_key
+from tickloom.errors import InputError
+from tickloom.operators.keyed import first_per_key, last_per_key
+from tickloom.sources.commit_log import DATA, PART, CommitLog, Version
 from tickloom.sources.files import Files
-from tickloom.sources.outputs import appending, require_replaceable
-from tickloom.sources.partitions import (
-    by_partition,
-    read_partitions,
-    replacing_all,
-    replacing_partitions,
-)
-
-HASH_PARTITIONS = 8
+from tickloom.sources.partitions import by_partition
+from tickloom.sources.tables import small_table
+
 # Each task can write a file to this many partitions; gathering them first is not worth a shuffle.
 FEW_PARTITIONS = 4
-# The column that a table's folders are named by.
-PART = "part"
+# This many appends of one generation become one of the next, so a row is rewritten a number of
+# times that grows with the logarithm of the number of appends.
+APPENDS_PER_COMPACTION = 8
+
+# Where a merge puts the rows that it replaced; no version ever names this partition.
+_REPLACED = -1
 
-_STAGING = "_staging"
+Parts = dict[str, dict[str, int]]
 
 
 @dataclass(frozen=True)
@@ -40,17 +41,25 @@ class Layout:
     """A table's columns, its key, and the number of the partition that a row belongs to.
 
     The number is a calendar period or a hash bucket, so a table has few of them, and it is the
-    same for all versions of a key.
+    same for all versions of a key. A table with a ``newest`` column takes changes as plain appends:
+    readers get each key's row with the greatest value there.
     """
 
     schema: str
     key: tuple[str, ...]
-    partition: Callable[[], Column]
+    partition: Callable[[], Column] | None = None
+    newest: str | None = None
 
 
-def hashed(*columns: str) -> Callable[[], Column]:
+def hashed(*columns: str, buckets: int) -> Callable[[], Column]:
     """The partition rule for keys that carry no time."""
-    return lambda: F.pmod(F.xxhash64(*columns), F.lit(HASH_PARTITIONS))
+    return lambda: F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored, keyed or plain Parquet."""
+    version = CommitLog(Files(spark), path).latest()
+    return _rows(spark, path, version).drop(PART) if version else spark.read.parquet(path)
 
 
 class KeyedTable:
@@ -60,47 +69,42 @@ class KeyedTable:
         self.path = path
         self.layout = layout
         self._spark = spark
-        self._stored_schema = f"{layout.schema}, {PART} bigint"
-        self._fields = StructType.fromDDL(layout.schema).fields
-        self._staging = f"{path}/{_STAGING}"
-        self._staged_rows = f"{self._staging}/rows"
-        self._staged_count = f"{self._staged_rows}/_FILES"
         self._files = Files(spark)
         self._files.make_folder(path)
+        self._log = CommitLog(self._files, path)
 
-    def read(self) -> DataFrame:
-        """All rows as they are now. Read again after a write."""
-        rows = self._scan(self.path)
-        if self._has_stopped_merge():
-            staged = self._scan(self._staged_rows)
-            rows = staged.unionByName(rows.join(staged.select(PART).distinct(), PART, "left_anti"))
-        return rows.drop(PART)
+    def read(self, parts: Callable[[Column], Column] | None = None) -> DataFrame:
+        """The rows as they are now, on request only where the partition's number passes a test."""
+        rows = _rows(self._spark, self.path, self._version())
+        return (rows.where(parts(F.col(PART))) if parts else rows).drop(PART)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """For the table's writer: the stored rows of the partitions that ``rows`` fall into."""
-        self.finish_stopped_merge()
-        return self._read_folders(self._folders_of(rows) if self._has_rows() else [])
+        """The stored rows of the partitions that ``rows`` fall into."""
+        version = self._version()
+        return self._read_parts(version, self._parts_of(rows) if version.parts else [])
 
-    def upsert(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> None:
+    def upsert(self, rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
         """Insert new keys and replace the rows of known ones whole, nulls included.
 
         Of several rows for a key the first in the order ``prefer`` wins; without one, a repeated
         incoming key fails the merge. A stored row competes too, with nulls for columns that the
         table does not keep, and loses ties.
+
+        Returns the stored rows whose key came in, as they were; they last until the next write.
         """
         key = self.layout.key
 
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            both = stored.withColumn("_stored", F.lit(True)).unionByName(
-                incoming.withColumn("_stored", F.lit(False)), allowMissingColumns=True
-            )
+        def choose(matched: DataFrame) -> DataFrame:
             if not prefer:
-                n_incoming = F.count_if(~F.col("_stored")).over(Window.partitionBy(*key))
-                unique = F.assert_true(n_incoming <= 1, f"new rows repeat a key of {self.path}")
-                both = both.withColumn("_unique", unique).where(F.col("_unique").isNull())
+                n_rows = F.count("*").over(Window.partitionBy(*key))
+                unique = F.assert_true(n_rows == 1, f"new rows repeat a key of {self.path}")
+                return rows.withColumn("_unique", unique).where(F.col("_unique").isNull())
+            both = matched.withColumn("_stored", F.lit(True)).unionByName(
+                rows.withColumn("_stored", F.lit(False)), allowMissingColumns=True
+            )
             return first_per_key(both, key, [*prefer, "_stored"])
 
-        self._merge(rows, combine)
+        return self._merge(rows, choose)
 
     def accumulate(
         self, rows: DataFrame, folds: Mapping[str, Callable[[str], Column]], batch_id: int
@@ -112,79 +116,110 @@ class KeyedTable:
         """
         key = list(self.layout.key)
         totals = [fold(column).alias(column) for column, fold in folds.items()]
+        incoming = rows.groupBy(*key).agg(*totals)
         ahead = F.raise_error(f"{self.path} is ahead of its stream; was the checkpoint replaced?")
         last_batch = F.col("batch_id")
         has_batch = F.when(last_batch > batch_id, ahead).otherwise(last_batch == batch_id)
 
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            unseen = incoming.join(stored.where(has_batch), key, "left_anti")
-            both = stored.unionByName(unseen.withColumn("batch_id", F.lit(batch_id)))
+        def add_up(matched: DataFrame) -> DataFrame:
+            unseen = incoming.join(matched.where(has_batch), key, "left_anti")
+            both = matched.unionByName(unseen.withColumn("batch_id", F.lit(batch_id)))
             return both.groupBy(*key).agg(*totals, F.max("batch_id").alias("batch_id"))
 
-        self._merge(rows.groupBy(*key).agg(*totals), combine)
+        self._merge(incoming, add_up)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet, rewriting nothing. Keys must be unique."""
-        new = rows.join(self.read_around(rows), list(self.layout.key), "left_anti")
-        appending(by_partition(self._shaped(new), PART)).parquet(self.path)
+        """Append the rows whose key is not stored yet. Keys must be unique."""
+        self.append(rows.join(self.read_around(rows), list(self.layout.key), "left_anti"))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, computed once, without looking at the stored ones."""
+        version = self._commit(self._version(), self._write(self._shaped(rows)), dropped={})
+        generation = 0
+        while due := _due_for_compaction(version.parts, generation):
+            generation += 1
+            folded = _rows(self._spark, self.path, replace(version, parts=due))
+            version = self._commit(version, self._write(folded, generation), dropped=due)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole content, as they are, repeated keys included."""
-        require_replaceable(self._files, self.path, f"{PART}=*,{_STAGING}")
-        replacing_all(by_partition(self._shaped(rows), PART)).parquet(self.path)
-
-    def finish_stopped_merge(self) -> None:
-        """Complete the swap of a merge that stopped after staging, if there is one."""
-        if self._has_stopped_merge():
-            self._swap_in_staged_rows()
-            self._files.blank(self._staged_count)
-
-    def _merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        self.finish_stopped_merge()
-        if not self._has_rows():
-            first_rows = self._shaped(combine(self._read_folders([]), rows))
-            replacing_partitions(by_partition(first_rows, PART)).parquet(self.path)
-            return
-
-        folders = self._folders_of(rows)
-        merged = self._shaped(combine(self._read_folders(folders), rows))
-        is_few = len(folders) <= FEW_PARTITIONS
-        writer = merged.write.partitionBy(PART) if is_few else by_partition(merged, PART)
-        replacing_all(writer).parquet(self._staged_rows)
-        self._files.write_line(self._staged_count, self._count_staged_files())
-        self._swap_in_staged_rows()
-        self._files.remove_own_folder(self._staging)
-
-    def _swap_in_staged_rows(self) -> None:
-        writer = self._scan(self._staged_rows).write.partitionBy(PART)
-        replacing_partitions(writer).parquet(self.path)
-
-    def _has_stopped_merge(self) -> bool:
-        """The count also exposes a staged copy that a stop left half removed."""
-        if not self._files.exists(self._staged_count):
-            return False
-        return self._files.first_line(self._staged_count) == self._count_staged_files()
-
-    def _count_staged_files(self) -> str:
-        return str(self._files.count(f"{self._staged_rows}/{PART}=*/*.parquet"))
-
-    def _has_rows(self) -> bool:
-        return self._files.count(f"{self.path}/{PART}=*") > 0
-
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._stored_schema).parquet(path)
-
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        return [f"{PART}={n}" for (n,) in rows.select(self._partition()).distinct().collect()]
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        return read_partitions(self._spark, self.path, self._stored_schema, folders).drop(PART)
-
-    def _partition(self) -> Column:
-        return F.coalesce(self.layout.partition(), F.lit(0)).cast("bigint").alias(PART)
-
-    def _shaped(self, rows: DataFrame) -> DataFrame:
-        columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
-        return rows.select(*columns, self._partition())
+        version = self._version()
+        self._commit(version, self._write(self._shaped(rows)), dropped=version.parts)
+
+    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Stored rows whose key does not come in are copied past the join, without a sort."""
+        version, key = self._version(), list(self.layout.key)
+        parts = self._parts_of(rows) if version.parts else []
+        touched = {part: version.parts[part] for part in parts if part in version.parts}
+        stored = self._read_parts(version, touched)
+        if touched:
+            keys = rows.select(key).distinct().withColumn("_matched", F.lit(True))
+            stored = stored.join(keys.hint("shuffle_hash"), key, "left")
+            kept = self._shaped(stored, F.when(F.col("_matched"), _REPLACED))
+            merged = kept.union(self._shaped(combine(stored.where("_matched").drop("_matched"))))
+        else:
+            merged = self._shaped(combine(stored))
+
+        written = self._write(merged, gather=not 0 < len(parts) <= FEW_PARTITIONS)
+        replaced = replace(version, parts={str(_REPLACED): written.pop(str(_REPLACED), {})})
+        self._commit(version, written, dropped=touched)
+        self._log.adopt(replaced)
+        return self._read_parts(replaced, replaced.parts)
+
+    def _write(self, shaped: DataFrame, generation: int = 0, gather: bool = True) -> Parts:
+        name = uuid.uuid4().hex
+        folder = f"{self.path}/{DATA}/write={name}"
+        gather = gather and self.layout.partition is not None
+        (by_partition(shaped, PART) if gather else shaped.write.partitionBy(PART)).parquet(folder)
+        written = self._files.matching(f"{folder}/{PART}=*")
+        return {path.rpartition("=")[2]: {name: generation} for path in written}
+
+    def _commit(self, version: Version, added: Parts, dropped: Parts) -> Version:
+        parts = {}
+        for part in sorted(version.parts.keys() | added.keys()):
+            writes = version.parts.get(part, {}) | added.get(part, {})
+            if kept := {name: n for name, n in writes.items() if name not in dropped.get(part, ())}:
+                parts[part] = kept
+        self._log.publish(following := replace(version, parts=parts), previous=version)
+        return following
+
+    def _version(self) -> Version:
+        stored = self._log.latest()
+        if not stored and self._files.count(f"{self.path}/{PART}=*"):
+            raise InputError(f"{self.path} holds rows but no commits; load them into a new table")
+        schema, key, newest = self.layout.schema, list(self.layout.key), self.layout.newest
+        return Version(schema, key, newest, stored.parts if stored else {})
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return [str(number) for (number,) in rows.select(self._partition()).distinct().collect()]
+
+    def _read_parts(self, version: Version, parts: Collection[str]) -> DataFrame:
+        chosen = {part: writes for part, writes in version.parts.items() if part in parts}
+        return _rows(self._spark, self.path, replace(version, parts=chosen)).drop(PART)
+
+    def _partition(self, *overrides: Column) -> Column:
+        rules = [self.layout.partition()] if self.layout.partition else []
+        return F.coalesce(*overrides, *rules, F.lit(0)).cast("bigint").alias(PART)
+
+    def _shaped(self, rows: DataFrame, *partition: Column) -> DataFrame:
+        fields = StructType.fromDDL(self.layout.schema).fields
+        columns = (F.col(field.name).cast(field.dataType) for field in fields)
+        return rows.select(*columns, self._partition(*partition))
+
+
+def _rows(spark: SparkSession, path: str, version: Version) -> DataFrame:
+    schema = f"{version.schema}, {PART} bigint"
+    folders = [f"{path}/{folder}" for folder in sorted(version.folders())]
+    if not folders:
+        return small_table(spark, [], schema)
+    reader = spark.read.schema(f"{schema}, write string").option("basePath", f"{path}/{DATA}")
+    rows = reader.parquet(*folders).drop("write")
+    return last_per_key(rows, [PART, *version.key], [version.newest]) if version.newest else rows
+
+
+def _due_for_compaction(parts: Parts, generation: int) -> Parts:
+    return {
+        part: {name: generation for name, own in writes.items() if own == generation}
+        for part, writes in parts.items()
+        if Counter(writes.values())[generation] >= APPENDS_PER_COMPACTION
+    }

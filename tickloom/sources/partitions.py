@@ -9,16 +9,31 @@ from tickloom.sources.tables import small_table
 
 
 def read_partitions(
-    spark: SparkSession, root: str, schema: str, folders: Iterable[str]
+    spark: SparkSession, root: str, schema: str, folders: Iterable[str], file_format: str = "parquet"
 ) -> DataFrame:
-    """Read those of a Parquet table's partition ``folders`` that exist.
+    """Read those of a table's partition ``folders`` that exist.
 
     A filter would skip the other partitions too, but only after listing all their files.
     """
     paths = list(filter(Files(spark).exists, (f"{root}/{folder}" for folder in folders)))
     if not paths:
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    return spark.read.load(paths, file_format, schema, basePath=root, mode="FAILFAST")
+
+
+def empty_partitions(no_rows: DataFrame, folders: Iterable[str], file_format: str) -> None:
+    """Overwrite those of a job's own partition ``folders`` that exist with an empty table.
+
+    A partitioned write replaces only the partitions it has rows for; a rerun must also clear those
+    that it has none for any more.
+    """
+    for folder in filter(Files(no_rows.sparkSession).exists, folders):
+        no_rows.limit(0).write.save(folder, file_format, "overwrite", header=True)
+
+
+def values_of(rows: DataFrame, column: str) -> set:
+    """The distinct values of a partition column, which are few."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
 
 
 def by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:

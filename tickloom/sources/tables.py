@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.sources.files import Files
 
-BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+BATCH_BYTES = 32 * 1024**3
 
 _BARS = (
     "symbol string, bar_time timestamp_ntz, open_price double, high_price double, "
@@ -63,18 +63,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """An input table as a stream. A backlog is worked off in batches sized to the cluster."""
+    """An input table as a stream. A batch takes up to ``batch_bytes``, or else all that waits."""
     if Files(spark).is_file(path):
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

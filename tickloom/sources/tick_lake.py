@@ -4,11 +4,19 @@ A lake is filled either by the price stream or by :func:`store_ticks`. The strea
 the files it committed, and Spark reads no others from such a folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.errors import InputError, NoDataError
-from tickloom.sources.day_folders import DAY_FOLDERS, DAY_FOLDERS_SCHEMA, day_folders
+from tickloom.sources.day_folders import (
+    DAY_FOLDERS,
+    DAY_FOLDERS_SCHEMA,
+    day_folders,
+    folder_date,
+    folders_covering,
+)
 from tickloom.sources.files import Files
 from tickloom.sources.partitions import by_partition, read_partitions, replacing_partitions
 from tickloom.sources.tables import SCHEMAS
@@ -32,6 +40,13 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     return _with_tick_ids(spark.read.schema(_SCHEMA).parquet(lake))
 
 
+def read_days(spark: SparkSession, lake: str, first: date, last: date) -> DataFrame:
+    """The ticks of a range of days, listing no other folders. A stream's log spares any listing."""
+    if _is_streamed(Files(spark), lake):
+        return read_lake(spark, lake).where(folder_date().between(first, last))
+    return _with_tick_ids(read_partitions(spark, lake, _SCHEMA, folders_covering(first, last)))
+
+
 def read_month(spark: SparkSession, lake: str, year: int, month: int) -> DataFrame:
     """The ticks of one month, opening no other month's files."""
     files, folder = Files(spark), f"year={year}/month={month}"

@@ -1,6 +1,5 @@
 """Working folders on storage that every executor can reach and that outlives any of them."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,15 +15,15 @@ _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder the cluster names for checkpoints; only a local session may go without one."""
+    """The folder the cluster names for checkpoints, or else one on its default file system."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    folder = f"{Files(spark).default_scratch()}/tickloom"
+    if folder.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -4,6 +4,9 @@ A per-key state function would pull a busy symbol's whole batch through one task
 batch is put behind the last few ticks of its symbols and handled as an ordinary series. Those
 ticks alternate between two folders beside the checkpoint: a batch reads what the batch before it
 wrote and writes the other folder, so replaying it after a stop finds its input untouched.
+
+Within a batch messages may come in any order. One that is older than a tick of an earlier batch
+would change rows that are written already, so it fails the stream before anything is written.
 """
 
 from collections.abc import Callable
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.errors import InputError
 from tickloom.functions.rolling import LONG_AVERAGE_ROWS, moving_averages
 from tickloom.operators.concurrent import run_together
 from tickloom.operators.keyed import last_per_key
@@ -79,6 +83,7 @@ def _look_back(
         ticks = batch.selectExpr("*", f"{batch_id}L AS batch_id", "1L AS stands_for")
         if batch_id:
             earlier = spark.read.schema(_CARRIED).parquet(carried_by(batch_id - 1))
+            _require_newer(batch, earlier)
             ticks = ticks.unionByName(earlier, allowMissingColumns=True)
         results = compute(Series.of(ticks, ["symbol"], _ARRIVAL, before=reach))
         new = results.where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -92,6 +97,15 @@ def _look_back(
     return runner.each_batch(name, decode_ticks(messages), write)
 
 
+def _require_newer(batch: DataFrame, earlier: DataFrame) -> None:
+    oldest = batch.groupBy("symbol").agg(F.min("msg_id").alias("arrived"))
+    newest = earlier.groupBy("symbol").agg(F.max("msg_id").alias("written"))
+    if late := oldest.join(newest, "symbol").where("arrived <= written").first():
+        raise InputError(
+            f"messages are out of order: {late.arrived} of {late.symbol} came after {late.written}"
+        )
+
+
 def _last_ticks(ticks: DataFrame, reach: int) -> DataFrame:
     """The oldest tick that is kept also stands for all before it, so numbering goes on."""
     totals = ticks.groupBy("symbol").agg(F.sum("stands_for").alias("n_ticks"))

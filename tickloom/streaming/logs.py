@@ -1,20 +1,67 @@
 """Watching logs as they grow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.text import mentions
 from tickloom.plans.logs.scan import TROUBLE_WORDS
-from tickloom.sources.keyed_table import Layout, hashed
+from tickloom.sources.files import Files
+from tickloom.sources.keyed_table import Layout
+from tickloom.sources.log_tail import BLOCK_BYTES, tail_logs
+from tickloom.sources.outputs import replace_output
+from tickloom.sources.tables import small_table
+from tickloom.sources.workspace import materialise
 from tickloom.streaming.runner import Runner
 
 TROUBLE_COUNTS = Layout(
     "log_path string, keyword string, n_lines bigint, first_line_no bigint, last_line_no bigint, "
     "last_line_text string",
     ("log_path", "keyword"),
-    hashed("log_path"),
+    newest="n_lines",
 )
+ERROR_LINES = "log_path string, run_no int, line_pos bigint, line_text string"
+
+_LINE_COUNTS = "log_path string, n_lines bigint"
+
+
+def watch_log_files(
+    spark: SparkSession, folder: str, path: str, runner: Runner, block_bytes: int = BLOCK_BYTES
+) -> StreamingQuery:
+    """Append each new line of plain log files that mentions trouble, exactly once.
+
+    ``line_pos`` is its place in the file at the time, and ``run_no`` counts the watcher's starts.
+    An unfinished last line waits for its end, and an emptied file is read from its start again.
+    """
+    files, starts = Files(spark), f"{runner.checkpoint}/log-files-starts"
+    lines, run_no = tail_logs(spark, folder, block_bytes), files.count(f"{starts}/*.start") + 1
+    files.write_line(f"{starts}/{run_no}.start", "")
+    files.make_folder(path)
+
+    def counts_after(batch_id: int) -> str:
+        """The folders alternate, so a replayed batch finds its input untouched."""
+        return f"{runner.checkpoint}/log-files-line-counts/{batch_id % 2}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = small_table(session, [], _LINE_COUNTS)
+        if batch_id:
+            known = session.read.schema(_LINE_COUNTS).parquet(counts_after(batch_id - 1))
+        blocks = materialise(_with_lines_before(batch, known), "log-blocks")
+        matches = batch.where(mentions(F.col("line_text"), *TROUBLE_WORDS))
+        line_pos = (F.col("n_before") + F.col("line_in_block")).alias("line_pos")
+        found = matches.join(blocks, ["log_path", "block_start"])
+        found = found.select("log_path", F.lit(run_no).alias("run_no"), line_pos, "line_text")
+        replace_output(found, f"{path}/batch_id={batch_id}")
+        counts = blocks.groupBy("log_path").agg(F.max(F.col("n_before") + F.col("count")))
+        replace_output(known.join(blocks, "log_path", "left_anti").union(counts), counts_after(batch_id))
+
+    return runner.each_batch("log-files", lines, write)
+
+
+def read_error_lines(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`watch_log_files` has recorded so far."""
+    return spark.read.schema(ERROR_LINES).parquet(path).drop("batch_id")
 
 
 def stream_trouble_counts(lines: DataFrame, path: str, runner: Runner) -> StreamingQuery:
@@ -32,3 +79,13 @@ def stream_trouble_counts(lines: DataFrame, path: str, runner: Runner) -> Stream
         )
     )
     return runner.mirror("trouble-counts", counts, path, TROUBLE_COUNTS)
+
+
+def _with_lines_before(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Per block of the batch, its ``count`` of lines and ``n_before``, the lines above it."""
+    blocks = batch.groupBy("log_path", "is_restart", "block_start").count()
+    in_batch = F.sum("count").over(Window.partitionBy("log_path").orderBy("block_start"))
+    carried = F.coalesce(F.when(~F.col("is_restart"), F.col("n_lines")), F.lit(0))
+    return blocks.join(known, "log_path", "left").withColumn(
+        "n_before", carried + in_batch - F.col("count")
+    )

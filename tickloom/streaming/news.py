@@ -8,20 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.text import non_empty
 from tickloom.functions.times import date_key, parse_leading_day, parse_published_time, slot_of
-from tickloom.operators.keyed import join_lookup, last_per_key
+from tickloom.operators.keyed import last_per_key
 from tickloom.plans.news.pages import STORY_KEY, is_keyed
 from tickloom.plans.news.services import word_list_tone
 from tickloom.sources.keyed_table import KeyedTable, Layout
-from tickloom.sources.workspace import materialise
 from tickloom.streaming.messages import NEWS_FIELDS, decode_news
 from tickloom.streaming.runner import Runner
 
-# An id says nothing about time, so a row stays in the partition of the day its id first came.
 RAW_NEWS = Layout(
     "id string, msg_id bigint, title string, source string, published_at string, "
-    "description string, url string, ingestion_time string, stored_under date",
+    "description string, url string, ingestion_time string",
     ("id",),
-    lambda: date_key(F.col("stored_under")),
+    newest="msg_id",
 )
 STORIES = Layout(
     "published_at string, title string, first_message struct<msg_id bigint, source string, "
@@ -42,20 +40,16 @@ Tone = Callable[[Column], Column]
 def stream_raw_news(
     messages: DataFrame, path: str, rejects_path: str, runner: Runner
 ) -> list[StreamingQuery]:
-    """Keep the last message per id, and set those without an id aside."""
+    """Keep the last message per id, and set those without an id aside. A batch only appends."""
     news = decode_news(messages)
     has_id = non_empty(F.col("id")).isNotNull()
     reason = F.when(F.col("is_json"), "no_id").otherwise("not_json")
     rejected = news.where(~has_id).select("msg_id", "payload", reason.alias("reason"))
-    accepted = news.where(has_id).select("msg_id", "arrived_at", *NEWS_FIELDS)
+    accepted = news.where(has_id).select("msg_id", *NEWS_FIELDS)
 
     def write(batch: DataFrame, _: int) -> None:
-        table = KeyedTable(batch.sparkSession, path, RAW_NEWS)
         latest = last_per_key(batch, ["id"], ["msg_id"])
-        known = join_lookup(table.read().select("id", "stored_under"), latest.select("id"), "id")
-        home = F.coalesce("stored_under", F.col("arrived_at").cast("date"))
-        placed = latest.join(known, "id", "left").withColumn("stored_under", home)
-        table.upsert(materialise(placed, "raw-news"), prefer=[F.desc("msg_id")])
+        KeyedTable(batch.sparkSession, path, RAW_NEWS).append(latest)
 
     return [
         runner.each_batch("raw-news", accepted, write),

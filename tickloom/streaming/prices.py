@@ -8,7 +8,7 @@ from tickloom.functions.numbers import change_pct
 from tickloom.functions.times import date_key, slot_of
 from tickloom.operators.keyed import first_per_key
 from tickloom.sources.day_folders import DAY_FOLDERS, DAY_FOLDERS_SCHEMA, day_folders
-from tickloom.sources.keyed_table import KeyedTable, Layout, hashed
+from tickloom.sources.keyed_table import KeyedTable, Layout
 from tickloom.streaming.messages import PRICE_FIELDS, decode_prices, decode_quotes, decode_ticks
 from tickloom.streaming.runner import Runner
 
@@ -37,7 +37,7 @@ LATEST_QUOTES = Layout(
     "symbol string, n_ticks bigint, first_price double, last_time timestamp_ntz, "
     "last_price double, change_pct double",
     ("symbol",),
-    hashed("symbol"),
+    newest="n_ticks",
 )
 
 
@@ -78,23 +78,34 @@ def stream_live_feed(
 def stream_distinct_ticks(messages: DataFrame, path: str, runner: Runner) -> StreamingQuery:
     """Keep the first arrival per symbol and time. The table itself is the memory of repeats.
 
-    New ticks are appended. A day is rewritten only if a batch undercuts a stored ``msg_id``,
-    which a bus that delivers in order never does.
+    A batch is joined once, with the stored ticks of its own times, and its new ticks are appended.
+    A day is rewritten only if a batch undercuts a stored ``msg_id``, which a bus that delivers in
+    order never does.
     """
-    key = DISTINCT_TICKS.key
+    key = list(DISTINCT_TICKS.key)
 
     def write(ticks: DataFrame, _: int) -> None:
         table = KeyedTable(ticks.sparkSession, path, DISTINCT_TICKS)
-        firsts = first_per_key(ticks, key, ["msg_id"])
-        stored = table.read_around(ticks).select(*key, F.col("msg_id").alias("stored_id"))
-        if firsts.join(stored, list(key)).where("msg_id < stored_id").isEmpty():
-            table.insert_new(firsts)
+        stored = _stored_at_times_of(ticks, table).select(*key, F.col("msg_id").alias("stored_id"))
+        firsts = first_per_key(ticks, key, ["msg_id"]).join(stored, key, "left")
+        changes = materialise(firsts.where("stored_id IS NULL OR msg_id < stored_id"), "new-ticks")
+        if changes.where("stored_id IS NOT NULL").isEmpty():
+            table.append(changes)
         else:
-            table.upsert(firsts, prefer=[F.asc("msg_id")])
+            table.upsert(changes)
 
     return runner.each_batch("distinct-ticks", decode_ticks(messages), write)
 
 
+def _stored_at_times_of(ticks: DataFrame, table: KeyedTable) -> DataFrame:
+    """Only the batch's days are opened, and files outside its times are skipped by their bounds."""
+    time = F.col("tick_time")
+    bounds = (extreme(time).cast("string") for extreme in (F.min, F.max))
+    days, *ends = ticks.agg(F.collect_set(date_key(time)), *bounds).first()
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
+    return table.read(lambda day: day.isin(days)).where(time.between(first, last))
+
+
 def stream_bars(messages: DataFrame, path: str, runner: Runner) -> StreamingQuery:
     """Fold each tick, as a bar of its own, into the stored bar of its symbol and slot."""
     tick = F.struct("tick_time", "msg_id", "price")

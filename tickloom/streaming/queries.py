@@ -6,7 +6,6 @@ Each writes to a new working folder and returns the table that the stream left t
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_now
 from tickloom.plans.news.pages import articles
@@ -113,7 +112,7 @@ def news_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the news topic into the raw news table."""
     stream, (path, runner) = _topic(spark, data_dir, NEWS_TOPIC), _new_job(spark)
     wait_for(*news.stream_raw_news(stream, path, work_folder(spark, "rejects"), runner))
-    return KeyedTable(spark, path, news.RAW_NEWS).read().drop("stored_under")
+    return KeyedTable(spark, path, news.RAW_NEWS).read()
 
 
 def news_stream_distinct_stories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +142,7 @@ def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 
 def _prices_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = read_table(spark, data_dir, "bus_messages").where(F.col("topic") == PRICE_TOPIC)
-    return FolderBus.replaying(archive, work_folder(spark, "bus")).subscribe(spark, PRICE_TOPIC)
+    return FolderBus(table_path(data_dir, "bus_messages")).in_order().subscribe(spark, PRICE_TOPIC)
 
 
 def _new_job(spark: SparkSession) -> tuple[str, Runner]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.keyed_table import KeyedTable, Layout
-from tickloom.sources.workspace import scratch_folder, tidying_up
+from tickloom.sources.workspace import tidying_up
 
 BATCH_INTERVAL = "1 minute"
 _POLL_SECONDS = 5
@@ -43,21 +43,15 @@ class Runner:
         return self._start(name, rows.writeStream.foreachBatch(write_cached))
 
     def mirror(self, name: str, totals: DataFrame, path: str, layout: Layout) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregation by upserting the rows that change.
+        """Keep a table equal to a streaming aggregation by appending the rows that change.
 
-        They are written down first and merged in the job's own session. Reading them twice would
-        update the state store twice, and a stateful batch's session has adaptive execution off.
+        The layout's ``newest`` column must rise with every change; a replayed batch is then harmless.
         """
-        spark = totals.sparkSession
-        table = KeyedTable(spark, path, layout)
 
-        def upsert(changed: DataFrame, _: int) -> None:
-            with tidying_up(spark):
-                folder = scratch_folder(spark, name)
-                changed.write.parquet(folder)
-                table.upsert(spark.read.schema(changed.schema).parquet(folder))
+        def append(changed: DataFrame, _: int) -> None:
+            KeyedTable(changed.sparkSession, path, layout).append(changed)
 
-        return self._start(name, totals.writeStream.outputMode("update").foreachBatch(upsert))
+        return self._start(name, totals.writeStream.outputMode("update").foreachBatch(append))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": BATCH_INTERVAL} if self.continuous else {"availableNow": True}
