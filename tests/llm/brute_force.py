@@ -57,8 +57,12 @@ def unigram_rows(texts: dict[int, str | None], held_out: set[int]) -> list[dict]
 
 
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    name, value = "(password|passwd|secret|token|api_?key)", "([A-Za-z0-9+/_.=-]+)"
+    rules = [
+        ("assign", rf"""(?ai){name}["']?\x20*[:=]\x20*["']?{value}""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules

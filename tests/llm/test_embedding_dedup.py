@@ -11,8 +11,9 @@ from tickloom.sources.tables import small_table
 
 
 def embeddings(spark, vectors, ids=None, kind="float"):
-    rows = [(n, v, "extra", "extra") for n, v in zip(ids or range(len(vectors)), vectors, strict=True)]
-    return small_table(spark, rows, f"vec_id bigint, embedding array<{kind}>, id string, kept string")
+    rows = [(*row, "x", "x") for row in zip(ids or range(len(vectors)), vectors, strict=True)]
+    schema = f"vec_id bigint, embedding array<{kind}>, id string, kept string"
+    return small_table(spark, rows, schema)
 
 
 def all_pairs(points):
@@ -47,10 +48,11 @@ def test_a_crowd_of_copies_and_near_copies_is_counted_exactly(spark, no_broadcas
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
-    usable = [[1e300, 1e300], [1e-310, 1e-310], [1.0, 1.0], [1.0, 1.0], [1.0, 1.0, 0.0], [-1.0, -1.0]]
+    usable = [[1e300, 1e300], [1e-310, 1e-310], [1, 1], [1, 1], [1, 1, 0], [-1, -1]]
     ids = [*range(12), 20, 21, 22, 22, 23, 24, None]
     table = embeddings(spark, [*unusable, *usable, [1.0, 1.0]], ids, "double")
-    found = {n: (row["n_links"], row["component_id"]) for n, row in by_key(embedding_groups(table), "vec_id").items()}
+    groups = by_key(embedding_groups(table), "vec_id")
+    found = {n: (row["n_links"], row["component_id"]) for n, row in groups.items()}
     alone = {n: (0, n) for n in (*range(12), 23, 24)}
     assert found == alone | dict.fromkeys([20, 21, 22], (2, 20))
 

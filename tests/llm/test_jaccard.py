@@ -27,7 +27,8 @@ def expected_classes(texts, width, threshold):
         for words in map(lower_words, texts)
     ]
     pairs = combinations(range(len(sets)), 2)
-    summary = link_summary(len(sets), [(a, b) for a, b in pairs if is_similar(sets[a], sets[b], threshold)])
+    links = [(a, b) for a, b in pairs if is_similar(sets[a], sets[b], threshold)]
+    summary = link_summary(len(sets), links)
     return {n: {"doc_id": n, "n_shingles": len(own), **summary[n]} for n, own in enumerate(sets)}
 
 

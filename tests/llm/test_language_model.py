@@ -35,7 +35,8 @@ def test_windows_overlap_and_score_every_token_and_the_end_once(model):
     lengths = [0, 1, 4, 5, 6, 23]
     ids = np.arange(sum(lengths)) % N_IDS
     windows, offsets = model.windows(ids, offsets_of(lengths))
-    for text, own in zip(np.split(ids, np.cumsum(lengths)), np.split(windows, offsets[1:-1]), strict=False):
+    texts = np.split(ids, np.cumsum(lengths)[:-1])
+    for text, own in zip(texts, np.split(windows, offsets[1:-1]), strict=True):
         scored = own[:, -SMALL.stride :].ravel()
         assert scored[scored <= N_IDS].tolist() == [*text, N_IDS]
         assert (own[1:, : -SMALL.stride] == own[:-1, SMALL.stride :]).all()
@@ -69,7 +70,7 @@ def test_the_word_baseline_equals_brute_force_on_both_of_its_paths(spark, no_bro
     assert_same_rows(rows_of(unigram_scores(rows, frequent_words=25)), expected)
 
 
-def test_held_out_text_beats_its_reverse_however_the_corpus_is_partitioned(spark, vocabulary, setting):
+def test_held_out_text_beats_its_reverse_in_any_partitioning(spark, vocabulary, setting):
     texts = [prose(n, 250) for n in range(200)]
     docs = documents(spark, [*texts, *(text[::-1] for text in texts[190:]), *ODD_TEXTS])
 

@@ -9,7 +9,8 @@ from tickloom.sources.tables import small_table
 
 
 def write_tables(spark, folder, docs, labels):
-    docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    measured = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
+    measured.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -34,7 +34,7 @@ def test_limits_are_inclusive(spark):
 def test_frequent_lines_go_per_host_and_depleted_documents_are_rejected(spark, no_broadcasts):
     notice = prose("notice", 60)
     bodies = [prose(n, 59 if n == 1 else 80) for n in range(8)]
-    texts = [f"{notice.upper() if n % 2 else notice}  {n}\n\n{body}" for n, body in enumerate(bodies)]
+    texts = [f"{notice.upper() if n % 2 else notice}  {n}\n\n{bodies[n]}" for n in range(8)]
     texts[7] += f"\n{notice} 7" * 5
     docs = documents(spark, texts, sources=[None] * 5 + ["small"] * 3)
     found = by_key(judge_quality(docs, rules=Rules(max_line_documents=3)), "doc_id")
@@ -45,5 +45,6 @@ def test_frequent_lines_go_per_host_and_depleted_documents_are_rejected(spark, n
 
 def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(spark):
     texts = [f"{'menu' if n < 11 else 'rare' if n < 21 else ''}\n{prose(n, 9)}" for n in range(100)]
-    judged = judge_quality(documents(spark, texts, langs=["en"]), "lang", Rules(max_line_percent=10))
+    docs = documents(spark, texts, langs=["en"])
+    judged = judge_quality(docs, "lang", Rules(max_line_percent=10))
     assert by_key(judged.where("n_removed_lines > 0"), "doc_id").keys() == set(range(11))

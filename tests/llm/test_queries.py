@@ -54,11 +54,13 @@ def test_toxicity_scores_on_held_out_labels(spark, sample_dir):
 
 
 def test_jaccard_classes(spark, sample_dir):
-    assert_matches_sql(queries.jaccard_classes(spark, sample_dir), sql.SIMILARITY_CLASSES, sample_dir)
+    classes = queries.jaccard_classes(spark, sample_dir)
+    assert_matches_sql(classes, sql.SIMILARITY_CLASSES, sample_dir)
 
 
 def test_quality_verdicts(spark, sample_dir):
-    assert_matches_sql(queries.quality_verdicts(spark, sample_dir), sql.QUALITY_VERDICTS, sample_dir)
+    verdicts = queries.quality_verdicts(spark, sample_dir)
+    assert_matches_sql(verdicts, sql.QUALITY_VERDICTS, sample_dir)
 
 
 def test_source_mix(spark, sample_dir, texts):

@@ -30,7 +30,7 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, ledger, no_broadcast
             key: (chance.choice("ab"), chance.choice(["en", None]), chance.choice([None, 0, 5, 11]))
             for key in keys
         }
-        rows = [(n, source, lang, version, count) for (n, version), (source, lang, count) in batch.items()]
+        rows = [(n, *group, version, count) for (n, version), (*group, count) in batch.items()]
         assert ledger.commit(small_table(spark, rows + rows[:3], CHANGES), batch_id)
 
         standing |= batch
@@ -42,7 +42,9 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, ledger, no_broadcast
         assert totals(ledger) == {group: (n, n_tokens[group]) for group, n in n_documents.items()}
 
 
-def test_counted_documents_are_taken_back_by_id_and_replays_do_nothing(spark, ledger, vocabulary, library_ids):
+def test_counted_documents_are_taken_back_by_id_and_replays_do_nothing(
+    spark, ledger, vocabulary, library_ids
+):
     docs = documents(spark, [*ODD_TEXTS, "no id"], ["web"], [None], [*range(len(ODD_TEXTS)), None])
     ledger.commit(counted(docs, vocabulary), "load")
     n_tokens = sum(len(library_ids(text)) for text in ODD_TEXTS)
@@ -57,7 +59,8 @@ def test_a_stopped_commit_leaves_no_trace_and_can_be_repeated(spark, ledger, mon
         raise InterruptedError
 
     ledger.commit(small_table(spark, [], CHANGES), "empty")
-    rows = [(1, "a", "en", "v1", 7), (1, "a", "en", "v1", 3), (2, "a", "en", "v1", 9), (2, None, None, "v1", None)]
+    rows = [(1, "a", "en", "v1", 7), (1, "a", "en", "v1", 3)]
+    rows += [(2, "a", "en", "v1", 9), (2, None, None, "v1", None)]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Files, "write_line", stop)
         ledger.commit(small_table(spark, rows, CHANGES), 1)

@@ -67,7 +67,8 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
 def test_unlabelled_toxic_documents_go_and_all_others_stay(spark, no_broadcasts):
     docs = documents(spark, [*(insulting_if(n % 5 == 0, n) for n in range(500)), *ODD_TEXTS])
     rows = [(n, int(n % 5 == 0)) for n in range(350)]
-    kept = drop_toxic(docs, label_table(spark, [*rows, *rows[:9], (400, None), (None, 1), (999, 1)]))
+    rows += [*rows[:9], (400, None), (None, 1), (999, 1)]
+    kept = drop_toxic(docs, label_table(spark, rows))
     assert kept.columns == docs.columns
     expected = {n for n in range(500 + len(ODD_TEXTS)) if n % 5 or n >= 500}
     assert by_key(kept, "doc_id").keys() == expected

@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    has_several = F.min("parent") < F.max("parent")
-    return edges.groupBy("id").agg(F.min("parent").alias("lowest"), has_several.alias("has_several"))
+    lowest, highest = F.min("parent"), F.max("parent")
+    return edges.groupBy("id").agg(lowest.alias("lowest"), (lowest < highest).alias("has_several"))
 
 
 def _is_settled(lowest: DataFrame) -> bool:

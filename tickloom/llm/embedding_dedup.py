@@ -51,8 +51,8 @@ def embedding_groups(
     rows = with_copy_counts(rows, broadcast_if_few(copies))
 
     originals = rows.where(has_direction & (F.col("id") == F.col("original")))
-    vectors = originals.mapInArrow(_pack, "id bigint, n_copies bigint, dimension int, payload binary")
-    vectors = materialise(vectors, "vectors")
+    packed = "id bigint, n_copies bigint, dimension int, payload binary"
+    vectors = materialise(originals.mapInArrow(_pack, packed), "vectors")
     members = vectors.join(assign_cells(vectors, dtype, cells), "id")
     links = link_within_blocks(
         materialise(members.withColumn("tile_share", F.lit(1 / tile_vectors)), "cell-members"),

@@ -36,8 +36,8 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules())
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one) and ``n_repeat_words`` (words in a three-word window that occurs twice) describe
     the text as it came. ``base_failed`` marks one that is too short or too repetitive, which an
-    empty one is. ``text`` lacks the ``n_removed_lines`` boilerplate lines, with ``n_removed_words``.
-    A document is kept unless it failed or is depleted.
+    empty one is. ``text`` lacks the ``n_removed_lines`` of boilerplate, which held
+    ``n_removed_words``. A document is kept unless it failed or is depleted.
 
     Lines are compared lower-cased, by their words, with every number read as 0. Lines without
     words always stay. ``host`` names the column that groups documents; null is a host of its own.
@@ -112,7 +112,8 @@ def _sorted_windows(words: Column) -> Column:
     """Every three-word window with its position, equal windows side by side."""
 
     def window(third: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], third).alias("words"), at.alias("at"))
+        three = F.concat_ws(" ", words[at], words[at + 1], third)
+        return F.struct(three.alias("words"), at.alias("at"))
 
     return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window))
 

@@ -72,7 +72,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     return id_and_text(docs).mapInArrow(scan, schema)
 
 
-def redact_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+) -> DataFrame:
     """Every row with all its columns, each stretch of secrets in ``text`` replaced. Null stays."""
     grades, place = calibrate(docs, false_discovery_rate), docs.columns.index("text")
 

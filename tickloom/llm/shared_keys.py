@@ -48,7 +48,8 @@ def shared_occurrences(docs: DataFrame, keys_of: KeySource, n_keys: float) -> Da
         return (_pack(keys, n_buckets) for keys in keys_of(batches) if len(keys.key))
 
     packed = docs.mapInArrow(pack, "bucket bigint, records binary")
-    shared = materialise(packed.groupBy("bucket").applyInArrow(_find_shared, _SHARED), "shared-keys")
+    shared = packed.groupBy("bucket").applyInArrow(_find_shared, _SHARED)
+    shared = materialise(shared, "shared-keys")
     totals = shared.where("leads").select("key", "count", "first_id")
     followers = shared.where("count = 0").select("key", "doc_id", "detail").join(totals, "key")
     return shared.where(F.col("count") > 0).drop("leads").unionByName(followers)

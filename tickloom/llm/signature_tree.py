@@ -65,7 +65,9 @@ def _level_above(level: Level) -> Level:
     )
 
 
-def _may_reach(level: Level, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _may_reach(
+    level: Level, left: np.ndarray, right: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """Whether the greatest possible overlap suffices for the smallest sets that could hold it."""
     overlap = common_bits(level.bitmaps, left, right)
     overlap = np.minimum(overlap, np.minimum(level.largest[left], level.largest[right]))

@@ -51,7 +51,7 @@ def assign_cells(vectors: DataFrame, dtype: type, shape: Cells) -> DataFrame:
         sizes = placed.groupBy("cell").count()
         sizes = sizes.withColumn("n_children", F.least(n_children, F.lit(shape.branching)))
         blocks = _split_cells(placed.join(materialise(sizes, "cell-sizes"), "cell"), dtype, shape)
-        placed = vectors.join(blocks, "id").select("id", "payload", F.explode("blocks").alias("cell"))
+        placed = vectors.join(blocks, "id").selectExpr("id", "payload", "explode(blocks) AS cell")
     return blocks
 
 

@@ -63,7 +63,7 @@ class TextCnn:
         return _sigmoid(self._head(np.concatenate(pooled))[1].astype(np.float64))
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The embedding rows of each word, with blank words around every text, and their offsets."""
+        """Each word's embedding rows, with blank words around every text, and the offsets."""
         words = Words(texts, WHITE_SPACE + punctuation)
         n_words = np.diff(words.offsets)
         offsets = offsets_of(n_words + 2 * (_REACH - 1))
@@ -145,7 +145,7 @@ def fit(texts: pa.Array, labels: np.ndarray, prior: float, seed: int = 0) -> Tex
         chosen = random.integers(len(texts), size=BATCH_TEXTS)
         batch = [examples[number] for number in chosen]
         offsets = offsets_of([rows.shape[1] for rows in batch])
-        _, gradients = model.gradients(np.concatenate(batch, axis=1), offsets, labels[chosen], shift)
+        _, gradients = model.gradients(np.hstack(batch), offsets, labels[chosen], shift)
         optimiser.step(gradients, LEARNING_RATE * min(1, 2 - 2 * step / n_steps))
     return model
 

@@ -61,7 +61,7 @@ class Vocabulary:
         return self._merger.encode_to_numpy(text, allowed_special="all").astype(np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a batch of texts, flat, and their offsets. Each distinct word is merged once."""
+        """The ids of all texts, flat, and their offsets. Each distinct word is merged once."""
         data, text_offsets = flatten(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = self._opens_word(data[:-1], data[1:])
