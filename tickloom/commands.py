@@ -2,7 +2,9 @@
 
 ``tables`` is always a folder of input tables. ``column_maps`` is a JSON file that gives, per table,
 the ``columns`` and ``constants`` of a :class:`ProviderCsv`; those tables are then read from the CSV
-files in ``<tables>/<name>``. This is the only place where a job's day or month defaults to the clock.
+files in ``<tables>/<name>``.
+
+This is the only place where a job's day or month defaults to the clock.
 """
 
 import json

@@ -44,7 +44,8 @@ class Cutter:
     def cut(self, rows: DataFrame, measure: DataFrame, lengths: Lengths | None = None) -> DataFrame:
         """Add the columns PIECE and OVERLAP, unless no series in ``measure`` is too long."""
         if lengths is None:
-            lengths = measure.groupBy(*self.keys).count().agg(F.sum("count"), F.max("count")).first()
+            per_series = measure.groupBy(*self.keys).count()
+            lengths = per_series.agg(F.sum("count"), F.max("count")).first()
         total, longest = (n or 0 for n in lengths)
         piece_rows = _piece_rows(rows.sparkSession, total, longest)
         if longest <= piece_rows:

@@ -33,7 +33,8 @@ class Shards:
         n_shards = max(math.ceil(rows.count() / shard_rows), 1)
         self._n_tasks = n_tasks or min(n_shards, rows.sparkSession.sparkContext.defaultParallelism)
         self._blocks = (
-            rows.select(F.xxhash64(*key).alias("place"), values.cast("array<double>").alias("values"))
+            rows.select(F.xxhash64(*key), values.cast("array<double>"))
+            .toDF("place", "values")
             .withColumn("shard", F.pmod("place", F.lit(n_shards)))
             .groupBy("shard")
             .applyInArrow(_pack, "n_rows bigint, numbers binary")

@@ -23,7 +23,9 @@ from tickloom.sources.tables import small_table
 ZONE_FORMATS = {"raw": "csv", "processed": "parquet"}
 PREVIEW_ROWS = 5
 
-_LISTING = "zone string, dataset string, folder_date string, path string, n_bytes bigint, is_data boolean"
+_LISTING = (
+    "zone string, dataset string, folder_date string, path string, n_bytes bigint, is_data boolean"
+)
 _SHAPES = "path string, n_rows bigint, n_columns int"
 _PREVIEWS = "zone string, dataset string, path string, at int, row string"
 
@@ -61,7 +63,8 @@ def take_inventory(spark: SparkSession, lake: str, output: str) -> DataFrame:
         .otherwise("counted")
     )
     files = small_table(spark, listed, _LISTING).join(shapes, "path", "left")
-    files = files.withColumns({"status": status, "folder_date": F.col("folder_date").try_cast("date")})
+    folder_date = F.col("folder_date").try_cast("date")
+    files = files.withColumns({"status": status, "folder_date": folder_date})
     counted = replace_output(files.drop("is_data"), f"{output}/files").where("status = 'counted'")
     replace_output(_previews(counted), f"{output}/previews")
 
@@ -111,23 +114,31 @@ def _parquet_shapes(spark: SparkSession, folders: dict[str, list[str]]) -> Itera
         reader = reader.options(ignoreCorruptFiles=True, recursiveFileLookup=True)
         counts = reader.parquet(*_literally(paths)).groupBy("_metadata.file_path").count()
         n_rows = dict(counts.select(_listed_path(), "count").collect())
-        shapes = {path: (n_rows[path], width) if path in n_rows else files.parquet_shape(path) for path in paths}
-        yield small_table(spark, [(path, *shape) for path, shape in shapes.items() if shape], _SHAPES)
+        shapes = {path: files.parquet_shape(path) for path in paths if path not in n_rows}
+        shapes |= {path: (count, width) for path, count in n_rows.items()}
+        readable = [(path, *shape) for path, shape in shapes.items() if shape]
+        yield small_table(spark, readable, _SHAPES)
 
 
 def _previews(counted: DataFrame) -> DataFrame:
     spark, by_dataset = counted.sparkSession, ["zone", "dataset"]
-    previews, n_shown = small_table(spark, [], _PREVIEWS), defaultdict(int)
     firsts = first_per_key(counted.where("n_rows > 0"), by_dataset, ["path"], PREVIEW_ROWS)
-    for zone, dataset, path, n_rows in sorted(firsts.select(*by_dataset, "path", "n_rows").collect()):
-        if (shown := n_shown[zone, dataset]) < PREVIEW_ROWS:
-            n_shown[zone, dataset] += n_rows
-            reader = csv_reader(spark, file_header(Files(spark), path)) if zone == "raw" else spark.read
-            head = reader.load(_literally([path]), ZONE_FORMATS[zone]).limit(PREVIEW_ROWS - shown)
-            rows = head.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
-            listed = [(zone, dataset, path, at, row) for at, (row,) in enumerate(rows, shown)]
-            previews = previews.union(small_table(spark, listed, _PREVIEWS))
-    return previews
+    previews = defaultdict(list)
+    for zone, dataset, path in sorted(firsts.select(*by_dataset, "path").collect()):
+        shown = previews[zone, dataset]
+        if wanted := PREVIEW_ROWS - len(shown):
+            rows = enumerate(_first_rows(spark, path, wanted), len(shown))
+            shown += [(zone, dataset, path, at, row) for at, row in rows]
+    return small_table(spark, [row for shown in previews.values() for row in shown], _PREVIEWS)
+
+
+def _first_rows(spark: SparkSession, path: str, n: int) -> list[str]:
+    file_format = path.rpartition(".")[2]
+    is_csv = file_format == "csv"
+    reader = csv_reader(spark, file_header(Files(spark), path)) if is_csv else spark.read
+    head = reader.load(_literally([path]), file_format).limit(n)
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return [row for (row,) in head.select(as_json).collect()]
 
 
 def _literally(paths: list[str]) -> list[str]:

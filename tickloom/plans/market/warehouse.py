@@ -26,7 +26,7 @@ FACTS = Layout(
     SCHEMAS["warehouse_facts"], ("symbol", "date_id"), lambda: month_key(F.col("date_id"))
 )
 DATES = Layout(DATE_DIMENSION, ("date_id",), lambda: F.year("date_id"))
-# Every load numbers its rows from 1 again and so replaces nearly all keys; partitions would not help.
+# Every load numbers its rows from 1 and so replaces nearly all keys; partitions would not help.
 MARKETS = Layout(f"{MARKET_DIMENSION}, loaded_from date", ("symbol", "market_id"))
 
 

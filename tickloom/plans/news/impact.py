@@ -48,7 +48,9 @@ def run_news_days(
     table.upsert(scored, prefer=[F.desc("fetch_date")])
 
 
-def score_documents(files: DataFrame, rejects: str, table: KeyedTable, scorer: ImpactScorer) -> None:
+def score_documents(
+    files: DataFrame, rejects: str, table: KeyedTable, scorer: ImpactScorer
+) -> None:
     """Score the records of landed documents and store the impact, the last write winning.
 
     Corrupt bodies and records without a key are set aside under ``rejects``.

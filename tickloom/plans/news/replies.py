@@ -13,6 +13,7 @@ from tickloom.operators.json_text import with_object
 from tickloom.plans.news.landing import Days, NewsZone
 from tickloom.plans.news.pages import ARTICLE_FIELDS, is_ok
 from tickloom.sources.files import Files
+from tickloom.sources.partitions import values_of
 from tickloom.sources.tables import SCHEMAS, small_table
 from tickloom.sources.workspace import materialise
 
@@ -33,7 +34,8 @@ def read_replies(spark: SparkSession, folder: str) -> DataFrame:
     """
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     # Spark's scans leave out files of no bytes.
-    empty = [(path, "") for path, size in Files(spark).sizes(folder) if not size and _is_shown(path)]
+    sizes = Files(spark).sizes(folder)
+    empty = [(path, "") for path, size in sizes if not size and _is_shown(path)]
     files = texts.select(F.col("_metadata.file_path").alias("path"), "value").union(
         small_table(spark, empty, "path string, value string")
     )
@@ -45,7 +47,7 @@ def read_replies(spark: SparkSession, folder: str) -> DataFrame:
         midnight(F.regexp_extract(path, _DAY_IN_PATH, 1).try_cast("date")).alias("fetched_at"),
         "reply.status",
         "reply.message",
-        F.when(reply.isNotNull(), F.coalesce("reply.totalResults", F.lit(0))).alias("total_results"),
+        F.coalesce("reply.totalResults", F.when(reply.isNotNull(), 0)).alias("total_results"),
         reply["articles"].cast(articles).alias("articles"),
         F.when(reply.isNull(), F.col("value")).alias("corrupt_text"),
     )
@@ -62,7 +64,7 @@ def ingest_replies(spark: SparkSession, folder: str, zone: NewsZone) -> DataFram
     The zone keeps the text of corrupt files in its ``corrupt_replies`` report.
     """
     pages = read_replies(spark, folder).withColumn("fetch_date", F.col("fetched_at").cast("date"))
-    delivered = {day for (day,) in pages.select("fetch_date").distinct().collect()}
+    delivered = values_of(pages, "fetch_date")
     if not delivered:
         raise NoDataError(f"{folder} holds no reply")
     days = Days(min(delivered), max(delivered))

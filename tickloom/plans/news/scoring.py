@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import json_object, non_empty
+from tickloom.operators.keyed import last_per_key
 from tickloom.sources.files import Files
 from tickloom.sources.keyed_table import KeyedTable, Layout
 from tickloom.sources.partitions import by_partition
@@ -32,8 +33,7 @@ WAVE_SECONDS = 600
 
 ANSWERS = Layout(
     "scored_by string, digest binary, impact string, failed boolean, asked_at bigint",
-    ("scored_by", "digest"),
-    newest="asked_at",
+    ("scored_by", "digest", "asked_at"),
 )
 
 Service = Callable[[str], str]
@@ -116,24 +116,30 @@ class Scorer:
             F.when(is_blank, f"{FAILURE_PREFIX}no text").otherwise(F.col("impact")).alias("impact"),
             (F.col("failed") | is_blank).alias("failed"),
         )
-        scored = articles.select("*", _digest()).join(materialise(verdicts, "verdicts"), "digest", "left")
+        verdicts = materialise(verdicts, "verdicts")
+        scored = articles.select("*", _digest()).join(verdicts, "digest", "left")
         scored = scored.drop("digest").fillna({"impact": NOT_SCORABLE, "failed": False})
         return scored.withColumn("scored_by", F.lit(self.name))
 
     def _answer_all(self, articles: DataFrame, answers: str | None) -> DataFrame:
-        """Send each text without a good answer in the table ``answers`` once, and store the replies.
+        """The answers to these articles, asking once for each that the table ``answers`` lacks.
 
         Calls cost time and money, and asking again may give another answer. They are made in
         waves of a few minutes, each committed as it ends, so a stop wastes one wave at most.
         """
         spark = articles.sparkSession
         table = KeyedTable(spark, answers or scratch_folder(spark, "answers"), ANSWERS)
-        is_own = F.col("scored_by") == self.name
-        known = table.read().where(is_own & ~F.col("failed") & (F.col("impact") != ""))
         texts = articles.select("scored_text").dropna().distinct().select("*", _digest())
+
+        def stored() -> DataFrame:
+            own = table.read().where(F.col("scored_by") == self.name)
+            wanted = own.join(articles.select(_digest()).distinct(), "digest", "left_semi")
+            return last_per_key(wanted, ["digest"], ["asked_at"])
+
+        known = stored().where(~F.col("failed") & (F.col("impact") != ""))
         for wave in self._in_waves(texts.join(known, "digest", "left_anti")):
             table.append(self._ask(wave))
-        return table.read().where(is_own)
+        return stored()
 
     def _in_waves(self, texts: DataFrame) -> Iterator[DataFrame]:
         spark, texts = texts.sparkSession, materialise(texts, "texts")

@@ -31,6 +31,7 @@ HOSTED_ATTEMPTS = 3
 # The HTTP client errors that may pass: a timeout, and too many requests.
 _PASSING_STATUSES = (408, 429)
 
+_WORD_LIST_ANSWER = "Impact %s (signaux de hausse : %d, de baisse : %d)."
 _RISING = r"(?i)\b(?:rall(?:y|ies)|rebounds?|rises?|gains?|surges?|inflows?|inflation|tensions?)\b"
 _FALLING = r"(?i)\b(?:slumps?|slides?|drops?|falls?|retreats?|outflows?|hikes?|sell-?offs?)\b"
 
@@ -63,20 +64,18 @@ class HostedModel:
 
 
 class WordListScorer:
-    """Scoring by the number of rising and falling words, which makes no calls and needs no network."""
+    """Scoring by the number of rising and falling words, which needs no network."""
 
     name = "word list"
 
     def with_impact(self, articles: DataFrame, answers: str | None = None) -> DataFrame:
         """Add ``impact``, ``failed`` and ``scored_by``. The answers are too cheap to be stored."""
         text = F.col("scored_text")
-        counted = compute_once(
-            articles,
-            {"_up": F.regexp_count(text, F.lit(_RISING)), "_down": F.regexp_count(text, F.lit(_FALLING))},
-        )
+        rising, falling = (F.regexp_count(text, F.lit(words)) for words in (_RISING, _FALLING))
+        counted = compute_once(articles, {"_up": rising, "_down": falling})
         up, down = F.col("_up"), F.col("_down")
         outlook = F.when(up > down, "haussier").when(down > up, "baissier").otherwise("neutre")
-        answer = F.format_string("Impact %s (signaux de hausse : %d, de baisse : %d).", outlook, up, down)
+        answer = F.format_string(_WORD_LIST_ANSWER, outlook, up, down)
         return counted.select(
             *articles.columns,
             F.when(text.isNull(), NOT_SCORABLE).otherwise(answer).alias("impact"),

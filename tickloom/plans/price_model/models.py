@@ -13,6 +13,7 @@ from tickloom.plans.ticks.indicators import TICK
 from tickloom.plans.tracking.registry import PRICE_EXPERIMENT, Registry, Training
 from tickloom.sources.files import Files
 from tickloom.sources.outputs import replace_output
+from tickloom.sources.partitions import values_of
 from tickloom.sources.tables import small_table
 
 MODEL_SCHEMA = (
@@ -71,9 +72,10 @@ def load_models(registry: Registry, training_id: str = "") -> DataFrame:
 
 
 def models_behind(runs: DataFrame, registry: Registry) -> DataFrame:
-    """The saved models of the trainings that some runs came from; a run's id starts with that id."""
-    training_ids = runs.select(F.regexp_extract("run_id", r"^([0-9a-f]{32})-", 1)).distinct()
-    folders = (registry.models_folder(PRICE_EXPERIMENT, own) for (own,) in training_ids.collect() if own)
+    """The saved models of the trainings that some runs came from, as their ids tell."""
+    named = runs.select(F.regexp_extract("run_id", r"^([0-9a-f]{32})-", 1).alias("training_id"))
+    training_ids = values_of(named, "training_id") - {""}
+    folders = (registry.models_folder(PRICE_EXPERIMENT, own) for own in training_ids)
     kept = list(filter(Files(registry.spark).exists, folders))
     if not kept:
         return small_table(registry.spark, [], MODEL_SCHEMA)

@@ -38,7 +38,8 @@ class Examples(NamedTuple):
 def shard(training: DataFrame, n_tasks: int | None = None) -> Shards:
     """Spread a training set over the cluster, in the layout that :class:`Examples` reads."""
     heading = F.array(F.col("fits").cast("double"), "label", "weight")
-    return Shards(training, ["symbol", "month_start"], F.concat(heading, "features"), n_tasks=n_tasks)
+    values = F.concat(heading, "features")
+    return Shards(training, ["symbol", "month_start"], values, n_tasks=n_tasks)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

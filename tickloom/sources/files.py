@@ -53,9 +53,9 @@ class Files:
 
     def parquet_shape(self, path: str) -> tuple[int, int] | None:
         """The rows and columns that a Parquet file's footer states, if it can be read."""
-        parquet = self._jvm.org.apache.parquet.hadoop
+        parquet, location = self._jvm.org.apache.parquet.hadoop, self._path_class(path)
         try:
-            file = parquet.util.HadoopInputFile.fromPath(self._path_class(path), self._configuration)
+            file = parquet.util.HadoopInputFile.fromPath(location, self._configuration)
             with closing(parquet.ParquetFileReader.open(file)) as reader:
                 return reader.getRecordCount(), reader.getFileMetaData().getSchema().getFieldCount()
         except (Py4JJavaError, PySparkException):

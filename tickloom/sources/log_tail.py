@@ -23,7 +23,13 @@ BLOCK_BYTES = 16 << 20
 _HEAD_BYTES = 256
 _STEP_BACK = 1 << 16
 
-_LINES = "log_path string, is_restart boolean, block_start bigint, line_in_block bigint, line_text string"
+_COLUMNS = {
+    "log_path": "string",
+    "is_restart": "boolean",
+    "block_start": "bigint",
+    "line_in_block": "bigint",
+    "line_text": "string",
+}
 
 
 def tail_logs(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -53,7 +59,7 @@ class LogTail(DataSource):
         return "tickloom_log_tail"
 
     def schema(self) -> str:
-        return _LINES
+        return ", ".join(map(" ".join, _COLUMNS.items()))
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
         return _Reader(self.options["uri"], int(self.options["block_bytes"]))
@@ -103,8 +109,7 @@ class _Reader(DataSourceStreamReader):
         for block in partition.value:
             if lines := _lines_ending_in(folder, block):
                 alike = (pa.repeat(value, len(lines)) for value in block[:3])
-                names = [column.split()[0] for column in _LINES.split(",")]
-                yield pa.record_batch([*alike, range(1, len(lines) + 1), lines], names)
+                yield pa.record_batch([*alike, range(1, len(lines) + 1), lines], list(_COLUMNS))
 
 
 def _lines_ending_in(folder: fs.FileSystem, block: _Block) -> list[str]:

@@ -9,7 +9,11 @@ from tickloom.sources.tables import small_table
 
 
 def read_partitions(
-    spark: SparkSession, root: str, schema: str, folders: Iterable[str], file_format: str = "parquet"
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    folders: Iterable[str],
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Read those of a table's partition ``folders`` that exist.
 

@@ -53,7 +53,7 @@ class ProviderCsv:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Every row, typed. Empty or unreadable values are null, and a time's zone is dropped."""
         files, by_header = Files(spark), defaultdict(list)
-        for path in [self.path] if files.is_file(self.path) else files.matching(f"{self.path}/*.csv"):
+        for path in files.matching(self.path if files.is_file(self.path) else f"{self.path}/*.csv"):
             by_header[file_header(files, path)].append(path)
         by_header.pop((), None)
         groups = by_header.items() or [((), [self.path])]
@@ -61,7 +61,7 @@ class ProviderCsv:
         return reduce(DataFrame.union, parts, small_table(spark, [], SCHEMAS[table]))
 
     def import_as(self, spark: SparkSession, table: str, data_dir: str) -> DataFrame:
-        """Store the rows as that table of a folder of input tables, in place of an earlier import."""
+        """Store the rows in a folder of input tables, in place of an earlier import."""
         return replace_output(self.read(spark, table), table_path(data_dir, table))
 
     def _read_alike(

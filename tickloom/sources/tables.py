@@ -71,7 +71,9 @@ def stream_files(
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
     reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

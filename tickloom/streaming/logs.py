@@ -54,7 +54,8 @@ def watch_log_files(
         found = found.select("log_path", F.lit(run_no).alias("run_no"), line_pos, "line_text")
         replace_output(found, f"{path}/batch_id={batch_id}")
         counts = blocks.groupBy("log_path").agg(F.max(F.col("n_before") + F.col("count")))
-        replace_output(known.join(blocks, "log_path", "left_anti").union(counts), counts_after(batch_id))
+        unchanged = known.join(blocks, "log_path", "left_anti")
+        replace_output(unchanged.union(counts), counts_after(batch_id))
 
     return runner.each_batch("log-files", lines, write)
 

@@ -45,7 +45,7 @@ class Runner:
     def mirror(self, name: str, totals: DataFrame, path: str, layout: Layout) -> StreamingQuery:
         """Keep a table equal to a streaming aggregation by appending the rows that change.
 
-        The layout's ``newest`` column must rise with every change; a replayed batch is then harmless.
+        The layout's ``newest`` column must rise with every change, which makes a replay harmless.
         """
 
         def append(changed: DataFrame, _: int) -> None:
