@@ -49,10 +49,12 @@ def test_every_row_makes_the_round_trip(spark, vocabulary, library_ids):
     long = prose("long", 900)
     texts = [*ODD_TEXTS, long, long, long + "!", long, "short", "short"]
     ids = [*range(len(ODD_TEXTS)), 50, 50, 50, None, 51, 51]
-    encoded = bpe.encode(documents(spark, texts, ids=ids), vocabulary, leaf_bytes=700)
-    found = [tuple(row.values()) for row in rows_of(bpe.decode(encoded, vocabulary))]
+    docs = documents(spark, texts, ids=ids)
     expected = [(n, library_ids(text), text or "") for n, text in zip(ids, texts, strict=True)]
-    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    in_two_steps = bpe.decode(bpe.encode(docs, vocabulary, leaf_bytes=700), vocabulary)
+    for result in (in_two_steps, bpe.encode(docs, vocabulary, leaf_bytes=700, decoded=True)):
+        found = [tuple(row.values()) for row in rows_of(result)]
+        assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 def test_broken_ids_decode_without_failing(spark, vocabulary, library_ids):

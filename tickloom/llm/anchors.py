@@ -55,14 +55,14 @@ class Anchors:
 
     def of_documents(self, batches: Batches) -> Iterator[Keys]:
         """Each segment's anchor, with the segment's place in its text as the detail."""
-        for batch in by_bytes(batches, "text", 16 * MEGABYTE):
+        for batch in by_bytes(batches, "text", 8 * MEGABYTE):
             (data, offsets), ids = flatten(batch["text"]), batch["doc_id"].to_numpy()
             found, n_found = [], 0
             steps = range(0, len(data) - self.window + 1, _STEP)
             for first in steps:
                 found.append(self._segments(data, offsets, first))
                 n_found += len(found[-1][0])
-                if n_found >= MEGABYTE // 2 or first == steps[-1]:
+                if n_found >= MEGABYTE // 4 or first == steps[-1]:
                     anchors, rows, places = map(np.concatenate, zip(*found, strict=True))
                     found, n_found = [], 0
                     yield Keys(hash_strings(data, anchors, self.length), ids[rows], places)

@@ -51,7 +51,7 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def numbers_at_each_byte(data: np.ndarray, dtype: str) -> np.ndarray:
-    """A view whose item ``i`` is the number that starts at byte ``i``."""
+    """A view whose item ``i`` is the number, or fixed-length string, that starts at byte ``i``."""
     count = len(data) - np.dtype(dtype).itemsize + 1
     return np.ndarray(count, dtype, buffer=data, strides=(1,))
 
@@ -91,5 +91,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Batches:
     """Cut batches to about ``limit`` bytes of a column, which bounds a task's working memory."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
-            yield batch[rows]
+        _release_free_memory()
+        yield from cut_batch(batch, column, limit)
+    _release_free_memory()
+
+
+def cut_batch(batch: pa.RecordBatch, column: str, limit: int) -> Batches:
+    """One batch in slices of about ``limit`` bytes of a column."""
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+    return (batch[rows] for rows in portions(sizes, limit))
+
+
+def _release_free_memory() -> None:
+    """Workers outlive their tasks, and would keep the peaks of both Arrow and NumPy for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -29,15 +29,24 @@ ENCODED = "doc_id bigint, ids array<int>"
 _LEAF = "doc_id bigint, digest string, n_rows bigint, leaf_no int"
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES, decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and token ``ids`` for every row, repeated rows and rows without an id included.
 
     A null or empty text has no ids. A text of up to ``leaf_bytes`` is a single leaf and is encoded
-    where it is read; only longer ones are shuffled.
+    where it is read; only longer ones are shuffled. ``decoded`` adds the ``text`` that the ids
+    spell, as :func:`decode` would, without a second Python worker per task.
     """
+    encode_leaves = partial(_encode_leaves, vocabulary)
+    finish = partial(_decode_rows, vocabulary) if decoded else iter
+    schema = f"{ENCODED}, text string" if decoded else ENCODED
+
+    def join(leaves: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(finish(_join_leaves(vocabulary, leaves)))
+
     rows = id_and_text(docs)
     is_long = F.octet_length("text") > leaf_bytes
-    encode_leaves = partial(_encode_leaves, vocabulary)
     long_texts = (
         rows.where(is_long)
         .groupBy("doc_id", "text")
@@ -48,9 +57,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
         .repartition("doc_id", "digest", "leaf_no")
         .mapInArrow(encode_leaves, f"{_LEAF}, ids array<int>")
         .groupBy("doc_id", "digest")
-        .applyInArrow(lambda leaves: _join_leaves(vocabulary, leaves), ENCODED)
+        .applyInArrow(join, schema)
     )
-    return rows.where(~is_long).mapInArrow(encode_leaves, ENCODED).unionByName(joined)
+    short = rows.where(~is_long).mapInArrow(lambda batches: finish(encode_leaves(batches)), schema)
+    return short.unionByName(joined)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -119,11 +129,10 @@ def _encode_leaves(vocabulary: Vocabulary, batches: Batches) -> Batches:
         yield batch.drop_columns("text").append_column("ids", ids)
 
 
-def _join_leaves(vocabulary: Vocabulary, leaves: pa.Table) -> pa.Table:
+def _join_leaves(vocabulary: Vocabulary, leaves: pa.Table) -> Batches:
     parts = [leaf.values.to_numpy() for leaf in leaves.sort_by("leaf_no")["ids"]]
-    ids = concatenate(vocabulary, parts)
-    row = pa.table({"doc_id": leaves["doc_id"][:1], "ids": [ids]})
-    return pa.concat_tables([row] * leaves["n_rows"][0].as_py())
+    row = pa.table({"doc_id": leaves["doc_id"][:1], "ids": [concatenate(vocabulary, parts)]})
+    return iter(row.to_batches() * leaves["n_rows"][0].as_py())
 
 
 def _decode_rows(vocabulary: Vocabulary, batches: Batches) -> Batches:

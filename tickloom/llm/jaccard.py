@@ -27,6 +27,7 @@ from tickloom.llm.arrays import (
     Batches,
     binary_column,
     by_bytes,
+    cut_batch,
     flatten,
     mix,
     offsets_of,
@@ -141,9 +142,9 @@ class Shingler:
 
     def part_keys(self, batches: Batches) -> Iterator[Keys]:
         """The parts of each set, at its own scale and at that of any larger set it could match."""
-        for large in by_bytes(batches, "text", 8 * MEGABYTE):
+        for large in by_bytes(batches, "text", 4 * MEGABYTE):
             found = []
-            for batch in by_bytes([large], "text", MEGABYTE):
+            for batch in cut_batch(large, "text", MEGABYTE):
                 shingles, offsets = self.sets(batch["text"])
                 ids, sizes = batch["id"].to_numpy(), np.diff(offsets)
                 largest_match = sizes * self.threshold.denominator // self.threshold.numerator

@@ -25,9 +25,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text they decode to."""
-    vocabulary = Vocabulary()
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.encode(_documents(spark, data_dir), Vocabulary(), decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

@@ -88,13 +88,13 @@ class _Dealer:
     n_shards: int
 
     def deal(self, batches: Batches) -> Batches:
-        for batch in by_bytes(batches, "text", 16 * MEGABYTE):
+        for batch in by_bytes(batches, "text", 8 * MEGABYTE):
             (data, offsets), ids = flatten(batch["text"]), batch["doc_id"].to_numpy()
             rows, (keys, places, is_crowded) = _fields(batch["segments"])
             order = np.lexsort((places, ids[rows]))
             starts, counts = offsets[rows] + (places >> COUNT_BITS), places % (1 << COUNT_BITS)
             n_pieces = np.where(is_crowded, counts, 1)
-            for portion in portions(n_pieces[order] * self.window, 12 * MEGABYTE):
+            for portion in portions(n_pieces[order] * self.window, 8 * MEGABYTE):
                 own = order[portion]
                 piece = np.repeat(own, n_pieces[own])
                 at, is_single = ranges(starts[own], n_pieces[own]), is_crowded[piece]

@@ -9,7 +9,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import MEGABYTE, Batches, by_bytes, list_column, offsets_of, row_sums
+from tickloom.llm.arrays import (
+    MEGABYTE,
+    Batches,
+    by_bytes,
+    cut_batch,
+    list_column,
+    offsets_of,
+    row_sums,
+)
 from tickloom.llm.words import Words
 from tickloom.sources.workspace import materialise
 
@@ -68,7 +76,7 @@ def unigram_scores(texts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Da
 
 def _count_words(batches: Batches) -> Batches:
     for large in by_bytes(batches, "text", 32 * MEGABYTE):
-        hashes = [Words(batch["text"]).hashes() for batch in by_bytes([large], "text", MEGABYTE)]
+        hashes = [Words(batch["text"]).hashes() for batch in cut_batch(large, "text", MEGABYTE)]
         words, counts = np.unique(np.concatenate(hashes), return_counts=True)
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
