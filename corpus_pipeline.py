@@ -43,9 +43,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``doc_id``, token ``ids``, the ``text`` they decode to, and ``n_tokens``."""
-    vocabulary = Vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    encoded = bpe.encode(docs, Vocabulary(), decoded=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
