@@ -2,7 +2,8 @@
 
 A word's embedding is the sum of the embeddings of its hash and of the hashes of its first bytes, so
 unseen inflections of a known word still count. Filters of several widths slide over the whole
-text, and each passes on its highest response, which makes the score independent of the length.
+text, and each passes on its few highest responses (k-max pooling). The score thus does not depend
+on the length, and one stray word counts for less than several.
 """
 
 from collections.abc import Iterator
@@ -20,10 +21,15 @@ from tickloom.llm.words import WHITE_SPACE, Words
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+PEAKS = 3
 DIMENSION = 8
 STEM_BYTES = (4, 6)
 # Hashes that get an embedding: the most telling and the most frequent. All others embed as zero.
-TELLING_HASHES, FREQUENT_HASHES, FREQUENT_IN_TEXTS = 50_000, 10_000, 50
+TELLING_HASHES, FREQUENT_HASHES, FREQUENT_FROM = 50_000, 10_000, 50
+# How many standard deviations of doubt a hash's evidence must survive.
+DEVIATIONS = 3
+# A hash counts up to this many times in one text.
+COUNTED_REPEATS = 4
 
 BATCH_TEXTS, EPOCHS, FEWEST_STEPS, LEARNING_RATE = 32, 2, 300, 0.01
 # Embeddings are stored this many times larger than they act, so they learn that much more slowly
@@ -52,7 +58,7 @@ class TextCnn:
             "embeddings": embeddings * EMBEDDING_INERTIA,
             "filters": filters,
             "filter_bias": np.zeros(len(widths)),
-            "output": random.normal(0, 0.05, len(widths)),
+            "output": random.normal(0, 0.05, (len(widths), PEAKS)),
             "bias": np.zeros(1),
         }
         self.weights = {name: value.astype(np.float32) for name, value in weights.items()}
@@ -79,22 +85,22 @@ class TextCnn:
         """The mean log loss of some looked-up texts, with ``shift`` added to every logit."""
         weights, windows = self.weights, self._windows(rows)
         responses = weights["filters"] @ windows
-        peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(offsets)])
-        hidden, logits = self._head(responses[np.arange(len(responses)), peaks])
+        peaks = np.array([a + _highest(responses[:, a:b]) for a, b in pairwise(offsets)])
+        hidden, logits = self._head(responses[np.arange(len(responses))[:, None], peaks])
         errors = ((_sigmoid(logits + shift) - labels) / len(labels)).astype(logits.dtype)
-        to_peaks = np.outer(errors, weights["output"]) * (hidden > 0)
+        to_peaks = errors[:, None, None] * weights["output"] * (hidden > 0)
 
-        to_words = (to_peaks[:, :, None] * weights["filters"]).reshape(-1, DIMENSION)
-        places = np.minimum(peaks[:, :, None] + np.arange(_REACH), rows.shape[1] - 1).ravel()
+        to_words = (to_peaks[..., None] * weights["filters"][:, None]).reshape(-1, DIMENSION)
+        places = np.minimum(peaks[..., None] + np.arange(_REACH), rows.shape[1] - 1).ravel()
         to_embeddings = np.zeros_like(weights["embeddings"])
         for own in rows[:, places]:
             np.add.at(to_embeddings, own[own > 0], to_words[own > 0] / EMBEDDING_INERTIA)
         loss = np.logaddexp(0, np.where(labels, -1, 1) * (logits + shift)).mean()
         return loss, {
             "embeddings": to_embeddings,
-            "filters": np.einsum("tf,wtf->fw", to_peaks, windows[:, peaks]) * self._in_width,
-            "filter_bias": to_peaks.sum(axis=0),
-            "output": errors @ hidden,
+            "filters": np.einsum("tfk,wtfk->fw", to_peaks, windows[:, peaks]) * self._in_width,
+            "filter_bias": to_peaks.sum(axis=(0, 2)),
+            "output": np.tensordot(errors, hidden, 1),
             "bias": errors.sum(keepdims=True),
         }
 
@@ -106,19 +112,19 @@ class TextCnn:
         return np.concatenate([padded[:, at : at + len(embedded)] for at in range(_REACH)])
 
     def _pool(self, rows: np.ndarray, offsets: np.ndarray, step: int = 8192) -> np.ndarray:
-        """Each filter's highest response per text, found ``step`` words at a time."""
-        pooled = np.full((len(offsets) - 1, len(self._in_width)), -np.inf, np.float32)
+        """Each filter's highest responses per text, found ``step`` words at a time."""
+        pooled = np.full((len(offsets) - 1, len(self._in_width), PEAKS), -np.inf, np.float32)
         for start in range(0, offsets[-1], step):
             windows = self._windows(rows[:, start : start + step + _REACH])[:, :step]
-            first, last = np.searchsorted(offsets, [start + 1, start + windows.shape[1]]) - 1
-            cuts = np.maximum(offsets[first : last + 1] - start, 0)
-            highest = np.maximum.reduceat(self.weights["filters"] @ windows, cuts, axis=1)
-            np.maximum(pooled[first : last + 1], highest.T, out=pooled[first : last + 1])
+            responses, cuts = self.weights["filters"] @ windows, (offsets - start).clip(0, step)
+            for text in np.flatnonzero(np.diff(cuts)):
+                rivals = np.hstack([pooled[text], responses[:, cuts[text] : cuts[text + 1]]])
+                pooled[text] = np.sort(rivals)[:, -PEAKS:]
         return pooled
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(pooled + self.weights["filter_bias"], 0)
-        return hidden, hidden @ self.weights["output"] + self.weights["bias"]
+        hidden = np.maximum(pooled + self.weights["filter_bias"][:, None], 0)
+        return hidden, np.tensordot(hidden, self.weights["output"]) + self.weights["bias"]
 
 
 def fit(texts: pa.Array, labels: np.ndarray, prior: float, seed: int = 0) -> TextCnn:
@@ -153,31 +159,45 @@ def fit(texts: pa.Array, labels: np.ndarray, prior: float, seed: int = 0) -> Tex
 def _choose_hashes(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes to embed, and how far each is sure to raise the share of label 1.
 
-    That is the lower Wilson bound, at three standard deviations, of the share among its texts.
+    That is the lower Wilson bound of the share among its occurrences.
     """
-    in_any, in_positive = [], []
-    for chunk in _chunks(texts):
-        words = Words(texts[chunk], WHITE_SPACE + punctuation)
-        owners = row_numbers(words.offsets)
-        for hashes in _hashes_of(words):
-            is_first = ~pd.Index(hashes + owners.astype(np.uint64)).duplicated()
-            in_any.append(hashes[is_first])
-            in_positive.append(hashes[is_first & labels[chunk][owners]])
-    hashes, n_texts = np.unique(np.concatenate(in_any), return_counts=True)
-    positives = np.searchsorted(hashes, np.sort(np.concatenate(in_positive)))
-    n_positive = np.bincount(positives, minlength=len(hashes))
-    spread = 3 * np.sqrt(n_positive * (1 - n_positive / n_texts) + 9 / 4)
-    surely = (n_positive + 9 / 2 - spread) / (n_texts + 9)
+    hashes, n_seen, n_positive = _count_hashes(texts, labels)
+    spread = DEVIATIONS * np.sqrt(n_positive * (1 - n_positive / n_seen) + DEVIATIONS**2 / 4)
+    surely = (n_positive + DEVIATIONS**2 / 2 - spread) / (n_seen + DEVIATIONS**2)
     evidence = np.maximum(surely - labels.mean(), 0) / (1 - labels.mean())
 
     telling = np.argsort(-evidence, kind="stable")[:TELLING_HASHES]
-    frequent = np.argsort(-n_texts, kind="stable")[:FREQUENT_HASHES]
-    chosen = np.union1d(
-        telling[evidence[telling] > 0], frequent[n_texts[frequent] >= FREQUENT_IN_TEXTS]
-    )
+    frequent = np.argsort(-n_seen, kind="stable")[:FREQUENT_HASHES]
+    chosen = np.union1d(telling[evidence[telling] > 0], frequent[n_seen[frequent] >= FREQUENT_FROM])
     return hashes[chosen], evidence[chosen]
 
 
+def _count_hashes(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hashes of two or more texts, and their occurrences in all texts and in positive ones."""
+    counts = []
+    for chunk in _chunks(texts):
+        words = Words(texts[chunk], WHITE_SPACE + punctuation)
+        owners = np.tile(row_numbers(words.offsets), 1 + len(STEM_BYTES))
+        numbers, hashes = pd.factorize(np.concatenate(_hashes_of(words)))
+        pairs, repeats = np.unique(owners * len(hashes) + numbers, return_counts=True)
+        (owners, numbers), seen = np.divmod(pairs, len(hashes)), repeats.clip(max=COUNTED_REPEATS)
+        weights = None, seen, seen * labels[chunk][owners]
+        counts.append([hashes, *(np.bincount(numbers, own).astype(np.int32) for own in weights)])
+    hashes, *columns = map(np.concatenate, zip(*counts, strict=True))
+    numbers, hashes = pd.factorize(hashes)
+    n_texts, n_seen, n_positive = (np.bincount(numbers, column) for column in columns)
+    return hashes[n_texts > 1], n_seen[n_texts > 1], n_positive[n_texts > 1]
+
+
+def _highest(responses: np.ndarray) -> np.ndarray:
+    """The places of each row's highest values, lowest first."""
+    remaining, places = responses.copy(), []
+    for _ in range(PEAKS):
+        places.insert(0, remaining.argmax(axis=1))
+        remaining[np.arange(len(remaining)), places[0]] = -np.inf
+    return np.stack(places, axis=1)
+
+
 def _hashes_of(words: Words) -> list[np.ndarray]:
     return [words.hashes(), *(words.stem_hashes(n) + n for n in STEM_BYTES)]
 

@@ -58,8 +58,8 @@ class Words:
         return mix(hashes)
 
     def stem_hashes(self, n_bytes: int) -> np.ndarray:
-        """A hash of each word's first ``n_bytes`` bytes, eight at most."""
-        return mix(self._read(self._starts, np.minimum(self._lengths, n_bytes)))
+        """A hash of each word's first ``n_bytes`` bytes, eight at most; 0 unless more follow."""
+        return mix(self._read(self._starts, np.where(self._lengths > n_bytes, n_bytes, 0)))
 
     def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return self._eight_bytes[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
