@@ -7,6 +7,7 @@ from tickloom.sources import commit_log, keyed_table
 from tickloom.sources.files import Files
 from tickloom.sources.keyed_table import KeyedTable, Layout, read_stored
 from tickloom.sources.tables import small_table
+from tickloom.sources.workspace import tidying_up
 
 LAYOUT = Layout("id int, value int", ("id",), lambda: F.floor(F.col("id") / 10))
 TOTALS = Layout("id int, value bigint, batch_id bigint", ("id",), LAYOUT.partition)
@@ -35,10 +36,11 @@ def test_a_new_table_is_empty_and_takes_an_empty_merge(spark, tmp_path, rows):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(table, rows, tmp_path):
+def test_upsert_rewrites_only_the_partitions_it_touches(spark, table, rows, tmp_path):
     untouched = sorted(tmp_path.rglob("part=1/*"))
     for _ in range(2):
-        table.upsert(rows((2, None), (21, 21)))
+        with tidying_up(spark):
+            table.upsert(rows((2, None), (21, 21)))
         assert content(table) == [(1, 1), (2, None), (11, 11), (21, 21)]
     table.upsert(rows())
     assert len(content(table)) == 4

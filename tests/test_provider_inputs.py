@@ -23,7 +23,7 @@ from tickloom.streaming.runner import Runner, wait_for
 def test_csv_headers_may_differ_in_case_and_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         "date,1. open,2. high,3. low,4. close,5. volume\n"
-        "2025-03-09 02:30:00.25-05:00,0.30000000000000004,2,,n/a,7\n"
+        "2025-03-09 02:30:00.250001-05:00,0.30000000000000004,2,,n/a,7\n"
     )
     (tmp_path / "b.csv").write_text(
         "5. VOLUME,note,4. Close,3. low,2. high,1. open,DATE\n,x,4,3,2,1,2025-02-30\n"
@@ -32,7 +32,7 @@ def test_csv_headers_may_differ_in_case_and_order(spark, tmp_path):
     for _ in range(2):
         stored = export.import_as(spark, "minute_bars", f"{tmp_path}/tables")
     assert {tuple(row.values()) for row in rows_of(stored)} == {
-        ("ORE", datetime(2025, 3, 9, 2, 30, 0, 250_000), 0.1 + 0.2, 2, None, None, 7),
+        ("ORE", datetime(2025, 3, 9, 2, 30, 0, 250_001), 0.1 + 0.2, 2, None, None, 7),
         ("ORE", None, 1, 2, 3, 4, None),
     }
     with pytest.raises(MissingColumnsError, match=r"'Close'.*available.*'4\. close'"):

@@ -42,8 +42,8 @@ def parse_bar_time(text: Column) -> Column:
 
 def parse_exported_time(text: Column) -> Column:
     """Like :func:`parse_bar_time`, but fractions of a second are allowed and kept."""
-    form = rf"\A({_DATE}(?:[ T]{_CLOCK}(?:\.\d+)?)?)(?:(?<=\d.{{18}}){_ZONE})?\z"
-    return F.regexp_extract(text, form, 1).try_cast("timestamp_ntz")
+    is_readable = text.rlike(rf"\A{_DATE}(?:[ T]{_CLOCK}(?:\.\d+)?{_ZONE}?)?\z")
+    return F.when(is_readable, F.regexp_replace(text, f"{_ZONE}$", "").try_cast("timestamp_ntz"))
 
 
 def parse_quote_time(text: Column) -> Column:

@@ -23,6 +23,7 @@ from tickloom.sources.commit_log import DATA, PART, CommitLog, Version
 from tickloom.sources.files import Files
 from tickloom.sources.partitions import by_partition
 from tickloom.sources.tables import small_table
+from tickloom.sources.workspace import mark_as_scratch
 
 # Each task can write a file to this many partitions; gathering them first is not worth a shuffle.
 FEW_PARTITIONS = 4
@@ -90,7 +91,7 @@ class KeyedTable:
         incoming key fails the merge. A stored row competes too, with nulls for columns that the
         table does not keep, and loses ties.
 
-        Returns the stored rows whose key came in, as they were; they last until the next write.
+        Returns the stored rows whose key came in, as they were; they are kept as scratch data.
         """
         key = self.layout.key
 
@@ -163,7 +164,8 @@ class KeyedTable:
         written = self._write(merged, gather=not 0 < len(parts) <= FEW_PARTITIONS)
         replaced = replace(version, parts={str(_REPLACED): written.pop(str(_REPLACED), {})})
         self._commit(version, written, dropped=touched)
-        self._log.adopt(replaced)
+        for folder in replaced.folders():
+            mark_as_scratch(f"{self.path}/{folder}")
         return self._read_parts(replaced, replaced.parts)
 
     def _write(self, shaped: DataFrame, generation: int = 0, gather: bool = True) -> Parts:

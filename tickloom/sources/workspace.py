@@ -33,7 +33,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A :func:`work_folder` for intermediate rows, which :func:`tidying_up` removes again."""
-    path = work_folder(spark, label)
+    return mark_as_scratch(work_folder(spark, label))
+
+
+def mark_as_scratch(path: str) -> str:
+    """Have :func:`tidying_up` remove a new folder that the caller named and writes itself."""
     _scratch_folders.get([]).append(path)
     return path
 
