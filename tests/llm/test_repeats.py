@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tests.compare import by_key
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
+from tickloom.llm.anchors import COUNT_BITS, Anchors
 from tickloom.llm.repeats import remove_repeats
 from tickloom.llm.suffix_array import SuffixArray
 
@@ -32,7 +34,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(data, depth, chance
 
 def varied_texts():
     passage, long = prose("passage", 40), prose("long", 9000)
-    texts = [*ODD_TEXTS, long, edited(long, 0, 60), "é" * 300, "abc" * 70]
+    texts = [*ODD_TEXTS, long, edited(long, 0, 60), "é" * 300, "abc" * 70, "z" * 101]
     texts += [f"{prose(n, n % 30)} {passage[: 60 + 5 * n]} {prose(-n, 9)}" for n in range(40)]
     texts += [prose("copied", 50)] * 12 + [f"{passage} twice in one text {passage}"]
     random.Random(2).shuffle(texts)
@@ -47,6 +49,13 @@ def test_removal_equals_brute_force(spark, length, crowded_anchor):
     assert by_key(found, "doc_id") == without_repeats(dict(zip(ids, texts, strict=True)), length)
 
 
+def test_periodic_text_yields_no_more_segments_than_prose():
+    batch = pa.record_batch({"doc_id": [1], "text": ["ab" * 100_000]})
+    (keys,) = Anchors(100).of_documents([batch])
+    assert len(keys.key) < 200_000 * Anchors(100).per_byte
+    assert (keys.detail % (1 << COUNT_BITS)).sum() == 200_000 - 99
+
+
 def test_a_repeat_needs_its_full_length_inside_one_document(spark):
     letters = "".join(random.Random(4).choices("abcdefgh", k=100))
     texts = [letters, f"({letters[:99]})", letters[:50], letters[50:], f"<{letters}>"]

@@ -25,6 +25,7 @@ from tickloom.llm.shared_keys import Keys
 COUNT_BITS = 16
 # Windows hashed at a time; their working arrays stay in the processor's cache.
 _STEP = 1 << 15
+_JOINED_WINDOWS = 64
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -57,18 +58,13 @@ class Anchors:
         """Each segment's anchor, with the segment's place in its text as the detail."""
         for batch in by_bytes(batches, "text", 8 * MEGABYTE):
             (data, offsets), ids = flatten(batch["text"]), batch["doc_id"].to_numpy()
-            found, n_found = [], 0
             steps = range(0, len(data) - self.window + 1, _STEP)
-            for first in steps:
-                found.append(self._segments(data, offsets, first))
-                n_found += len(found[-1][0])
-                if n_found >= MEGABYTE // 4 or first == steps[-1]:
-                    anchors, rows, places = map(np.concatenate, zip(*found, strict=True))
-                    found, n_found = [], 0
-                    yield Keys(hash_strings(data, anchors, self.length), ids[rows], places)
+            if found := [self._segments(data, offsets, first) for first in steps]:
+                keys, rows, places = map(np.concatenate, zip(*found, strict=True))
+                yield Keys(keys, ids[rows], places)
 
     def _segments(self, data: np.ndarray, offsets: np.ndarray, first: int) -> tuple:
-        """Anchor position, text number and place of the segments of one step of windows."""
+        """Anchor hash, text number and place of the segments of one step of windows."""
         lowest = self._lowest_hashes(data[first : first + _STEP + self.window - 1])
         stop = first + len(lowest)
         text_starts = offsets[slice(*np.searchsorted(offsets, [first, stop]))]
@@ -78,7 +74,15 @@ class Anchors:
         counts = np.minimum(cuts[1:], offsets[rows + 1] - self.window + 1) - starts
         starts, rows, counts = starts[counts > 0], rows[counts > 0], counts[counts > 0]
         anchors = first + (lowest[starts - first] & 0xFFFFFFFF).astype(np.int64)
-        return anchors, rows, (starts - offsets[rows]) << COUNT_BITS | counts
+        keys = hash_strings(data, anchors, self.length)
+
+        # Periodic text has the same anchor every few bytes. Its segments are joined, except for
+        # the first, so that the anchor is still seen to recur.
+        is_first = np.zeros(len(keys), bool)
+        is_first[run_offsets(keys, rows)[:-1]] = True
+        kept = run_offsets(keys, rows, is_first, starts // _JOINED_WINDOWS)[:-1]
+        places = (starts - offsets[rows])[kept] << COUNT_BITS | np.add.reduceat(counts, kept)
+        return keys[kept], rows[kept], places
 
     def _lowest_hashes(self, data: np.ndarray) -> np.ndarray:
         """Per window, its lowest anchor hash above 32 bits of that anchor's leftmost position."""

@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 
-from tickloom.llm.arrays import offsets_of, row_numbers
+from tickloom.llm.arrays import offsets_of, portions, row_numbers
 
 # A string's encoding is the first of these that holds all its characters.
 ENCODINGS = {
@@ -31,9 +31,19 @@ ENCODINGS = {
 # The 99.9% quantile of chi-squared with four degrees of freedom.
 MISFIT_LIMIT = 18.5
 
+_BYTES_AT_ONCE = 1 << 16
+
 
 def misfits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The misfit of each ASCII string of three or more bytes; infinite if no encoding fits it."""
+    result = np.empty(len(offsets) - 1)
+    for rows in portions(np.diff(offsets), _BYTES_AT_ONCE):
+        own = offsets[rows.start : rows.stop + 1]
+        result[rows] = _misfits(data[own[0] : own[-1]], own - own[0])
+    return result
+
+
+def _misfits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     allowed_in = np.zeros(256, np.uint8)
     for bit, alphabet in enumerate(ENCODINGS.values()):
         allowed_in[list(alphabet.encode())] |= 1 << bit
