@@ -48,8 +48,11 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table, rows, tmp_
     assert sorted(path.name for path in tmp_path.rglob("part=*")) == ["part=0", "part=1", "part=2"]
 
 
-def test_upsert_returns_the_rows_it_replaced(table, rows):
-    assert table.upsert(rows((2, 5), (3, 3))).collect() == [(2, 2)]
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_upsert_returns_the_rows_it_replaced(table, rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keyed_table, "BROADCAST_KEY_BYTES", broadcast_bytes)
+    assert table.upsert_last(rows((2, 0), (2, 1), (3, 3)), ["value"]).collect() == [(2, 2)]
+    assert content(table) == [(1, 1), (2, 1), (3, 3), (11, 11)]
 
 
 def test_stored_rows_compete_by_the_preferred_order(table, rows):

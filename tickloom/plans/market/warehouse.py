@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tickloom.errors import NoDataError
 from tickloom.functions.times import month_key
 from tickloom.operators.concurrent import run_together
-from tickloom.operators.keyed import last_per_key
 from tickloom.plans.market.processed_zone import (
     DATE_DIMENSION,
     MARKET_DIMENSION,
@@ -57,7 +56,7 @@ class Warehouse:
         dimensions = partial(self.merge_dates, star), partial(self.merge_markets, star)
         with together(Files(self._spark), self._root):
             run_together(self._spark, *dimensions)
-            return self.facts.upsert(last_per_key(star.fact, FACTS.key, ["file_date", "row_no"]))
+            return self.facts.upsert_last(star.fact, ["file_date", "row_no"])
 
     def merge_dates(self, star: Star) -> None:
         """Add the new slots of the processed days; a known slot's attributes cannot change."""
@@ -66,7 +65,7 @@ class Warehouse:
     def merge_markets(self, star: Star) -> None:
         """Merge index volumes by row number; a later day gives the same number another time."""
         markets = star.dim_market.withColumnRenamed("file_date", "loaded_from")
-        self.markets.upsert(last_per_key(markets, MARKETS.key, ["loaded_from"]))
+        self.markets.upsert_last(markets, ["loaded_from"])
 
     def reload(self, star: Star) -> None:
         """Replace the whole content by one processed day. Facts that share a slot all stay."""

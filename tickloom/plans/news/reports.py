@@ -83,6 +83,6 @@ def with_story_counts(trading_days: DataFrame, headlines: DataFrame) -> DataFram
         )
     )
     added = counts.columns[1:]
-    # The counts have one row per calendar day.
-    joined = trading_days.join(F.broadcast(counts), "trade_date", "left")
+    # Articles can spell any date, so Spark decides by the counts' real size whether to broadcast.
+    joined = trading_days.join(counts, "trade_date", "left")
     return joined.select(*trading_days.columns, *added).fillna(0, added)

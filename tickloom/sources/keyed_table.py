@@ -30,6 +30,8 @@ FEW_PARTITIONS = 4
 # This many appends of one generation become one of the next, so a row is rewritten a number of
 # times that grows with the logarithm of the number of appends.
 APPENDS_PER_COMPACTION = 8
+# Incoming keys up to this size are broadcast, so that the stored rows need no shuffle.
+BROADCAST_KEY_BYTES = 16 << 20
 
 # Where a merge puts the rows that it replaced; no version ever names this partition.
 _REPLACED = -1
@@ -107,6 +109,10 @@ class KeyedTable:
 
         return self._merge(rows, choose)
 
+    def upsert_last(self, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
+        """Like :meth:`upsert`, but a key's last incoming row by ``arrival`` always wins."""
+        return self._merge(rows, lambda _: last_per_key(rows, self.layout.key, arrival))
+
     def accumulate(
         self, rows: DataFrame, folds: Mapping[str, Callable[[str], Column]], batch_id: int
     ) -> None:
@@ -127,7 +133,7 @@ class KeyedTable:
             both = matched.unionByName(unseen.withColumn("batch_id", F.lit(batch_id)))
             return both.groupBy(*key).agg(*totals, F.max("batch_id").alias("batch_id"))
 
-        self._merge(incoming, add_up)
+        self._merge(rows, add_up)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Keys must be unique."""
@@ -150,12 +156,13 @@ class KeyedTable:
     def _merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Stored rows whose key does not come in are copied past the join, without a sort."""
         version, key = self._version(), list(self.layout.key)
-        parts = self._parts_of(rows) if version.parts else []
+        parts = self._parts_of(rows) if version.parts else {}
         touched = {part: version.parts[part] for part in parts if part in version.parts}
         stored = self._read_parts(version, touched)
         if touched:
             keys = rows.select(key).distinct().withColumn("_matched", F.lit(True))
-            stored = stored.join(keys.hint("shuffle_hash"), key, "left")
+            strategy = "broadcast" if sum(parts.values()) <= BROADCAST_KEY_BYTES else "shuffle_hash"
+            stored = stored.join(keys.hint(strategy), key, "left")
             kept = self._shaped(stored, F.when(F.col("_matched"), _REPLACED))
             merged = kept.union(self._shaped(combine(stored.where("_matched").drop("_matched"))))
         else:
@@ -192,8 +199,12 @@ class KeyedTable:
         schema, key, newest = self.layout.schema, list(self.layout.key), self.layout.newest
         return Version(schema, key, newest, stored.parts if stored else {})
 
-    def _parts_of(self, rows: DataFrame) -> list[str]:
-        return [str(number) for (number,) in rows.select(self._partition()).distinct().collect()]
+    def _parts_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that the rows fall into, and about how many bytes their keys take."""
+        texts = [name for name, kind in rows.select(*self.layout.key).dtypes if kind == "string"]
+        n_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(self.layout.key)
+        sizes = rows.groupBy(self._partition()).agg(F.sum(n_bytes))
+        return {str(number): size for number, size in sizes.collect()}
 
     def _read_parts(self, version: Version, parts: Collection[str]) -> DataFrame:
         chosen = {part: writes for part, writes in version.parts.items() if part in parts}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.keyed_table import KeyedTable, Layout
-from tickloom.sources.workspace import tidying_up
+from tickloom.sources.workspace import scratch_folder, tidying_up
 
 BATCH_INTERVAL = "1 minute"
 _POLL_SECONDS = 5
@@ -46,10 +46,17 @@ class Runner:
         """Keep a table equal to a streaming aggregation by appending the rows that change.
 
         The layout's ``newest`` column must rise with every change, which makes a replay harmless.
+        The rows are stored from the job's own session: a stateful batch's has adaptive execution
+        off and would leave a tiny file per shuffle partition.
         """
+        spark = totals.sparkSession
+        table = KeyedTable(spark, path, layout)
 
         def append(changed: DataFrame, _: int) -> None:
-            KeyedTable(changed.sparkSession, path, layout).append(changed)
+            with tidying_up(spark):
+                folder = scratch_folder(spark, name)
+                changed.write.parquet(folder)
+                table.append(spark.read.schema(changed.schema).parquet(folder).hint("rebalance"))
 
         return self._start(name, totals.writeStream.outputMode("update").foreachBatch(append))
 
