@@ -60,8 +60,7 @@ def convert_to_parquet(spark: SparkSession, source: str, output: str) -> DataFra
     """Store the records at ``source`` with a typed column for every field that occurs."""
     if source.rstrip("/") == output.rstrip("/"):
         raise InputError(f"the output would replace the documents at {source}")
-    files = read_documents(spark, source)
-    checked = with_records(files, "body", f"{EMPTY_OBJECT_FIELD} string", "shape")
+    checked = with_records(read_documents(spark, source), "body", None, "shape")
     whole = checked.dropna(subset="shape").select("file_id", as_array(F.col("body")).alias("body"))
     kind = discover_type(whole, "body")
     if not isinstance(getattr(kind, "elementType", None), StructType):
