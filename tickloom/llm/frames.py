@@ -22,6 +22,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def count_bytes(texts: DataFrame) -> int:
+    """The UTF-8 bytes of all texts."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """Every row's ``doc_id`` and ``text``, and further text columns."""
     require_columns("documents", docs.columns, ["doc_id", "text", *more])

@@ -35,7 +35,7 @@ from tickloom.llm.arrays import (
     row_numbers,
     run_offsets,
 )
-from tickloom.llm.frames import broadcast_if_few, unique_documents, without_documents
+from tickloom.llm.frames import broadcast_if_few, count_bytes, unique_documents, without_documents
 from tickloom.llm.linking import (
     Pairs,
     group_copies,
@@ -77,9 +77,10 @@ def similarity_classes(
     texts = unique_documents(docs).withColumnRenamed("doc_id", "id")
     fingerprint = F.unhex(F.sha2("text", 256)).alias("fingerprint")
     copies = group_copies(texts.where(F.col("text").rlike(WORD)).select("id", fingerprint))
+    n_bytes = count_bytes(texts)
     texts = with_copy_counts(texts, broadcast_if_few(copies))
 
-    blocks = materialise(_blocks(texts.where("id = original"), shingler), "blocks")
+    blocks = materialise(_blocks(texts.where("id = original"), shingler, n_bytes), "blocks")
     wanted = broadcast_if_few(blocks.select("id", F.lit(True).alias("is_wanted")))
     sets = texts.join(wanted, "id", "left").mapInArrow(
         shingler.measure,
@@ -192,10 +193,10 @@ class Shingler:
         return Keys(keys, ids[owners], details[owners])
 
 
-def _blocks(originals: DataFrame, shingler: Shingler) -> DataFrame:
+def _blocks(originals: DataFrame, shingler: Shingler, n_bytes: int) -> DataFrame:
     """``id`` and ``blocks`` of the documents that share one of their rarest parts."""
-    n_bytes = originals.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = n_bytes / _BYTES_PER_WORD * min(2 / shingler.threshold - 1.95, 2)
+    may_differ = min(max(1 / shingler.threshold - 1, 0.05), 1)
+    n_parts = 2 * may_differ * n_bytes / _BYTES_PER_WORD
     parts = shared_occurrences(originals.select("id", "text"), shingler.part_keys, n_parts)
     most_frequent_first = Window.partitionBy("doc_id", "detail").orderBy(
         F.desc("count"), "first_id"

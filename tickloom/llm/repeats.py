@@ -32,7 +32,7 @@ from tickloom.llm.arrays import (
     row_sums,
     run_offsets,
 )
-from tickloom.llm.frames import unique_documents
+from tickloom.llm.frames import count_bytes, unique_documents
 from tickloom.llm.shared_keys import shared_occurrences
 from tickloom.llm.suffix_array import SuffixArray
 from tickloom.sources.workspace import materialise
@@ -58,8 +58,7 @@ def remove_repeats(
     if not 16 <= min_bytes < 1 << COUNT_BITS:
         raise ValueError(f"min_bytes must lie between 16 and {(1 << COUNT_BITS) - 1}")
     texts, anchors = unique_documents(docs), Anchors(min_bytes)
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = shared_occurrences(texts, anchors.of_documents, n_bytes * anchors.per_byte)
+    shared = shared_occurrences(texts, anchors.of_documents, count_bytes(texts) * anchors.per_byte)
     is_crowded = F.col("count") > crowded_anchor
     suspects = shared.groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "detail", is_crowded.alias("is_crowded"))).alias("segments"),
