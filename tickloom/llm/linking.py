@@ -3,6 +3,9 @@
 A block of any size is cut into tiles of bounded size, and each pair of its tiles is one unit of
 work. A unit reports a link count per member and a spanning forest, never the pairs themselves, so
 its output is linear in its input. A pair that shares several blocks counts in the lowest of them.
+
+Aggregates are stored before they are joined back: only then can Spark split the other side of the
+join where one block, or one group of copies, holds a large share of the rows.
 """
 
 from collections.abc import Callable
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bitmaps import common_bits, shared_item_bitmaps
 from tickloom.llm.components import connected_components
+from tickloom.llm.frames import broadcast_if_few
 from tickloom.sources.workspace import materialise
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -36,7 +40,7 @@ def link_within_blocks(members: DataFrame, find_pairs: PairFinder) -> DataFrame:
         .where("n_members > 1")
     )
     dealt = (
-        placed.join(tilings, "block")
+        placed.join(broadcast_if_few(materialise(tilings, "tilings")), "block")
         .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("n_tiles")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .select(
@@ -56,9 +60,8 @@ def link_within_blocks(members: DataFrame, find_pairs: PairFinder) -> DataFrame:
     found = materialise(found, "links")
     components = connected_components(found.where("parent < id").select("id", "parent"))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    return counts.join(components, "id", "left").select(
-        "id", "n_links", F.coalesce("component_id", "id").alias("component_id")
-    )
+    links = counts.join(components, "id", "left")
+    return materialise(links.withColumn("component_id", F.coalesce("component_id", "id")), "linked")
 
 
 def group_copies(fingerprints: DataFrame) -> DataFrame:
@@ -70,7 +73,8 @@ def group_copies(fingerprints: DataFrame) -> DataFrame:
     groups = fingerprints.groupBy("fingerprint").agg(
         F.min("id").alias("original"), F.count("*").alias("n_copies")
     )
-    copies = fingerprints.join(groups.where("n_copies > 1"), "fingerprint")
+    groups = materialise(groups.where("n_copies > 1"), "copied")
+    copies = fingerprints.join(groups, "fingerprint")
     return materialise(copies.drop("fingerprint"), "copies")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import flatten, mix
+from tickloom.llm.frames import broadcast_if_few
 from tickloom.sources.workspace import materialise
 
 ITERATIONS = 8
@@ -50,7 +51,8 @@ def assign_cells(vectors: DataFrame, dtype: type, shape: Cells) -> DataFrame:
         n_children = F.ceil(F.pow(F.col("count") * growth / shape.size, 1 / (depth - level)))
         sizes = placed.groupBy("cell").count()
         sizes = sizes.withColumn("n_children", F.least(n_children, F.lit(shape.branching)))
-        blocks = _split_cells(placed.join(materialise(sizes, "cell-sizes"), "cell"), dtype, shape)
+        sizes = broadcast_if_few(materialise(sizes, "cell-sizes"))
+        blocks = _split_cells(placed.join(sizes, "cell"), dtype, shape)
         placed = vectors.join(blocks, "id").selectExpr("id", "payload", "explode(blocks) AS cell")
     return blocks
 
