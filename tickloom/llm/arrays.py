@@ -91,9 +91,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Batches:
     """Cut batches to about ``limit`` bytes of a column, which bounds a task's working memory."""
     for batch in batches:
-        _release_free_memory()
+        release_free_memory()
         yield from cut_batch(batch, column, limit)
-    _release_free_memory()
+    release_free_memory()
 
 
 def cut_batch(batch: pa.RecordBatch, column: str, limit: int) -> Batches:
@@ -102,7 +102,7 @@ def cut_batch(batch: pa.RecordBatch, column: str, limit: int) -> Batches:
     return (batch[rows] for rows in portions(sizes, limit))
 
 
-def _release_free_memory() -> None:
+def release_free_memory() -> None:
     """Workers outlive their tasks, and would keep the peaks of both Arrow and NumPy for good."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import require_columns
 from tickloom.llm import text_cnn
-from tickloom.llm.arrays import MEGABYTE, Batches
+from tickloom.llm.arrays import MEGABYTE, Batches, release_free_memory
 from tickloom.llm.frames import broadcast_if_few, unique_documents, without_documents
 from tickloom.sources.workspace import materialise
 
@@ -45,6 +45,7 @@ def score_toxicity(
     )
     calibrates = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
     model = _fit(texts, known.where(~calibrates), sample_documents, sample_bytes)
+    release_free_memory()
 
     def score(batches: Batches) -> Batches:
         for batch in filter(len, batches):
