@@ -18,7 +18,7 @@ class SuffixArray:
     def __init__(self, data: np.ndarray, starts: np.ndarray, depth: int):
         self._depth = depth
         self._text = np.concatenate([data, np.full(depth + 16, 0xFF, np.uint8)])
-        self._eight_bytes = numbers_at_each_byte(self._text, ">u8")
+        self._heads = numbers_at_each_byte(self._text, f"S{depth}")
 
         positions, is_small = self._classify(starts, len(data))
         order = self._induce(self._sort_directly(positions[is_small]), positions[~is_small])
@@ -28,18 +28,10 @@ class SuffixArray:
 
     def common_prefixes(self) -> np.ndarray:
         """How many bytes, up to the depth, each suffix in ``order`` shares with the one before."""
-        lengths = np.full(len(self.order), self._depth)
-        lengths[:1] = 0
-        rows, before, after = np.arange(1, len(self.order)), self.order[:-1], self.order[1:]
-        for done in range(0, self._depth, 8):
-            ahead = self._eight_bytes[done:]
-            difference = ahead[before] ^ ahead[after]
-            is_same = difference == 0
-            if not is_same.all():
-                differing = difference[~is_same].astype(">u8").view(np.uint8).reshape(-1, 8) != 0
-                lengths[rows[~is_same]] = done + differing.argmax(axis=1)
-                rows, before, after = rows[is_same], before[is_same], after[is_same]
-        return np.minimum(lengths, self._depth)
+        heads = self._heads[self.order].view(np.uint8).reshape(-1, self._depth)
+        differs = np.ones((len(heads), self._depth + 1), bool)
+        np.not_equal(heads[1:], heads[:-1], out=differs[1:, :-1])
+        return differs.argmax(axis=1)
 
     def _classify(self, starts: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """The wanted suffixes and those they are induced from, and which of them are small."""
@@ -59,22 +51,10 @@ class SuffixArray:
         return positions, is_small[positions]
 
     def _sort_directly(self, positions: np.ndarray) -> np.ndarray:
-        """Stage one: sort by eight bytes at a time, going on only within groups still tied."""
-        order = positions[np.argsort(self._eight_bytes[positions].astype(np.uint64))]
-        tied, groups = np.arange(len(order)), np.zeros(len(order), np.int64)
-        for done in range(0, self._depth, 8):
-            keys = self._eight_bytes[done:][order[tied]].astype(np.uint64)
-            splits = (keys[1:] != keys[:-1]) & (groups[1:] == groups[:-1])
-            if not splits.any():
-                continue
-            if done:
-                mixed = np.flatnonzero(np.isin(groups, groups[1:][splits], kind="table"))
-                moved = mixed[np.lexsort((keys[mixed], groups[mixed]))]
-                order[tied[mixed]], keys[mixed] = order[tied[moved]], keys[moved]
-            sizes = np.diff(run_offsets(keys, groups))
-            tied, sizes = tied[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-            groups = np.repeat(np.arange(len(sizes)), sizes)
-        return order
+        """Stage one: sort by the first eight bytes as a number, then merge-sort the few ties."""
+        first_bytes = numbers_at_each_byte(self._text, ">u8")[positions].astype(np.uint64)
+        order = positions[np.argsort(first_bytes)]
+        return order[np.argsort(self._heads[order], kind="stable")]
 
     def _induce(self, small: np.ndarray, large: np.ndarray) -> np.ndarray:
         """Stage two: scan the buckets upwards, appending each large predecessor to its bucket."""
