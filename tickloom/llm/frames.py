@@ -11,6 +11,8 @@ from tickloom.sources.workspace import materialise
 BROADCAST_IDS_SETTING = "spark.tickloom.corpus.broadcastIds"
 BROADCAST_IDS = 2_000_000
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels`` or ``embeddings`` from a folder of tables."""
@@ -56,6 +58,17 @@ def one_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return others.unionByName(chosen.select("row.*"))
 
 
+def materialise_and_release(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows that took a large shuffle, and have Spark free that shuffle's disk at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialise(rows, label)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Count a stored table of ids and numbers, and mark it for broadcast if it is short.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import Batches, binary_column, flatten, mix, run_offsets
-from tickloom.sources.workspace import materialise
+from tickloom.llm.frames import materialise_and_release
 
 BUCKET_RECORDS = 100_000
 
@@ -49,7 +49,7 @@ def shared_occurrences(docs: DataFrame, keys_of: KeySource, n_keys: float) -> Da
 
     packed = docs.mapInArrow(pack, "bucket bigint, records binary")
     shared = packed.groupBy("bucket").applyInArrow(_find_shared, _SHARED)
-    shared = materialise(shared, "shared-keys")
+    shared = materialise_and_release(shared, "shared-keys")
     totals = shared.where("leads").select("key", "count", "first_id")
     followers = shared.where("count = 0").select("key", "doc_id", "detail").join(totals, "key")
     return shared.where(F.col("count") > 0).drop("leads").unionByName(followers)
