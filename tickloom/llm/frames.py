@@ -11,6 +11,7 @@ from tickloom.sources.workspace import materialise
 BROADCAST_IDS_SETTING = "spark.tickloom.corpus.broadcastIds"
 BROADCAST_IDS = 2_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,6 +20,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session names a size itself.
+
+    Spark's default of 64 MB is held outside the heap, by both the executor and its worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def whole_text() -> Column:
     """The ``text`` column, null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
@@ -32,6 +42,7 @@ def count_bytes(texts: DataFrame) -> int:
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """Every row's ``doc_id`` and ``text``, and further text columns."""
     require_columns("documents", docs.columns, ["doc_id", "text", *more])
+    prefer_small_batches(docs.sparkSession)
     others = (F.col(name).cast("string") for name in more)
     return docs.select(F.col("doc_id").cast("bigint"), whole_text(), *others)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import MEGABYTE, Batches, by_bytes, flatten, offsets_of, ranges
-from tickloom.llm.frames import id_and_text, whole_text
+from tickloom.llm.frames import id_and_text, prefer_small_batches, whole_text
 from tickloom.llm.randomness import MISFIT_LIMIT, misfits
 
 # Per kind: its pattern, whose last group is the secret, and the secret's least length.
@@ -89,6 +89,7 @@ def redact_secrets(
 
 def calibrate(docs: DataFrame, false_discovery_rate: float) -> np.ndarray:
     """Per class of lengths, the worst grade of misfit that counts as random; -1 if none does."""
+    prefer_small_batches(docs.sparkSession)
     cells = docs.select(whole_text()).mapInArrow(_count_grades, "cell bigint, count bigint")
     histogram = np.zeros(_HISTOGRAM)
     for cell, count in cells.groupBy("cell").agg(F.sum("count")).collect():

@@ -1,6 +1,7 @@
 """A word unigram model over a vocabulary of any size, as the baseline for language-model scores."""
 
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -9,19 +10,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import (
-    MEGABYTE,
-    Batches,
-    by_bytes,
-    cut_batch,
-    list_column,
-    offsets_of,
-    row_sums,
-)
+from tickloom.llm.arrays import MEGABYTE, Batches, by_bytes, list_column, offsets_of, row_sums
 from tickloom.llm.words import Words
 from tickloom.sources.workspace import materialise
 
 FREQUENT_WORDS = 1 << 19
+_MEGABYTES_COUNTED_TOGETHER = 32
 
 
 def unigram_scores(texts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -75,8 +69,8 @@ def unigram_scores(texts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Da
 
 
 def _count_words(batches: Batches) -> Batches:
-    for large in by_bytes(batches, "text", 32 * MEGABYTE):
-        hashes = [Words(batch["text"]).hashes() for batch in cut_batch(large, "text", MEGABYTE)]
+    hashed = (Words(batch["text"]).hashes() for batch in by_bytes(batches, "text", MEGABYTE))
+    while hashes := list(islice(hashed, _MEGABYTES_COUNTED_TOGETHER)):
         words, counts = np.unique(np.concatenate(hashes), return_counts=True)
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
