@@ -5,6 +5,8 @@ shuffled only if the cleaned ``text`` is asked for.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,36 +98,46 @@ def _boilerplate(texts: DataFrame, rules: Rules) -> DataFrame:
 def _measure(texts: DataFrame) -> DataFrame:
     worded_lines = F.filter(_lines("text"), lambda line: line.rlike(WORD))
     rows = compute_once(texts, {"words": words_of("text"), "lines": worded_lines})
-    rows = compute_once(rows, {"windows": _sorted_windows(F.col("words"))})
+    rows = compute_once(rows, {"mask": _position_mask(F.size("words"))})
+    rows = compute_once(rows, {"windows": _sorted_windows(F.col("words"), F.col("mask"))})
     measures = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _n_words_in_repeats(F.col("windows")),
+        "n_repeat_words": _n_words_in_repeats(F.col("windows"), F.col("words"), F.col("mask")),
     }
     counts = (value.cast("bigint").alias(name) for name, value in measures.items())
     return rows.select("doc_id", *counts, "text")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word window with its position, equal windows side by side."""
+def _position_mask(n_words: Column) -> Column:
+    """Enough low bits to hold any word's position."""
+    return (F.pow(2, F.length(F.bin(n_words))) - 1).cast("bigint")
+
+
+def _sorted_windows(words: Column, mask: Column) -> Column:
+    """Each three-word window as a hash above its position; numbers sort faster than structs."""
 
     def window(third: Column, at: Column) -> Column:
-        three = F.concat_ws(" ", words[at], words[at + 1], third)
-        return F.struct(three.alias("words"), at.alias("at"))
+        return F.xxhash64(words[at], words[at + 1], third).bitwiseAND(F.bitwise_not(mask)) + at
 
     return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window))
 
 
-def _n_words_in_repeats(windows: Column) -> Column:
+def _n_words_in_repeats(windows: Column, words: Column, mask: Column) -> Column:
+    def are_equal(one: Column, other: Column) -> Column:
+        here, there = one.bitwiseAND(mask), other.bitwiseAND(mask)
+        same_words = (words[here + step] == words[there + step] for step in range(3))
+        return reduce(and_, same_words, one.bitwiseOR(mask) == other.bitwiseOR(mask))
+
     def has_twin(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+        return reduce(or_, (are_equal(window, F.get(windows, place + step)) for step in (-1, 1)))
+
+    def positions(window: Column) -> Column:
+        return F.array(*(window.bitwiseAND(mask) + step for step in range(3)))
 
-    starts = F.filter(windows, has_twin)["at"]
-    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-    return F.size(F.array_distinct(covered))
+    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, has_twin), positions))))
 
 
 def _without_lines(text: Column, line_numbers: Column) -> Column:
