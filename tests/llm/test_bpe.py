@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.compare import rows_of
@@ -22,6 +22,7 @@ tricky_texts = st.lists(runs, max_size=40).map(lambda some: "".join(p * n for p,
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(tricky_texts | st.text(), max_size=4))
+@example(["\n\n", "0", "end.\n\n", "", "Next", " ", "x"])
 def test_a_batch_is_encoded_like_each_text_alone(vocabulary, library_ids, texts):
     ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == list(map(library_ids, texts))

@@ -65,6 +65,8 @@ class Vocabulary:
         data, text_offsets = flatten(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = self._opens_word(data[:-1], data[1:])
+        # A text's last byte opens no word: what follows it belongs to the next text.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
