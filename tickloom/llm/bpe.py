@@ -43,7 +43,8 @@ def encode(
     schema = f"{ENCODED}, text string" if decoded else ENCODED
 
     def join(leaves: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(finish(_join_leaves(vocabulary, leaves)))
+        row = pa.Table.from_batches(finish(_join_leaves(vocabulary, leaves)))
+        return row.append_column("n_rows", leaves["n_rows"][:1])
 
     rows = id_and_text(docs)
     is_long = F.octet_length("text") > leaf_bytes
@@ -57,7 +58,9 @@ def encode(
         .repartition("doc_id", "digest", "leaf_no")
         .mapInArrow(encode_leaves, f"{_LEAF}, ids array<int>")
         .groupBy("doc_id", "digest")
-        .applyInArrow(join, schema)
+        .applyInArrow(join, f"{schema}, n_rows bigint")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+        .drop("n_rows", "copy")
     )
     short = rows.where(~is_long).mapInArrow(lambda batches: finish(encode_leaves(batches)), schema)
     return short.unionByName(joined)
@@ -132,7 +135,7 @@ def _encode_leaves(vocabulary: Vocabulary, batches: Batches) -> Batches:
 def _join_leaves(vocabulary: Vocabulary, leaves: pa.Table) -> Batches:
     parts = [leaf.values.to_numpy() for leaf in leaves.sort_by("leaf_no")["ids"]]
     row = pa.table({"doc_id": leaves["doc_id"][:1], "ids": [concatenate(vocabulary, parts)]})
-    return iter(row.to_batches() * leaves["n_rows"][0].as_py())
+    return iter(row.to_batches())
 
 
 def _decode_rows(vocabulary: Vocabulary, batches: Batches) -> Batches:
