@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from tests.compare import by_key
 from tickloom.operators import shards
 from tickloom.operators.concurrent import run_together
-from tickloom.operators.keyed import BROADCAST_ROWS_SETTING, join_lookup
+from tickloom.operators.keyed import (
+    BROADCAST_BYTES_SETTING,
+    BROADCAST_ROWS_SETTING,
+    broadcast_if_small,
+    join_lookup,
+)
 from tickloom.operators.least_squares import fit_per_group, rmse_on
 from tickloom.sources.tables import small_table
 
@@ -21,6 +26,17 @@ def test_a_lookup_joins_alike_with_and_without_a_broadcast(spark, setting, broad
     }
 
 
+@pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
+def test_few_but_wide_rows_are_not_broadcast(spark, setting, capsys, width, join):
+    setting(BROADCAST_BYTES_SETTING, 10_000)
+    rows = spark.range(30).withColumn("key", F.col("id") % 5)
+    lookup = spark.range(3).select(F.col("id").alias("key"), F.lit("x" * width).alias("title"))
+    rows.join(broadcast_if_small(lookup, "titles"), "key", "left").explain()
+    assert join in capsys.readouterr().out
+    joined = by_key(join_lookup(rows, lookup, "key"), "id")
+    assert set(joined) == {n for n in range(30) if n % 5 < 3}
+
+
 def test_run_together_lets_all_finish_and_then_raises(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.functions.rolling import rolling
+from tickloom.operators.keyed import BROADCAST_BYTES_SETTING
 from tickloom.operators.pieces import PIECE, PIECE_ROWS_SETTING
 from tickloom.operators.series import Series
 
@@ -26,10 +27,19 @@ def table():
     return table
 
 
-@pytest.fixture(params=[1, 23, 300, None], ids=lambda size: f"pieces of {size}")
+CUTTINGS = {
+    "pieces of 1": {PIECE_ROWS_SETTING: 1},
+    "pieces of 23": {PIECE_ROWS_SETTING: 23},
+    "pieces of 300": {PIECE_ROWS_SETTING: 300},
+    "pieces of 300 without broadcasts": {PIECE_ROWS_SETTING: 300, BROADCAST_BYTES_SETTING: 0},
+    "whole": {},
+}
+
+
+@pytest.fixture(params=CUTTINGS)
 def rows(request, spark, setting, table):
-    if request.param:
-        setting(PIECE_ROWS_SETTING, request.param)
+    for name, value in CUTTINGS[request.param].items():
+        setting(name, value)
     return spark.createDataFrame(table.sample(frac=1, random_state=0)).replace(np.nan, None)
 
 

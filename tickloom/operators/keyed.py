@@ -1,5 +1,6 @@
 """Choosing rows per key and attaching values per key, also when one key dominates."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,8 @@ from tickloom.sources.workspace import materialise
 
 BROADCAST_ROWS_SETTING = "spark.tickloom.lookup.broadcastRows"
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES_SETTING = "spark.tickloom.lookup.broadcastBytes"
+BROADCAST_BYTES = 128 << 20
 HOT_KEYS = 10_000
 
 
@@ -32,17 +35,34 @@ def last_per_key(
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
-    """Inner-join a table that has one narrow row per key, such as one model per symbol.
+    """Inner-join a table that has one row per key, such as one model per symbol.
 
-    The lookup is computed once, counted, and broadcast if it is small. Otherwise only its rows
+    The lookup is computed once, measured, and broadcast if it is small. Otherwise only its rows
     for the most frequent keys are; the other keys, none of which can be large, are shuffled.
     """
     on, lookup = list(key), materialise(lookup, "lookup")
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    if lookup.count() <= limit:
+    if _is_small(lookup, limit):
         return rows.join(F.broadcast(lookup), on)
 
     by_size = rows.groupBy(on).count().orderBy(F.desc("count"), *on)
-    hot_keys = F.broadcast(materialise(by_size.limit(min(HOT_KEYS, limit)).select(on), "hot-keys"))
-    hot = rows.join(F.broadcast(lookup.join(hot_keys, on, "left_semi")), on)
+    hot_keys = broadcast_if_small(by_size.limit(min(HOT_KEYS, limit)).select(on), "hot-keys")
+    hot = rows.join(broadcast_if_small(lookup.join(hot_keys, on, "left_semi"), "hot-lookup"), on)
     return hot.unionByName(rows.join(hot_keys, on, "left_anti").join(lookup, on))
+
+
+def broadcast_if_small(side: DataFrame, label: str) -> DataFrame:
+    """Store one side of a join, and mark it for broadcast if its bytes allow that.
+
+    A larger one is joined by a shuffle, in which Spark splits the other side's frequent keys.
+    """
+    stored = materialise(side, label)
+    return F.broadcast(stored) if _is_small(stored) else stored.hint("shuffle_merge")
+
+
+def _is_small(stored: DataFrame, most_rows: float = math.inf) -> bool:
+    """Rows are measured as JSON text, since compressed files can be many times smaller."""
+    most_bytes = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= most_rows and (n_bytes or 0) <= most_bytes

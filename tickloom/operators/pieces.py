@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.sources.workspace import materialise
+from tickloom.operators.keyed import broadcast_if_small
 
 PIECE_ROWS_SETTING = "spark.tickloom.series.pieceRows"
 # A series up to this length is left whole unless it is more than two cores' share of the rows.
@@ -52,8 +52,8 @@ class Cutter:
             return rows
 
         most_per_series = 2 * longest // piece_rows
-        cuts = materialise(self._find_cuts(measure, piece_rows, most_per_series), "cuts")
-        with_cuts = rows.join(F.broadcast(cuts), list(self.keys), "left")
+        cuts = broadcast_if_small(self._find_cuts(measure, piece_rows, most_per_series), "cuts")
+        with_cuts = rows.join(cuts, list(self.keys), "left")
         return self._lend(self._place(with_cuts, most_per_series)).drop("_cuts")
 
     def _find_cuts(self, rows: DataFrame, piece_rows: int, most_per_series: int) -> DataFrame:

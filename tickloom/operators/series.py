@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.rolling import nearest_after, nearest_before
+from tickloom.operators.keyed import broadcast_if_small
 from tickloom.operators.pieces import OVERLAP, PIECE, Cutter, Lengths
-from tickloom.sources.workspace import materialise
 
 _WHOLE_TABLE = "_whole_table"
 
@@ -225,7 +225,7 @@ class Series:
             .select(*piece, *(value.alias(name) for name, value in carries.items()))
         )
         # Written down, or every further step would double the plan.
-        carried = F.broadcast(materialise(carried, "piece-summaries"))
+        carried = broadcast_if_small(carried, "piece-summaries")
         return replace(self, frame=series.frame.join(carried, piece, "left"))
 
 
