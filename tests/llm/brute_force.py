@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 
-from tests.llm.corpus import lower_words
+from tests.llm.corpus import lower_words, words
 
 
 def link_summary(n_items: int, links: list[tuple[int, int]]) -> list[dict]:
@@ -56,6 +56,21 @@ def unigram_rows(texts: dict[int, str | None], held_out: set[int]) -> list[dict]
     ]
 
 
+def quality_measures(text: str | None) -> dict[str, int]:
+    own = words(text)
+    lines = [line for line in (text or "").split("\n") if words(line)]
+    windows = [tuple(own[at : at + 3]) for at in range(len(own) - 2)]
+    counts = Counter(windows)
+    repeated = [at for at, window in enumerate(windows) if counts[window] > 1]
+    return {
+        "n_words": len(own),
+        "word_chars": sum(map(len, own)),
+        "n_symbols": sum(letter in "#*$%&|<>" for letter in text or ""),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len({at + step for at in repeated for step in range(3)}),
+    }
+
+
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     name, value = "(password|passwd|secret|token|api_?key)", "([A-Za-z0-9+/_.=-]+)"
     rules = [
