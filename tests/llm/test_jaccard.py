@@ -86,6 +86,13 @@ def test_blocks_cut_into_many_tiles_give_the_same_classes(spark, no_broadcasts,
     assert by_key(classes, "doc_id") == expected_classes(texts, 5, Fraction(threshold))
 
 
+def test_dropping_keeps_the_first_of_each_brute_force_class(spark):
+    texts = varied_texts()
+    classes = expected_classes(texts, 5, Fraction("0.8"))
+    kept = drop_near_duplicates(documents(spark, texts), tile_documents=3)
+    assert by_key(kept, "doc_id").keys() == {row["component_id"] for row in classes.values()}
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_the_smaller_id_stays(spark):
     words = [f"w{n}" for n in range(24)]
     others = [f"v{n}" for n in range(24)]

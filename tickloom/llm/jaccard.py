@@ -38,6 +38,7 @@ from tickloom.llm.arrays import (
 from tickloom.llm.frames import broadcast_if_few, count_bytes, unique_documents, without_documents
 from tickloom.llm.linking import (
     Pairs,
+    connect_within_blocks,
     group_copies,
     link_within_blocks,
     with_copy_counts,
@@ -71,36 +72,31 @@ def similarity_classes(
     ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the documents
     linked directly. Any threshold is exact; blocks stay small from about 0.7 upwards.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must lie in (0, 1]")
-    shingler = Shingler(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
-    texts = unique_documents(docs).withColumnRenamed("doc_id", "id")
-    fingerprint = F.unhex(F.sha2("text", 256)).alias("fingerprint")
-    copies = group_copies(texts.where(F.col("text").rlike(WORD)).select("id", fingerprint))
-    n_bytes = count_bytes(texts)
-    texts = with_copy_counts(texts, broadcast_if_few(copies))
-
-    blocks = materialise(_blocks(texts.where("id = original"), shingler, n_bytes), "blocks")
-    wanted = broadcast_if_few(blocks.select("id", F.lit(True).alias("is_wanted")))
-    sets = texts.join(wanted, "id", "left").mapInArrow(
-        shingler.measure,
-        "id bigint, original bigint, n_copies bigint, n_shingles bigint, payload binary",
-    )
-    sets = materialise(sets, "shingle-sets")
-    tile_share = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / tile_documents))
-    members = sets.join(blocks, "id").withColumn("tile_share", F.least(tile_share, F.lit(1.0)))
-    links = link_within_blocks(materialise(members, "block-members"), shingler.find_pairs)
+    shingler = _shingler(shingle_words, threshold)
+    texts, _, blocks = _candidates(docs, shingler)
+    sets = materialise(_sets(_mark_wanted(texts, blocks), shingler), "shingle-sets")
+    links = link_within_blocks(_members(sets, blocks, tile_documents), shingler.find_pairs)
     return with_links(sets, links).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_documents: int = TILE_DOCUMENTS,
 ) -> DataFrame:
-    """Keep the document with the smallest id of each class. Rows without an id stay."""
-    classes = similarity_classes(docs, shingle_words, threshold)
-    return without_documents(docs, classes.where("doc_id != component_id"))
+    """Keep the smallest id of each of the :func:`similarity_classes`, and rows without an id.
+
+    Links are not counted, so a large group of near copies is not compared pair by pair.
+    """
+    shingler = _shingler(shingle_words, threshold)
+    texts, copies, blocks = _candidates(docs, shingler)
+    sets = _sets(_mark_wanted(texts, blocks).where("is_wanted"), shingler)
+    similar = connect_within_blocks(_members(sets, blocks, tile_documents), shingler.find_pairs)
+    later = copies.where("id != original").select("id").union(similar.select("id"))
+    return without_documents(docs, later.withColumnRenamed("id", "doc_id"))
 
 
 @dataclass(frozen=True)
@@ -193,6 +189,41 @@ class Shingler:
         return Keys(keys, ids[owners], details[owners])
 
 
+def _shingler(shingle_words: int, threshold: float) -> Shingler:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingles need a word, and the threshold must lie in (0, 1]")
+    return Shingler(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
+
+
+def _candidates(docs: DataFrame, shingler: Shingler) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts with their originals, the table of exact copies, and the originals' blocks."""
+    texts = unique_documents(docs).withColumnRenamed("doc_id", "id")
+    fingerprint = F.unhex(F.sha2("text", 256)).alias("fingerprint")
+    copies = group_copies(texts.where(F.col("text").rlike(WORD)).select("id", fingerprint))
+    n_bytes = count_bytes(texts)
+    texts = with_copy_counts(texts, broadcast_if_few(copies))
+    blocks = materialise(_blocks(texts.where("id = original"), shingler, n_bytes), "blocks")
+    return texts, copies, blocks
+
+
+def _mark_wanted(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+    wanted = broadcast_if_few(blocks.select("id", F.lit(True).alias("is_wanted")))
+    return texts.join(wanted, "id", "left")
+
+
+def _sets(texts: DataFrame, shingler: Shingler) -> DataFrame:
+    return texts.mapInArrow(
+        shingler.measure,
+        "id bigint, original bigint, n_copies bigint, n_shingles bigint, payload binary",
+    )
+
+
+def _members(sets: DataFrame, blocks: DataFrame, tile_documents: int) -> DataFrame:
+    tile_share = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / tile_documents))
+    members = sets.join(blocks, "id").withColumn("tile_share", F.least(tile_share, F.lit(1.0)))
+    return materialise(members, "block-members")
+
+
 def _blocks(originals: DataFrame, shingler: Shingler, n_bytes: int) -> DataFrame:
     """``id`` and ``blocks`` of the documents that share one of their rarest parts."""
     may_differ = min(max(1 / shingler.threshold - 1, 0.05), 1)

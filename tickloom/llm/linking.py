@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.bitmaps import common_bits, shared_item_bitmaps
@@ -33,37 +33,38 @@ def link_within_blocks(members: DataFrame, find_pairs: PairFinder) -> DataFrame:
     ``blocks``, a binary ``payload`` and ``tile_share``, the part of a tile that it fills. A link to
     a member counts once for each of that member's copies.
     """
-    placed = members.withColumn("block", F.explode("blocks"))
-    tilings = (
-        placed.groupBy("block")
-        .agg(F.ceil(F.sum("tile_share")).alias("n_tiles"), F.count("*").alias("n_members"))
-        .where("n_members > 1")
-    )
-    dealt = (
-        placed.join(broadcast_if_few(materialise(tilings, "tilings")), "block")
-        .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("n_tiles")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .select(
-            "block",
-            F.least("tile", "other").alias("first_tile"),
-            F.greatest("tile", "other").alias("second_tile"),
-            (F.col("tile") > F.col("other")).alias("is_second"),
-            F.filter("blocks", lambda block: block < F.col("block")).alias("lower_blocks"),
-            "id",
-            "n_copies",
-            "payload",
-        )
-    )
-    found = dealt.groupBy("block", "first_tile", "second_tile").applyInArrow(
-        lambda unit: _link_unit(unit, find_pairs), "id bigint, parent bigint, n_links bigint"
-    )
-    found = materialise(found, "links")
-    components = connected_components(found.where("parent < id").select("id", "parent"))
+    found = _compare(_tiled(members), _tiles_below(F.col("n_tiles")), find_pairs)
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    links = counts.join(components, "id", "left")
+    links = counts.join(connected_components(_forest(found)), "id", "left")
     return materialise(links.withColumn("component_id", F.coalesce("component_id", "id")), "linked")
 
 
+def connect_within_blocks(members: DataFrame, find_pairs: PairFinder) -> DataFrame:
+    """``id`` and ``component_id`` of every member that is linked to a smaller id by some path.
+
+    The components are those of :func:`link_within_blocks`, but a block whose members are all alike
+    costs linear work. First each tile meets itself and its block's first tile. The largest
+    component that this leaves in a block is its core, in which further links would change nothing.
+    Then the members outside the core meet the whole block.
+    """
+    tiled, tile = _tiled(members), F.col("tile")
+    others = F.when(tile > 0, F.array(F.lit(0), tile)).otherwise(_tiles_below(F.col("n_tiles")))
+    components = connected_components(_forest(_compare(tiled, others, find_pairs)))
+
+    unfinished = tiled.where("n_tiles > 2").join(components, "id", "left")
+    unfinished = unfinished.withColumn("component_id", F.coalesce("component_id", "id"))
+    cores = materialise(_cores(unfinished), "cores")
+    if cores.isEmpty():
+        return components
+
+    in_core, n_outer = F.col("component_id") == F.col("core"), F.col("n_outer_tiles")
+    tile = F.when(in_core, n_outer + _tile_among("n_core_tiles")).otherwise(_tile_among(n_outer))
+    others = _tiles_below(F.when(in_core, n_outer).otherwise(n_outer + F.col("n_core_tiles")))
+    retiled = unfinished.join(broadcast_if_few(cores), "block").withColumn("tile", tile)
+    known = components.withColumnRenamed("component_id", "parent")
+    return connected_components(known.unionByName(_forest(_compare(retiled, others, find_pairs))))
+
+
 def group_copies(fingerprints: DataFrame) -> DataFrame:
     """A stored table of the ids whose ``fingerprint`` is not unique.
 
@@ -95,6 +96,59 @@ def with_links(rows: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _tiled(members: DataFrame) -> DataFrame:
+    """Each member once per shared ``block``, with its ``tile`` among the block's ``n_tiles``."""
+    placed = members.withColumn("block", F.explode("blocks"))
+    tilings = (
+        placed.groupBy("block")
+        .agg(F.ceil(F.sum("tile_share")).alias("n_tiles"), F.count("*").alias("n_members"))
+        .where("n_members > 1")
+    )
+    placed = placed.join(broadcast_if_few(materialise(tilings, "tilings")), "block")
+    return placed.withColumn("tile", _tile_among("n_tiles"))
+
+
+def _tile_among(n_tiles: Column | str) -> Column:
+    return F.pmod(F.xxhash64("id"), n_tiles)
+
+
+def _tiles_below(n_tiles: Column) -> Column:
+    return F.sequence(F.lit(0), n_tiles - 1)
+
+
+def _cores(placed: DataFrame) -> DataFrame:
+    """Per block of several components, the largest one and the tiles that it and the rest fill."""
+    shares = placed.groupBy("block", "component_id").agg(F.sum("tile_share").alias("share"))
+    cores = shares.groupBy("block").agg(
+        F.max_by("component_id", F.struct("share", "component_id")).alias("core"),
+        F.ceil(F.max("share")).alias("n_core_tiles"),
+        F.ceil(F.sum("share") - F.max("share")).alias("n_outer_tiles"),
+    )
+    return cores.where("n_outer_tiles > 0")
+
+
+def _compare(tiled: DataFrame, other_tiles: Column, find_pairs: PairFinder) -> DataFrame:
+    """A stored table of what each unit found, when every member meets its ``other_tiles``."""
+    dealt = tiled.withColumn("other", F.explode(other_tiles)).select(
+        "block",
+        F.least("tile", "other").alias("first_tile"),
+        F.greatest("tile", "other").alias("second_tile"),
+        (F.col("tile") > F.col("other")).alias("is_second"),
+        F.filter("blocks", lambda block: block < F.col("block")).alias("lower_blocks"),
+        "id",
+        "n_copies",
+        "payload",
+    )
+    found = dealt.groupBy("block", "first_tile", "second_tile").applyInArrow(
+        lambda unit: _link_unit(unit, find_pairs), "id bigint, parent bigint, n_links bigint"
+    )
+    return materialise(found, "links")
+
+
+def _forest(found: DataFrame) -> DataFrame:
+    return found.where("parent < id").select("id", "parent")
+
+
 def _link_unit(unit: pa.Table, find_pairs: PairFinder) -> pa.Table:
     is_second = unit["is_second"].to_numpy()
     if is_second.any():
