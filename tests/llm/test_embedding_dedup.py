@@ -46,6 +46,26 @@ def test_a_crowd_of_copies_and_near_copies_is_counted_exactly(spark, no_broadcas
     }
 
 
+def test_a_crowd_that_fills_many_cells_keeps_all_its_links(spark):
+    random = np.random.default_rng(2)
+    crowd = random.normal(size=64) + 0.03 * random.normal(size=(5000, 64))
+    points = np.vstack([crowd, random.normal(size=(500, 64))]).astype(np.float32)
+    found = by_key(embedding_groups(embeddings(spark, points.tolist())), "vec_id")
+    assert {(found[n]["n_links"], found[n]["component_id"]) for n in range(5000)} == {(4999, 0)}
+    assert {(found[n]["n_links"], found[n]["kept"]) for n in range(5000, 5500)} == {(0, True)}
+
+
+@pytest.mark.parametrize("dimension", [2, 3, 8])
+def test_links_across_the_borders_of_cells_are_all_found(spark, dimension):
+    points = np.random.default_rng(3).normal(size=(600, dimension)).astype(np.float32)
+    cells = Cells(size=12, branching=8)
+    groups = embedding_groups(embeddings(spark, points.tolist()), 0.9, cells, 10)
+    assert by_key(groups, "vec_id") == {
+        n: {"vec_id": n, **row, "kept": row["component_id"] == n}
+        for n, row in enumerate(all_pairs(points))
+    }
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     usable = [[1e300, 1e300], [1e-310, 1e-310], [1, 1], [1, 1], [1, 1, 0], [-1, -1]]

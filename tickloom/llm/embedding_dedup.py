@@ -1,23 +1,15 @@
-"""Near-duplicate embeddings: cosine products within k-means cells, one vector kept per group."""
-
-from functools import partial
+"""Near-duplicate embeddings: exact cosine links over k-means cells, one vector kept per group."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.errors import require_columns
 from tickloom.llm.arrays import Batches, binary_column, offsets_of
+from tickloom.llm.cosine_links import link_by_cosine
 from tickloom.llm.frames import broadcast_if_few, one_per_id
-from tickloom.llm.linking import (
-    Pairs,
-    group_copies,
-    link_within_blocks,
-    with_copy_counts,
-    with_links,
-)
-from tickloom.llm.spherical_kmeans import Cells, assign_cells, unit_vectors
+from tickloom.llm.linking import group_copies, with_copy_counts, with_links
+from tickloom.llm.spherical_kmeans import Cells, assign_cells
 from tickloom.sources.workspace import materialise
 
 TILE_VECTORS = 1024
@@ -31,9 +23,9 @@ def embedding_groups(
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every ``embedding``.
 
-    Two vectors link when they share a cell and their cosine, in double precision, is ``threshold``
-    or more. No link is false; a true one is missed only if the two have none of their best cells
-    in common. Equal vectors always link. The smallest id of a group names it and is kept.
+    Two vectors link when their cosine, in double precision, is ``threshold`` or more. No link is
+    false and none is missed: ``cells`` and ``tile_vectors`` only shape the work. Equal vectors
+    always link. The smallest id of a group names it and is kept.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing
     and is kept. Rows without an id are left out, and of rows that share one the greatest counts.
@@ -53,11 +45,8 @@ def embedding_groups(
     originals = rows.where(has_direction & (F.col("id") == F.col("original")))
     packed = "id bigint, n_copies bigint, dimension int, payload binary"
     vectors = materialise(originals.mapInArrow(_pack, packed), "vectors")
-    members = vectors.join(assign_cells(vectors, dtype, cells), "id")
-    links = link_within_blocks(
-        materialise(members.withColumn("tile_share", F.lit(1 / tile_vectors)), "cell-members"),
-        partial(_close_pairs, dtype, threshold),
-    )
+    placed = assign_cells(vectors, dtype, cells)
+    links = link_by_cosine(vectors, placed, dtype, threshold, tile_vectors)
     return with_links(rows, links).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -77,11 +66,3 @@ def _pack(batches: Batches) -> Batches:
         payloads = binary_column(batch["embedding"].flatten().to_numpy(), offsets_of(lengths))
         rows = batch.select(["id", "n_copies"])
         yield rows.append_column("dimension", lengths).append_column("payload", payloads)
-
-
-def _close_pairs(dtype: type, threshold: float, payloads: pa.ChunkedArray, n_first: int) -> Pairs:
-    points = unit_vectors(payloads, dtype)
-    if n_first == len(points):
-        return np.nonzero(np.triu(points @ points.T >= threshold, 1))
-    left, right = np.nonzero(points[:n_first] @ points[n_first:].T >= threshold)
-    return left, right + n_first

@@ -33,7 +33,11 @@ def link_within_blocks(members: DataFrame, find_pairs: PairFinder) -> DataFrame:
     ``blocks``, a binary ``payload`` and ``tile_share``, the part of a tile that it fills. A link to
     a member counts once for each of that member's copies.
     """
-    found = _compare(_tiled(members), _tiles_below(F.col("n_tiles")), find_pairs)
+    return total_links(_compare(_tiled(members), _tiles_below(F.col("n_tiles")), find_pairs))
+
+
+def total_links(found: DataFrame) -> DataFrame:
+    """``id``, ``n_links`` and ``component_id``, from the stored counts and parents of all units."""
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     links = counts.join(connected_components(_forest(found)), "id", "left")
     return materialise(links.withColumn("component_id", F.coalesce("component_id", "id")), "linked")
@@ -158,7 +162,7 @@ def _link_unit(unit: pa.Table, find_pairs: PairFinder) -> pa.Table:
     if unit["first_tile"][0] == unit["second_tile"][0] or 0 < n_first < len(unit):
         left, right = find_pairs(unit["payload"], n_first)
     ids, n_copies = unit["id"].to_numpy(), unit["n_copies"].to_numpy()
-    parents = _smallest_reached(ids, left, right)
+    parents = smallest_reached(ids, left, right)
 
     lower = unit["lower_blocks"].combine_chunks()
     if len(left) and len(lower.values):
@@ -171,7 +175,7 @@ def _link_unit(unit: pa.Table, find_pairs: PairFinder) -> pa.Table:
     return pa.table({"id": ids, "parent": parents, "n_links": n_links}).filter(n_links > 0)
 
 
-def _smallest_reached(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_reached(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each member, the smallest id that the given links lead to."""
     sorted_ids, ranks = np.unique(ids, return_inverse=True)
     roots, left, right = np.arange(len(ids)), ranks[left], ranks[right]

@@ -2,7 +2,7 @@
 
 One flat clustering would compare every vector with a number of centroids that grows with the
 table. Instead each level splits every cell into a bounded number of children, and a vector follows
-its few best cells downwards. All cells of a level are fitted side by side on the executors.
+its best cell downwards. All cells of a level are fitted side by side on the executors.
 """
 
 import math
@@ -26,35 +26,32 @@ BLOCK_VECTORS = 2048
 class Cells:
     """The shape of the index.
 
-    A cell holds about ``size`` vectors, each vector joins its ``probes`` best cells, and a cell has
-    at most ``branching`` children. Centroids are fitted on a hash sample of about
-    ``sample_per_centroid`` vectors each; every vector is then assigned.
+    A cell holds about ``size`` vectors and has at most ``branching`` children. Centroids are fitted
+    on a hash sample of about ``sample_per_centroid`` vectors each; every vector is then assigned.
     """
 
     size: int = 512
-    probes: int = 4
     branching: int = 1024
     sample_per_centroid: int = 32
 
 
 def assign_cells(vectors: DataFrame, dtype: type, shape: Cells) -> DataFrame:
-    """``id`` and the ``blocks``, or cells, of each vector.
+    """A stored table of ``id`` and the one ``cell`` of each vector.
 
     ``vectors`` is a stored table of ``id``, ``dimension`` and a ``payload`` of ``dtype`` numbers.
     Vectors of different dimensions never share a cell.
     """
-    n_cells = max(vectors.count() * shape.probes / shape.size, 2)
+    n_cells = max(vectors.count() / shape.size, 2)
     depth = math.ceil(math.log(n_cells, shape.branching))
     placed = vectors.select("id", "payload", F.col("dimension").cast("bigint").alias("cell"))
     for level in range(depth):
-        growth = 1 if level else shape.probes
-        n_children = F.ceil(F.pow(F.col("count") * growth / shape.size, 1 / (depth - level)))
+        n_children = F.ceil(F.pow(F.col("count") / shape.size, 1 / (depth - level)))
         sizes = placed.groupBy("cell").count()
         sizes = sizes.withColumn("n_children", F.least(n_children, F.lit(shape.branching)))
         sizes = broadcast_if_few(materialise(sizes, "cell-sizes"))
-        blocks = _split_cells(placed.join(sizes, "cell"), dtype, shape)
-        placed = vectors.join(blocks, "id").selectExpr("id", "payload", "explode(blocks) AS cell")
-    return blocks
+        cells = _split_cells(placed.join(sizes, "cell"), dtype, shape)
+        placed = vectors.join(cells, "id").select("id", "payload", "cell")
+    return cells
 
 
 def unit_vectors(payloads: pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -93,12 +90,10 @@ def _split_cells(placed: DataFrame, dtype: type, shape: Cells) -> DataFrame:
         .groupBy("cell", "salt")
         .cogroup(groups.join(centroids, "parent").groupBy("parent", "copy"))
         .applyInArrow(
-            lambda members, fitted: _best_children(members, fitted, dtype, shape.probes),
-            "id bigint, distance float, cell bigint",
+            lambda members, fitted: _best_child(members, fitted, dtype), "id bigint, cell bigint"
         )
     )
-    best = F.slice(F.sort_array(F.collect_list(F.struct("distance", "cell"))), 1, shape.probes)
-    return materialise(choices.groupBy("id").agg(best["cell"].alias("blocks")), "cells")
+    return materialise(choices, "cells")
 
 
 def _fit_cell(sample: pa.Table, dtype: type) -> pa.Table:
@@ -108,18 +103,10 @@ def _fit_cell(sample: pa.Table, dtype: type) -> pa.Table:
     return pa.table({"parent": sample["cell"][:1], "centroids": [centroids.tobytes()]})
 
 
-def _best_children(members: pa.Table, fitted: pa.Table, dtype: type, probes: int) -> pa.Table:
+def _best_child(members: pa.Table, fitted: pa.Table, dtype: type) -> pa.Table:
     points = unit_vectors(members["payload"], dtype).astype(np.float32)
     centroids = flatten(fitted["centroids"], np.float32)[0].reshape(-1, points.shape[1])
     # A cell whose sample happened to be empty stays in one piece.
-    distances = 1 - points @ (centroids if len(centroids) else points[:1]).T
-    n_best = min(probes, distances.shape[1])
-    best = np.argpartition(distances, n_best - 1, axis=1)[:, :n_best]
+    best = (points @ (centroids if len(centroids) else points[:1]).T).argmax(axis=1)
     first_child = mix(members["cell"].to_numpy()[:1].astype(np.uint64)).astype(np.int64)
-    return pa.table(
-        {
-            "id": np.repeat(members["id"].to_numpy(), n_best),
-            "distance": np.take_along_axis(distances, best, axis=1).ravel(),
-            "cell": first_child + best.ravel(),
-        }
-    )
+    return pa.table({"id": members["id"], "cell": first_child + best})
