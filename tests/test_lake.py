@@ -69,3 +69,33 @@ def test_the_inventory_reports_skipped_and_unreadable_files_and_goes_on(spark, t
     previews = by_key(spark.read.parquet(f"{tmp_path}/out/previews"), "dataset", "at")
     assert len(previews) == 5 + 2
     assert json.loads(previews["bars", 0]["row"]) == {"x": "1", "y": "two\nlines"}
+
+
+@pytest.mark.parametrize("store", ["local", "mounted"])
+def test_each_file_of_a_mixed_folder_gives_its_own_columns(spark, tmp_path, setting, store):
+    lake = tmp_path / "lake"
+    raw, processed = lake / "raw/bars/2025-04-01", lake / "processed/facts/2025-04-01"
+    for folder in (raw, processed):
+        folder.mkdir(parents=True)
+    (raw / "a.csv").write_text("x,y\n1,2\n")
+    (raw / "b.csv").write_text('x,"y,1",z\n1,2,3\n4,5,6\n')
+    # The ragged file is made up for the test.
+    (raw / "ragged.csv").write_text("x,y,z\n1,2\n")
+    parquet.write_table(pa.table({"x": [1]}), processed / "a.parquet")
+    nested = pa.table({"x": [1, 2], "y": [{"p": 1, "q": 2}] * 2})
+    parquet.write_table(nested, processed / "b.parquet")
+    if store == "mounted":
+        setting("fs.viewfs.mounttable.mixed.link./lake", lake.as_uri())
+        lake = "viewfs://mixed/lake"
+
+    summary = take_inventory(spark, str(lake), f"{tmp_path}/out")
+    totals = summary.select("zone", "n_rows", "n_columns", "n_files").collect()
+    assert sorted(totals) == [("processed", 3, 2, 2), ("raw", 3, 3, 2)]
+    files = spark.read.parquet(f"{tmp_path}/out/files").collect()
+    assert {row.path.rpartition("/")[2]: (row.status, row.n_columns) for row in files} == {
+        "a.csv": ("counted", 2),
+        "b.csv": ("counted", 3),
+        "ragged.csv": ("unreadable", None),
+        "a.parquet": ("counted", 1),
+        "b.parquet": ("counted", 2),
+    }

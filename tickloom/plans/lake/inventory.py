@@ -1,15 +1,22 @@
 """An inventory of the lake's zones, laid out as ``<lake>/<zone>/<dataset>/<dated folder>``.
 
-Files are listed through Hadoop, because Spark's own listing leaves out the empty and hidden ones,
-and their rows are counted by Spark's readers. A folder's first file gives its columns.
+Files are listed through Hadoop, because Spark's own listing leaves out the empty and hidden ones.
+Every file gives its own columns: a CSV file by its header, a Parquet file by its footer.
 """
 
+import csv
+import io
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from contextlib import suppress
+from functools import cache, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs, parquet
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +24,10 @@ from tickloom.errors import NoDataError
 from tickloom.operators.keyed import first_per_key
 from tickloom.sources.csv_files import csv_reader, file_header
 from tickloom.sources.files import Files
+from tickloom.sources.log_tail import open_folder
 from tickloom.sources.outputs import replace_output
 from tickloom.sources.tables import small_table
+from tickloom.sources.workspace import materialise
 
 ZONE_FORMATS = {"raw": "csv", "processed": "parquet"}
 PREVIEW_ROWS = 5
@@ -48,21 +57,16 @@ def take_inventory(spark: SparkSession, lake: str, output: str) -> DataFrame:
     listed = list(_list_zones(Files(spark), lake))
     if not listed:
         raise NoDataError(f"{lake} has nothing in the zones {list(ZONE_FORMATS)}")
-    folders = {zone: defaultdict(list) for zone in ZONE_FORMATS}
-    for file in listed:
-        if file.is_data and file.n_bytes:
-            folders[file.zone][file.path.rpartition("/")[0]].append(file.path)
-    shapes = reduce(
-        DataFrame.union,
-        [*_csv_shapes(spark, folders["raw"]), *_parquet_shapes(spark, folders["processed"])],
-        small_table(spark, [], _SHAPES),
-    )
+    listing = small_table(spark, listed, _LISTING)
+    stated = _stated_shapes(listing.where("is_data AND n_bytes > 0").select("path"))
+    is_csv = F.col("path").endswith(".csv")
+    shapes = reduce(DataFrame.union, _csv_shapes(stated.where(is_csv)), stated.where(~is_csv))
     status = (
         F.when(~F.col("is_data"), "skipped")
         .when(F.col("n_rows").isNull(), "unreadable")
         .otherwise("counted")
     )
-    files = small_table(spark, listed, _LISTING).join(shapes, "path", "left")
+    files = listing.join(shapes, "path", "left")
     folder_date = F.col("folder_date").try_cast("date")
     files = files.withColumns({"status": status, "folder_date": folder_date})
     counted = replace_output(files.drop("is_data"), f"{output}/files").where("status = 'counted'")
@@ -86,12 +90,56 @@ def _list_zones(files: Files, lake: str) -> Iterator[_File]:
                 yield _File(zone, inside.split("/")[1], day and day[1], path, n_bytes, is_data)
 
 
-def _csv_shapes(spark: SparkSession, folders: dict[str, list[str]]) -> Iterator[DataFrame]:
-    """One scan per number of columns. A file with a row of another width counts as unreadable."""
-    files, by_width = Files(spark), defaultdict(list)
-    for paths in folders.values():
-        by_width[max(len(file_header(files, paths[0])), 1)] += paths
-    for width, paths in by_width.items():
+def _stated_shapes(paths: DataFrame) -> DataFrame:
+    """What each readable file's header or footer states; a header states no number of rows.
+
+    Tasks open the files through PyArrow. Hadoop is asked about those that they could not read,
+    since it reaches stores that PyArrow does not.
+    """
+    spark = paths.sparkSession
+    shapes = materialise(paths.mapInArrow(_read_shapes, _SHAPES), "file-shapes")
+    files, retried = Files(spark), []
+    for (path,) in shapes.where("n_columns IS NULL").select("path").collect():
+        if shape := _hadoop_shape(files, path):
+            retried.append((path, *shape))
+    return shapes.where("n_columns IS NOT NULL").union(small_table(spark, retried, _SHAPES))
+
+
+def _read_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"path": pa.string(), "n_rows": pa.int64(), "n_columns": pa.int32()})
+    opened = cache(open_folder)
+    for batch in batches:
+        rows = batch.to_pylist()
+        for row in rows:
+            folder, _, name = row["path"].rpartition("/")
+            with suppress(OSError, ValueError, pa.ArrowException, csv.Error):
+                row["n_rows"], row["n_columns"] = _arrow_shape(opened(folder), name)
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _arrow_shape(folder: fs.FileSystem, name: str) -> tuple[int | None, int]:
+    with folder.open_input_file(name) as file:
+        if name.endswith(".csv"):
+            header = io.TextIOWrapper(file, "utf-8-sig", "replace").readline()
+            return None, len(next(csv.reader([header])))
+        footer = parquet.ParquetFile(file)
+        return footer.metadata.num_rows, len(footer.schema_arrow)
+
+
+def _hadoop_shape(files: Files, path: str) -> tuple[int | None, int] | None:
+    if not path.endswith(".csv"):
+        return files.parquet_shape(path)
+    try:
+        return None, len(file_header(files, path))
+    except (Py4JJavaError, PySparkException, csv.Error):
+        return None
+
+
+def _csv_shapes(headers: DataFrame) -> Iterator[DataFrame]:
+    """One scan per number of columns. A file with a row unlike its header counts as unreadable."""
+    spark = headers.sparkSession
+    by_width = headers.groupBy(F.greatest("n_columns", F.lit(1))).agg(F.collect_list("path"))
+    for width, paths in by_width.collect():
         reader = csv_reader(spark, [*(f"c{n}" for n in range(width)), "_corrupt_record"])
         reader = reader.options(header=False, columnPruning=False, ignoreCorruptFiles=True)
         lines = reader.option("recursiveFileLookup", True).csv(_literally(paths))
@@ -103,23 +151,6 @@ def _csv_shapes(spark: SparkSession, folders: dict[str, list[str]]) -> Iterator[
         yield counts.where("n_bad = 0").select(_listed_path(), F.col("n_lines") - 1, F.lit(width))
 
 
-def _parquet_shapes(spark: SparkSession, folders: dict[str, list[str]]) -> Iterator[DataFrame]:
-    """One scan per number of columns. A file that gives no row is then asked for its footer."""
-    files, by_width = Files(spark), defaultdict(list)
-    for paths in folders.values():
-        if shape := next(filter(None, map(files.parquet_shape, paths)), None):
-            by_width[shape[1]] += paths
-    for width, paths in by_width.items():
-        reader = spark.read.schema("_no_column int")
-        reader = reader.options(ignoreCorruptFiles=True, recursiveFileLookup=True)
-        counts = reader.parquet(*_literally(paths)).groupBy("_metadata.file_path").count()
-        n_rows = dict(counts.select(_listed_path(), "count").collect())
-        shapes = {path: files.parquet_shape(path) for path in paths if path not in n_rows}
-        shapes |= {path: (count, width) for path, count in n_rows.items()}
-        readable = [(path, *shape) for path, shape in shapes.items() if shape]
-        yield small_table(spark, readable, _SHAPES)
-
-
 def _previews(counted: DataFrame) -> DataFrame:
     spark, by_dataset = counted.sparkSession, ["zone", "dataset"]
     firsts = first_per_key(counted.where("n_rows > 0"), by_dataset, ["path"], PREVIEW_ROWS)
