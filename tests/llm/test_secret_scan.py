@@ -64,6 +64,15 @@ def test_patterns_equal_brute_force(spark):
     assert [kind for kind, *_ in by_pattern[-4]] == ["assign", "hex", "assign"]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    texts = [f'🙂 Token = "{"0a" * 12}"', "my_api_key:abcdef", "password = abcde"]
+    assert spans_of(spark, texts) == [
+        [("assign", 2, 35), ("hex", 11, 35)],
+        [("assign", 3, 17)],
+        [],
+    ]
+
+
 def test_unannounced_keys_are_found_and_long_names_are_not(spark):
     keys = [made_up_key(n, 24 + n % 40, ENCODINGS["base64"]) for n in range(100)]
     names = [

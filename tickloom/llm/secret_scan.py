@@ -58,8 +58,9 @@ class Span(NamedTuple):
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row, by start and then by kind; none for a null text.
 
-    Each pattern's matches are leftmost and do not overlap one another, and of an assignment only
-    the value is a span. A random string is added unless one pattern's span already covers it.
+    Each pattern's matches are leftmost and do not overlap one another. A span is the whole match,
+    so an assignment's starts at its name. A random string is added unless one pattern's span
+    already covers it.
     """
     grades = calibrate(docs, false_discovery_rate)
 
@@ -75,13 +76,17 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 def redact_secrets(
     docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
 ) -> DataFrame:
-    """Every row with all its columns, each stretch of secrets in ``text`` replaced. Null stays."""
+    """Every row with all its columns, each stretch of secrets in ``text`` replaced. Null stays.
+
+    An assignment keeps its name and loses its value.
+    """
     grades, place = calibrate(docs, false_discovery_rate), docs.columns.index("text")
 
     def redact(batches: Batches) -> Batches:
         for batch in by_bytes(batches, "text", 4 * MEGABYTE):
             texts = batch["text"]
-            cleaned = map(_redacted, texts.to_pylist(), _spans(texts.fill_null(""), grades))
+            spans = _spans(texts.fill_null(""), grades, values_only=True)
+            cleaned = map(_redacted, texts.to_pylist(), spans)
             yield batch.set_column(place, "text", pa.array(cleaned, texts.type))
 
     return docs.mapInArrow(redact, docs.schema)
@@ -114,13 +119,13 @@ def _count_grades(batches: Batches) -> Batches:
     yield pa.record_batch({"cell": np.flatnonzero(histogram), "count": histogram[histogram > 0]})
 
 
-def _spans(texts: pa.Array, accepted: np.ndarray) -> list[list[Span]]:
+def _spans(texts: pa.Array, accepted: np.ndarray, values_only: bool = False) -> list[list[Span]]:
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         for row, match in _matches(texts, pattern):
             start, end = match.span(match.re.groups)
             if end - start >= least:
-                spans[row].append(Span(kind, start, end))
+                spans[row].append(Span(kind, start if values_only else match.start(), end))
     matches, strings = _candidates(texts)
     classes, grades = _classes_and_grades(*strings)
     for number in np.flatnonzero(grades <= accepted[classes]):
