@@ -1,5 +1,6 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -58,3 +59,17 @@ def test_a_minute_load_without_bars_writes_nothing(spark, tmp_path):
     days = bars(spark, datetime(2024, 3, 8))
     assert minute.load_minute_history(bars(spark), days, str(tmp_path)) == (0, 0)
     assert not list(tmp_path.iterdir())
+
+
+def test_a_long_minute_load_takes_small_tasks_that_write_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(minute, "DAYS_PER_TASK", 30)
+    year = [datetime(2024, 1, 1) + timedelta(n) for n in range(360)]
+    days = bars(spark, *year, *[year[100]] * 240)
+    report = minute.load_minute_history(bars(spark, datetime(2025, 1, 1)), days, str(tmp_path))
+    assert report == (600 * 1440 + 1, 240 * 1440)
+
+    file_rows = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(file_rows) == report.n_rows
+    assert max(file_rows) <= 2 * 30 * 1440
+    n_tasks, n_months = max(600 // 30, spark.sparkContext.defaultParallelism), 13
+    assert len(file_rows) <= n_tasks + n_months

@@ -1,9 +1,10 @@
 """The minute history: recent minute bars, preceded by a year of daily bars spread over minutes."""
 
 import logging
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import midnight, month_key, slot_of
@@ -17,7 +18,8 @@ log = logging.getLogger(__name__)
 PRICE_FACTOR = 10
 LOOKBACK_DAYS = 365
 MINUTES_PER_DAY = 1440
-DAYS_PER_TASK = 10_000
+# A writing task sorts all its rows by month, and a day's minutes take about 200 kB there.
+DAYS_PER_TASK = 1_000
 
 _PRICES = ("open_price", "high_price", "low_price", "close_price")
 _SCHEMA = (
@@ -44,9 +46,7 @@ def load_minute_history(
     n_days, report = _count(minute_bars, days)
     log.info("appending %d minute rows, %d of them at a repeated time", *report)
     if report.n_rows:
-        # Each day grows 1,440-fold, which Spark cannot foresee, so the days are dealt out first.
-        tasks = max(spark.sparkContext.defaultParallelism, n_days // DAYS_PER_TASK)
-        spread = _spread_over_minutes(days.repartition(tasks))
+        spread = _spread_over_minutes(_deal_out(days, n_days))
         rows = spread.unionByName(minute_bars).withColumns(
             {
                 **{price: F.col(price) * price_factor for price in _PRICES},
@@ -126,6 +126,19 @@ def _count(minute_bars: DataFrame, days: DataFrame) -> tuple[int, LoadReport]:
     return n_days, LoadReport(n_rows, n_duplicates)
 
 
+def _deal_out(days: DataFrame, n_days: int) -> DataFrame:
+    """Give each task few days: every one grows 1,440-fold, which Spark cannot foresee.
+
+    A task gets neighbouring dates, so it writes a file or two and not one for every month. The
+    repeats of a symbol's day are numbered, so that they too can be split among tasks.
+    """
+    cores = days.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(n_days / DAYS_PER_TASK))
+    repeats = Window.partitionBy("bar_time", "symbol").orderBy(*_PRICES, "volume")
+    numbered = days.withColumn("repeat_no", F.row_number().over(repeats))
+    return numbered.repartitionByRange(tasks, "bar_time", "symbol", "repeat_no").drop("repeat_no")
+
+
 def _spread_over_minutes(days: DataFrame) -> DataFrame:
     minute = F.explode(F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - 1)))
     return days.withColumn("minute", minute).select(
