@@ -1,3 +1,4 @@
+import tracemalloc
 from datetime import date
 
 import numpy as np
@@ -164,3 +165,18 @@ def test_the_networks_gradient_matches_finite_differences():
     steps = 1e-6 * np.eye(len(weights))
     slopes = [(measure(weights + step)[0] - measure(weights - step)[0]) / 2e-6 for step in steps]
     np.testing.assert_allclose(measure(weights)[1], slopes, atol=1e-8)
+
+
+def test_the_network_scores_a_long_input_in_little_memory():
+    random, network = np.random.default_rng(5), Network(inputs=6)
+    weights, sequences = network.initial_weights(random), random.random((10_000, 36))
+    tracemalloc.start()
+    try:
+        logits = network.logits(weights, sequences)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 32e6
+    in_hundreds = [network.logits(weights, rows) for rows in np.split(sequences, 100)]
+    np.testing.assert_allclose(logits, np.concatenate(in_hundreds), rtol=0, atol=1e-12)
+    assert network.logits(weights, sequences[:0]).shape == (0,)

@@ -6,6 +6,9 @@ import numpy as np
 
 from tickloom.plans.trend_model.epochs import Examples, log_loss, sigmoid
 
+# Scoring takes about 50 kB a sequence, so a long input goes through in slices of this many.
+SCORING_ROWS = 256
+
 
 @dataclass(frozen=True)
 class Network:
@@ -31,10 +34,13 @@ class Network:
     def logits(self, weights: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The log odds of a rise for each row of flattened sequences."""
         *layers, head = self._matrices(weights)
-        signal = self._by_step(features, weights)
-        for layer in layers:
-            signal, _ = _run_layer(layer, signal)
-        return signal[-1] @ head[:-1, 0] + head[-1, 0]
+        logits = []
+        for rows in np.split(features, range(SCORING_ROWS, len(features), SCORING_ROWS)):
+            signal = self._by_step(rows, weights)
+            for layer in layers:
+                signal, _ = _run_layer(layer, signal)
+            logits.append(signal[-1] @ head[:-1, 0] + head[-1, 0])
+        return np.concatenate(logits)
 
     def loss_and_gradient(
         self, weights: np.ndarray, batch: Examples, random: np.random.Generator
