@@ -9,10 +9,11 @@ from tests.compare import by_key, rows_of
 from tickloom.errors import InputError, MissingColumnsError, NoDataError
 from tickloom.plans.news.json_store import store_typed
 from tickloom.plans.news.landing import Days, NewsZone
-from tickloom.plans.news.replies import ingest_replies
+from tickloom.plans.news.replies import ingest_replies, read_replies
 from tickloom.plans.price_model.monthly_run import PriceLocations, run_price_month
 from tickloom.plans.tracking.registry import Registry
 from tickloom.sources.bus import PRICE_TOPIC, FolderBus
+from tickloom.sources.files import Files
 from tickloom.sources.provider_csv import USUAL_HEADERS, ProviderCsv
 from tickloom.sources.tables import SCHEMAS, small_table
 from tickloom.streaming.logs import read_error_lines, watch_log_files
@@ -68,6 +69,26 @@ def test_every_reply_is_accounted_for_and_a_rerun_empties_its_own_day(spark, tmp
         deliver("stray", {"reply.json": good})
 
 
+def test_many_replies_are_listed_once_and_read_in_few_tasks(spark, tmp_path, setting, monkeypatch):
+    folder, cores = tmp_path / "é a+b 5%" / "2025-04-01", spark.sparkContext.defaultParallelism
+    folder.mkdir(parents=True)
+    texts = {n: '{"status": "ok"}' if n % 5 else "" for n in range(10 * cores)}
+    for n, text in texts.items():
+        (folder / f"page-{n}.json").write_text(text)
+    (folder / "_SUCCESS").touch()
+    setting("spark.sql.files.maxPartitionBytes", "4m")
+    monkeypatch.setattr(Files, "sizes", lambda *_: pytest.fail("the folder was walked again"))
+
+    pages = read_replies(spark, str(tmp_path))
+    found = by_key(pages, "page_id")
+    assert pages.count() == len(texts)
+    assert {n: page["corrupt_text"] for n, page in found.items()} == {
+        n: None if text else "" for n, text in texts.items()
+    }
+    assert found[0]["path"] == f"file:{folder}/page-0.json"
+    assert len(pages.inputFiles()) <= 2 * cores
+
+
 def test_json_is_stored_with_the_types_of_all_its_documents(spark, tmp_path):
     bodies = [
         '{"n": 1, "N": 1.0, "big": 1, "yes": true, "mixed": 1, "blank": 2, "no": null, "void": {}}',

@@ -4,6 +4,9 @@ A file's path names its fetch day and its page, like ``2025-04-07/page-17.json``
 ``day=2025-04-07/page_id=17/reply.json``.
 """
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from tickloom.sources.partitions import values_of
 from tickloom.sources.tables import SCHEMAS, small_table
 from tickloom.sources.workspace import materialise
 
+# A reply has a few kB. Left alone, Spark starts a task and writes a file for every 32 of them.
+FILES_PER_TASK = 2_000
+
 # The fields of a reply, in the provider's spelling and in the order of the ``news_pages`` table.
 _REPLY = (
     "status string, message string, totalResults int, articles array<struct<"
@@ -33,25 +39,14 @@ def read_replies(spark: SparkSession, folder: str) -> DataFrame:
     A file that is not one whole JSON object has only its ``corrupt_text``.
     """
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    # Spark's scans leave out files of no bytes.
-    sizes = Files(spark).sizes(folder)
-    empty = [(path, "") for path, size in sizes if not size and _is_shown(path)]
-    files = texts.select(F.col("_metadata.file_path").alias("path"), "value").union(
-        small_table(spark, empty, "path string, value string")
-    )
-    reply, path = F.col("reply"), F.regexp_replace("path", "%3D", "=")
-    articles = small_table(spark, [], SCHEMAS["news_pages"]).schema["articles"].dataType
-    pages = with_object(files, "value", _REPLY, "reply").select(
-        "path",
-        F.regexp_extract(path, _PAGE_IN_PATH, 1).try_cast("bigint").alias("page_id"),
-        midnight(F.regexp_extract(path, _DAY_IN_PATH, 1).try_cast("date")).alias("fetched_at"),
-        "reply.status",
-        "reply.message",
-        F.coalesce("reply.totalResults", F.when(reply.isNotNull(), 0)).alias("total_results"),
-        reply["articles"].cast(articles).alias("articles"),
-        F.when(reply.isNull(), F.col("value")).alias("corrupt_text"),
-    )
-    pages = materialise(pages, "reply-pages")
+    files = Files(spark)
+    n_files = files.count_inputs(texts)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_files / FILES_PER_TASK))
+    named = texts.select(F.col("_metadata.file_path").alias("path"), "value")
+    pages = _store_pages(named.coalesce(tasks))
+    # Spark lists files of no bytes, but its scans leave them out.
+    if pages.count() < n_files:
+        pages = pages.union(_store_pages(_empty_files(files.inputs(texts), pages)))
     if stray := pages.where("page_id IS NULL OR fetched_at IS NULL").select("path").first():
         raise InputError(f"the path {stray.path} does not name a fetch day and a page")
     return pages
@@ -87,5 +82,27 @@ def ingest_replies(spark: SparkSession, folder: str, zone: NewsZone) -> DataFram
     )
 
 
-def _is_shown(path: str) -> bool:
-    return not path.rpartition("/")[2].startswith((".", "_"))
+def _store_pages(files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
+    reply, path = F.col("reply"), F.regexp_replace("path", "%3D", "=")
+    articles = small_table(spark, [], SCHEMAS["news_pages"]).schema["articles"].dataType
+    pages = with_object(files, "value", _REPLY, "reply").select(
+        "path",
+        F.regexp_extract(path, _PAGE_IN_PATH, 1).try_cast("bigint").alias("page_id"),
+        midnight(F.regexp_extract(path, _DAY_IN_PATH, 1).try_cast("date")).alias("fetched_at"),
+        "reply.status",
+        "reply.message",
+        F.coalesce("reply.totalResults", F.when(reply.isNotNull(), 0)).alias("total_results"),
+        reply["articles"].cast(articles).alias("articles"),
+        F.when(reply.isNull(), F.col("value")).alias("corrupt_text"),
+    )
+    return materialise(pages, "reply-pages")
+
+
+def _empty_files(uris: list[str], pages: DataFrame) -> DataFrame:
+    """The listed files that gave no page. A listing spells ``file:///a``, a scan ``file:/a``."""
+    uri = F.regexp_replace("path", "^([^:/]+):///", "$1:/").alias("uri")
+    listed = pages.sparkSession.createDataFrame(pa.table({"path": uris}))
+    unread = listed.select(uri).join(pages.select(uri), "uri", "left_anti")
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return unread.select(path.alias("path"), F.lit("").alias("value"))

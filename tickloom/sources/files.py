@@ -5,7 +5,7 @@ from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -51,6 +51,15 @@ class Files:
             path = status.getPath().toString()
             yield from self.sizes(path) if status.isDirectory() else [(path, status.getLen())]
 
+    def count_inputs(self, rows: DataFrame) -> int:
+        """How many files Spark has listed for a read, empty ones included."""
+        return len(rows._jdf.inputFiles())
+
+    def inputs(self, rows: DataFrame) -> list[str]:
+        """``rows.inputFiles()``, fetched from the JVM at once and not file by file."""
+        uris = self._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
+        return uris.split("\n") if uris else []
+
     def parquet_shape(self, path: str) -> tuple[int, int] | None:
         """The rows and columns that a Parquet file's footer states, if it can be read."""
         parquet, location = self._jvm.org.apache.parquet.hadoop, self._path_class(path)
