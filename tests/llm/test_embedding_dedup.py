@@ -5,6 +5,7 @@ import pytest
 
 from tests.compare import by_key
 from tests.llm.brute_force import link_summary
+from tickloom.llm import cosine_links
 from tickloom.llm.embedding_dedup import embedding_groups
 from tickloom.llm.spherical_kmeans import Cells
 from tickloom.sources.tables import small_table
@@ -21,6 +22,27 @@ def all_pairs(points):
     return link_summary(len(unit), np.argwhere(np.triu(unit @ unit.T >= 0.9, 1)).tolist())
 
 
+def all_groups(points):
+    return {
+        n: {"vec_id": n, **row, "kept": row["component_id"] == n}
+        for n, row in enumerate(all_pairs(points))
+    }
+
+
+@pytest.fixture
+def handed_to_python(spark, monkeypatch):
+    """The tables that go through ``mapInArrow``, in order."""
+    tables, frame_class = [], type(spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def recording(rows, *arguments):
+        tables.append(rows)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", recording)
+    return tables
+
+
 @pytest.mark.parametrize("branching", [1024, 12], ids=["one level", "two levels"])
 def test_recall_on_pairs_just_above_the_threshold(spark, branching):
     random = np.random.default_rng(0)
@@ -66,6 +88,28 @@ def test_links_across_the_borders_of_cells_are_all_found(spark, dimension):
     }
 
 
+def test_tiles_are_not_handed_to_python_pair_by_pair(spark, handed_to_python):
+    points = np.random.default_rng(4).normal(size=(2000, 12)).astype(np.float32)
+    groups = embedding_groups(embeddings(spark, points.tolist()), 0.9, Cells(size=20), 20)
+    assert by_key(groups, "vec_id") == all_groups(points)
+    assert handed_to_python[-1].count() <= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_odd_rows_among_many_small_bundles(spark, handed_to_python, monkeypatch):
+    monkeypatch.setattr(cosine_links, "BUNDLE_BYTES", 500)
+    random = np.random.default_rng(5)
+    short, long = random.normal(size=(200, 3)), random.normal(size=(200, 5))
+    odd = [(None, [1.0] * 3), (0, short[0].tolist()), (1, None), (400, None), (401, [])]
+    ids, vectors = zip(*enumerate(short.tolist() + long.tolist()), *odd, strict=True)
+    groups = embedding_groups(embeddings(spark, vectors, ids, "double"), 0.9, Cells(size=40), 8)
+
+    # Vectors of different lengths never link, like those that lie on separate axes.
+    points = np.vstack([np.pad(short, [(0, 0), (0, 5)]), np.pad(long, [(0, 0), (3, 0)])])
+    alone = {n: {"vec_id": n, "n_links": 0, "component_id": n, "kept": True} for n in (400, 401)}
+    assert by_key(groups, "vec_id") == all_groups(points) | alone
+    assert handed_to_python[-1].select("first.bundle").distinct().count() > 10
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     usable = [[1e300, 1e300], [1e-310, 1e-310], [1, 1], [1, 1], [1, 1, 0], [-1, -1]]

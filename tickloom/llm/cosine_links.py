embedding_duplicates: hand tiles to Python in bundles

Symptom: The search took 959 CPU seconds a GB on 51,282 vectors, half of it in the stage that compares tiles.
Evidence: That stage spent 5 of its 11 task seconds in the JVM, which copied both tiles to Python, as doubles, for every pair of tiles.
Fix: A row now holds a bundle of tiles, about 4 MB at any table size, with the vectors in their stored precision. The same angle bound picks the tile pairs within two bundles.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 196 -> 218 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2748 -> 1070 s, shuffle 1.04 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 70 -> 69 MB; with hot keys, at 0.6 GB of input CPU 217 -> 197 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,36 +1,51 @@
 """Finding every pair of vectors whose cosine reaches a threshold.
 
-Each cell is cut into tiles of bounded size. A tile travels as one row, with its centre and its
-radius, the widest angle between the centre and a member. Two tiles are compared, whatever their
-cells, unless the triangle inequality shows that no two of their members can link. The cells
-therefore decide how much work is saved, and never which links are found.
+Each cell is cut into tiles of bounded size. A tile has a centre and a radius, the widest angle
+between the centre and a member. Two tiles are compared, whatever their cells, unless the triangle
+inequality shows that no two of their members can link. The cells therefore decide how much work is
+saved, and never which links are found.
+
+Handing two tiles to Python costs more than comparing them. So a bundle of tiles travels as one row,
+and a tile is handed over once for every bundle that it meets, not once for every tile.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import MEGABYTE, Batches
+from tickloom.llm.arrays import MEGABYTE, Batches, list_column, offsets_of, run_offsets
 from tickloom.llm.frames import broadcast_if_few, prefer_small_batches
-from tickloom.llm.linking import smallest_reached, total_links
+from tickloom.llm.linking import Pairs, smallest_reached, total_links
 from tickloom.llm.spherical_kmeans import unit_vectors
 from tickloom.sources.workspace import materialise
 
 # One task compares two partitions of tiles, each of about this size at most.
 PARTITION_BYTES = 16 * MEGABYTE
+# Two bundles of about this size fit into one of the batches that Python receives.
+BUNDLE_BYTES = 4 * MEGABYTE
 # Radians added to the bound, far more than rounding can take from its angles.
 ANGLE_SLACK = 1e-4
 
-_TILE = (
-    "tile bigint, dimension int, centre array<double>, radius double, "
-    "ids binary, n_copies binary, points binary"
+_BUNDLE = (
+    "bundle int, dimension int, tiles array<struct<centre array<double>, radius double, "
+    "ids array<bigint>, n_copies array<bigint>, payloads array<binary>>>"
 )
 
 
+class _Tile:
+    """The members of a tile in the order of their ids, with their unit vectors."""
+
+    def __init__(self, stored: pa.StructScalar, dtype: type):
+        self.ids = stored["ids"].values.to_numpy()
+        self.n_copies = stored["n_copies"].values.to_numpy()
+        self.points = unit_vectors(stored["payloads"].values, dtype)
+
+
 def link_by_cosine(
     vectors: DataFrame, cells: DataFrame, dtype: type, threshold: float, tile_vectors: int
 ) -> DataFrame:
@@ -40,94 +55,116 @@ def link_by_cosine(
     ``dimension`` and a ``payload`` of ``dtype`` numbers. ``cells`` gives each id one ``cell``.
     """
     prefer_small_batches(vectors.sparkSession)
+    n_partitions, n_bundles = _n_partitions_and_bundles(vectors)
     tilings = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_vectors).alias("n_tiles"))
-    tiles = (
+    # Sibling cells, and the tiles of one cell, have consecutive numbers and are dealt out in turn.
+    bundle = (F.pmod("cell", F.lit(n_bundles)) + F.col("tile")) % n_bundles
+    bundles = (
         vectors.join(cells, "id")
         .join(broadcast_if_few(materialise(tilings, "tilings")), "cell")
         .withColumn("tile", F.pmod(F.xxhash64("id"), "n_tiles"))
-        .groupBy("cell", "tile")
-        .applyInArrow(lambda members: _pack_tile(members, dtype), _TILE)
-        .repartition(_n_partitions(vectors))
+        .withColumn("bundle", bundle.cast("int"))
+        .groupBy("bundle", "dimension")
+        .applyInArrow(lambda members: _bundle_tiles(members, dtype), _BUNDLE)
+        .repartitionById(n_partitions, "bundle")
     )
     # A product of partitions reads the shuffled tiles again and again, but writes no copy of them.
-    firsts, seconds = (tiles.select(F.struct("*").alias(side)) for side in ("first", "second"))
-    pairs = firsts.join(seconds.hint("shuffle_replicate_nl"), _may_link(threshold))
-    found = pairs.mapInArrow(
-        partial(_link_tiles, threshold), "id bigint, parent bigint, n_links bigint"
+    firsts, seconds = (bundles.select(F.struct("*").alias(side)) for side in ("first", "second"))
+    is_due = F.expr("first.bundle <= second.bundle AND first.dimension = second.dimension")
+    found = firsts.join(seconds.hint("shuffle_replicate_nl"), is_due).mapInArrow(
+        partial(_link_tiles, dtype, threshold), "id bigint, parent bigint, n_links bigint"
     )
     return total_links(materialise(found, "links"))
 
 
-def _n_partitions(vectors: DataFrame) -> int:
+def _n_partitions_and_bundles(vectors: DataFrame) -> tuple[int, int]:
+    """Both grow with the table, and every partition takes the same number of bundles."""
     n_bytes = 8 * (vectors.agg(F.sum("dimension")).first()[0] or 0)
     n_cores = vectors.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(max(n_bytes / PARTITION_BYTES, math.sqrt(2 * n_cores)))
+    n_partitions = math.ceil(max(n_bytes / PARTITION_BYTES, math.sqrt(2 * n_cores)))
+    return n_partitions, n_partitions * max(math.ceil(n_bytes / n_partitions / BUNDLE_BYTES), 1)
 
 
-def _pack_tile(members: pa.Table, dtype: type) -> pa.Table:
-    # Sorted, so that a repeated task makes the same row and deals it to the same partition.
-    members = members.sort_by("id")
-    points = unit_vectors(members["payload"], dtype)
+def _bundle_tiles(members: pa.Table, dtype: type) -> pa.Table:
+    # Also sorted by id, so that a repeated task makes the same row.
+    members = members.sort_by([(name, "ascending") for name in ("cell", "tile", "id")])
+    offsets = run_offsets(members["cell"].to_numpy(), members["tile"].to_numpy())
+    ids, n_copies, payloads = (
+        list_column(members[name].combine_chunks(), offsets)
+        for name in ("id", "n_copies", "payload")
+    )
+    extents = (_centre_and_radius(unit_vectors(tile.values, dtype)) for tile in payloads)
+    centres, radii = zip(*extents, strict=True)
+    tiles = pa.record_batch(
+        {"centre": centres, "radius": radii, "ids": ids, "n_copies": n_copies, "payloads": payloads}
+    ).to_struct_array()
+    row = members.select(["bundle", "dimension"])[:1]
+    return row.append_column("tiles", list_column(tiles, offsets_of([len(tiles)])))
+
+
+def _centre_and_radius(points: np.ndarray) -> tuple[np.ndarray, float]:
     total = points.sum(axis=0)
     length = np.linalg.norm(total)
     # Any direction is a valid centre; members that cancel out have no mean one.
     centre = total / length if length >= 1 else points[0]
-    return pa.table(
-        {
-            "tile": members["id"][:1],
-            "dimension": members["dimension"][:1],
-            "centre": [centre],
-            "radius": [np.arccos(np.clip((points @ centre).min(), -1, 1))],
-            "ids": [members["id"].to_numpy().tobytes()],
-            "n_copies": [members["n_copies"].to_numpy().tobytes()],
-            "points": [points.tobytes()],
-        }
-    )
+    return centre, _angle((points @ centre).min())
 
 
-def _may_link(threshold: float) -> Column:
-    """Whether two tiles can hold a link; true for only one order of the two."""
-    first, second = F.col("first"), F.col("second")
-    products = F.zip_with(first["centre"], second["centre"], lambda x, y: x * y)
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-    reach = first["radius"] + second["radius"] + _angle(F.lit(threshold)) + ANGLE_SLACK
-    is_candidate = (first["tile"] <= second["tile"]) & (first["dimension"] == second["dimension"])
-    return is_candidate & (_angle(cosine) <= reach)
+def _link_tiles(dtype: type, threshold: float, batches: Batches) -> Batches:
+    """Per pair of tiles, a link count for each linked member and a spanning forest."""
+    for batch in batches:
+        for bundles in zip(batch["first"], batch["second"], strict=True):
+            for first, second in _tile_pairs(*bundles, dtype, threshold):
+                left, right = _close_pairs(first, second, threshold)
+                if len(left):
+                    yield _summarise_links(first, second, left, right)
+
+
+def _tile_pairs(
+    first: pa.StructScalar, second: pa.StructScalar, dtype: type, threshold: float
+) -> Iterator[tuple[_Tile, _Tile]]:
+    """The pairs of two bundles' tiles that can hold a link, each once, the smallest id in front."""
+    firsts, seconds = first["tiles"].values, second["tiles"].values
+    is_due = _may_link(firsts, seconds, threshold)
+    if first["bundle"] == second["bundle"]:
+        is_due = np.triu(is_due)
+    others = {n: _Tile(seconds[n], dtype) for n in np.flatnonzero(is_due.any(axis=0))}
+    for row in np.flatnonzero(is_due.any(axis=1)):
+        tile = _Tile(firsts[row], dtype)
+        for other in (others[n] for n in np.flatnonzero(is_due[row])):
+            yield (tile, other) if tile.ids[0] <= other.ids[0] else (other, tile)
+
+
+def _may_link(firsts: pa.StructArray, seconds: pa.StructArray, threshold: float) -> np.ndarray:
+    """For each of the first tiles and each of the second, whether the two can hold a link."""
+    centres, other_centres = (
+        tiles.field("centre").flatten().to_numpy().reshape(len(tiles), -1)
+        for tiles in (firsts, seconds)
+    )
+    radii = np.add.outer(firsts.field("radius").to_numpy(), seconds.field("radius").to_numpy())
+    return _angle(centres @ other_centres.T) <= radii + _angle(threshold) + ANGLE_SLACK
 
 
-def _angle(cosine: Column) -> Column:
-    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
+def _angle(cosine: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosine, -1, 1))
 
 
-def _link_tiles(threshold: float, batches: Batches) -> Batches:
-    """Per pair of tiles, a link count for each linked member and a spanning forest."""
-    for batch in batches:
-        for pair in zip(batch["first"], batch["second"], strict=True):
-            left, right = _close_pairs(*pair, threshold)
-            if not len(left):
-                continue
-            ids = np.concatenate([_numbers(tile["ids"], np.int64) for tile in pair])
-            n_copies = np.concatenate([_numbers(tile["n_copies"], np.int64) for tile in pair])
-            n_links = np.zeros(len(ids), np.int64)
-            np.add.at(n_links, left, n_copies[right])
-            np.add.at(n_links, right, n_copies[left])
-            found = {"id": ids, "parent": smallest_reached(ids, left, right), "n_links": n_links}
-            yield pa.record_batch(found).filter(n_links > 0)
-
-
-def _close_pairs(
-    first: pa.StructScalar, second: pa.StructScalar, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _close_pairs(first: _Tile, second: _Tile, threshold: float) -> Pairs:
     """The linked pairs, each once. Members of the second tile are numbered after the first's."""
-    dimension = first["dimension"].as_py()
-    points = _numbers(first["points"], np.float64).reshape(-1, dimension)
-    others = _numbers(second["points"], np.float64).reshape(-1, dimension)
-    is_close = points @ others.T >= threshold
-    if first["tile"] == second["tile"]:
+    is_close = first.points @ second.points.T >= threshold
+    if first.ids[0] == second.ids[0]:
         return np.nonzero(np.triu(is_close, 1))
-    left, right = np.divmod(np.flatnonzero(is_close), len(others))
-    return left, right + len(points)
-
-
-def _numbers(packed: pa.BinaryScalar, dtype: type) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), dtype)
+    left, right = np.divmod(np.flatnonzero(is_close), len(second.ids))
+    return left, right + len(first.ids)
+
+
+def _summarise_links(
+    first: _Tile, second: _Tile, left: np.ndarray, right: np.ndarray
+) -> pa.RecordBatch:
+    ids = np.concatenate([first.ids, second.ids])
+    n_copies = np.concatenate([first.n_copies, second.n_copies])
+    n_links = np.zeros(len(ids), np.int64)
+    np.add.at(n_links, left, n_copies[right])
+    np.add.at(n_links, right, n_copies[left])
+    found = {"id": ids, "parent": smallest_reached(ids, left, right), "n_links": n_links}
+    return pa.record_batch(found).filter(n_links > 0)
