@@ -1,6 +1,7 @@
 """Embedding groups against the cosines of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import by_key
@@ -29,6 +30,19 @@ def all_groups(points):
     }
 
 
+def pairs_at(cosines, dimension):
+    """Two sets of unit vectors whose rows have the given cosines with each other."""
+    planes = np.linalg.qr(np.random.default_rng(6).normal(size=(len(cosines), dimension, 2))).Q
+    along, across, cosines = planes[..., 0], planes[..., 1], np.array(cosines)[:, None]
+    return along, cosines * along + np.sqrt(1 - cosines**2) * across
+
+
+def tile_of(points):
+    payloads = [point.tobytes() for point in points]
+    stored = {"ids": list(range(len(points))), "n_copies": [1] * len(points), "payloads": payloads}
+    return cosine_links._Tile(pa.scalar(stored), points.dtype.type)
+
+
 @pytest.fixture
 def handed_to_python(spark, monkeypatch):
     """The tables that go through ``mapInArrow``, in order."""
@@ -110,6 +124,28 @@ def test_odd_rows_among_many_small_bundles(spark, handed_to_python, monkeypatch)
     assert handed_to_python[-1].select("first.bundle").distinct().count() > 10
 
 
+def test_cosines_next_to_the_threshold_are_decided_in_double_precision(spark):
+    points = np.vstack(pairs_at([0.9 + 1e-11, 0.9 - 1e-11] * 50, 64))
+    table = embeddings(spark, points.tolist(), kind="double")
+    found = by_key(embedding_groups(table, 0.9, Cells(size=20), 10), "vec_id")
+    assert [found[n]["n_links"] for n in range(len(points))] == [1, 0] * 100
+
+
+@pytest.mark.parametrize("dimension", [2, 64, 1536])
+@pytest.mark.parametrize("scale", [*np.float32([1, 1e-40, 3e38]), *np.float64([1e-310, 1e300])])
+def test_single_precision_changes_no_link(dimension, scale):
+    gaps = np.logspace(-17, -2, 100)
+    for pair in zip(*pairs_at([*(0.9 - gaps), *(0.9 + gaps)], dimension), strict=True):
+        first, second = (tile_of((point[None] * scale).astype(scale.dtype)) for point in pair)
+        assert cosine_links._is_close(first, second, 0.9) == (first.points @ second.points.T >= 0.9)
+
+
+def test_clear_cases_need_no_double_precision():
+    first, second = map(tile_of, pairs_at([0.89, 0.91, 0.2, 1.0], 64))
+    first.points = second.points = None
+    assert np.argwhere(cosine_links._is_close(first, second, 0.9)).tolist() == [[1, 1], [3, 3]]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     usable = [[1e300, 1e300], [1e-310, 1e-310], [1, 1], [1, 1], [1, 1, 0], [-1, -1]]

embedding_duplicates: settle clear cosines in single precision

Symptom: Python still took 277 CPU seconds a GB on 51,282 vectors, in the step that grows with the square of the table.
Evidence: The stage that compares tiles took 6 task seconds, only 1 of them in the JVM. It multiplied every pair of tiles in double precision, however far their cosines lay from the threshold.
Fix: Tiles are multiplied in single precision. If any cosine lies within the rounding bound of the threshold, that pair of tiles is multiplied in double precision as before, so no link changes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 196 -> 218 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2748 -> 1070 s, shuffle 1.04 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 70 -> 69 MB; with hot keys, at 0.6 GB of input CPU 217 -> 197 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,7 +11,7 @@ and a tile is handed over once for every bundle that it meets, not once for ever
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,13 @@ class _Tile:
     def __init__(self, stored: pa.StructScalar, dtype: type):
         self.ids = stored["ids"].values.to_numpy()
         self.n_copies = stored["n_copies"].values.to_numpy()
-        self.points = unit_vectors(stored["payloads"].values, dtype)
+        self._payloads, self._dtype = stored["payloads"].values, dtype
+        self.rough_points = unit_vectors(self._payloads, dtype, precision=dtype).astype(np.float32)
+
+    @cached_property
+    def points(self) -> np.ndarray:
+        """The unit vectors in double precision, which few comparisons need."""
+        return unit_vectors(self._payloads, self._dtype)
 
 
 def link_by_cosine(
@@ -151,13 +157,28 @@ def _angle(cosine: np.ndarray | float) -> np.ndarray:
 
 def _close_pairs(first: _Tile, second: _Tile, threshold: float) -> Pairs:
     """The linked pairs, each once. Members of the second tile are numbered after the first's."""
-    is_close = first.points @ second.points.T >= threshold
+    is_close = _is_close(first, second, threshold)
     if first.ids[0] == second.ids[0]:
         return np.nonzero(np.triu(is_close, 1))
     left, right = np.divmod(np.flatnonzero(is_close), len(second.ids))
     return left, right + len(first.ids)
 
 
+def _is_close(first: _Tile, second: _Tile, threshold: float) -> np.ndarray:
+    """For each two members, whether their cosine in double precision reaches the threshold.
+
+    Single precision takes half the time, and gives the same answers unless a cosine lies within
+    its rounding error of the threshold. Only then are the tiles multiplied in double precision.
+    """
+    cosines = first.rough_points @ second.rough_points.T
+    # Normalising and multiplying two vectors of n numbers errs by n + 2 epsilons; allow twice that.
+    error = 2 * (first.rough_points.shape[1] + 2) * np.finfo(np.float32).eps
+    is_close = cosines >= threshold - error
+    if (cosines[is_close] <= threshold + error).any():
+        return first.points @ second.points.T >= threshold
+    return is_close
+
+
 def _summarise_links(
     first: _Tile, second: _Tile, left: np.ndarray, right: np.ndarray
 ) -> pa.RecordBatch:

@@ -54,9 +54,11 @@ def assign_cells(vectors: DataFrame, dtype: type, shape: Cells) -> DataFrame:
     return cells
 
 
-def unit_vectors(payloads: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The vectors as rows of length one, in double precision, without overflow."""
-    matrix = flatten(payloads, dtype)[0].reshape(len(payloads), -1).astype(np.float64)
+def unit_vectors(
+    payloads: pa.Array | pa.ChunkedArray, dtype: type, precision: type = np.float64
+) -> np.ndarray:
+    """The vectors as rows of length one, without overflow. ``precision`` is ``dtype`` or wider."""
+    matrix = flatten(payloads, dtype)[0].reshape(len(payloads), -1).astype(precision, copy=False)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
