@@ -1,11 +1,11 @@
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, by_key, rows_of
 from tickloom.plans.history import daily, minute
 from tickloom.sources.files import Files
 from tickloom.sources.tables import SCHEMAS, read_table, small_table
@@ -16,6 +16,49 @@ def bars(spark, *times):
     return small_table(spark, rows, SCHEMAS["daily_bars"])
 
 
+def test_the_days_of_a_month_are_not_scattered_over_all_partitions(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    year = bars(spark, *(datetime(2024, 1, 1) + timedelta(days=n) for n in range(366)))
+    history = daily.daily_history(year, by_half_month=True)
+    placed = history.select("bar_date", F.spark_partition_id()).collect()
+    assert len(placed) == len({day for day, _ in placed if day.year == 2024}) == 366
+    assert len({(day.month, partition) for day, partition in placed}) <= 2 * 12
+    assert len({partition for _, partition in placed}) > 2
+
+
+@pytest.mark.parametrize("by_half_month", [False, True])
+def test_the_latest_bar_of_a_day_wins_whole_among_odd_rows(spark, by_half_month):
+    def history(rows):
+        rows = [(symbol, time, value, 0.0, 0.0, value, value) for symbol, time, value in rows]
+        table = small_table(spark, rows, SCHEMAS["daily_bars"])
+        days = daily.daily_history(table, by_half_month=by_half_month)
+        return {
+            key: {row["open_price"], row["close_price"], row["volume"]}
+            for key, row in by_key(days, "symbol", "bar_date").items()
+        }
+
+    rows = [
+        ("ORE", None, 1),
+        ("ORE", datetime(2001, 12, 31, 23, 59), 1),
+        ("ORE", datetime(2024, 3, 10, 3, 10), 2),
+        ("ORE", datetime(2024, 3, 10, 2, 30), 9),
+        ("ORE", datetime(2024, 3, 16, 23, 59, 59, 999_999), None),
+        ("ORE", datetime(2024, 3, 16, 23, 59, 59, 999_998), 9),
+        *[("ORE", datetime(2024, 3, 17), 3)] * 3,
+        ("", datetime(2024, 3, 31), 4),
+        (None, datetime(2024, 3, 31), 9),
+        (None, datetime(2024, 3, 31, 16), 5),
+    ]
+    assert history(rows) == {
+        ("ORE", date(2024, 3, 10)): {2},
+        ("ORE", date(2024, 3, 16)): {None},
+        ("ORE", date(2024, 3, 17)): {3},
+        ("", date(2024, 3, 31)): {4},
+        (None, date(2024, 3, 31)): {5},
+    }
+    assert history([]) == {}
+
+
 def test_loading_the_daily_history_twice_equals_loading_it_once(spark, awkward_dir, tmp_path):
     daily_bars = read_table(spark, awkward_dir, "daily_bars")
     once = rows_of(daily.load_daily_history(daily_bars, str(tmp_path)))

@@ -16,6 +16,7 @@ from tickloom.plans.news.scoring import Scorer
 from tickloom.plans.news.services import WordListScorer
 from tickloom.plans.price_model import queries as price_model
 from tickloom.plans.ticks import queries as ticks
+from tickloom.plans.trend_model import queries as trend_model
 from tickloom.sources.tables import read_table
 from tickloom.streaming.messages import decode_ticks
 
@@ -90,6 +91,14 @@ def test_copies_of_a_story_are_dropped_before_the_shuffle(spark, sample_dir, pla
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_sequences_combine_bars_before_each_shuffle_and_never_by_day(spark, sample_dir, plan_of):
+    plan = plan_of(trend_model.trend_sequences(spark, sample_dir))
+    _, *shuffles = re.findall(r"(Exchange .*)\n(.*)", plan)
+    assert len(shuffles) == 2
+    assert all("bar_date" not in shuffle and "partial_" in below for shuffle, below in shuffles)
+    assert plan.count("FileScan") == 1
+
+
 def test_articles_that_share_one_text_are_joined_by_several_tasks(spark, setting, plan_of):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

trend_sequences: shuffle daily bars by half month

Symptom: The query shuffled 42 MB for 15 MB of daily bars.
Evidence: Choosing each day's latest bar shuffled one row per day (28 MB). That scattered every month over all tasks, so the monthly means shuffled 222,505 partial rows (14 MB) for 38,594 months.
Fix: daily_history can choose the latest bars per symbol and half month, still combined before the shuffle, and the sequences ask for that. Nothing is broadcast. The stored history and the monthly reports keep their plans.
Effect: at 1 GB of input CPU 204 -> 228 s, shuffle 0.54 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 176 -> 103 MB; at 6 GB of input CPU 432 -> 408 s, shuffle 3.76 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 206 -> 178 s, shuffle 0.54 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 176 -> 103 MB.

@@ -16,28 +16,34 @@ HISTORY = Layout(
     lambda: F.year("bar_date"),
 )
 
+_KEPT = ("open_price", "close_price", "volume")
+_HALF_MONTH_DAYS = 16
+
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored history, created if it is absent."""
     return KeyedTable(spark, path, HISTORY)
 
 
-def daily_history(daily_bars: DataFrame, since: date = HISTORY_START) -> DataFrame:
-    """The history's rows. Of a day's bars the latest wins; bars at one time are copies."""
+def daily_history(
+    daily_bars: DataFrame, since: date = HISTORY_START, *, by_half_month: bool = False
+) -> DataFrame:
+    """The history's rows. Of a day's bars the latest wins; bars at one time are copies.
+
+    The rows are partitioned by symbol and day, the key that a merge into the stored table needs.
+    ``by_half_month`` instead keeps each half of a symbol's month in one partition, so that a
+    monthly aggregate shuffles at most two rows for the month.
+    """
     time, day = F.col("bar_time"), F.col("bar_date")
-    kept = ("open_price", "close_price", "volume")
-    latest = (
-        daily_bars.where(time >= time_literal(since))
-        .groupBy("symbol", time.cast("date").alias("bar_date"))
-        .agg(*(F.max_by(column, time).alias(column) for column in kept))
-    )
+    bars = daily_bars.where(time >= time_literal(since))
+    latest = _latest_by_half_month(bars) if by_half_month else _latest_by_day(bars)
     return latest.select(
         "symbol",
         date_key(day).alias("date_id"),
         day,
         F.lit(0).alias("hour_of_day"),
         F.col("close_price").alias("price"),
-        *kept,
+        *_KEPT,
         midnight(day).alias("day_start"),
     )
 
@@ -47,3 +53,28 @@ def load_daily_history(daily_bars: DataFrame, path: str, since: date = HISTORY_S
     table = history_table(daily_bars.sparkSession, path)
     table.upsert(daily_history(daily_bars, since))
     return table.read()
+
+
+def _latest_by_half_month(bars: DataFrame) -> DataFrame:
+    """Take one maximum for each day of a half month, then give each day its own row again.
+
+    Spark combines these maxima before it shuffles; a window would send every bar of a crowded day
+    to one task. Whole months would make the rows too wide where the bars come in no order.
+    """
+    time, place = F.col("bar_time"), F.col("place")
+    bar = F.struct((time - midnight(time)).alias("time_of_day"), *_KEPT)
+    latest = F.array(*(F.max(F.when(place == n, bar)) for n in range(_HALF_MONTH_DAYS)))
+    return (
+        bars.withColumn("place", (F.dayofmonth(time) - 1) % _HALF_MONTH_DAYS)
+        .groupBy("symbol", F.date_sub(time.cast("date"), place).alias("first_day"))
+        .agg(latest.alias("latest"))
+        .select("symbol", "first_day", F.posexplode("latest").alias("place", "bar"))
+        .where(F.col("bar").isNotNull())
+        .select("symbol", F.date_add("first_day", place).alias("bar_date"), "bar.*")
+    )
+
+
+def _latest_by_day(bars: DataFrame) -> DataFrame:
+    time = F.col("bar_time")
+    days = bars.groupBy("symbol", time.cast("date").alias("bar_date"))
+    return days.agg(*(F.max_by(column, time).alias(column) for column in _KEPT))

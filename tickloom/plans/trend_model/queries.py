@@ -13,9 +13,14 @@ from tickloom.sources.tables import read_table, small_table
 from tickloom.sources.workspace import materialise, work_folder
 
 
-def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the daily bars into six features per symbol and month."""
-    return features.monthly_features(daily_history(read_table(spark, data_dir, "daily_bars")))
+def monthly_features(spark: SparkSession, data_dir: str, by_half_month: bool = False) -> DataFrame:
+    """Turn the daily bars into six features per symbol and month.
+
+    ``by_half_month`` shuffles less. It sums the days in another order, which can change how the
+    last digit of a mean is rounded.
+    """
+    history = daily_history(read_table(spark, data_dir, "daily_bars"), by_half_month=by_half_month)
+    return features.monthly_features(history)
 
 
 def monthly_trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def monthly_min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the scaled months into labelled sequences, split in time order."""
-    return features.sequences(features.scaled(_labelled(spark, data_dir)))
+    return features.sequences(features.scaled(_labelled(spark, data_dir, by_half_month=True)))
 
 
 def trend_latest_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +87,8 @@ def _train_and_predict(spark: SparkSession, data_dir: str, learner: type[Classif
     return training.predict_next_month(history, model, today, work_folder(spark, "trends"))
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.labelled(monthly_features(spark, data_dir))
+def _labelled(spark: SparkSession, data_dir: str, by_half_month: bool = False) -> DataFrame:
+    return features.labelled(monthly_features(spark, data_dir, by_half_month))
 
 
 def _new_registry(spark: SparkSession) -> Registry:
