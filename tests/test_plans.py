@@ -32,6 +32,18 @@ def plan_of(capsys, setting):
     return explain
 
 
+def shuffled_rows(frame):
+    """Run a plan that is not adaptive and count the rows that its shuffles write."""
+
+    def count(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(count(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -91,12 +103,11 @@ def test_copies_of_a_story_are_dropped_before_the_shuffle(spark, sample_dir, pla
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_sequences_combine_bars_before_each_shuffle_and_never_by_day(spark, sample_dir, plan_of):
-    plan = plan_of(trend_model.trend_sequences(spark, sample_dir))
-    _, *shuffles = re.findall(r"(Exchange .*)\n(.*)", plan)
-    assert len(shuffles) == 2
-    assert all("bar_date" not in shuffle and "partial_" in below for shuffle, below in shuffles)
-    assert plan.count("FileScan") == 1
+def test_sequences_shuffle_far_fewer_rows_than_there_are_bars(spark, sample_dir, setting, plan_of):
+    setting("spark.sql.adaptive.enabled", "false")
+    sequences = trend_model.trend_sequences(spark, sample_dir)
+    assert 0 < shuffled_rows(sequences) < read_table(spark, sample_dir, "daily_bars").count() / 2
+    assert plan_of(sequences).count("FileScan") == 1
 
 
 def test_articles_that_share_one_text_are_joined_by_several_tasks(spark, setting, plan_of):
